@@ -1,7 +1,7 @@
-"""A rule-based account health score from 0 to 100.
+"""Rule-based verdicts on an account: a health score from 0 to 100, and risk from idleness.
 
-Unlike the churn model it needs no labels and no training, an account's score does not depend on
-other accounts, and an account manager can retrace it by hand.
+Unlike the churn model they need no labels and no training, an account's verdict does not depend
+on other accounts, and an account manager can retrace it by hand.
 """
 
 from dataclasses import dataclass
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast import DEFAULT_AS_OF
 from holdfast.functions.numbers import clamp
+from holdfast.functions.risk import risk_columns
 from holdfast.plans.mart import mart_view
 
 _DAYS_PER_MONTH = 30
@@ -67,3 +68,12 @@ def health_score(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF)
     """One health score per customer, with its parts for usage, support and recency."""
     scores = ["usage_score", "support_score", "recency_score", "health_score", "health_band"]
     return score_health(mart_view(spark, source, as_of)).select("customer_id", "plan", "mrr", *scores)
+
+
+def risk_bands(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, lost_after_days: int = 60
+) -> DataFrame:
+    """A risk band and action per customer without a model: risk grows evenly with idle days."""
+    risk = clamp(F.col("days_since_last_login") / lost_after_days, 0.0, 1.0)
+    risks = mart_view(spark, source, as_of).select("customer_id", risk.alias("churn_probability"))
+    return risks.withColumns(risk_columns(F.col("churn_probability")))

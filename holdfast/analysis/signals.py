@@ -13,7 +13,7 @@ from holdfast.functions.dates import month_ends
 from holdfast.functions.numbers import correlation, percent, total
 from holdfast.ml.features import LABEL, MODEL_FEATURES, fill_features, is_labelled, model_frame
 from holdfast.operators.ranking import mean_rank, rank_auc, ranked_values
-from holdfast.operators.reshape import as_rows, constants, melt, stack
+from holdfast.operators.reshape import as_rows, constants, melt, one_row, stack
 from holdfast.operators.skew import salted_join
 from holdfast.plans.snapshots import snapshot_view
 from holdfast.sources.scratch import materialize
@@ -62,7 +62,7 @@ def correlate(rows: DataFrame, features: Sequence[str], key: str) -> DataFrame:
         .agg(by_feature("value"), by_feature("rank"))
     )
     # One empty point keeps every pair in the result when there are no rows.
-    points = stack([points, rows.sparkSession.range(0, 1, 1, 1).select()])
+    points = stack([points, one_row(rows.sparkSession)])
     pairs = as_rows({"a": a, "b": b} for a, b in combinations(range(len(features)), 2))
     a, b, value, rank = F.col("a"), F.col("b"), F.col("value"), F.col("rank")
     names = F.lit(sorted(features))

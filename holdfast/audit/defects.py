@@ -78,6 +78,30 @@ def quality_report(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF
     return stack(tallies).withColumn("pct_bad", percent("n_bad", "n_total"))
 
 
+def weekly_usage_defects(logs: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+    """Raw logs and their defects by week, from Monday. Counts of different logs add up."""
+    day, minutes = F.col("data_log"), F.col("minutos_na_feature")
+    per_day = logs.groupBy("id_cliente", day).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("feature_usada").isNull()).alias("n_null_feature"),
+        F.count_if(minutes.isNull() | (minutes <= 0)).alias("n_bad_minutes"),
+    )
+    contracts = customers.select("id_cliente", "data_contrato", F.lit(True).alias("known"))
+    return (
+        per_day.join(contracts, "id_cliente", "left")
+        .groupBy(F.trunc(day, "week").alias("week_start"))
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            _rows_where(~staging.keeps_log()).alias("n_bad_id"),
+            _rows_where(F.col("known").isNull()).alias("n_orphan"),
+            F.sum("n_null_feature").alias("n_null_feature"),
+            F.sum("n_bad_minutes").alias("n_bad_minutes"),
+            _rows_where(day < F.col("data_contrato")).alias("n_before_contract"),
+            _rows_where(day > as_of).alias("n_future"),
+        )
+    )
+
+
 def key_integrity_report(spark: SparkSession, source: str) -> DataFrame:
     """Test the unique keys, customer ids and labels that the mart and the model take on trust."""
     raw = read_raw(spark, source)

@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def bigint(number: int) -> Column:
+    """A constant count; ``lit`` alone would let its type depend on its size."""
+    return F.lit(number).cast("bigint")
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """``part / whole``, null where ``whole`` is 0."""
     return F.try_divide(part, whole)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import total
 from holdfast.ingest.backlog import Sink, take_in
-from holdfast.ingest.records import OK, QUARANTINE, delivered_rows, rows_for
+from holdfast.ingest.records import DESTINATIONS, OK, delivered_rows, rows_for
 from holdfast.operators.concurrency import run_concurrently
 from holdfast.operators.reshape import stack
 from holdfast.sources.inputs import read_source
-from holdfast.sources.schemas import LANDING, RAW_SCHEMAS, USAGE
+from holdfast.sources.schemas import LANDING, USAGE
 from holdfast.sources.scratch import job_folder, materialize
 from holdfast.sources.tables import Table, publish
 
@@ -41,7 +41,7 @@ def load_batches(landing: DataFrame, target: str, load_id: str) -> None:
     def counts(checked: DataFrame) -> DataFrame:
         return checked.where(F.col("status") == OK).groupBy("batch_no", "target_table").count()
 
-    tables = [sink(name, partial(rows_for, destination=name)) for name in (*RAW_SCHEMAS, QUARANTINE)]
+    tables = [sink(name, partial(rows_for, destination=name)) for name in DESTINATIONS]
     take_in(landing, [*tables, sink(LOAD_LOG, counts)])
 
 

@@ -15,6 +15,7 @@ from holdfast.sources.tables import publish
 
 OK = "ok"
 QUARANTINE = "quarantine"
+DESTINATIONS = (*RAW_SCHEMAS, QUARANTINE)
 
 _ENVELOPE = ("record_id", "batch_no", "received_at", "target_table")
 

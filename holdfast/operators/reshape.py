@@ -29,9 +29,14 @@ def each_of(values: Iterable) -> Column:
     return F.explode(F.array(*map(F.lit, values)))
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A frame with one row and no columns, to select constants from."""
+    return spark.range(0, 1, 1, 1).select()
+
+
 def constants(spark: SparkSession, name: str, values: Iterable) -> DataFrame:
     """A one-column frame of the categories that a report must list even when they are empty."""
-    return spark.range(0, 1, 1, 1).select(each_of(values).alias(name))
+    return one_row(spark).select(each_of(values).alias(name))
 
 
 def overwrite_where(rows: DataFrame, condition: Column, column: str, value: Column) -> DataFrame:

@@ -13,17 +13,17 @@ from math import ceil, floor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.operators.reshape import as_rows
+from holdfast.operators.reshape import as_rows, each_of
+from holdfast.sources.scratch import materialize
 
 BUCKET_BITS = 14
 
 
-def _draw(key: str, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed).cast("bigint"), key)
+def _draw(seed: int, *key: str) -> Column:
+    return F.xxhash64(F.lit(seed).cast("bigint"), *key)
 
 
-def _bucketed(rows: DataFrame, key: str, seed: int) -> DataFrame:
-    draw = _draw(key, seed)
+def _bucketed(rows: DataFrame, draw: Column) -> DataFrame:
     return rows.withColumns({"_draw": draw, "_bucket": F.shiftright(draw, 64 - BUCKET_BITS)})
 
 
@@ -39,11 +39,21 @@ def _position(key: str, bucket: Sequence[str]) -> Column:
     return F.col("_start") + F.row_number().over(in_bucket) - 1
 
 
-def random_positions(rows: DataFrame, key: str, seed: int, into: str) -> DataFrame:
-    """Number all rows from 0 in a random order fixed by ``seed`` and the unique ``key``."""
-    bucketed = _bucketed(rows, key, seed)
-    placed = bucketed.join(F.broadcast(_bucket_spans(bucketed, [])), "_bucket")
-    return placed.select(*rows.columns, _position(key, ["_bucket"]).alias(into))
+def permutations(
+    rows: DataFrame, key: str, columns: Sequence[str], repeats: int, seed: int
+) -> DataFrame:
+    """Every row once per ``repeat``, from 1, with the ``columns`` of a random row as ``donor``.
+
+    Within a repeat each row is a donor exactly once: the rows are numbered in one random order,
+    and matched by number with another random order for each repeat. ``key`` must be unique.
+    """
+    repeat, bucket = F.col("repeat"), ["repeat", "_bucket"]
+    orders = rows.withColumn("repeat", each_of(range(repeats + 1)))
+    bucketed = _bucketed(orders, _draw(seed, "repeat", key))
+    spans = F.broadcast(_bucket_spans(bucketed, ["repeat"]))
+    placed = materialize(bucketed.join(spans, bucket).withColumn("_at", _position(key, bucket)))
+    donors = placed.where(repeat > 0).select("_at", repeat, F.struct(*columns).alias("donor"))
+    return placed.where(repeat == 0).select(*rows.columns, "_at").join(donors, "_at").drop("_at")
 
 
 def deal(
@@ -55,7 +65,8 @@ def deal(
     number. Only the buckets in which a hand ends are sorted, and only the row at each such
     boundary is fetched; the expression compares with those, so applying it needs no shuffle.
     """
-    bucketed = _bucketed(rows.select(key, stratum.alias("_stratum")), key, seed)
+    draw = _draw(seed, key)
+    bucketed = _bucketed(rows.select(key, stratum.alias("_stratum")), draw)
     boundaries = [
         {"_of": name, "_hand": hand, "_cut": cut}
         for name, hands in sizes.items()
@@ -74,7 +85,7 @@ def deal(
         .where("_position = _cut")
         .select("_stratum", "_draw", key)
     )
-    draw, hand = _draw(key, seed), F.lit(0)
+    hand = F.lit(0)
     for name, cut_draw, cut_key in first_of_next_hand.collect():
         reached = (draw > cut_draw) | ((draw == cut_draw) & (F.col(key) >= cut_key))
         hand += ((stratum == name) & reached).cast("int")

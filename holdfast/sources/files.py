@@ -35,6 +35,10 @@ class Location:
         fs, path = self._resolve()
         return fs.getContentSummary(path).getLength()
 
+    def delete(self) -> None:
+        fs, path = self._resolve()
+        fs.delete(path, True)
+
     def read_text(self) -> str:
         fs, path = self._resolve()
         stream = fs.open(path)

@@ -9,9 +9,13 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.sources.files import Location
+
 _SETTING = "spark.checkpoint.dir"
 _SINGLE_MACHINE = re.compile(r"local(-cluster)?(\[.*\])?")
 _lock = threading.Lock()
@@ -54,7 +58,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage like ``checkpoint()``, and readers also get column pruning, filter pushdown
     and true sizes for Spark's choice of join.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that an endless job leaves nothing."""
+    path = scratch_folder(rows.sparkSession, "rows")
+    try:
+        yield _write_and_read(rows, path)
+    finally:
+        Location(rows.sparkSession, path).delete()
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

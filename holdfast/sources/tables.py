@@ -22,10 +22,10 @@ from holdfast.operators.dedup import first_per_key
 from holdfast.operators.reshape import stack
 from holdfast.sources.files import Location
 
-# An upserted table is compacted when it has this many folders. Its first folder, the base, is
-# rewritten only once the changes have grown to the given share of its size.
-MAX_UPSERT_FOLDERS = 8
-REWRITE_BASE_AT = 0.25
+# A table is compacted when it has this many folders. A folder is rewritten only once those after
+# it have grown to the given share of its size, so old rows are copied ever more rarely.
+MAX_FOLDERS = 12
+REWRITE_AT = 0.25
 
 
 class MissingTableError(LookupError):
@@ -97,7 +97,7 @@ class Table(Versions):
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add ``rows``, which must have the table's columns and types."""
-        version = self.current()
+        version = self._compacted()
         rows = self._conform(version, rows)
         if version.get("key"):
             raise ValueError(f"{self.name} has one row per {version['key']}; upsert into it")
@@ -120,21 +120,20 @@ class Table(Versions):
         added = [f"{folder}/{p}" for p in (self.location / folder).children() if p in parts]
         self._publish(version, kept + added, rows.schema, version["notes"] | notes)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], **notes) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str], **notes) -> DataFrame:
         """Insert ``rows``, one per ``key``, in place of stored rows with the same key.
 
-        Only ``rows`` are written; readers let later folders win until the next compaction. The
+        Only ``rows`` are written, and returned as written; readers let later folders win. The
         rows may bring further columns, which are null in the rows already stored.
         """
         version = self.current()
         if len(version["folders"]) > 1 and version["key"] != [*key]:
             self.replace(self.read(), **version["notes"])
-        elif len(version["folders"]) >= MAX_UPSERT_FOLDERS:
-            self.compact()
-        version = self.current()
+        version = self._compacted()
         rows = self._conform(version, rows, widen=True)
         folders = [*version["folders"], self._write(rows)]
         self._publish(version, folders, rows.schema, version["notes"] | notes, key)
+        return self._scan(rows.schema, folders[-1:])
 
     def merge(
         self,
@@ -153,15 +152,18 @@ class Table(Versions):
             rows = resolve(stack([_match(self.read(), rows, key, "left_semi"), rows]))
         self.upsert(rows, key, **notes)
 
-    def compact(self) -> None:
-        """Fold appended or upserted folders together, leaving a much larger base as it is."""
+    def _compacted(self) -> dict:
+        """The current version, after folding its newest folders into one if it has too many."""
         version = self.current()
-        if len(version["folders"]) < 2 or any("/" in folder for folder in version["folders"]):
-            return
-        base, *changes = ((self.location / folder).size() for folder in version["folders"])
-        kept = 1 if sum(changes) < REWRITE_BASE_AT * base else 0
-        folded = self._write(self._rows(version, version["folders"][kept:]))
-        self.advance(version, folders=[*version["folders"][:kept], folded])
+        folders = version["folders"]
+        if len(folders) < MAX_FOLDERS:
+            return version
+        sizes = [(self.location / folder).size() for folder in folders]
+        outgrown = (i for i, size in enumerate(sizes) if sum(sizes[i + 1 :]) >= REWRITE_AT * size)
+        kept = min([*outgrown, len(folders) - 2])
+        folded = self._write(self._rows(version, folders[kept:]))
+        self.advance(version, folders=[*folders[:kept], folded])
+        return self.current()
 
     def _rows(self, version: dict, folders: list[str]) -> DataFrame:
         schema, key = StructType.fromJson(version["schema"]), version["key"]
