@@ -21,7 +21,8 @@ cuts AS (
             count(*) FILTER (is_base) AS n_base,
             count(*) FILTER (NOT is_base) AS n_current,
             list(value ORDER BY value) FILTER (is_base) AS sorted
-        FROM measured
+        FROM {model_inputs}
+        LEFT JOIN measured USING (feature)
         GROUP BY feature
     )
 ),

@@ -11,6 +11,7 @@ from typing import get_args, get_origin
 
 from holdfast.jobs import JOBS
 from holdfast.session import build_session
+from holdfast.sources.scratch import tidy_scratch
 
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:
@@ -62,8 +63,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
     spark = build_session(f"holdfast {options.job.__name__}")
-    result = options.job(spark, **_arguments(options.job, vars(options)))
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.show, truncate=40)
+    with tidy_scratch(spark):
+        result = options.job(spark, **_arguments(options.job, vars(options)))
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(options.show, truncate=40)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import asdict
 from datetime import date
 from typing import NamedTuple
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast import DEFAULT_AS_OF
 from holdfast.functions.numbers import bigint
+from holdfast.ml.model import DEFAULT_BOOSTING, Boosting
 from holdfast.ml.splits import TRAIN
 from holdfast.ml.training import PREDICTIONS, train_model
 from holdfast.operators.concurrency import map_concurrently, run_concurrently
@@ -31,6 +33,7 @@ class Run(NamedTuple):
     source: str
     target: str
     as_of: date
+    settings: Boosting
 
 
 # A stage does its work and returns the stored rows that it read and those that it wrote.
@@ -49,7 +52,7 @@ def _transform(run: Run) -> tuple[DataFrame, DataFrame]:
 
 
 def _train(run: Run) -> tuple[DataFrame, DataFrame]:
-    train_model(read_mart(run.spark, run.target), run.target)
+    train_model(read_mart(run.spark, run.target), run.target, run.settings)
     examples = Table(run.spark, run.target, PREDICTIONS).read()
     return examples, examples.where(F.col("split") == TRAIN)
 
@@ -71,17 +74,18 @@ def raw_to_risk_run(
     source: str,
     target: str | None = None,
     as_of: date = DEFAULT_AS_OF,
+    settings: Boosting = DEFAULT_BOOSTING,
     run_id: str = "",
 ) -> DataFrame:
     """Copy the raw tables, build the mart, train the model and score every customer.
 
     Each stage reads what the earlier ones wrote, and is recorded under ``target`` when it is done.
-    Running again with the same source, date and ``run_id`` continues after the last finished
-    stage; any other run starts from the beginning.
+    Running again with the same arguments continues after the last finished stage; any other run,
+    such as one with a new ``run_id``, starts from the beginning.
     """
-    run = Run(spark, str(source), job_folder(spark, target), as_of)
+    run = Run(spark, str(source), job_folder(spark, target), as_of, settings)
     progress = Versions(spark, run.target, PROGRESS)
-    identity = {"source": run.source, "as_of": as_of.isoformat(), "run_id": run_id}
+    identity = {"id": run_id, "source": run.source, "as_of": as_of.isoformat(), **asdict(settings)}
     notes = progress.notes
     finished = notes["finished"] if notes.get("run") == identity else {}
 

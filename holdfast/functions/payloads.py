@@ -2,6 +2,10 @@
 
 ``from_json`` is too forgiving to validate with: it turns numbers into strings, accepts single
 quotes and ignores whatever follows the first value. A variant keeps each value's JSON type.
+
+The variant parser also stops after the first value, so a text is parsed as ``[text, digest]``.
+The digest comes out second only if one value, and nothing else, stands before it; a text cannot
+imitate that, because it would have to contain its own digest.
 """
 
 from pyspark.sql import Column
@@ -20,26 +24,25 @@ _JSON_TYPES = {
 _CALENDAR_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def object_fields(text: Column) -> Column:
-    """A map from field name to variant, or null unless the text is exactly one JSON object.
+def parse(text: Column) -> Column:
+    """The parsed text, as the other functions here take it.
 
-    The parser stops at the end of the first value, so the text is parsed as ``[text, digest]``.
-    The digest comes out second only if one value, and nothing else, stands before it; a text
-    cannot imitate that, because it would have to contain its own digest.
+    This is a generator of one row. Spark moves no filter or projection into a generator, so the
+    text is parsed once, however often the result is used.
     """
-    digest = F.xxhash64(text)
-    framed = F.concat(F.lit("["), text, F.lit(","), digest.cast("string"), F.lit("]"))
+    framed = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+    return F.explode(F.array(F.try_parse_json(framed)))
 
-    def fields_if_whole(parsed: Column) -> Column:
-        whole = F.try_variant_get(parsed, "$[1]", "bigint") == digest
-        return F.when(whole, F.try_variant_get(parsed, "$[0]", "map<string,variant>"))
 
-    return F.transform(F.array(F.try_parse_json(framed)), fields_if_whole)[0]
+def is_object(parsed: Column, text: Column) -> Column:
+    """Whether the text is exactly one well-formed JSON object; never null."""
+    whole = F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+    return whole & F.try_variant_get(parsed, "$[0]", "struct<>").isNotNull()
 
 
-def has_value(value: Column) -> Column:
-    """Whether a field is present and not JSON ``null``."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+def object_fields(parsed: Column) -> Column:
+    """A map from each top-level field's name to its value as a variant."""
+    return F.try_variant_get(parsed, "$[0]", "map<string,variant>")
 
 
 def json_type(value: Column) -> Column:
@@ -48,15 +51,25 @@ def json_type(value: Column) -> Column:
     return look_up(kind, _JSON_TYPES, default="number")
 
 
-def typed_value(value: Column, data_type: DataType) -> Column:
-    """The variant as ``data_type``, or null unless its JSON form fits without coercion."""
-    kind = F.schema_of_variant(value)
-    text = F.when(kind == "STRING", value.try_cast("string"))
+def _field(parsed: Column, name: str, data_type: str) -> Column:
+    return F.try_variant_get(parsed, f"$[0].{name}", data_type)
+
+
+def has_value(parsed: Column, name: str) -> Column:
+    """Whether a field is present and not JSON ``null``."""
+    return _field(parsed, name, "string").isNotNull()
+
+
+def typed_value(parsed: Column, name: str, data_type: DataType) -> Column:
+    """A field as ``data_type``, or null unless its JSON form fits without coercion."""
+    # Every value converts to text, but only a string converts to bytes.
+    text = _field(parsed, name, "binary").cast("string")
     match data_type:
         case StringType():
             return text
         case DateType():
             return F.regexp_extract(text, _CALENDAR_DAY, 0).try_cast("date")
         case IntegerType():
-            return F.when(kind == "BIGINT", value.try_cast("int"))
+            whole_number = F.schema_of_variant(_field(parsed, name, "variant")) == "BIGINT"
+            return F.when(whole_number, _field(parsed, name, "int"))
     raise TypeError(f"No JSON form is defined for {data_type.simpleString()} columns")

@@ -6,6 +6,7 @@ applied are therefore picked up, and resent records, which keep their first arri
 """
 
 from collections.abc import Callable, Iterable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.text import look_up
 from holdfast.ingest.records import check_records, distinct_records
 from holdfast.operators.concurrency import map_concurrently
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import scratch_copy
 
 # Batch number (as text, for JSON) to an arrival time in microseconds: one entry per night.
 Marks = dict[str, int]
@@ -45,12 +46,12 @@ def take_in(landing: DataFrame, sinks: Iterable[Sink]) -> None:
         return
     batches = sorted({int(batch) for sink in behind for batch in news(sink.taken)})
     records = distinct_records(landing.where(F.col("batch_no").isin(batches)))
-    checked = materialize(check_records(records))
 
-    def catch_up(sink: Sink) -> None:
+    def catch_up(checked: DataFrame, sink: Sink) -> None:
         known = {batch: sink.taken[str(batch)] for batch in batches if str(batch) in sink.taken}
         mark = look_up(F.col("batch_no"), known)
         backlog = checked.where(mark.isNull() | (F.unix_micros("received_at") > mark))
         sink.write(backlog, sink.taken | news(sink.taken))
 
-    map_concurrently(landing.sparkSession, catch_up, behind)
+    with scratch_copy(check_records(records)) as checked:
+        map_concurrently(landing.sparkSession, partial(catch_up, checked), behind)

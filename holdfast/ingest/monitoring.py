@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import days_between, utc_date
-from holdfast.functions.payloads import json_type, object_fields
+from holdfast.functions.payloads import is_object, json_type, object_fields, parse
 from holdfast.functions.text import look_up
 from holdfast.ingest.records import OK, check_records, distinct_records
 from holdfast.operators.ranking import covering_quantile
@@ -17,12 +17,13 @@ ON_TIME_DAYS = 1
 
 def landing_schema_report(spark: SparkSession, source: str) -> DataFrame:
     """The top-level fields and JSON types that deliveries really carry, to show schema drift."""
-    target = F.col("target_table")
+    target, payload, parsed = F.col("target_table"), F.col("payload"), F.col("parsed")
     records = distinct_records(read_source(spark, source, LANDING).where(target.isin(*RAW_SCHEMAS)))
-    fields = F.explode(object_fields(F.col("payload"))).alias("field", "value")
+    fields = F.when(is_object(parsed, payload), object_fields(parsed))
     columns = look_up(target, {table: schema.names for table, schema in RAW_SCHEMAS.items()})
     return (
-        records.select(target, "batch_no", fields)
+        records.withColumn("parsed", parse(payload))
+        .select(target, "batch_no", F.explode(fields).alias("field", "value"))
         .groupBy(target, "field", json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("n_records"),
@@ -39,11 +40,12 @@ def arrival_lag_profile(spark: SparkSession, source: str) -> DataFrame:
     The percentiles are exact. They come from counts per day of lag, so the calendar bounds the
     rows that a batch's window sees.
     """
-    landing = read_source(spark, source, LANDING).where(F.col("target_table").isin(USAGE, TICKETS))
+    dated = [USAGE, TICKETS]
+    landing = read_source(spark, source, LANDING).where(F.col("target_table").isin(dated))
     batch, lag, n = ["target_table", "batch_no"], F.col("value"), F.col("n")
     days = days_between(F.coalesce("data_log", "data_abertura"), utc_date("received_at"))
     counts = (
-        check_records(distinct_records(landing))
+        check_records(distinct_records(landing), dated)
         .groupBy(*batch, F.when(F.col("status") == OK, days).alias("value"))
         .agg(F.count("*").alias("n"))
         .where(lag.isNotNull())

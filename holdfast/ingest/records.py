@@ -1,13 +1,13 @@
 """Checking delivered records against the declared schemas of the raw tables."""
 
+from collections.abc import Collection
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.payloads import has_value, object_fields, typed_value
-from holdfast.functions.text import look_up
+from holdfast.functions.payloads import has_value, is_object, parse, typed_value
 from holdfast.sources.inputs import read_source
 from holdfast.sources.schemas import LANDING, RAW_SCHEMAS, SCHEMAS, id_column
 from holdfast.sources.scratch import job_folder, materialize
@@ -25,36 +25,35 @@ def distinct_records(landing: DataFrame) -> DataFrame:
     return landing.groupBy(SCHEMAS[LANDING].names).agg(F.count("*").alias("copies"))
 
 
-def check_records(records: DataFrame) -> DataFrame:
-    """Add a ``status`` and the typed columns of all raw tables; keep only rejected payloads.
+def check_records(records: DataFrame, tables: Collection[str] = tuple(RAW_SCHEMAS)) -> DataFrame:
+    """Add a ``status`` and the typed columns of the raw ``tables``; keep only rejected payloads.
 
     The status is the first that applies of ``unknown_table``, ``bad_json`` (not exactly one JSON
     object), ``missing_id``, ``bad_value`` (a declared field of the wrong form) and ``ok``.
     Undeclared fields are ignored. Columns that the target table lacks are null.
     """
-    target, fields = F.col("target_table"), F.col("_fields")
-    declared = {field.name: field.dataType for schema in RAW_SCHEMAS.values() for field in schema}
+    target, payload, parsed = F.col("target_table"), F.col("payload"), F.col("_parsed")
+    declared = {field.name: field.dataType for table in tables for field in RAW_SCHEMAS[table]}
     typed, misfits = {}, []
     for name, data_type in declared.items():
-        applies = target.isin([table for table, s in RAW_SCHEMAS.items() if name in s.names])
-        typed[name] = F.when(applies, typed_value(fields[name], data_type))
-        misfits.append(applies & has_value(fields[name]) & F.col(name).isNull())
+        applies = target.isin([table for table in tables if name in RAW_SCHEMAS[table].names])
+        typed[name] = F.when(applies, typed_value(parsed, name, data_type))
+        misfits.append(F.col(name).isNull() & applies & has_value(parsed, name))
 
-    id_field = look_up(target, {table: id_column(table) for table in RAW_SCHEMAS})
+    lacks_id = ((target == table) & ~has_value(parsed, id_column(table)) for table in tables)
     status = (
-        F.when(id_field.isNull(), "unknown_table")
-        .when(fields.isNull(), "bad_json")
-        .when(~has_value(fields[id_field]), "missing_id")
+        F.when(target.isNull() | ~target.isin(*tables), "unknown_table")
+        .when(~is_object(parsed, payload), "bad_json")
+        .when(reduce(or_, lacks_id), "missing_id")
         .when(reduce(or_, misfits), "bad_value")
         .otherwise(OK)
     )
-    # Filters are not pushed through a generator, so later ones cannot repeat the parsing.
-    parsed = records.withColumn("_fields", F.explode(F.array(object_fields(F.col("payload")))))
     return (
-        parsed.withColumns(typed)
+        records.withColumn("_parsed", parse(payload))
+        .withColumns(typed)
         .withColumn("status", status)
-        .withColumn("payload", F.when(F.col("status") != OK, F.col("payload")))
-        .drop("_fields")
+        .withColumn("payload", F.when(F.col("status") != OK, payload))
+        .drop("_parsed")
     )
 
 
@@ -79,7 +78,7 @@ def rows_for(checked: DataFrame, destination: str) -> DataFrame:
 def delivered_rows(landing: DataFrame, table: str, *extra: str) -> DataFrame:
     """The valid rows delivered for one raw table, once per record; no other payload is parsed."""
     records = distinct_records(landing.where(F.col("target_table") == table))
-    return accepted_rows(check_records(records), table, *extra)
+    return accepted_rows(check_records(records, [table]), table, *extra)
 
 
 def landing_validation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

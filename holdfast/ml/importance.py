@@ -31,9 +31,10 @@ def permutation_importance(
     }
     aucs = probability_scores(model.score(variants, inputs=inputs), ["feature", "repeat"])
 
+    of_unchanged = F.max(F.when(feature == _UNCHANGED, auc)).over(Window.partitionBy())
     by_importance = Window.orderBy(F.desc("importance"), feature)
     return (
-        aucs.withColumn("base_auc", F.max(F.when(feature == _UNCHANGED, auc)).over(Window.orderBy()))
+        aucs.withColumn("base_auc", of_unchanged)
         .where(feature != _UNCHANGED)
         .groupBy(feature, "n_test", base)
         .agg(F.avg(base - auc).alias("importance"))

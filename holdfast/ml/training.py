@@ -100,11 +100,15 @@ def unbalanced(probability: Column, n_churned: int, n_retained: int) -> Column:
 
 
 def churn_model_train(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    settings: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Publish the mart, train and save the churn model, and report how it does on the hold-out."""
     warehouse = job_folder(spark, target)
-    return train_model(fct_customer_kpis(spark, source, warehouse, as_of), warehouse)
+    return train_model(fct_customer_kpis(spark, source, warehouse, as_of), warehouse, settings)
 
 
 def holdout_predictions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

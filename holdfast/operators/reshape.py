@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -29,6 +30,11 @@ def each_of(values: Iterable) -> Column:
     return F.explode(F.array(*map(F.lit, values)))
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame. The limit lets the optimizer see that it is empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def one_row(spark: SparkSession) -> DataFrame:
     """A frame with one row and no columns, to select constants from."""
     return spark.range(0, 1, 1, 1).select()

@@ -23,9 +23,9 @@ def frequent_keys(rows: DataFrame, key: Sequence[str], share: float) -> Column:
     It comes from one pass of Spark's frequent-items summary over a digest of the key. At most
     ``1 / share`` digests are kept; some of them may belong to keys that are not frequent.
     """
-    digest = F.xxhash64(*key)
-    (found,) = rows.select(digest.alias("digest")).stat.freqItems(["digest"], share).first()
-    return digest.isin(found)
+    digest = f"xxhash64({', '.join(key)})"
+    (found,) = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], share).first()
+    return F.expr(f"{digest} IN ({', '.join(map(str, found))})") if found else F.lit(False)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:

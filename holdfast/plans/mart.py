@@ -6,6 +6,8 @@ on the map side, so an account with a third of all logs weighs no more than any
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +47,7 @@ def is_critical() -> Column:
 
 def is_financial() -> Column:
     """Whether ``feature_used`` belongs to the financial part of the product."""
-    return F.col("feature_used").rlike("|".join(FINANCIAL_FEATURES))
+    return reduce(or_, map(F.col("feature_used").contains, FINANCIAL_FEATURES))
 
 
 def measure_tickets(

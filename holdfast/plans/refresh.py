@@ -40,9 +40,10 @@ def merge_usage(table: Table, raw: DataFrame, **notes) -> None:
 
 
 class MartState:
-    """The four tables under ``folder`` from which the mart of any date can be built."""
+    """The four tables from which the mart of any date can be built."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, warehouse: str):
+        folder = f"{warehouse}/refresh_state"
         self.spark = spark
         self.customers = Table(spark, folder, "customers")
         self.labels = Table(spark, folder, "labels")
@@ -60,21 +61,10 @@ class MartState:
             lambda: self.labels.replace(raw.labels),
         )
 
-    def mart(self, as_of: date, only: DataFrame | None = None) -> DataFrame:
-        """The mart, or just its rows for the ``customer_id`` values in ``only``."""
-        inputs = [
-            staging.clean_customers(self.customers.read()),
-            self.tickets.read(),
-            self.usage.read(),
-            staging.clean_labels(self.labels.read()),
-        ]
-        if only is not None:
-            inputs = [rows.join(only, "customer_id", "left_semi") for rows in inputs]
-        return build_mart(*inputs, as_of)
-
-
-def _state(spark: SparkSession, warehouse: str) -> MartState:
-    return MartState(spark, f"{warehouse}/refresh_state")
+    def mart(self, as_of: date) -> DataFrame:
+        customers = staging.clean_customers(self.customers.read())
+        labels = staging.clean_labels(self.labels.read())
+        return build_mart(customers, self.tickets.read(), self.usage.read(), labels, as_of)
 
 
 def is_refreshable(spark: SparkSession, warehouse: str) -> bool:
@@ -84,7 +74,7 @@ def is_refreshable(spark: SparkSession, warehouse: str) -> bool:
 
 def publish_refreshable_mart(raw: RawTables, warehouse: str, as_of: date) -> DataFrame:
     """Build the mart in full, and keep the state that :func:`refresh_mart` continues from."""
-    state = _state(raw.customers.sparkSession, warehouse)
+    state = MartState(raw.customers.sparkSession, warehouse)
     state.reset(raw)
     return publish_mart(state.mart(as_of), warehouse, as_of, batches={})
 
@@ -97,7 +87,7 @@ def refresh_mart(landing: DataFrame, warehouse: str, as_of: date) -> DataFrame:
     spark = landing.sparkSession
     if not is_refreshable(spark, warehouse):
         raise MissingTableError(f"{warehouse} holds no mart that was published for refreshing")
-    state = _state(spark, warehouse)
+    state = MartState(spark, warehouse)
 
     def sink(table: Table, merge, raw_table: str, *extra: str) -> Sink:
         def write(checked: DataFrame, marks: dict) -> None:

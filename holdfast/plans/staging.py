@@ -26,10 +26,9 @@ UNDEFINED_PLAN = "undefined"
 OTHER_TICKET_TYPE = "other"
 UNDEFINED_PRIORITY = "Não Definida"
 
-# Billing's marker for an account without usable revenue, and the LIKE pattern of a customer id
-# (its underscore matches any one character).
+# Billing's marker for an account without usable revenue, and how every customer id begins.
 INVALID_MRR = "Inválido"
-CUSTOMER_ID_PATTERN = "cli_%"
+CUSTOMER_ID_PREFIX = "cli"
 
 # The copy of a ticket that sorts first by these raw columns, nulls first, is the one that counts.
 TICKET_TIE_BREAKS = ("tipo_chamado", "prioridade")
@@ -62,8 +61,12 @@ def keeps_customer() -> Column:
 
 
 def keeps_log() -> Column:
-    """Whether staging keeps a raw usage row; never null."""
-    return F.col("id_cliente").isNotNull() & F.col("id_cliente").like(CUSTOMER_ID_PATTERN)
+    """Whether staging keeps a raw usage row: its id is the prefix and something more. Never null.
+
+    Unlike ``LIKE 'cli_%'``, which means the same, this reaches the Parquet reader as a filter.
+    """
+    owner = F.col("id_cliente")
+    return owner.isNotNull() & owner.startswith(CUSTOMER_ID_PREFIX) & (owner != CUSTOMER_ID_PREFIX)
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Small metadata files on whatever file system Spark is configured for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -47,14 +49,14 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str, draft: "Location") -> None:
-        """Create this file in one step, by way of ``draft``. An existing file is an error."""
+    def create_text(self, text: str) -> None:
+        """Create this file in one step, by renaming a draft. An existing file is an error."""
         fs, path = self._resolve()
-        _, draft_path = draft._resolve()
-        stream = fs.create(draft_path, False)
+        draft = path.suffix(f".draft-{uuid.uuid4().hex}")
+        stream = fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if fs.exists(path) or not fs.rename(draft_path, path):
+        if fs.exists(path) or not fs.rename(draft, path):
             raise FileExistsError(f"{self} was written by another job in the meantime")

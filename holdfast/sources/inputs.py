@@ -56,11 +56,6 @@ def read_raw(spark: SparkSession, source: str) -> RawTables:
     return RawTables(*map_concurrently(spark, lambda n: read_source(spark, source, n), RAW_SCHEMAS))
 
 
-def no_rows(spark: SparkSession, name: str) -> DataFrame:
-    """An input table before any of its rows has arrived."""
-    return spark.createDataFrame([], SCHEMAS[name]).limit(0)
-
-
 def _open(spark: SparkSession, source: str, name: str) -> DataFrame:
     if source.startswith(CATALOG_PREFIX):
         return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")

@@ -19,6 +19,7 @@ from holdfast.sources.files import Location
 _SETTING = "spark.checkpoint.dir"
 _SINGLE_MACHINE = re.compile(r"local(-cluster)?(\[.*\])?")
 _lock = threading.Lock()
+_handed_out: list[str] = []
 
 
 @functools.cache
@@ -34,22 +35,28 @@ def checkpoint_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _lock:
-        shared = spark.conf.get(_SETTING, None)
         if context.getCheckpointDir() is None:
+            shared = spark.conf.get(_SETTING, None)
             if not shared and not _SINGLE_MACHINE.fullmatch(context.master):
                 raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
             context.setCheckpointDir(shared or _private_folder().name)
         return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def _unused_path(spark: SparkSession) -> str:
+    return f"{checkpoint_folder(spark)}/scratch-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder. It outlives the call, as lazy results may read from it."""
+    path = _unused_path(spark)
+    _handed_out.append(path)
+    return path
 
 
 def job_folder(spark: SparkSession, target: str | None) -> str:
     """Where a job writes: ``target``, or a fresh scratch folder for a trial run without one."""
-    return str(target) if target else scratch_folder(spark, "job")
+    return str(target) if target else scratch_folder(spark)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -58,19 +65,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage like ``checkpoint()``, and readers also get column pruning, filter pushdown
     and true sizes for Spark's choice of join.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
 def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block, so that an endless job leaves nothing."""
-    path = scratch_folder(rows.sparkSession, "rows")
+    path = _unused_path(rows.sparkSession)
     try:
         yield _write_and_read(rows, path)
     finally:
         Location(rows.sparkSession, path).delete()
 
 
+@contextmanager
+def tidy_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that any thread made during a block, when the block ends."""
+    earlier = len(_handed_out)
+    try:
+        yield
+    finally:
+        while len(_handed_out) > earlier:
+            Location(spark, _handed_out.pop()).delete()
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

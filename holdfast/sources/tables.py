@@ -10,6 +10,7 @@ writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import and_
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.operators.dedup import first_per_key
-from holdfast.operators.reshape import stack
+from holdfast.operators.reshape import no_rows, stack
 from holdfast.sources.files import Location
 
 # A table is compacted when it has this many folders. A folder is rewritten only once those after
@@ -39,17 +40,26 @@ class Versions:
         self.spark = spark
         self.name = name
         self.location = Location(spark, folder) / name
-        self._pointers = self.location / "_versions"
 
-    def current(self) -> dict:
-        """The latest pointer; its ``number`` is 0 if nothing has been published."""
-        names = self._pointers.children()
-        if not names:
-            return {"number": 0, "folders": [], "notes": {}}
-        return json.loads((self._pointers / names[-1]).read_text())
+    def _pointer(self, number: int) -> Location:
+        return self.location / f"_versions/{number:012d}.json"
 
     def exists(self) -> bool:
-        return bool(self._pointers.children())
+        return self._pointer(1).exists()
+
+    def current(self) -> dict:
+        """The latest pointer; its ``number`` is 0 if nothing has been published.
+
+        A stream leaves too many pointers to list. They have no gaps, so bisection finds the last.
+        """
+        found, beyond = 0, 1
+        while self._pointer(beyond).exists():
+            found, beyond = beyond, 2 * beyond
+        between = range(found + 1, beyond)
+        found += bisect_left(between, True, key=lambda n: not self._pointer(n).exists())
+        if not found:
+            return {"number": 0, "folders": [], "notes": {}}
+        return json.loads(self._pointer(found).read_text())
 
     @property
     def notes(self) -> dict:
@@ -73,8 +83,7 @@ class Versions:
     def advance(self, previous: dict, **changes) -> None:
         """Publish the version after ``previous``; fails if another writer got there first."""
         pointer = {**previous, **changes, "number": previous["number"] + 1}
-        draft = self.location / f"_draft-{uuid.uuid4().hex}.json"
-        (self._pointers / f"{pointer['number']:012d}.json").create_text(json.dumps(pointer), draft)
+        self._pointer(pointer["number"]).create_text(json.dumps(pointer))
 
 
 class Table(Versions):
@@ -89,7 +98,7 @@ class Table(Versions):
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The current rows, or no rows with ``schema`` if the table was never published."""
-        return self.read() if self.exists() else self._scan(schema, [])
+        return self.read() if self.exists() else no_rows(self.spark, schema)
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` and ``notes`` the table's whole contents."""
@@ -145,12 +154,12 @@ class Table(Versions):
         """Upsert what ``resolve`` makes of ``rows`` and the stored rows with the same keys.
 
         ``resolve`` reduces any set of rows to one per key, for instance by summing or by picking
-        a winner. It is applied to ``rows`` first, so a much repeated key cannot skew the join.
+        a winner. Stored rows are looked up by distinct key, so no repeated key skews the join.
         """
-        rows = resolve(rows)
         if self.exists():
-            rows = resolve(stack([_match(self.read(), rows, key, "left_semi"), rows]))
-        self.upsert(rows, key, **notes)
+            stored = _match(self.read(), rows.select(*key).distinct(), key, "left_semi")
+            rows = stack([stored, rows])
+        self.upsert(resolve(rows), key, **notes)
 
     def _compacted(self) -> dict:
         """The current version, after folding its newest folders into one if it has too many."""
@@ -176,7 +185,7 @@ class Table(Versions):
             changes = first_per_key(dated, key, [F.desc("_write")]).drop("_write")
         return stack([_match(base, stack(later), key, "left_anti"), changes])
 
-    def _scan(self, schema: StructType | str, folders: list[str]) -> DataFrame:
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(str(self.location / f) for f in folders))
 
     def _write(self, rows: DataFrame) -> str:

@@ -1,7 +1,8 @@
 """Keeping the customer KPI mart current while usage logs and tickets stream in.
 
-The mart is maintained from the same state as in the nightly refresh. Because the as-of date stays
-fixed, a micro-batch rewrites only the rows of the customers that it concerns.
+As in the nightly refresh, usage is kept summed per customer and feature, and tickets by their
+winning copy. Because the as-of date stays fixed, a micro-batch rewrites only the mart rows of the
+customers that it concerns.
 """
 
 from datetime import date
@@ -12,12 +13,18 @@ from pyspark.sql import functions as F
 from holdfast import DEFAULT_AS_OF
 from holdfast.ingest.merges import merge_tickets
 from holdfast.operators.concurrency import run_concurrently
-from holdfast.operators.reshape import stack
-from holdfast.plans.mart import MART, publish_mart
-from holdfast.plans.refresh import MartState, merge_usage
-from holdfast.sources.inputs import RawTables, no_rows, read_source
-from holdfast.sources.schemas import CUSTOMERS, LABELS, TICKETS, USAGE
-from holdfast.sources.scratch import job_folder
+from holdfast.operators.reshape import no_rows, stack
+from holdfast.plans import staging
+from holdfast.plans.mart import (
+    MART,
+    USAGE_SUMMARY_KEY,
+    build_mart,
+    combine_summaries,
+    publish_mart,
+    summarise_usage,
+)
+from holdfast.sources.schemas import RAW_SCHEMAS, TICKETS, USAGE
+from holdfast.sources.scratch import job_folder, scratch_copy
 from holdfast.sources.tables import Table
 from holdfast.streaming.runner import (
     CATCH_UP,
@@ -30,48 +37,70 @@ from holdfast.streaming.runner import (
 
 
 class LiveMart:
-    """The published mart under ``target`` and the state that a stream keeps it current from."""
-
-    def __init__(self, spark: SparkSession, target: str, as_of: date):
-        self.spark, self.target, self.as_of = spark, target, as_of
-        self.mart = Table(spark, target, MART)
-        self.state = MartState(spark, f"{target}/stream_state")
-        self.concerned = Table(spark, f"{target}/stream_state", "concerned_customers")
-
-    def open(self, customers: DataFrame, labels: DataFrame) -> None:
-        """On the first run publish every customer without activity; later, check what is there."""
-        if self.concerned.exists():
-            notes = self.mart.notes
-            if "micro_batch" not in notes or notes["as_of"] != self.as_of.isoformat():
-                raise ValueError(f"{self.mart.location} is not this stream's mart for {self.as_of}")
-            return
-        usage, tickets = no_rows(self.spark, USAGE), no_rows(self.spark, TICKETS)
-        self.state.reset(RawTables(customers, usage, tickets, labels))
-        publish_mart(self.state.mart(self.as_of), self.target, self.as_of, micro_batch=-1)
+    """The published mart under ``target``, and the state that keeps it current."""
+
+    def __init__(self, customers: DataFrame, labels: DataFrame, target: str, as_of: date):
+        self.spark = customers.sparkSession
+        self.customers, self.labels, self.target, self.as_of = customers, labels, target, as_of
+        self.mart = Table(self.spark, target, MART)
+        self.usage = Table(self.spark, f"{target}/stream_state", "usage_summary")
+        self.tickets = Table(self.spark, f"{target}/stream_state", "tickets")
+        self.concerned = Table(self.spark, f"{target}/stream_state", "concerned_customers")
 
     def take_in(self, events: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch. Every step is skipped if it was done before a stop."""
-        logs, tickets = (events.where(F.col("table") == name) for name in (USAGE, TICKETS))
-
-        def merge(table: Table, merge_rows, rows: DataFrame) -> None:
-            if is_behind(table, batch_id):
-                merge_rows(table, rows, micro_batch=batch_id)
-
-        # A new copy of a ticket may take it away from its stored owner. Owners are therefore put
-        # on record before the tickets are merged.
-        if is_behind(self.concerned, batch_id):
-            arrived = tickets.select(F.col("id_chamado").alias("ticket_id")).distinct()
-            owners = self.state.tickets.read().join(arrived, "ticket_id").select("customer_id")
-            named = events.select(F.col("id_cliente").alias("customer_id"))
-            self.concerned.replace(stack([named, owners]).distinct(), micro_batch=batch_id)
-        run_concurrently(
-            self.spark,
-            lambda: merge(self.state.usage, merge_usage, logs),
-            lambda: merge(self.state.tickets, merge_tickets, tickets),
-        )
-        if is_behind(self.mart, batch_id):
-            changed = self.state.mart(self.as_of, only=self.concerned.read())
+        """Apply a micro-batch of staged logs and raw tickets; steps done before a stop are kept."""
+        # A log has nulls in the ticket columns and the other way about, so one pass reduces both.
+        reduced = summarise_usage(events, [*USAGE_SUMMARY_KEY, *RAW_SCHEMAS[TICKETS].names])
+        with scratch_copy(reduced) as news:
+            logs, tickets = news.dropna(subset="customer_id"), news.dropna(subset="id_chamado")
+            if batch_id and is_behind(self.concerned, batch_id):
+                self.concerned.replace(self._concerned_by(logs, tickets), micro_batch=batch_id)
+            run_concurrently(
+                self.spark,
+                lambda: self._add_usage(logs, batch_id),
+                lambda: self._add_tickets(tickets, batch_id),
+            )
+        if batch_id and self._shows(batch_id - 1):
+            changed = self._build(only=self.concerned.read())
             self.mart.upsert(changed, ["customer_id"], micro_batch=batch_id)
+        else:
+            self.publish()
+
+    def publish(self) -> DataFrame:
+        """The mart, built whole from the state if it is missing, behind or of another date."""
+        batch_id = self.usage.notes.get("micro_batch", -1)
+        if not self._shows(batch_id):
+            publish_mart(self._build(), self.target, self.as_of, micro_batch=batch_id)
+        return self.mart.read()
+
+    def _shows(self, batch_id: int) -> bool:
+        return self.mart.notes == {"as_of": self.as_of.isoformat(), "micro_batch": batch_id}
+
+    def _concerned_by(self, logs: DataFrame, tickets: DataFrame) -> DataFrame:
+        """Those named, and those that may lose a ticket to a new copy, until that is merged."""
+        arrived = tickets.select(F.col("id_chamado").alias("ticket_id")).distinct()
+        owners = self.tickets.read().join(arrived, "ticket_id")
+        named = tickets.withColumn("customer_id", F.col("id_cliente"))
+        return stack(rows.select("customer_id") for rows in (logs, named, owners)).distinct()
+
+    def _add_usage(self, summary: DataFrame, batch_id: int) -> None:
+        if is_behind(self.usage, batch_id):
+            self.usage.merge(summary, USAGE_SUMMARY_KEY, combine_summaries, micro_batch=batch_id)
+
+    def _add_tickets(self, tickets: DataFrame, batch_id: int) -> None:
+        if is_behind(self.tickets, batch_id):
+            merge_tickets(self.tickets, tickets, micro_batch=batch_id)
+
+    def _build(self, only: DataFrame | None = None) -> DataFrame:
+        if self.usage.exists():
+            tickets, usage = self.tickets.read(), self.usage.read()
+        else:
+            tickets = staging.clean_tickets(no_rows(self.spark, RAW_SCHEMAS[TICKETS]))
+            usage = summarise_usage(staging.clean_usage(no_rows(self.spark, RAW_SCHEMAS[USAGE])))
+        inputs = [self.customers, tickets, usage, self.labels]
+        if only is not None:
+            inputs = [rows.join(only, "customer_id", "left_semi") for rows in inputs]
+        return build_mart(*inputs, self.as_of)
 
 
 def stream_customer_kpis(
@@ -81,13 +110,14 @@ def stream_customer_kpis(
     as_of: date = DEFAULT_AS_OF,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep the published mart equal to a full build over all the logs and tickets seen so far."""
+    """Keep the published mart equal to a full build over all the logs and tickets seen so far.
+
+    Customers and labels are not streamed, and are taken not to change.
+    """
     target = job_folder(spark, target)
-    events = stack(
-        read_stream(spark, source, name, pace).withColumn("table", F.lit(name))
-        for name in (USAGE, TICKETS)
-    )
-    live = LiveMart(spark, target, as_of)
-    live.open(read_source(spark, source, CUSTOMERS), read_source(spark, source, LABELS))
+    logs = staging.clean_usage(read_stream(spark, source, USAGE, pace)).drop("usage_log_id")
+    events = stack([logs, read_stream(spark, source, TICKETS, pace)])
+    customers, labels = staging.stg_customers(spark, source), staging.stg_churn(spark, source)
+    live = LiveMart(customers, labels, target, as_of)
     for_each_batch(events, live.take_in, checkpoint_path(target, MART), pace)
-    return live.mart.read()
+    return live.publish()

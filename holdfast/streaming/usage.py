@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from holdfast import DEFAULT_AS_OF
 from holdfast.audit.defects import weekly_usage_defects
+from holdfast.operators.reshape import no_rows
 from holdfast.plans.staging import clean_usage
-from holdfast.sources.inputs import no_rows, read_source
+from holdfast.sources.inputs import read_source
 from holdfast.sources.schemas import CUSTOMERS, USAGE
 from holdfast.sources.scratch import job_folder
 from holdfast.sources.tables import Table
@@ -71,4 +72,4 @@ def stream_quality_monitor(
     for_each_batch(logs, add, checkpoint_path(target, WEEKLY_DEFECTS), pace)
     if table.exists():
         return table.read()
-    return weekly_usage_defects(no_rows(spark, USAGE), customers, as_of)
+    return weekly_usage_defects(no_rows(spark, logs.schema), customers, as_of)

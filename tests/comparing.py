@@ -2,10 +2,13 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import date
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from holdfast import DEFAULT_AS_OF
@@ -55,3 +58,16 @@ def assert_matches_sql(
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert actual.dtypes == list(zip(expected.columns, types, strict=True))
     assert_rows(actual, expected.fetchall())
+
+
+def pairwise_auc(scores: Iterable[float], labels: Iterable[int]) -> float | None:
+    """The AUC by its definition, from every pair of a positive and a negative row."""
+    scores, positive = np.array(list(scores)), np.array(list(labels), dtype=bool)
+    margins = np.subtract.outer(scores[positive], scores[~positive])
+    return float((np.sign(margins).mean() + 1) / 2) if margins.size else None
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
