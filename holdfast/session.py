@@ -1,8 +1,7 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session for the jobs. They give the same results in any other session."""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -11,6 +10,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -18,7 +19,5 @@ def build_session(
     app_name: str = "holdfast", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
-    conf = SparkConf().setAppName(app_name).setAll([*DEFAULTS.items(), *(settings or {}).items()])
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=DEFAULTS | dict(settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()

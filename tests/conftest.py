@@ -20,7 +20,6 @@ SETTINGS = {
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     ),
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.log.level": "OFF",
 }
 
