@@ -10,7 +10,7 @@ from holdfast import DEFAULT_AS_OF
 from holdfast.analysis import profile
 from holdfast.operators.concurrency import map_concurrently
 from holdfast.operators.reshape import stack
-from holdfast.plans.mart import MART, MART_SCHEMA, fct_customer_kpis, mart_view
+from holdfast.plans.mart import MART, MART_SCHEMA, fct_customer_kpis, open_mart
 from holdfast.plans.staging import stg_customers
 from holdfast.sources.scratch import job_folder, materialize
 from holdfast.sources.tables import Table, publish
@@ -39,7 +39,7 @@ REPORT_TABLES = {
 
 def analysis_frame(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The mart as analysts get it: without company names."""
-    return mart_view(spark, source, as_of).drop("company_name")
+    return open_mart(spark, source, as_of).drop("company_name")
 
 
 def column_profile(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

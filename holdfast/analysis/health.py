@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdfast import DEFAULT_AS_OF
 from holdfast.functions.numbers import clamp
 from holdfast.functions.risk import risk_columns
-from holdfast.plans.mart import mart_view
+from holdfast.plans.mart import open_mart
 
 _DAYS_PER_MONTH = 30
 
@@ -67,7 +67,7 @@ def score_health(mart: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFra
 def health_score(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """One health score per customer, with its parts for usage, support and recency."""
     scores = ["usage_score", "support_score", "recency_score", "health_score", "health_band"]
-    return score_health(mart_view(spark, source, as_of)).select("customer_id", "plan", "mrr", *scores)
+    return score_health(open_mart(spark, source, as_of)).select("customer_id", "plan", "mrr", *scores)
 
 
 def risk_bands(
@@ -75,5 +75,5 @@ def risk_bands(
 ) -> DataFrame:
     """A risk band and action per customer without a model: risk grows evenly with idle days."""
     risk = clamp(F.col("days_since_last_login") / lost_after_days, 0.0, 1.0)
-    risks = mart_view(spark, source, as_of).select("customer_id", risk.alias("churn_probability"))
+    risks = open_mart(spark, source, as_of).select("customer_id", risk.alias("churn_probability"))
     return risks.withColumns(risk_columns(F.col("churn_probability")))

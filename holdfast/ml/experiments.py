@@ -17,7 +17,7 @@ from holdfast.ml.model import DEFAULT_BOOSTING, Boosting, fit_model, save_model
 from holdfast.ml.splits import Examples, fold_splits, hold_out
 from holdfast.operators.concurrency import map_concurrently, run_concurrently
 from holdfast.operators.reshape import as_rows, constants, stack
-from holdfast.plans.mart import mart_view
+from holdfast.plans.mart import open_mart
 from holdfast.sources.scratch import job_folder, materialize
 
 TUNED_MODEL = "tuned_churn_model"
@@ -37,7 +37,7 @@ FEATURE_SETS = {"base": MODEL_FEATURES, "extended": MODEL_FEATURES + UNUSED_FEAT
 def _examples(
     spark: SparkSession, source: str, as_of: date, features: Sequence[str] = MODEL_FEATURES
 ) -> Examples:
-    return Examples.of(materialize(training_frame(mart_view(spark, source, as_of), features)))
+    return Examples.of(materialize(training_frame(open_mart(spark, source, as_of), features)))
 
 
 def churn_cross_validation(

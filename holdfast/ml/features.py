@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast import DEFAULT_AS_OF
 from holdfast.functions.text import look_up
-from holdfast.plans.mart import mart_view
+from holdfast.plans.mart import open_mart
 from holdfast.plans.staging import labelled_customers
 
 LABEL = "churn_status"
@@ -79,7 +79,7 @@ def balanced_weight(sizes: ClassSizes) -> Column:
 
 def model_frame(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The training table: labelled customers with the model's inputs in order, and no nulls."""
-    return training_frame(mart_view(spark, source, as_of))
+    return training_frame(open_mart(spark, source, as_of))
 
 
 def class_weights(spark: SparkSession, source: str) -> DataFrame:

@@ -12,7 +12,7 @@ from holdfast import DEFAULT_AS_OF
 from holdfast.ml.model import arrange_for_learning
 from holdfast.ml.scaling import measure_scales, standardised
 from holdfast.operators.concurrency import run_concurrently
-from holdfast.plans.mart import mart_view
+from holdfast.plans.mart import open_mart
 from holdfast.sources.scratch import materialize
 
 BEHAVIOUR = (
@@ -64,4 +64,4 @@ def customer_segments(
     spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, segments: int = 4, seed: int = 42
 ) -> DataFrame:
     """Group the customers by how they behave, so that each group can get its own programme."""
-    return segment(mart_view(spark, source, as_of), BEHAVIOUR, segments, seed)
+    return segment(open_mart(spark, source, as_of), BEHAVIOUR, segments, seed)

@@ -16,7 +16,7 @@ from holdfast import DEFAULT_AS_OF
 from holdfast.functions.dates import days_between, days_since
 from holdfast.functions.numbers import or_zero, ratio
 from holdfast.plans import staging
-from holdfast.sources.inputs import RawTables, read_raw
+from holdfast.sources.inputs import RawTables, in_catalog, read_raw
 from holdfast.sources.scratch import job_folder
 from holdfast.sources.tables import Table, publish
 
@@ -150,8 +150,14 @@ def mart_from_raw(raw: RawTables, as_of: date) -> DataFrame:
     )
 
 
-def mart_view(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The mart, unpublished. Spark skips usage and tickets if none of their measures is used."""
+def open_mart(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The mart published in ``source`` for that date, or else a view over its raw tables.
+
+    In the view Spark skips usage and tickets if none of their measures is used.
+    """
+    published = Table(spark, source, MART)
+    if not in_catalog(source) and published.notes.get("as_of") == as_of.isoformat():
+        return published.read()
     return mart_from_raw(read_raw(spark, source), as_of)
 
 
@@ -183,4 +189,5 @@ def fct_customer_kpis(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Build the customer KPI mart, publish it under ``target`` and return the published rows."""
-    return publish_mart(mart_view(spark, source, as_of), job_folder(spark, target), as_of)
+    mart = mart_from_raw(read_raw(spark, source), as_of)
+    return publish_mart(mart, job_folder(spark, target), as_of)

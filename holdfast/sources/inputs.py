@@ -56,8 +56,12 @@ def read_raw(spark: SparkSession, source: str) -> RawTables:
     return RawTables(*map_concurrently(spark, lambda n: read_source(spark, source, n), RAW_SCHEMAS))
 
 
+def in_catalog(source: str) -> bool:
+    return str(source).startswith(CATALOG_PREFIX)
+
+
 def _open(spark: SparkSession, source: str, name: str) -> DataFrame:
-    if source.startswith(CATALOG_PREFIX):
+    if in_catalog(source):
         return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
     published = Table(spark, source, name)
     if published.exists():
