@@ -1,9 +1,9 @@
 """Answers from fixed-size summaries, where exact ones would shuffle every distinct id."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import or_zero
+from holdfast.functions.numbers import or_zero, ratio
 from holdfast.operators.reshape import as_rows, stack
 from holdfast.operators.skew import frequent_keys
 from holdfast.plans.staging import stg_usage
@@ -48,19 +48,22 @@ def approx_active_customers(spark: SparkSession, source: str, target: str | None
     return combine_days(stored.select("*", periods), "grain", "period_start")
 
 
-def approx_heavy_customers(spark: SparkSession, source: str, min_share: float = 0.0025) -> DataFrame:
-    """The ids with at least ``min_share`` of the usage log: giant accounts and placeholders.
+def approx_heavy_customers(
+    spark: SparkSession, source: str, min_share: float = 0.0025
+) -> DataFrame:
+    """The ids that dominate the usage log, such as giant accounts and placeholders.
 
-    A frequent-items pass names a few hundred candidates, and a second pass counts only those.
+    A frequent-items pass names at most ``1 / min_share`` candidates. A second pass counts those,
+    and all other ids together as one.
     """
-    ids = read_source(spark, source, USAGE).select(F.col("id_cliente").alias("customer_id")).dropna()
-    n_rows = F.lit(ids.count()).cast("bigint")
+    ids = read_source(spark, source, USAGE).select("id_cliente").dropna()
+    candidate = F.when(frequent_keys(ids, ["id_cliente"], min_share), F.col("id_cliente"))
+    total_rows = F.sum("estimated_rows").over(Window.partitionBy())
     return (
-        ids.where(frequent_keys(ids, ["customer_id"], min_share))
-        .groupBy("customer_id")
+        ids.groupBy(candidate.alias("customer_id"))
         .agg(F.count("*").alias("estimated_rows"))
-        .withColumns({"share": F.try_divide("estimated_rows", n_rows), "total_rows": n_rows})
-        .where(F.col("share") >= min_share)
+        .withColumns({"share": ratio("estimated_rows", total_rows), "total_rows": total_rows})
+        .where(F.col("customer_id").isNotNull() & (F.col("share") >= min_share))
     )
 
 

@@ -21,7 +21,8 @@ from holdfast.plans.warehouse import publish_warehouse
 from holdfast.scoring.portfolio import score_portfolio
 from holdfast.sources.inputs import read_raw
 from holdfast.sources.scratch import job_folder
-from holdfast.sources.tables import Table, Versions, publish
+from holdfast.sources.tables import Table, publish
+from holdfast.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 

@@ -23,7 +23,7 @@ from holdfast.ml.features import (
 )
 from holdfast.ml.splits import Examples
 from holdfast.sources.scratch import checkpoint_folder
-from holdfast.sources.tables import Versions
+from holdfast.sources.versions import Versions
 
 MODEL = "churn_model"
 PROBABILITY = "churn_probability"

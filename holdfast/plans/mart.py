@@ -65,33 +65,35 @@ def measure_tickets(
     return counts.withColumn("critical_ticket_ratio", share)
 
 
-def summarise_usage(usage: DataFrame, by: Sequence[str] = USAGE_SUMMARY_KEY) -> DataFrame:
-    """Staged logs reduced to one row per customer and feature.
+def as_summaries(usage: DataFrame) -> DataFrame:
+    """Each staged log as a summary of itself.
 
-    That is all that the mart needs to know of them, distinct features included, and summaries of
-    different logs add up through :func:`combine_summaries`.
+    A summary per customer and feature is all that the mart needs to know of logs, distinct
+    features included, and summaries of different logs add up.
     """
-    return usage.groupBy(*by).agg(
-        F.count("*").alias("n_logs"),
-        F.count("minutes_on_feature").alias("n_timed"),
-        F.sum("minutes_on_feature").alias("minutes"),
-        F.max("log_date").alias("last_used"),
-    )
+    minutes = F.col("minutes_on_feature")
+    counts = {"n_logs": F.lit(1), "n_timed": minutes.isNotNull().cast("int")}
+    return usage.withColumns(counts | {"minutes": minutes, "last_used": F.col("log_date")})
 
 
-def combine_summaries(summaries: DataFrame) -> DataFrame:
-    """Add up usage summaries that share a customer and feature."""
+def combine_summaries(summaries: DataFrame, by: Sequence[str] = USAGE_SUMMARY_KEY) -> DataFrame:
+    """Add up the usage summaries that agree on ``by``."""
     sums = (F.sum(name).alias(name) for name in ("n_logs", "n_timed", "minutes"))
-    return summaries.groupBy(*USAGE_SUMMARY_KEY).agg(*sums, F.max("last_used").alias("last_used"))
+    return summaries.groupBy(*by).agg(*sums, F.max("last_used").alias("last_used"))
+
+
+def summarise_usage(usage: DataFrame, by: Sequence[str] = USAGE_SUMMARY_KEY) -> DataFrame:
+    """Staged logs reduced to one summary for each value of ``by``."""
+    return combine_summaries(as_summaries(usage), by)
 
 
-def measure_usage(summary: DataFrame) -> DataFrame:
-    """Usage measures per customer from the output of :func:`summarise_usage`."""
-    return summary.groupBy("customer_id").agg(
+def measure_usage(summaries: DataFrame) -> DataFrame:
+    """Usage measures per customer, from any number of summaries of its logs."""
+    return summaries.groupBy("customer_id").agg(
         F.sum("n_logs").alias("total_logins"),
         F.sum("minutes").alias("total_minutes_on_platform"),
         ratio(F.sum("minutes"), F.sum("n_timed")).alias("avg_minutes_per_session"),
-        F.count("feature_used").alias("distinct_features_used"),
+        F.count_distinct("feature_used").alias("distinct_features_used"),
         F.max("last_used").alias("last_login_date"),
         (F.count_if(is_financial()) > 0).cast("bigint").alias("used_financial_features_flag"),
     )
@@ -124,16 +126,16 @@ def kpi_columns(as_of: Column) -> list[Column]:
 def build_mart(
     customers: DataFrame,
     tickets: DataFrame,
-    usage_summary: DataFrame,
+    usage_summaries: DataFrame,
     labels: DataFrame,
     as_of: date,
 ) -> DataFrame:
-    """The mart from staged customers, tickets and labels and a summary of staged usage."""
+    """The mart from staged customers, tickets and labels and summaries of staged usage."""
     day = F.lit(as_of)
     account = ["customer_id", "company_name", "plan", "mrr", "contract_date"]
     return (
         customers.join(measure_tickets(tickets, day), "customer_id", "left")
-        .join(measure_usage(usage_summary), "customer_id", "left")
+        .join(measure_usage(usage_summaries), "customer_id", "left")
         .join(labels, "customer_id", "left")
         .select(*account, *kpi_columns(day), "churn_status")
     )
@@ -144,7 +146,7 @@ def mart_from_raw(raw: RawTables, as_of: date) -> DataFrame:
     return build_mart(
         staging.clean_customers(raw.customers),
         staging.clean_tickets(raw.tickets),
-        summarise_usage(staging.clean_usage(raw.usage)),
+        as_summaries(staging.clean_usage(raw.usage)),
         staging.clean_labels(raw.labels),
         as_of,
     )
@@ -182,7 +184,7 @@ def ticket_features(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_O
 
 def usage_features(spark: SparkSession, source: str) -> DataFrame:
     """Volume, breadth and recency of product use for every customer id found in the logs."""
-    return measure_usage(summarise_usage(staging.stg_usage(spark, source)))
+    return measure_usage(as_summaries(staging.stg_usage(spark, source)))
 
 
 def fct_customer_kpis(

@@ -6,6 +6,7 @@ records into those and rebuilds the mart from them. Every row of the mart is rew
 every customer's day counts move with the as-of date.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,7 @@ from holdfast.ingest.merges import VERSION, merge_tickets, merge_versions
 from holdfast.ingest.records import accepted_rows
 from holdfast.operators.concurrency import run_concurrently
 from holdfast.plans import staging
-from holdfast.plans.mart import (
-    MART,
-    USAGE_SUMMARY_KEY,
-    build_mart,
-    combine_summaries,
-    publish_mart,
-    summarise_usage,
-)
+from holdfast.plans.mart import MART, build_mart, combine_summaries, publish_mart, summarise_usage
 from holdfast.sources.inputs import RawTables, read_raw, read_source
 from holdfast.sources.schemas import CUSTOMERS, LABELS, LANDING, TICKETS, USAGE
 from holdfast.sources.scratch import job_folder
@@ -34,9 +28,8 @@ DEFAULT_REFRESH_DATE = date(2024, 2, 20)
 
 
 def merge_usage(table: Table, raw: DataFrame, **notes) -> None:
-    """Add raw usage rows to a stored summary per customer and feature."""
-    summary = summarise_usage(staging.clean_usage(raw))
-    table.merge(summary, USAGE_SUMMARY_KEY, combine_summaries, **notes)
+    """Add raw usage rows to the stored summaries, without reading those."""
+    table.append(summarise_usage(staging.clean_usage(raw)), fold=combine_summaries, **notes)
 
 
 class MartState:
@@ -89,7 +82,7 @@ def refresh_mart(landing: DataFrame, warehouse: str, as_of: date) -> DataFrame:
         raise MissingTableError(f"{warehouse} holds no mart that was published for refreshing")
     state = MartState(spark, warehouse)
 
-    def sink(table: Table, merge, raw_table: str, *extra: str) -> Sink:
+    def sink(table: Table, merge: Callable, raw_table: str, *extra: str) -> Sink:
         def write(checked: DataFrame, marks: dict) -> None:
             merge(table, accepted_rows(checked, raw_table, *extra), batches=marks)
 

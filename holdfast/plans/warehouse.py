@@ -10,7 +10,7 @@ from holdfast import DEFAULT_AS_OF
 from holdfast.operators.concurrency import map_concurrently
 from holdfast.operators.reshape import stack
 from holdfast.plans import staging
-from holdfast.plans.mart import MART, build_mart, publish_mart, summarise_usage
+from holdfast.plans.mart import MART, as_summaries, build_mart, publish_mart
 from holdfast.sources.inputs import RawTables, read_raw
 from holdfast.sources.scratch import job_folder
 from holdfast.sources.tables import publish
@@ -41,7 +41,7 @@ def publish_warehouse(
 
     published = map_concurrently(raw.customers.sparkSession, publish_relation, staged)
     customers, tickets, usage, labels = published
-    mart = build_mart(customers, tickets, summarise_usage(usage), labels, as_of)
+    mart = build_mart(customers, tickets, as_summaries(usage), labels, as_of)
     return {**dict(zip(staged, published, strict=True)), MART: publish_mart(mart, target, as_of)}
 
 

@@ -1,93 +1,32 @@
-"""Published tables: write-once Parquet folders and a pointer to the current ones.
-
-Every write goes to a new folder under the table's path and then adds a small numbered file to
-``_versions`` that lists the folders now making up the table. So a job that stops halfway leaves
-the earlier table readable, a job can rewrite a table that it is reading, and its bookkeeping
-(``notes``, such as the batches taken in) changes in the same step as the rows. Nothing is ever
-deleted here; :meth:`Table.unused_folders` tells a retention job what may go. A table has one
-writer at a time.
-"""
-
-import json
-import uuid
-from bisect import bisect_left
+"""Published Parquet tables. Spark does all reading and writing; a pointer makes a write count."""
+
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.operators.dedup import first_per_key
 from holdfast.operators.reshape import no_rows, stack
-from holdfast.sources.files import Location
+from holdfast.sources.versions import Versions
 
 # A table is compacted when it has this many folders. A folder is rewritten only once those after
 # it have grown to the given share of its size, so old rows are copied ever more rarely.
 MAX_FOLDERS = 12
 REWRITE_AT = 0.25
 
+# Reduces rows to one per key, for instance by summing them or by picking a winner.
+Reducer = Callable[[DataFrame], DataFrame]
+
 
 class MissingTableError(LookupError):
     """Nothing has been published at a location that a job needs to read."""
 
 
-class Versions:
-    """The pointer files of something published under ``folder/name``."""
-
-    def __init__(self, spark: SparkSession, folder: str, name: str):
-        self.spark = spark
-        self.name = name
-        self.location = Location(spark, folder) / name
-
-    def _pointer(self, number: int) -> Location:
-        return self.location / f"_versions/{number:012d}.json"
-
-    def exists(self) -> bool:
-        return self._pointer(1).exists()
-
-    def current(self) -> dict:
-        """The latest pointer; its ``number`` is 0 if nothing has been published.
-
-        A stream leaves too many pointers to list. They have no gaps, so bisection finds the last.
-        """
-        found, beyond = 0, 1
-        while self._pointer(beyond).exists():
-            found, beyond = beyond, 2 * beyond
-        between = range(found + 1, beyond)
-        found += bisect_left(between, True, key=lambda n: not self._pointer(n).exists())
-        if not found:
-            return {"number": 0, "folders": [], "notes": {}}
-        return json.loads(self._pointer(found).read_text())
-
-    @property
-    def notes(self) -> dict:
-        """What the writers recorded along with the current contents."""
-        return self.current()["notes"]
-
-    def folders(self) -> list[str]:
-        """The paths that hold the current contents, for tools that read them directly."""
-        return [str(self.location / folder) for folder in self.current()["folders"]]
-
-    def unused_folders(self) -> list[str]:
-        """Superseded or abandoned folders, which are safe to delete while no job is running."""
-        used = {folder.split("/")[0] for folder in self.current()["folders"]}
-        names = (name for name in self.location.children() if name.startswith("data-"))
-        return [str(self.location / name) for name in names if name not in used]
-
-    def new_folder(self) -> str:
-        """A name for a folder under :attr:`location` that no write has used."""
-        return f"data-{uuid.uuid4().hex}"
-
-    def advance(self, previous: dict, **changes) -> None:
-        """Publish the version after ``previous``; fails if another writer got there first."""
-        pointer = {**previous, **changes, "number": previous["number"] + 1}
-        self._pointer(pointer["number"]).create_text(json.dumps(pointer))
-
-
 class Table(Versions):
-    """A Parquet table whose writes take effect whole or not at all."""
+    """A table whose writes take effect whole or not at all. Writes return the rows as written."""
 
     def read(self) -> DataFrame:
         """The current rows. The result keeps showing them after later writes."""
@@ -100,69 +39,68 @@ class Table(Versions):
         """The current rows, or no rows with ``schema`` if the table was never published."""
         return self.read() if self.exists() else no_rows(self.spark, schema)
 
-    def replace(self, rows: DataFrame, **notes) -> None:
+    def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Make ``rows`` and ``notes`` the table's whole contents."""
-        self._publish(self.current(), [self._write(rows)], rows.schema, notes)
+        return self._add(self.current() | {"folders": [], "notes": {}}, rows, [], notes)
 
-    def append(self, rows: DataFrame, **notes) -> None:
-        """Add ``rows``, which must have the table's columns and types."""
-        version = self._compacted()
-        rows = self._conform(version, rows)
+    def append(self, rows: DataFrame, fold: Reducer | None = None, **notes) -> DataFrame:
+        """Add ``rows``, which must have the table's columns and types.
+
+        A table of partial aggregates gives ``fold``, so that compaction also adds them up.
+        """
+        version = self._compacted(fold)
         if version.get("key"):
             raise ValueError(f"{self.name} has one row per {version['key']}; upsert into it")
-        folders = [*version["folders"], self._write(rows)]
-        self._publish(version, folders, rows.schema, version["notes"] | notes)
+        return self._add(version, self._conform(version, rows), [], notes)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], **notes) -> DataFrame:
+        """Insert ``rows``, one per ``key``, in place of stored rows with the same key.
+
+        Only ``rows`` are written; readers let later folders win. The rows may bring further
+        columns, which are null in the rows already stored.
+        """
+        version = self._compacted()
+        if version.get("key") not in (None, [], [*key]):
+            raise ValueError(f"{self.name} has one row per {version['key']}, not per {[*key]}")
+        return self._add(version, self._conform(version, rows, widen=True), key, notes)
+
+    def merge(self, rows: DataFrame, key: Sequence[str], resolve: Reducer, **notes) -> DataFrame:
+        """Upsert what ``resolve`` makes of ``rows`` and the stored rows with the same keys.
+
+        Stored rows are looked up by distinct key, so a much repeated key cannot skew the join.
+        """
+        if self.exists():
+            stored = _match(self.read(), rows.select(*key).distinct(), key, "left_semi")
+            rows = stack([stored, rows])
+        return self.upsert(resolve(rows), key, **notes)
 
     def replace_partitions(self, rows: DataFrame, column: str, values: Iterable, **notes) -> None:
         """Replace the rows whose ``column`` is one of the dates or integers in ``values``.
 
         Other partitions are not rewritten. A listed value without rows ends up empty.
         """
-        version = self.current()
-        values = list(values)
+        version, values, folder = self.current(), list(values), self.new_folder()
         rows = self._conform(version, rows).where(F.col(column).isin(values))
-        folder = self.new_folder()
         writer = rows.withColumn("part", F.col(column)).write.partitionBy("part")
         writer.parquet(str(self.location / folder))
         parts = {f"part={value}" for value in values}
         kept = [path for path in version["folders"] if path.split("/")[-1] not in parts]
         added = [f"{folder}/{p}" for p in (self.location / folder).children() if p in parts]
-        self._publish(version, kept + added, rows.schema, version["notes"] | notes)
+        self._publish(version, kept + added, rows.schema, [], notes)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], **notes) -> DataFrame:
-        """Insert ``rows``, one per ``key``, in place of stored rows with the same key.
+    def _add(self, version: dict, rows: DataFrame, key: Sequence[str], notes: dict) -> DataFrame:
+        folder = self._write(rows)
+        self._publish(version, [*version["folders"], folder], rows.schema, key, notes)
+        return self._scan(rows.schema, [folder])
 
-        Only ``rows`` are written, and returned as written; readers let later folders win. The
-        rows may bring further columns, which are null in the rows already stored.
-        """
-        version = self.current()
-        if len(version["folders"]) > 1 and version["key"] != [*key]:
-            self.replace(self.read(), **version["notes"])
-        version = self._compacted()
-        rows = self._conform(version, rows, widen=True)
-        folders = [*version["folders"], self._write(rows)]
-        self._publish(version, folders, rows.schema, version["notes"] | notes, key)
-        return self._scan(rows.schema, folders[-1:])
-
-    def merge(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        resolve: Callable[[DataFrame], DataFrame],
-        **notes,
+    def _publish(
+        self, version: dict, folders: list[str], schema: StructType, key: Sequence[str], notes: dict
     ) -> None:
-        """Upsert what ``resolve`` makes of ``rows`` and the stored rows with the same keys.
-
-        ``resolve`` reduces any set of rows to one per key, for instance by summing or by picking
-        a winner. Stored rows are looked up by distinct key, so no repeated key skews the join.
-        """
-        if self.exists():
-            stored = _match(self.read(), rows.select(*key).distinct(), key, "left_semi")
-            rows = stack([stored, rows])
-        self.upsert(resolve(rows), key, **notes)
+        notes = version["notes"] | notes
+        self.advance(version, folders=folders, schema=schema.jsonValue(), key=[*key], notes=notes)
 
-    def _compacted(self) -> dict:
-        """The current version, after folding its newest folders into one if it has too many."""
+    def _compacted(self, fold: Reducer | None = None) -> dict:
+        """The current version, after rewriting its newest folders as one if it has too many."""
         version = self.current()
         folders = version["folders"]
         if len(folders) < MAX_FOLDERS:
@@ -170,8 +108,9 @@ class Table(Versions):
         sizes = [(self.location / folder).size() for folder in folders]
         outgrown = (i for i, size in enumerate(sizes) if sum(sizes[i + 1 :]) >= REWRITE_AT * size)
         kept = min([*outgrown, len(folders) - 2])
-        folded = self._write(self._rows(version, folders[kept:]))
-        self.advance(version, folders=[*folders[:kept], folded])
+        newest = self._rows(version, folders[kept:])
+        rewritten = self._write(fold(newest) if fold else newest)
+        self.advance(version, folders=[*folders[:kept], rewritten])
         return self.current()
 
     def _rows(self, version: dict, folders: list[str]) -> DataFrame:
@@ -193,9 +132,6 @@ class Table(Versions):
         rows.write.parquet(str(self.location / folder))
         return folder
 
-    def _publish(self, previous: dict, folders: list[str], schema, notes: dict, key=()) -> None:
-        self.advance(previous, folders=folders, schema=schema.jsonValue(), key=[*key], notes=notes)
-
     def _conform(self, version: dict, rows: DataFrame, widen: bool = False) -> DataFrame:
         if not version["number"]:
             return rows
@@ -218,6 +154,4 @@ def _match(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) ->
 
 def publish(rows: DataFrame, folder: str, name: str, **notes) -> DataFrame:
     """Replace the table ``folder/name`` by ``rows`` and return what was written."""
-    table = Table(rows.sparkSession, folder, name)
-    table.replace(rows, **notes)
-    return table.read()
+    return Table(rows.sparkSession, folder, name).replace(rows, **notes)

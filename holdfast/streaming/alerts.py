@@ -15,27 +15,35 @@ from holdfast.plans.staging import clean_usage, stg_customers
 from holdfast.sources.schemas import USAGE
 from holdfast.sources.scratch import job_folder
 from holdfast.sources.tables import Table
-from holdfast.streaming.runner import CATCH_UP, Pace, checkpoint_path, for_each_batch, read_stream
+from holdfast.streaming.runner import (
+    CATCH_UP,
+    MicroBatch,
+    Pace,
+    checkpoint_path,
+    for_each_batch,
+    pin_parameters,
+    read_stream,
+)
 
-ACTIVE_SPANS = "active_spans"
 ALERTS = "inactivity_alerts"
 
-_SPAN_KEY = ["customer_id", "block"]
 _ALERT_KEY = ["customer_id", "last_active"]
 _ALERT_SCHEMA = """
     customer_id string, last_active date, resumed_on date, silent_days bigint, withdrawn boolean
 """
 
 
+def _widest_spans(spans: DataFrame) -> DataFrame:
+    ends = F.min("first_active").alias("first_active"), F.max("last_active").alias("last_active")
+    return spans.groupBy("customer_id", "block").agg(*ends)
+
+
 def active_spans(usage: DataFrame, as_of: date, max_quiet_days: int) -> DataFrame:
-    """Each customer's first and last day of use in each block, from a table or stream of logs."""
+    """Each customer's first and last day of use in each block."""
     day = F.col("log_date")
-    block = F.floor(F.unix_date(day) / (max_quiet_days + 1)).alias("block")
-    return (
-        usage.where(day <= as_of)
-        .groupBy("customer_id", block)
-        .agg(F.min(day).alias("first_active"), F.max(day).alias("last_active"))
-    )
+    block = F.floor(F.unix_date(day) / (max_quiet_days + 1))
+    one_day = {"block": block, "first_active": day, "last_active": day}
+    return _widest_spans(usage.where(day <= as_of).withColumns(one_day))
 
 
 def silences(spans: DataFrame, as_of: date, max_quiet_days: int) -> DataFrame:
@@ -73,21 +81,24 @@ def stream_inactivity_alerts(
     acted on it can find out.
     """
     target = job_folder(spark, target)
-    spans, alerts = Table(spark, target, ACTIVE_SPANS), Table(spark, target, ALERTS)
+    checkpoint = checkpoint_path(target, ALERTS)
+    pin_parameters(spark, checkpoint, as_of=as_of, max_quiet_days=max_quiet_days)
+    spans, alerts = Table(spark, checkpoint, "active_spans"), Table(spark, target, ALERTS)
     customers = stg_customers(spark, source).select("customer_id")
 
     def standing() -> DataFrame:
         return alerts.read_or_empty(_ALERT_SCHEMA).where(~F.col("withdrawn")).drop("withdrawn")
 
-    def review(changed_spans: DataFrame, _: int) -> None:
-        changed = spans.upsert(changed_spans, _SPAN_KEY)
-        concerned = customers.join(changed, "customer_id", "left_semi")
-        history, raised = (
-            rows.join(concerned, "customer_id", "left_semi") for rows in (spans.read(), standing())
-        )
-        alerts.upsert(_corrections(raised, silences(history, as_of, max_quiet_days)), _ALERT_KEY)
-
-    usage = clean_usage(read_stream(spark, source, USAGE, pace))
-    stream = active_spans(usage, as_of, max_quiet_days)
-    for_each_batch(stream, review, checkpoint_path(target, ALERTS), pace)
+    def review(batch: MicroBatch) -> None:
+        """Spans only ever widen, so a repeated micro-batch does no harm."""
+        added = spans.append(active_spans(batch.rows, as_of, max_quiet_days), fold=_widest_spans)
+        history, raised = added, standing()
+        if not batch.is_first:
+            history = _widest_spans(spans.read().join(added, "customer_id", "left_semi"))
+            raised = raised.join(added, "customer_id", "left_semi")
+        found = silences(history.join(customers, "customer_id"), as_of, max_quiet_days)
+        alerts.upsert(_corrections(raised, found), _ALERT_KEY)
+
+    usage = clean_usage(read_stream(spark, source, USAGE, pace)).select("customer_id", "log_date")
+    for_each_batch(usage, review, checkpoint, pace)
     return standing()

@@ -1,5 +1,7 @@
 """Continuous loading of delivered records into the raw tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,24 +13,24 @@ from holdfast.sources.scratch import job_folder, scratch_copy
 from holdfast.sources.tables import Table
 from holdfast.streaming.runner import (
     CATCH_UP,
+    MicroBatch,
     Pace,
     checkpoint_path,
     first_arrivals,
     for_each_batch,
-    is_behind,
     read_stream,
 )
 
 
-def _distribute(records: DataFrame, batch_id: int, target: str) -> None:
-    spark = records.sparkSession
-    with scratch_copy(check_records(records)) as checked:
+def _distribute(target: str, batch: MicroBatch) -> None:
+    spark = batch.rows.sparkSession
+    with scratch_copy(check_records(batch.rows)) as checked:
 
         def deliver(destination: str) -> None:
             table = Table(spark, target, destination)
-            if is_behind(table, batch_id):
-                write = table.append if batch_id else table.replace
-                write(rows_for(checked, destination), micro_batch=batch_id)
+            if not batch.is_in(table):
+                write = table.replace if batch.is_first else table.append
+                write(rows_for(checked, destination), **batch.stamp)
 
         map_concurrently(spark, deliver, DESTINATIONS)
 
@@ -55,10 +57,5 @@ def stream_raw_load(
     """Write each arriving record exactly once, to its raw table or else to the quarantine."""
     target = job_folder(spark, target)
     records = first_arrivals(read_stream(spark, source, LANDING, pace), "record_id")
-    for_each_batch(
-        records,
-        lambda batch, batch_id: _distribute(batch, batch_id, target),
-        checkpoint_path(target, LANDING),
-        pace,
-    )
+    for_each_batch(records, partial(_distribute, target), checkpoint_path(target, LANDING), pace)
     return destination_sizes(spark, target)

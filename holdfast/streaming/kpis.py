@@ -28,10 +28,10 @@ from holdfast.sources.scratch import job_folder, scratch_copy
 from holdfast.sources.tables import Table
 from holdfast.streaming.runner import (
     CATCH_UP,
+    MicroBatch,
     Pace,
     checkpoint_path,
     for_each_batch,
-    is_behind,
     read_stream,
 )
 
@@ -43,53 +43,59 @@ class LiveMart:
         self.spark = customers.sparkSession
         self.customers, self.labels, self.target, self.as_of = customers, labels, target, as_of
         self.mart = Table(self.spark, target, MART)
-        self.usage = Table(self.spark, f"{target}/stream_state", "usage_summary")
-        self.tickets = Table(self.spark, f"{target}/stream_state", "tickets")
-        self.concerned = Table(self.spark, f"{target}/stream_state", "concerned_customers")
+        self.checkpoint = checkpoint_path(target, MART)
+        self.usage = Table(self.spark, self.checkpoint, "usage_summary")
+        self.tickets = Table(self.spark, self.checkpoint, "tickets")
+        self.concerned = Table(self.spark, self.checkpoint, "concerned_customers")
 
-    def take_in(self, events: DataFrame, batch_id: int) -> None:
+    def take_in(self, batch: MicroBatch) -> None:
         """Apply a micro-batch of staged logs and raw tickets; steps done before a stop are kept."""
         # A log has nulls in the ticket columns and the other way about, so one pass reduces both.
-        reduced = summarise_usage(events, [*USAGE_SUMMARY_KEY, *RAW_SCHEMAS[TICKETS].names])
+        ticket_columns = RAW_SCHEMAS[TICKETS].names
+        reduced = summarise_usage(batch.rows, [*USAGE_SUMMARY_KEY, *ticket_columns])
         with scratch_copy(reduced) as news:
-            logs, tickets = news.dropna(subset="customer_id"), news.dropna(subset="id_chamado")
-            if batch_id and is_behind(self.concerned, batch_id):
-                self.concerned.replace(self._concerned_by(logs, tickets), micro_batch=batch_id)
+            logs = news.dropna(subset="customer_id").drop(*ticket_columns)
+            tickets = news.dropna(subset="id_chamado").select(ticket_columns)
+            if not batch.is_first and not batch.is_in(self.concerned):
+                self.concerned.replace(self._concerned_by(logs, tickets), **batch.stamp)
             run_concurrently(
                 self.spark,
-                lambda: self._add_usage(logs, batch_id),
-                lambda: self._add_tickets(tickets, batch_id),
+                lambda: self._add_usage(logs, batch),
+                lambda: self._add_tickets(tickets, batch),
             )
-        if batch_id and self._shows(batch_id - 1):
+        if self._shows(batch._replace(number=batch.number - 1).stamp):
             changed = self._build(only=self.concerned.read())
-            self.mart.upsert(changed, ["customer_id"], micro_batch=batch_id)
+            self.mart.upsert(changed, ["customer_id"], **batch.stamp)
         else:
             self.publish()
 
     def publish(self) -> DataFrame:
         """The mart, built whole from the state if it is missing, behind or of another date."""
-        batch_id = self.usage.notes.get("micro_batch", -1)
-        if not self._shows(batch_id):
-            publish_mart(self._build(), self.target, self.as_of, micro_batch=batch_id)
+        stamp = self.usage.notes
+        if not stamp or not self._shows(stamp):
+            publish_mart(self._build(), self.target, self.as_of, **stamp)
         return self.mart.read()
 
-    def _shows(self, batch_id: int) -> bool:
-        return self.mart.notes == {"as_of": self.as_of.isoformat(), "micro_batch": batch_id}
+    def _shows(self, stamp: dict) -> bool:
+        return self.mart.notes == {"as_of": self.as_of.isoformat(), **stamp}
 
     def _concerned_by(self, logs: DataFrame, tickets: DataFrame) -> DataFrame:
-        """Those named, and those that may lose a ticket to a new copy, until that is merged."""
+        """The customers named in a batch, and those that may lose a ticket to a copy in it.
+
+        Merging the batch overwrites the latter, so they are put on record first.
+        """
         arrived = tickets.select(F.col("id_chamado").alias("ticket_id")).distinct()
         owners = self.tickets.read().join(arrived, "ticket_id")
         named = tickets.withColumn("customer_id", F.col("id_cliente"))
         return stack(rows.select("customer_id") for rows in (logs, named, owners)).distinct()
 
-    def _add_usage(self, summary: DataFrame, batch_id: int) -> None:
-        if is_behind(self.usage, batch_id):
-            self.usage.merge(summary, USAGE_SUMMARY_KEY, combine_summaries, micro_batch=batch_id)
+    def _add_usage(self, summaries: DataFrame, batch: MicroBatch) -> None:
+        if not batch.is_in(self.usage):
+            self.usage.append(summaries, fold=combine_summaries, **batch.stamp)
 
-    def _add_tickets(self, tickets: DataFrame, batch_id: int) -> None:
-        if is_behind(self.tickets, batch_id):
-            merge_tickets(self.tickets, tickets, micro_batch=batch_id)
+    def _add_tickets(self, tickets: DataFrame, batch: MicroBatch) -> None:
+        if not batch.is_in(self.tickets):
+            merge_tickets(self.tickets, tickets, **batch.stamp)
 
     def _build(self, only: DataFrame | None = None) -> DataFrame:
         if self.usage.exists():

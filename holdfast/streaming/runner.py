@@ -4,6 +4,7 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +24,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STREAM_ID = "sql.streaming.queryId"
 _settings_lock = threading.Lock()
 
 
@@ -40,6 +42,28 @@ class Pace:
 CATCH_UP = Pace()
 
 
+class MicroBatch(NamedTuple):
+    """The new or changed rows of one micro-batch, and its place in its stream."""
+
+    rows: DataFrame
+    stream_id: str
+    number: int
+
+    @property
+    def is_first(self) -> bool:
+        """A stream without a checkpoint starts over, so this batch replaces what tables held."""
+        return self.number == 0
+
+    @property
+    def stamp(self) -> dict:
+        """The notes that go into a table in the same write as this batch's rows."""
+        return {"stream_id": self.stream_id, "micro_batch": self.number}
+
+    def is_in(self, table: Table) -> bool:
+        """After a stop Spark repeats the last micro-batch, which some tables may already hold."""
+        return self.stamp.items() <= table.notes.items()
+
+
 def read_stream(spark: SparkSession, source: str, name: str, pace: Pace) -> DataFrame:
     """The rows of ``<source>/<name>.parquet``, a folder that files arrive in or a single file."""
     if not (Location(spark, source) / f"{name}.parquet").exists():
@@ -65,14 +89,6 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
-def is_behind(table: Table, batch_id: int) -> bool:
-    """Whether ``table`` lacks a micro-batch. Writers note ``micro_batch`` along with their rows.
-
-    After a stop Spark repeats the last micro-batch, which some tables may already hold.
-    """
-    return table.notes.get("micro_batch", -1) < batch_id
-
-
 def run_stream(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, pace: Pace) -> None:
     """Run a stream until it has caught up or, if it is paced by ``every``, until it is stopped."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
@@ -85,11 +101,16 @@ def run_stream(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, p
 
 
 def for_each_batch(
-    stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace
+    stream: DataFrame, write: Callable[[MicroBatch], None], checkpoint: str, pace: Pace
 ) -> None:
-    """Hand ``write`` the new or changed rows of every micro-batch, with the batch's number."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(write)
-    run_stream(writer, stream.sparkSession, checkpoint, pace)
+    """Run a stream, handing every micro-batch to ``write``."""
+    spark = stream.sparkSession
+
+    def hand_over(rows: DataFrame, number: int) -> None:
+        write(MicroBatch(rows, spark.sparkContext.getLocalProperty(_STREAM_ID), number))
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(hand_over)
+    run_stream(writer, spark, checkpoint, pace)
 
 
 def keep_current(
@@ -100,8 +121,14 @@ def keep_current(
     Changed rows replace those with the same ``key``, so a repeated micro-batch does no harm.
     """
     table = Table(aggregate.sparkSession, target, name)
-    checkpoint = checkpoint_path(target, name)
-    for_each_batch(aggregate, lambda changed, _: table.upsert(changed, key), checkpoint, pace)
+
+    def mirror(batch: MicroBatch) -> None:
+        if batch.is_first:
+            table.replace(batch.rows)
+        else:
+            table.upsert(batch.rows, key)
+
+    for_each_batch(aggregate, mirror, checkpoint_path(target, name), pace)
     return table.read_or_empty(aggregate.schema)
 
 
@@ -110,6 +137,16 @@ def checkpoint_path(target: str, name: str) -> str:
     return f"{target}/stream_checkpoints/{name}"
 
 
+def pin_parameters(spark: SparkSession, checkpoint: str, **parameters) -> None:
+    """Refuse to continue a stream with other ``parameters`` than its state was built with."""
+    pinned = Location(spark, checkpoint) / "parameters.txt"
+    given = ", ".join(f"{name}={value}" for name, value in parameters.items())
+    if not pinned.exists():
+        pinned.create_text(given)
+    elif (started_with := pinned.read_text()) != given:
+        raise ValueError(f"The stream at {checkpoint} was started with {started_with}, not {given}")
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they can be taken back at once."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast import DEFAULT_AS_OF
 from holdfast.audit.defects import weekly_usage_defects
-from holdfast.operators.reshape import no_rows
+from holdfast.operators.reshape import no_rows, stack
 from holdfast.plans.staging import clean_usage
 from holdfast.sources.inputs import read_source
 from holdfast.sources.schemas import CUSTOMERS, USAGE
@@ -15,12 +15,13 @@ from holdfast.sources.scratch import job_folder
 from holdfast.sources.tables import Table
 from holdfast.streaming.runner import (
     CATCH_UP,
+    MicroBatch,
     Pace,
     checkpoint_path,
     first_arrivals,
     for_each_batch,
-    is_behind,
     keep_current,
+    pin_parameters,
     read_stream,
 )
 
@@ -60,16 +61,18 @@ def stream_quality_monitor(
     target = job_folder(spark, target)
     table = Table(spark, target, WEEKLY_DEFECTS)
     customers = read_source(spark, source, CUSTOMERS)
+    logs = read_stream(spark, source, USAGE, pace).drop("id_log")
+    no_weeks = weekly_usage_defects(no_rows(spark, logs.schema), customers, as_of)
 
-    def add(logs: DataFrame, batch_id: int) -> None:
-        if is_behind(table, batch_id):
-            weeks = weekly_usage_defects(logs, customers, as_of)
-            sums = (F.sum(name).alias(name) for name in weeks.columns if name != "week_start")
-            both = weeks.unionByName(table.read_or_empty(weeks.schema))
-            table.replace(both.groupBy("week_start").agg(*sums), micro_batch=batch_id)
+    def add(batch: MicroBatch) -> None:
+        if batch.is_in(table):
+            return
+        weeks = weekly_usage_defects(batch.rows, customers, as_of)
+        if not batch.is_first:
+            weeks = stack([weeks, table.read()]).groupBy("week_start").sum().toDF(*weeks.columns)
+        table.replace(weeks, **batch.stamp)
 
-    logs = read_stream(spark, source, USAGE, pace).drop("id_log")
-    for_each_batch(logs, add, checkpoint_path(target, WEEKLY_DEFECTS), pace)
-    if table.exists():
-        return table.read()
-    return weekly_usage_defects(no_rows(spark, logs.schema), customers, as_of)
+    checkpoint = checkpoint_path(target, WEEKLY_DEFECTS)
+    pin_parameters(spark, checkpoint, as_of=as_of)
+    for_each_batch(logs, add, checkpoint, pace)
+    return table.read_or_empty(no_weeks.schema)

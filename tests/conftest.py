@@ -8,7 +8,7 @@ import pytest
 
 from holdfast.ml.training import trained_warehouse
 from holdfast.session import build_session
-from holdfast.sources.tables import Versions
+from holdfast.sources.versions import Versions
 from tests.inputs import awkward_rows, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")

@@ -12,7 +12,7 @@ from holdfast.ml.model import MODEL, Boosting, load_model
 from holdfast.plans.mart import MART, mart_date
 from holdfast.scoring.portfolio import SCORES
 from holdfast.sources.schemas import USAGE
-from holdfast.sources.tables import Versions
+from holdfast.sources.versions import Versions
 from tests.comparing import assert_matches_sql
 
 TWO_TREES = Boosting(trees=2)

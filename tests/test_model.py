@@ -26,7 +26,8 @@ from holdfast.ml.model import (
 from holdfast.ml.splits import Examples, fold_splits, hold_out, stratified_split
 from holdfast.plain_sql import statement
 from holdfast.plans.mart import read_mart
-from holdfast.sources.tables import Table, Versions
+from holdfast.sources.tables import Table
+from holdfast.sources.versions import Versions
 from tests.comparing import assert_rows, pairwise_auc, run_sql
 
 # For what does not depend on the number of trees.

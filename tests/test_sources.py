@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from holdfast.sources import scratch, tables
 from holdfast.sources.inputs import SourceError, read_source
 from holdfast.sources.schemas import LABELS, USAGE
-from holdfast.sources.tables import MissingTableError, Table, Versions, publish
+from holdfast.sources.tables import MissingTableError, Table, publish
+from holdfast.sources.versions import Versions
 from tests.comparing import assert_rows
 
 
@@ -87,15 +88,23 @@ def test_rows_of_another_schema_are_refused(table, frame):
 
 def test_appends_and_merges_keep_their_rows_through_compaction(spark, target, frame, monkeypatch):
     monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
-    log, sums = Table(spark, target, "log"), Table(spark, target, "sums")
-    first = [(f"key {n}", n) for n in range(2000)]
-    batches = [first, *([("key 1", 1), (None, 2), (None, 3), (f"new {n}", n)] for n in range(4))]
-    for rows in [*batches, first, first]:
-        log.append(frame(*rows))
-        sums.merge(frame(*rows), ["k"], lambda both: both.groupBy("k").agg(F.sum("v").alias("v")))
-    assert_rows(log.read(), [row for rows in [*batches, first, first] for row in rows])
-    assert_rows(sums.read(), log.read().groupBy("k").sum("v").collect())
-    assert len(log.folders()) <= 3 and len(sums.folders()) <= 3
+    log, partials, sums = (Table(spark, target, name) for name in ("log", "partials", "sums"))
+    large = [(f"key {n}", n) for n in range(2000)]
+    small = [[("key 1", 1), (None, 2), (None, 3), (f"new {n}", n)] for n in range(3)]
+
+    def add_up(rows):
+        return rows.groupBy("k").agg(F.sum("v").alias("v"))
+
+    batches = [large, *small, large, small[0]]
+    for batch in batches:
+        rows = log.append(frame(*batch))
+        partials.append(rows, fold=add_up)
+        sums.merge(rows, ["k"], add_up)
+    assert_rows(log.read(), [row for batch in batches for row in batch])
+    for totals in (sums.read(), add_up(partials.read())):
+        assert_rows(totals, add_up(log.read()).collect())
+    assert partials.read().count() < 1.1 * len(large)
+    assert all(len(table.folders()) <= 3 for table in (log, partials, sums))
 
 
 def test_an_upsert_does_not_rewrite_the_stored_rows(table, frame):
@@ -106,6 +115,8 @@ def test_an_upsert_does_not_rewrite_the_stored_rows(table, frame):
     assert_rows(table.read(), [("a", 1), ("b", 2)])
     with pytest.raises(ValueError, match="upsert into it"):
         table.append(frame(("b", 3)))
+    with pytest.raises(ValueError, match="not per"):
+        table.upsert(frame(("b", 3)), ["v"])
 
 
 def test_replacing_partitions_empties_the_listed_ones_only(table, frame):

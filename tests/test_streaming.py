@@ -1,5 +1,6 @@
 """The streams give the batch result however they are cut, stopped and restarted."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from time import monotonic, sleep
@@ -25,6 +26,14 @@ from holdfast.streaming.usage import (
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.inputs import add_file, awkward_rows, write_tables
 
+STREAMS = (
+    stream_raw_load,
+    stream_ticket_dedup,
+    stream_daily_usage,
+    stream_quality_monitor,
+    stream_inactivity_alerts,
+    stream_customer_kpis,
+)
 STREAMED = (USAGE, TICKETS, LANDING)
 TWO_CUSTOMERS = [(account, None, "Pro", "200", None) for account in ("cli_1", "cli_2")]
 
@@ -65,17 +74,7 @@ def test_cuts_and_stops_do_not_change_the_result(
     assert before_any_file.dtypes == final.dtypes
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        stream_raw_load,
-        stream_ticket_dedup,
-        stream_daily_usage,
-        stream_quality_monitor,
-        stream_inactivity_alerts,
-        stream_customer_kpis,
-    ],
-)
+@pytest.mark.parametrize("job", STREAMS)
 def test_a_micro_batch_that_is_repeated_whole_counts_once(spark, awkward, tmp_path, job):
     job(spark, awkward, str(tmp_path))
     # Without its commit record Spark takes the micro-batch to be unfinished.
@@ -86,6 +85,20 @@ def test_a_micro_batch_that_is_repeated_whole_counts_once(spark, awkward, tmp_pa
     assert (commits / "0").exists()
 
 
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_stream_without_its_checkpoint_starts_over(spark, awkward, tmp_path, job):
+    job(spark, write_tables(tmp_path / "other", awkward_rows(seed=8)), str(tmp_path))
+    shutil.rmtree(tmp_path / "stream_checkpoints")
+    assert_matches_sql(job(spark, awkward, str(tmp_path)), awkward, job.__name__)
+
+
+@pytest.mark.parametrize("job", [stream_quality_monitor, stream_inactivity_alerts])
+def test_state_that_depends_on_the_date_is_not_continued_with_another(spark, empty, target, job):
+    job(spark, empty, target, date(2024, 1, 31))
+    with pytest.raises(ValueError, match="started with as_of=2024-01-31"):
+        job(spark, empty, target, date(2024, 2, 1))
+
+
 def test_a_ticket_is_withdrawn_from_the_customer_that_loses_it(spark, tmp_path, target):
     ticket = ("tic_1", "cli_1", date(2024, 1, 20), "Bug", "Alta")
     source = write_tables(tmp_path / "in", {CUSTOMERS: TWO_CUSTOMERS, TICKETS: [ticket]})
