@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast import DEFAULT_AS_OF
 from holdfast.functions.dates import month_number
+from holdfast.functions.labels import churn_rate
 from holdfast.functions.numbers import percent, ratio, total
 from holdfast.operators.reshape import stack
 from holdfast.plans.mart import summarise_usage
@@ -20,6 +21,18 @@ TRAILING_DAYS = (1, 7, 30)
 TREND_DAYS = 30
 
 
+def active_days(usage: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+    """The days up to ``as_of`` on which each customer used the product, with its ``next_use``."""
+    next_use = F.lead("log_date").over(Window.partitionBy("customer_id").orderBy("log_date"))
+    return (
+        usage.where(F.col("log_date") <= as_of)
+        .select("customer_id", "log_date")
+        .distinct()
+        .join(customers.select("customer_id"), "customer_id")
+        .withColumn("next_use", next_use)
+    )
+
+
 def cohort_retention(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """For each contract month, the share of its customers that use the product in later months."""
     members = (
@@ -58,18 +71,11 @@ def active_customers_daily(
     longest = max(TRAILING_DAYS)
     first_day = as_of - timedelta(days=days - 1)
     used_on, age = F.col("log_date"), F.col("age")
-    active_days = (
-        stg_usage(spark, source)
-        .where(used_on.between(first_day - timedelta(days=longest - 1), as_of))
-        .select("customer_id", used_on)
-        .distinct()
-        .join(stg_customers(spark, source).select("customer_id"), "customer_id")
-    )
-    next_use = F.lead(used_on).over(Window.partitionBy("customer_id").orderBy(used_on))
-    latest_for = F.least(F.datediff(next_use, used_on), F.lit(longest))
+    usage = stg_usage(spark, source).where(used_on > first_day - timedelta(days=longest))
+    latest_for = F.least(F.datediff("next_use", used_on), F.lit(longest))
     spread = (
-        active_days.select(used_on, latest_for.alias("latest_for"))
-        .groupBy(used_on, "latest_for")
+        active_days(usage, stg_customers(spark, source), as_of)
+        .groupBy(used_on, latest_for.alias("latest_for"))
         .count()
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("latest_for") - 1)))
         .withColumn("day", F.date_add(used_on, age))
@@ -86,7 +92,6 @@ def active_customers_daily(
 def feature_adoption(spark: SparkSession, source: str) -> DataFrame:
     """Which product features each plan uses, how much, and how many of their users left."""
     plan_sizes = stg_customers(spark, source).groupBy("plan").agg(F.count("*").alias("plan_size"))
-    status = F.col("churn_status")
     return (
         summarise_usage(stg_usage(spark, source).dropna(subset="feature_used"))
         .join(labelled_customers(spark, source), "customer_id")
@@ -95,7 +100,7 @@ def feature_adoption(spark: SparkSession, source: str) -> DataFrame:
             F.sum("n_logs").alias("n_logs"),
             total("minutes").alias("total_minutes"),
             F.count("*").alias("n_customers"),
-            percent(F.count_if(status == 1), F.count_if(status.isin(0, 1))).alias("churn_rate_pct"),
+            churn_rate().alias("churn_rate_pct"),
         )
         .join(F.broadcast(plan_sizes), "plan")
         .select(

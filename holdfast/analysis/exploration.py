@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from holdfast import DEFAULT_AS_OF
 from holdfast.analysis import profile
+from holdfast.functions.numbers import bigint
 from holdfast.operators.concurrency import map_concurrently
 from holdfast.operators.reshape import stack
-from holdfast.plans.mart import MART, MART_SCHEMA, fct_customer_kpis, open_mart
-from holdfast.plans.staging import stg_customers
+from holdfast.plans.mart import MART, MART_SCHEMA, fct_customer_kpis, open_accounts, open_mart
 from holdfast.sources.scratch import job_folder, materialize
 from holdfast.sources.tables import Table, publish
 
@@ -53,18 +53,18 @@ def numeric_profile(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_O
 
 
 def churn_distribution(spark: SparkSession, source: str) -> DataFrame:
-    """How many labelled customers left and stayed: the class imbalance that training must offset."""
-    return REPORT_TABLES["churn_distribution"](analysis_frame(spark, source))
+    """How many labelled customers left and stayed: the imbalance that training must offset."""
+    return REPORT_TABLES["churn_distribution"](open_accounts(spark, source))
 
 
 def plan_distribution(spark: SparkSession, source: str) -> DataFrame:
     """Customers per canonical plan, largest first."""
-    return REPORT_TABLES["plan_distribution"](stg_customers(spark, source))
+    return REPORT_TABLES["plan_distribution"](open_accounts(spark, source))
 
 
 def churn_rate_by_plan(spark: SparkSession, source: str) -> DataFrame:
     """The plans, ranked by the share of their labelled customers that left."""
-    return REPORT_TABLES["churn_rate_by_plan"](analysis_frame(spark, source))
+    return REPORT_TABLES["churn_rate_by_plan"](open_accounts(spark, source))
 
 
 def feature_histograms(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -99,7 +99,7 @@ def write_report(spark: SparkSession, warehouse: str) -> DataFrame:
     if not table.exists():
         log.warning("No mart is published at %s; reporting on an empty one", table.location)
     mart = table.read_or_empty(MART_SCHEMA).drop("company_name")
-    shape = {"mart_rows": F.lit(mart.count()).cast("bigint"), "mart_columns": F.lit(len(mart.columns))}
+    shape = {"mart_rows": bigint(mart.count()), "mart_columns": F.lit(len(mart.columns))}
 
     def write(name: str) -> DataFrame:
         written = publish(REPORT_TABLES[name](mart), f"{warehouse}/reports", name)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import DEFAULT_AS_OF
-from holdfast.functions.numbers import clamp
+from holdfast.functions.labels import churn_rate
+from holdfast.functions.numbers import clamp, total
 from holdfast.functions.risk import risk_columns
 from holdfast.plans.mart import open_mart
 
@@ -46,7 +47,7 @@ def score_health(mart: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFra
     months = F.greatest("customer_tenure_days", F.lit(_DAYS_PER_MONTH)) / _DAYS_PER_MONTH
     frequency = clamp(F.col("total_logins") / months / rules.full_logins_per_month, 0.0, 1.0)
     breadth = clamp(F.col("distinct_features_used") / rules.full_features, 0.0, 1.0)
-    burden = F.col("total_critical_tickets") + rules.recent_ticket_burden * F.col("tickets_last_30d")
+    burden = mart.total_critical_tickets + rules.recent_ticket_burden * mart.tickets_last_30d
     idle_days = F.greatest("days_since_last_login", F.lit(0))
     parts = {
         "usage_score": 50 * (frequency + breadth),
@@ -64,10 +65,32 @@ def score_health(mart: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFra
     return mart.withColumns(parts).withColumn("health_score", mean).withColumn("health_band", band)
 
 
-def health_score(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def health_score(
+    spark: SparkSession,
+    source: str,
+    as_of: date = DEFAULT_AS_OF,
+    rules: HealthRules = DEFAULT_RULES,
+) -> DataFrame:
     """One health score per customer, with its parts for usage, support and recency."""
     scores = ["usage_score", "support_score", "recency_score", "health_score", "health_band"]
-    return score_health(open_mart(spark, source, as_of)).select("customer_id", "plan", "mrr", *scores)
+    scored = score_health(open_mart(spark, source, as_of), rules)
+    return scored.select("customer_id", "plan", "mrr", *scores)
+
+
+def health_band_outcomes(
+    spark: SparkSession,
+    source: str,
+    as_of: date = DEFAULT_AS_OF,
+    rules: HealthRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Customers, revenue and observed churn in each health band, to show whether the rules work."""
+    scored = score_health(open_mart(spark, source, as_of), rules)
+    return scored.groupBy("health_band").agg(
+        F.count("*").alias("n_customers"),
+        F.avg("health_score").alias("mean_score"),
+        total("mrr").alias("total_mrr"),
+        churn_rate().alias("churn_rate_pct"),
+    )
 
 
 def risk_bands(

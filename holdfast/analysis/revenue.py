@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import percent, total
+from holdfast.functions.labels import churn_rate, is_churned, is_labelled
+from holdfast.functions.numbers import total
 from holdfast.ingest.merges import VERSION, latest_versions
 from holdfast.ingest.records import delivered_rows
-from holdfast.operators.reshape import constants, stack
-from holdfast.plans import staging
+from holdfast.operators.reshape import constants, each_of, stack
+from holdfast.plans.mart import open_accounts
+from holdfast.plans.staging import clean_customers
 from holdfast.sources.inputs import read_source
 from holdfast.sources.schemas import CUSTOMERS, LANDING
 
@@ -17,57 +19,58 @@ MOVEMENTS = ("new", "dropped", "unknown", "expansion", "contraction", "unchanged
 
 def portfolio_kpis(spark: SparkSession, source: str) -> DataFrame:
     """The executive summary: customers, monthly revenue and churn, per plan and overall."""
-    customers = staging.labelled_customers(spark, source)
-    twice = customers.withColumn("plan", F.explode(F.array("plan", F.lit(ALL_PLANS))))
-    status, mrr = F.col("churn_status"), F.col("mrr")
-    n_labelled, n_churned = F.count_if(status.isin(0, 1)), F.count_if(status == 1)
+    twice = open_accounts(spark, source).withColumn("plan", each_of([F.col("plan"), ALL_PLANS]))
     return (
         stack([twice, constants(spark, "plan", [ALL_PLANS])])
         .groupBy("plan")
         .agg(
             F.count("customer_id").alias("n_customers"),
-            n_labelled.alias("n_labelled"),
-            n_churned.alias("n_churned"),
-            percent(n_churned, n_labelled).alias("churn_rate_pct"),
-            total(mrr).alias("total_mrr"),
-            total(F.when(status == 1, mrr)).alias("churned_mrr"),
-            F.avg(mrr).alias("avg_mrr"),
+            F.count_if(is_labelled()).alias("n_labelled"),
+            F.count_if(is_churned()).alias("n_churned"),
+            churn_rate().alias("churn_rate_pct"),
+            total("mrr").alias("total_mrr"),
+            total(F.when(is_churned(), F.col("mrr"))).alias("churned_mrr"),
+            F.avg("mrr").alias("avg_mrr"),
         )
     )
 
 
-def revenue_bridge(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Explain the change in revenue between two states of the staged customers."""
+def _before_and_after(spark: SparkSession, source: str) -> DataFrame:
+    """Plan and revenue of staged customers without and with the deliveries; null where absent."""
 
-    def side(customers: DataFrame, name: str) -> DataFrame:
-        present = F.lit(True).alias(f"in_{name}")
-        return customers.select("customer_id", present, F.col("mrr").alias(f"mrr_{name}"))
+    def side(raw: DataFrame, when: str) -> DataFrame:
+        columns = (F.col(name).alias(f"{name}_{when}") for name in ("plan", "mrr"))
+        return clean_customers(raw).select("customer_id", *columns)
 
+    stored = read_source(spark, source, CUSTOMERS)
+    delivered = delivered_rows(read_source(spark, source, LANDING), CUSTOMERS, *VERSION)
+    updated = latest_versions(stack([stored, delivered]))
+    return side(stored, "before").join(side(updated, "after"), "customer_id", "full")
+
+
+def _bridge(customers: DataFrame, *by: str) -> DataFrame:
+    sums = (total(name).alias(name) for name in ("mrr_before", "mrr_after"))
+    return customers.groupBy(*by).agg(F.count("customer_id").alias("n_customers"), *sums)
+
+
+def mrr_movements(spark: SparkSession, source: str) -> DataFrame:
+    """What the delivered customer records do to recurring revenue, by kind of movement."""
     old, new = F.col("mrr_before"), F.col("mrr_after")
     movement = (
-        F.when(F.col("in_before").isNull(), "new")
-        .when(F.col("in_after").isNull(), "dropped")
+        F.when(F.isnull("plan_before"), "new")
+        .when(F.isnull("plan_after"), "dropped")
         .when(old.isNull() | new.isNull(), "unknown")
         .when(new > old, "expansion")
         .when(new < old, "contraction")
         .otherwise("unchanged")
     )
-    customers = side(before, "before").join(side(after, "after"), "customer_id", "full")
-    movements = constants(before.sparkSession, "movement", MOVEMENTS)
-    return (
-        stack([customers.withColumn("movement", movement), movements])
-        .groupBy("movement")
-        .agg(
-            F.count("customer_id").alias("n_customers"),
-            total(old).alias("mrr_before"),
-            total(new).alias("mrr_after"),
-        )
-    )
+    customers = _before_and_after(spark, source).withColumn("movement", movement)
+    return _bridge(stack([customers, constants(spark, "movement", MOVEMENTS)]), "movement")
 
 
-def mrr_movements(spark: SparkSession, source: str) -> DataFrame:
-    """What the delivered customer records do to recurring revenue, by kind of movement."""
-    stored = read_source(spark, source, CUSTOMERS)
-    delivered = delivered_rows(read_source(spark, source, LANDING), CUSTOMERS, *VERSION)
-    updated = latest_versions(stack([stored, delivered]))
-    return revenue_bridge(staging.clean_customers(stored), staging.clean_customers(updated))
+def plan_migrations(spark: SparkSession, source: str) -> DataFrame:
+    """How many customers, and how much revenue, the deliveries move from each plan to each other.
+
+    A null plan stands for no staged account: a new customer before, a dropped one after.
+    """
+    return _bridge(_before_and_after(spark, source), "plan_before", "plan_after")

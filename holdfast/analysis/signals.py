@@ -4,14 +4,15 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast import DEFAULT_AS_OF
 from holdfast.analysis.exploration import analysis_frame, mart_measures
 from holdfast.functions.dates import month_ends
+from holdfast.functions.labels import LABEL, is_labelled
 from holdfast.functions.numbers import correlation, percent, total
-from holdfast.ml.features import LABEL, MODEL_FEATURES, fill_features, is_labelled, model_frame
+from holdfast.ml.features import MODEL_FEATURES, fill_features, model_frame
 from holdfast.operators.ranking import mean_rank, rank_auc, ranked_values
 from holdfast.operators.reshape import as_rows, constants, melt, one_row, stack
 from holdfast.operators.skew import salted_join
@@ -52,7 +53,7 @@ def correlate(rows: DataFrame, features: Sequence[str], key: str) -> DataFrame:
     values = melt(rows, features, [key])
     ranks = ranked_values(values, ["feature"]).select("feature", "value", mean_rank().alias("rank"))
 
-    def by_feature(column: str):
+    def by_feature(column: str) -> Column:
         own = (F.max(F.when(F.col("feature") == name, F.col(column))) for name in sorted(features))
         return F.array(*own).alias(column)
 
@@ -80,12 +81,16 @@ def correlate(rows: DataFrame, features: Sequence[str], key: str) -> DataFrame:
     )
 
 
-def feature_correlations(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def feature_correlations(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Linear and rank correlation between the model's inputs, to find redundant ones."""
     return correlate(materialize(model_frame(spark, source, as_of)), MODEL_FEATURES, "customer_id")
 
 
-def churn_rate_by_decile(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def churn_rate_by_decile(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Churn along each model input, in ten ranked groups; equal values stay in one group."""
     values = melt(model_frame(spark, source, as_of), MODEL_FEATURES, [LABEL])
     return (
@@ -117,7 +122,7 @@ def stability_index(snapshots: DataFrame, features: Sequence[str], base: date) -
         .agg(total("base").alias("base"), total(F.col("n") - F.col("base")).alias("current"))
     )
 
-    def share(count: str):
+    def share(count: str) -> Column:
         smoothed = F.col(count) + DRIFT_SMOOTHING
         return smoothed / F.sum(smoothed).over(Window.partitionBy("feature"))
 

@@ -38,7 +38,9 @@ def combine_days(sketches: DataFrame, *period: Column | str) -> DataFrame:
     )
 
 
-def approx_active_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def approx_active_customers(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Store a sketch of each day's customers, and estimate days, weeks and months from those."""
     sketches = sketch_days(stg_usage(spark, source))
     stored = publish(sketches, job_folder(spark, target), DAILY_SKETCHES)

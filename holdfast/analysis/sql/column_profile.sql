@@ -1,6 +1,8 @@
 WITH
 frame AS {analysis_frame},
-filled AS (UNPIVOT (SELECT count(COLUMNS(*)) FROM frame) ON COLUMNS(*) INTO NAME column_name VALUE n),
+filled AS (
+    UNPIVOT (SELECT count(COLUMNS(*)) FROM frame) ON COLUMNS(*) INTO NAME column_name VALUE n
+),
 described AS (
     SELECT
         column_name,

@@ -5,6 +5,9 @@ SELECT
     100 / (1 + total_critical_tickets + tickets_last_30d / 4) AS support_score,
     100 * 0.5 ** (greatest(days_since_last_login, 0) / 14) AS recency_score,
     0.35 * usage_score + 0.20 * support_score + 0.45 * recency_score AS health_score,
-    CASE WHEN health_score >= 70 THEN 'healthy' WHEN health_score >= 40 THEN 'watch' ELSE 'at_risk' END
-        AS health_band
+    CASE
+        WHEN health_score >= 70 THEN 'healthy'
+        WHEN health_score >= 40 THEN 'watch'
+        ELSE 'at_risk'
+    END AS health_band
 FROM {fct_customer_kpis}

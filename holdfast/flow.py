@@ -13,7 +13,7 @@ from holdfast import DEFAULT_AS_OF
 from holdfast.functions.numbers import bigint
 from holdfast.ml.model import DEFAULT_BOOSTING, Boosting
 from holdfast.ml.splits import TRAIN
-from holdfast.ml.training import PREDICTIONS, train_model
+from holdfast.ml.training import PREDICTIONS, train_on_published_mart
 from holdfast.operators.concurrency import map_concurrently, run_concurrently
 from holdfast.operators.reshape import as_rows, one_row, stack
 from holdfast.plans.mart import MART, read_mart
@@ -53,7 +53,7 @@ def _transform(run: Run) -> tuple[DataFrame, DataFrame]:
 
 
 def _train(run: Run) -> tuple[DataFrame, DataFrame]:
-    train_model(read_mart(run.spark, run.target), run.target, run.settings)
+    train_on_published_mart(run.spark, run.target, run.settings)
     examples = Table(run.spark, run.target, PREDICTIONS).read()
     return examples, examples.where(F.col("split") == TRAIN)
 

@@ -1,7 +1,16 @@
 """The jobs that can be run by name. Each takes a session first and returns a DataFrame."""
 
 from holdfast import flow
-from holdfast.analysis import engagement, exploration, health, revenue, signals, sketches, support
+from holdfast.analysis import (
+    engagement,
+    exploration,
+    health,
+    lifecycle,
+    revenue,
+    signals,
+    sketches,
+    support,
+)
 from holdfast.audit import defects, lost_rows, repairs, review
 from holdfast.ingest import loading, merges, monitoring, records
 from holdfast.ml import (
@@ -36,6 +45,7 @@ JOBS = (
     staging.stg_usage,
     staging.stg_churn,
     warehouse.warehouse_build,
+    warehouse.query_warehouse,
     defects.quality_report,
     defects.key_integrity_report,
     defects.category_spellings,
@@ -50,6 +60,8 @@ JOBS = (
     engagement.active_customers_daily,
     engagement.feature_adoption,
     engagement.usage_trend,
+    lifecycle.onboarding_outcomes,
+    lifecycle.silence_survival,
     exploration.analysis_frame,
     exploration.column_profile,
     exploration.numeric_profile,
@@ -63,9 +75,11 @@ JOBS = (
     exploration.churn_eda_report,
     exploration.write_report,
     health.health_score,
+    health.health_band_outcomes,
     health.risk_bands,
     revenue.portfolio_kpis,
     revenue.mrr_movements,
+    revenue.plan_migrations,
     signals.churn_drivers,
     signals.feature_correlations,
     signals.churn_rate_by_decile,
@@ -87,7 +101,9 @@ JOBS = (
     segments.customer_segments,
     splits.stratified_split,
     training.churn_model_train,
+    training.train_on_published_mart,
     training.holdout_predictions,
+    training.model_quality_by_plan,
     training.score_calibration,
     explanations.score_explanations,
     follow_up.risk_band_changes,

@@ -8,8 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import DEFAULT_AS_OF
+from holdfast.functions.labels import LABEL
 from holdfast.ml.features import (
-    LABEL,
     MODEL_FEATURES,
     balanced_weight,
     class_sizes,

@@ -7,12 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import DEFAULT_AS_OF
+from holdfast.functions.labels import CHURNED, CLASSES, LABEL, RETAINED, is_labelled
 from holdfast.functions.text import look_up
-from holdfast.plans.mart import open_mart
-from holdfast.plans.staging import labelled_customers
-
-LABEL = "churn_status"
-RETAINED, CHURNED = CLASSES = (0, 1)
+from holdfast.plans.mart import open_accounts, open_mart
 
 # The mart columns that the churn model learns from, in the order in which it takes them.
 MODEL_FEATURES = (
@@ -36,15 +33,6 @@ class MissingClassError(ValueError):
     """A classifier was to be fitted on rows that lack churned or retained customers."""
 
 
-def is_labelled() -> Column:
-    return F.col(LABEL).isin(*CLASSES)
-
-
-def is_churned() -> Column:
-    """Whether a customer is known to have left; false, not null, without a label."""
-    return F.col(LABEL).eqNullSafe(CHURNED)
-
-
 def fill_features(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Missing numeric inputs count as 0."""
     return rows.fillna(0, subset=[*features])
@@ -84,7 +72,7 @@ def model_frame(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -
 
 def class_weights(spark: SparkSession, source: str) -> DataFrame:
     """Each labelled customer's training weight, which offsets how rare its class is."""
-    frame = training_frame(labelled_customers(spark, source), features=())
+    frame = training_frame(open_accounts(spark, source), features=())
     sizes = class_sizes(frame)
     class_rows = look_up(F.col(LABEL), sizes).cast("bigint")
     return frame.withColumns({"class_rows": class_rows, "weight": balanced_weight(sizes)})

@@ -19,7 +19,8 @@ def permutation_importance(
     """Rank the model's features by the mean fall in AUC when each is shuffled among ``examples``.
 
     Each repeat pairs every row with a donor once, for all features, and all variants of a row are
-    scored in the same pass.
+    scored in the same pass. The falls are averaged, not the AUCs, so that rounding cannot give an
+    unused feature any importance.
     """
     feature, auc, base = F.col("feature"), F.col("auc"), F.col("base_auc")
     paired = permutations(examples, "customer_id", model.features, repeats, seed)
@@ -37,15 +38,9 @@ def permutation_importance(
         aucs.withColumn("base_auc", of_unchanged)
         .where(feature != _UNCHANGED)
         .groupBy(feature, "n_test", base)
-        .agg(F.avg(base - auc).alias("importance"))
-        .select(
-            feature,
-            "n_test",
-            base,
-            (base - F.col("importance")).alias("shuffled_auc"),
-            "importance",
-            F.row_number().over(by_importance).alias("position"),
-        )
+        .agg((base - F.avg(base - auc)).alias("shuffled_auc"))
+        .withColumn("importance", base - F.col("shuffled_auc"))
+        .withColumn("position", F.row_number().over(by_importance))
     )
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import DEFAULT_AS_OF
+from holdfast.functions.labels import CLASSES, LABEL, is_churned
 from holdfast.functions.numbers import or_zero, ratio, total
-from holdfast.ml.features import CLASSES, LABEL, is_churned, model_frame
+from holdfast.ml.features import model_frame
 from holdfast.ml.model import DECISION_THRESHOLD, PROBABILITY
 from holdfast.operators.ranking import rank_auc, ranked_values, running_totals
 from holdfast.operators.reshape import as_rows
@@ -46,9 +47,9 @@ def class_scores(rows: DataFrame, prediction: Column) -> DataFrame:
     names, n_rows = ("precision", "recall", "f1"), F.col("n_rows")
     classes = [F.col("classes")[index] for index in range(len(CLASSES))]
     macro = {name: sum(c[name] for c in classes) / len(classes) for name in names}
-    weighted = {name: _share(sum(c[name] * c["support"] for c in classes), n_rows) for name in names}
+    weighted = {name: _share(sum(c[name] * c.support for c in classes), n_rows) for name in names}
     lines = [
-        {"label": str(label), **{name: c[name] for name in names}, "support": c["support"]}
+        {"label": str(label), **{name: c[name] for name in names}, "support": c.support}
         for label, c in zip(CLASSES, classes, strict=True)
     ]
     lines.append({"label": "macro_avg", **macro, "support": n_rows})

@@ -13,9 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.labels import CHURNED, LABEL
 from holdfast.ml.features import (
-    CHURNED,
-    LABEL,
     MODEL_FEATURES,
     balanced_weight,
     fill_features,

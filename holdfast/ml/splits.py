@@ -10,10 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.labels import LABEL
 from holdfast.functions.text import look_up
-from holdfast.ml.features import LABEL, ClassSizes, class_sizes, training_frame
+from holdfast.ml.features import ClassSizes, class_sizes, training_frame
 from holdfast.operators.sampling import deal, even_hands, proportional_quotas
-from holdfast.plans.staging import labelled_customers
+from holdfast.plans.mart import open_accounts
 from holdfast.sources.scratch import materialize
 
 TRAIN, TEST = "train", "test"
@@ -76,7 +77,7 @@ def fold_splits(examples: Examples, folds: int, seed: int = SPLIT_SEED) -> list[
 
 def stratified_split(spark: SparkSession, source: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Assign labelled customers to training and testing, 80 to 20, with equal shares of churn."""
-    frame = materialize(training_frame(labelled_customers(spark, source), features=()))
+    frame = materialize(training_frame(open_accounts(spark, source), features=()))
     split = hold_out(Examples.of(frame), seed=seed)
     quota = look_up(F.col(LABEL), split.test.sizes).cast("bigint")
     return frame.withColumns({"split": split.part, "class_test_rows": quota})

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import DEFAULT_AS_OF
+from holdfast.functions.labels import CHURNED, LABEL, RETAINED, is_churned
 from holdfast.functions.numbers import bigint, ratio
-from holdfast.ml.features import CHURNED, LABEL, RETAINED, is_churned, training_frame
-from holdfast.ml.metrics import class_scores
+from holdfast.ml.features import MODEL_FEATURES, training_frame
+from holdfast.ml.metrics import class_scores, probability_scores
 from holdfast.ml.model import (
     DEFAULT_BOOSTING,
     PROBABILITY,
@@ -40,7 +41,7 @@ def train_model(
     The model, its predictions for all labelled customers and the evaluation, which is also
     returned, replace those under ``warehouse``.
     """
-    spark, frame = mart.sparkSession, training_frame(mart)
+    spark, frame = mart.sparkSession, training_frame(mart, ["plan", *MODEL_FEATURES])
     split = hold_out(Examples.of(frame))
     model = fit_model(split.train, settings)
     evaluation, _ = run_concurrently(
@@ -70,6 +71,13 @@ def _publish_evaluation(
     return publish(report, warehouse, EVALUATION)
 
 
+def train_on_published_mart(
+    spark: SparkSession, warehouse: str, settings: Boosting = DEFAULT_BOOSTING
+) -> DataFrame:
+    """Train, evaluate and save the churn model from the mart that is already published."""
+    return train_model(read_mart(spark, warehouse), warehouse, settings)
+
+
 def is_trained(spark: SparkSession, warehouse: str) -> bool:
     """Whether a training run has finished under ``warehouse``."""
     return has_model(spark, warehouse) and Table(spark, warehouse, EVALUATION).exists()
@@ -84,7 +92,7 @@ def trained_warehouse(spark: SparkSession, source: str, target: str | None) -> s
     if not Table(spark, warehouse, MART).exists():
         fct_customer_kpis(spark, source, warehouse)
     if not is_trained(spark, warehouse):
-        train_model(read_mart(spark, warehouse), warehouse)
+        train_on_published_mart(spark, warehouse)
     return warehouse
 
 
@@ -108,7 +116,8 @@ def churn_model_train(
 ) -> DataFrame:
     """Publish the mart, train and save the churn model, and report how it does on the hold-out."""
     warehouse = job_folder(spark, target)
-    return train_model(fct_customer_kpis(spark, source, warehouse, as_of), warehouse, settings)
+    fct_customer_kpis(spark, source, warehouse, as_of)
+    return train_on_published_mart(spark, warehouse, settings)
 
 
 def holdout_predictions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -117,6 +126,12 @@ def holdout_predictions(spark: SparkSession, source: str, target: str | None = N
     return predictions.select("customer_id", LABEL, "split", PROBABILITY, "predicted")
 
 
+def model_quality_by_plan(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Hold-out accuracy, F1 and AUC within each plan, where revenue no longer tells much."""
+    warehouse = trained_warehouse(spark, source, target)
+    return probability_scores(held_out_predictions(spark, warehouse), ["plan"])
+
+
 def score_calibration(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Predicted against observed churn on the hold-out, before and after undoing class weights."""
     warehouse = trained_warehouse(spark, source, target)

@@ -7,7 +7,7 @@ are cut into ranges of similar size, and each range adds the totals of the range
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import ratio
@@ -27,22 +27,25 @@ def running_totals(
     ranged = materialize(ranged)
     range_key = [*within, "_range"]
 
-    def earlier(name: str, window) -> Column:
+    def earlier(name: str, window: WindowSpec) -> Column:
         return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(name)
 
-    group = Window.partitionBy(*within)
+    group, in_range = Window.partitionBy(*within), Window.partitionBy(*range_key).orderBy(*order)
     offsets = (
         ranged.groupBy(range_key)
         .agg(*(F.sum(name).alias(name) for name in counts))
         .select(
             *range_key,
-            *(earlier(name, group.orderBy("_range")).alias(f"{name}_before") for name in counts),
+            *(earlier(name, group.orderBy("_range")).alias(f"{name}_offset") for name in counts),
             *(F.sum(name).over(group).alias(f"{name}_total") for name in counts),
         )
     )
-    in_range = Window.partitionBy(*range_key).orderBy(*order)
-    before = {f"{n}_before": F.col(f"{n}_before") + earlier(n, in_range) for n in counts}
-    return ranged.join(offsets, range_key).withColumns(before).drop("_range")
+    local = ranged.withColumns({f"{name}_local": earlier(name, in_range) for name in counts})
+    return local.join(offsets, range_key).select(
+        *rows.columns,
+        *((F.col(f"{n}_offset") + F.col(f"{n}_local")).alias(f"{n}_before") for n in counts),
+        *(f"{name}_total" for name in counts),
+    )
 
 
 def ranked_values(rows: DataFrame, within: Sequence[str], **tallies: Column) -> DataFrame:

@@ -163,6 +163,13 @@ def open_mart(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) ->
     return mart_from_raw(read_raw(spark, source), as_of)
 
 
+def open_accounts(spark: SparkSession, source: str) -> DataFrame:
+    """:func:`open_mart` for jobs that need only what no date affects: plan, revenue and label."""
+    if not in_catalog(source) and Table(spark, source, MART).exists():
+        return read_mart(spark, source)
+    return staging.labelled_customers(spark, source)
+
+
 def publish_mart(mart: DataFrame, warehouse: str, as_of: date, **notes) -> DataFrame:
     """Replace the published mart, recording the date that it describes."""
     return publish(mart, warehouse, MART, as_of=as_of.isoformat(), **notes)

@@ -11,9 +11,10 @@ from holdfast.operators.concurrency import map_concurrently
 from holdfast.operators.reshape import stack
 from holdfast.plans import staging
 from holdfast.plans.mart import MART, as_summaries, build_mart, publish_mart
+from holdfast.sources.files import Location
 from holdfast.sources.inputs import RawTables, read_raw
 from holdfast.sources.scratch import job_folder
-from holdfast.sources.tables import publish
+from holdfast.sources.tables import Table, publish
 
 
 def publish_warehouse(
@@ -45,6 +46,21 @@ def publish_warehouse(
     return {**dict(zip(staged, published, strict=True)), MART: publish_mart(mart, target, as_of)}
 
 
+def register_views(spark: SparkSession, warehouse: str) -> list[str]:
+    """Make every table published in ``warehouse`` a view of the session; return their names."""
+    entries = (Table(spark, warehouse, name) for name in Location(spark, warehouse).children())
+    tables = [entry for entry in entries if "schema" in entry.current()]
+    for table in tables:
+        table.read().createOrReplaceTempView(table.name)
+    return [table.name for table in tables]
+
+
+def query_warehouse(spark: SparkSession, warehouse: str, sql: str) -> DataFrame:
+    """Run Spark SQL over the published tables, such as the staging relations and the mart."""
+    register_views(spark, warehouse)
+    return spark.sql(sql)
+
+
 def warehouse_build(
     spark: SparkSession,
     source: str,

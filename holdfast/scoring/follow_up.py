@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import DEFAULT_AS_OF
+from holdfast.functions.labels import LABEL, is_churned, is_labelled
 from holdfast.functions.numbers import percent
 from holdfast.functions.risk import BAND_NAMES, risk_band, risk_level
 from holdfast.ingest.merges import VERSION, latest_versions
 from holdfast.ingest.records import delivered_rows
-from holdfast.ml.features import LABEL, is_churned, is_labelled
 from holdfast.ml.model import PROBABILITY, ChurnModel, load_model
 from holdfast.ml.training import is_trained, train_model, trained_warehouse
 from holdfast.operators.concurrency import run_concurrently

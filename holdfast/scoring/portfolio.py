@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.labels import is_churned
 from holdfast.functions.numbers import total
 from holdfast.functions.risk import BAND_NAMES, risk_columns
-from holdfast.ml.features import is_churned
 from holdfast.ml.model import PROBABILITY, ChurnModel, load_model
 from holdfast.ml.training import trained_warehouse
 from holdfast.operators.reshape import as_rows

@@ -1,4 +1,4 @@
-"""Input tables that the tests build. All rows, the corrupted ones too, are made up for the tests."""
+"""Input tables that the tests build. All rows, the corrupted ones too, are made up for them."""
 
 import json
 import math
@@ -16,19 +16,19 @@ from holdfast.sources.schemas import CUSTOMERS, LABELS, LANDING, SCENARIOS, SCHE
 
 FIRST_NIGHT = datetime(2024, 2, 1, 23, 30, tzinfo=timezone.utc)
 
-ACCOUNTS = [f"cli_{n}" for n in range(1000, 1120)] + ["cli", "x_1", "cli_😀", "cli_￮", ""]
+ACCOUNTS = [f"cli_{n}" for n in range(1000, 1120)] + ["cli", "x_1", "cli_😀", "cli_\uffee", ""]
 STRANGERS = [None, "cli_0", "CLI_1000", " cli_1000", "cli_1000 ", "cli-7", "cli\n"]
-PLANS = ["Basic", "Pro", "Enterprise", " basic", "BÁSICO", "Básico", " Proo\t", "", None]
+PLANS = ["Basic", "Pro", "Enterprise", " basic", "BÁSICO", "Ba\u0301sico", "\u00a0Proo\t", "", None]
 AMOUNTS = [
-    *("50", "150.0", "150.01", "200", "5000", "R$ 123,45", "R$ 99,9", " 75.5　", "1e3", "+.5"),
-    *("-20", "0", "R$ R$ 7", "R$ 1.234,50", "R$123,45", "R$ -12,5", "12.34,50", "r$ 5,00"),
-    *("1.0f", "0x1p3", "nan", "inf", "1e999", "١٢", "", "Inválido", "inválido", "Inválido ", None),
+    *("50", "150.0", "150.01", "200", "5000", "R$ 123,45", "R$ 99,9", " 75.5\u3000", "1e3", "+.5"),
+    *("-20", "0", "R$ R$ 7", "R$ 1.234,50", "R$123,45", "R$\u00a0-12,5", "12.34,50", "r$ 5,00"),
+    *("1.0f", "0x1p3", "nan", "inf", "1e999", "\u0661\u0662", "", "Inválido", "inválido", "Inválido ", None),
 ]
 FEATURES = ["a_financeiro", "A_FINANCEIRO", "conferir", "nfe", "nfe ", "b", "", "x/" * 500, None]
 MINUTES = [1, 5, 15, 15, 40, 2000, 0, -3, 2**31 - 1, None]
 TICKET_TYPES = [
-    *("Bug Crítico", "bug critico", "\tBug ", "Bug Baixo", "bug  crítico", " Dúvida"),
-    *("duvida", "Solicitação Feature", "SOLICITAÇÃO", "😀", "￮", "", None),
+    *("Bug Crítico", "bug critico", "\tBug\u2003", "Bug Baixo", "bug  crítico", " Dúvida"),
+    *("duvida", "Solicitação Feature", "SOLICITAÇÃO", "😀", "\uffee", "", None),
 ]
 PRIORITIES = ["Alta", "Alta", "Alta", "Média", "Baixa", "alta", "Alta ", "Não Definida", "", None]
 ODD_DAYS = [None, None, date(1, 1, 1), date(1582, 10, 10), date(1970, 1, 1), date(2024, 2, 29)]
@@ -72,7 +72,9 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
         return pick(ODD_DAYS) if rng.random() < 0.1 else DEFAULT_AS_OF - timedelta(days=age)
 
     def owner() -> str | None:
-        return pick(STRANGERS) if rng.random() < 0.1 else pick([ACCOUNTS[0], *rng.sample(ACCOUNTS, 2)])
+        if rng.random() < 0.1:
+            return pick(STRANGERS)
+        return pick([ACCOUNTS[0], *rng.sample(ACCOUNTS, 2)])
 
     def customer(account: str) -> tuple:
         amount = pick([pick(AMOUNTS), f"{rng.uniform(40, 600):.2f}"])

@@ -26,26 +26,26 @@ def check(request, spark, configure):
 
 
 def test_amounts_are_plain_decimals_with_an_optional_currency_mark(check):
-    readable = {"100.5": 100.5, "R$ 123,45": 123.45, " 5 ": 5.0, "1e3": 1000.0, "-.5": -0.5}
-    unreadable = ["R$ 1.234,50", "R$123,45", "1.0f", "0x1p3", "nan", "inf", "1e999", "", "５", None]
+    readable = {"100.5": 100.5, "R$ 123,45": 123.45, " 5\u00a0": 5.0, "1e3": 1000.0, "-.5": -0.5}
+    unreadable = ["R$ 1.234,50", "R$123,45", "1.0f", "0x1p3", "nan", "inf", "1e999", "", "\uff15", None]
     check(parse_amount, readable | dict.fromkeys(unreadable))
 
 
 def test_brazilian_amounts_group_thousands_with_points(check):
-    readable = {"R$ 1.234,50": 1234.5, "R$123,45": 123.45, " R$ -1,5\n": -1.5}
+    readable = {"R$ 1.234,50": 1234.5, "R$123,45": 123.45, " R$\u00a0-1,5\n": -1.5}
     readable["100.000.000.000.000,0"] = 1e14
     unreadable = ["12.34,50", "r$ 5,00", "1.234", "1,234", "1.000.000.000.000.000,0", "", None]
     check(parse_brazilian_amount, readable | dict.fromkeys(unreadable))
 
 
 def test_normalizing_trims_all_white_space_and_keeps_accents(check):
-    cases = {" BÁSICO ": "básico", " A  b　": "a  b", "​x": "​x", None: None}
+    cases = {" BÁSICO ": "básico", "\u00a0A  b\u3000": "a  b", "\u200bx": "\u200bx", None: None}
     check(normalize, cases)
 
 
 def test_plans_are_recognised_in_their_known_spellings_only(check):
     known = {" basic": "basic", "Básico": "basic", "Proo": "pro", "ENTERPRISE": "enterprise"}
-    check(staged_plan, known | dict.fromkeys(["gold", "Básico", "", None], "undefined"))
+    check(staged_plan, known | dict.fromkeys(["gold", "Ba\u0301sico", "", None], "undefined"))
 
 
 def test_minor_bugs_and_unaccented_questions_count_as_other_tickets(check):

@@ -23,8 +23,8 @@ STATUSES = {
         '{"id_log":"a","plano":5,"DATA_LOG":1e999,"x":{"id_log":[1]},"y":1' + "0" * 60 + "}",
     ],
     "bad_json": [
-        *(None, "", " ", "null", "7", '"{}"', '[{"id_log":"a"}]', '{"id_log":"a"', "{'id_log':'a'}"),
-        *('{"id_log":"a",}', '{"id_log":"a"} x', '{"id_log":"a"}{}', '{"id_log":"a"},1'),
+        *(None, "", " ", "null", "7", '"{}"', '[{"id_log":"a"}]', '{"id_log":"a"'),
+        *("{'a':1}", '{"id_log":"a",}', '{"id_log":"a"} x', '{"id_log":"a"}{}', '{"id_log":"a"},1'),
         *('{"id_log":"a"}]', '{"id_log":"a","x":NaN}', '{"id_log":"a","x":01}', '{"id_log":"\t"}'),
     ],
     "missing_id": ["{}", '{"id_log":null,"data_log":5}', '{"ID_LOG":"a"}', '{"x":{"id_log":"a"}}'],
@@ -69,7 +69,8 @@ def test_a_load_resumes_after_any_stop(spark, awkward, target, stop_before_publi
     with stop_before_publishing(USAGE):
         loading.raw_batch_load(spark, awkward, target, through_batch=3)
     for _ in range(2):
-        assert_matches_sql(loading.raw_batch_load(spark, awkward, target), awkward, "raw_batch_load")
+        totals = loading.raw_batch_load(spark, awkward, target)
+        assert_matches_sql(totals, awkward, "raw_batch_load")
         assert_loaded(spark, awkward, target)
 
 

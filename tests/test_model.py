@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.functions.labels import LABEL
 from holdfast.ml import experiments, metrics, segments, training
 from holdfast.ml.baseline import logistic_baseline
-from holdfast.ml.features import LABEL, MODEL_FEATURES, MissingClassError, training_frame
+from holdfast.ml.features import MODEL_FEATURES, MissingClassError, training_frame
 from holdfast.ml.importance import feature_importance, permutation_importance
 from holdfast.ml.model import (
     DEFAULT_BOOSTING,
@@ -63,7 +64,8 @@ def test_the_split_has_exact_quotas(request, spark, tables):
 
 def test_training_uses_that_split_and_another_seed_gives_another(spark, source, predictions):
     def membership(**seed) -> dict:
-        return dict(stratified_split(spark, source, **seed).select("customer_id", "split").collect())
+        split = stratified_split(spark, source, **seed)
+        return dict(split.select("customer_id", "split").collect())
 
     assert membership() == dict(zip(predictions.customer_id, predictions.split, strict=True))
     assert membership() != membership(seed=1)
@@ -82,7 +84,8 @@ def test_folds_test_everyone_once_and_never_on_their_own_training_rows(examples)
 
 def test_the_model_predicts_held_out_churn_and_reports_it_truly(spark, warehouse, predictions):
     test = predictions[predictions.split == "test"]
-    report = {row.label: row for row in Table(spark, warehouse, training.EVALUATION).read().collect()}
+    evaluation = Table(spark, warehouse, training.EVALUATION).read()
+    report = {row.label: row for row in evaluation.collect()}
     assert (predictions.predicted == (predictions[PROBABILITY] > 0.5)).all()
     for label in (0, 1):
         line, hits = report[str(label)], (test.predicted == label) & (test[LABEL] == label)
@@ -105,15 +108,15 @@ def test_a_class_that_is_never_predicted_scores_zero(spark):
     assert_rows(metrics.class_scores(rows, F.lit(0)), expected)
 
 
-def test_scores_of_probabilities_match_their_definitions(spark, source, warehouse, predictions):
+def test_quality_by_plan_matches_the_definitions(spark, source, warehouse, predictions):
+    plans = run_sql(source, statement("stg_customers")).df()
     expected = []
-    for part, rows in predictions.groupby("split"):
+    for plan, rows in predictions[predictions.split == "test"].merge(plans).groupby("plan"):
         truth, guess = rows[LABEL], rows.predicted
         f1 = 2 * (truth & guess).sum() / (truth.sum() + guess.sum())
         auc = pairwise_auc(rows[PROBABILITY], truth)
-        expected.append((part, len(rows), int(truth.sum()), (truth == guess).mean(), f1, auc))
-    scored = training.holdout_predictions(spark, source, warehouse)
-    assert_rows(metrics.probability_scores(scored, ["split"]), expected)
+        expected.append((plan, len(rows), int(truth.sum()), (truth == guess).mean(), f1, auc))
+    assert_rows(training.model_quality_by_plan(spark, source, warehouse), expected)
 
 
 def test_the_saved_model_has_the_stated_shape(spark, warehouse):
@@ -212,8 +215,8 @@ def test_cross_validation_shares_the_classes_evenly(spark, source, examples):
 def test_both_feature_sets_are_tested_on_the_same_hold_out(spark, source, predictions):
     sizes = predictions.split.value_counts()
     rows = experiments.extended_feature_model(spark, source, settings=FEW_TREES).collect()
-    expected = {(name, n, sizes["train"], sizes["test"]) for name, n in [("base", 10), ("extended", 16)]}
-    assert {row[:4] for row in rows} == expected
+    assert sorted(row[:2] for row in rows) == [("base", 10), ("extended", 16)]
+    assert {(row.n_train, row.n_test) for row in rows} == {(sizes["train"], sizes["test"])}
     assert all(row.auc >= 0.65 for row in rows)
 
 

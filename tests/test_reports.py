@@ -2,13 +2,17 @@
 
 import math
 from collections import Counter
+from datetime import date
 
 import numpy as np
 import pytest
 
 from holdfast.analysis import exploration, sketches
+from holdfast.analysis.health import health_band_outcomes
 from holdfast.audit.review import ticket_review_sample
 from holdfast.plain_sql import statement
+from holdfast.plans.mart import fct_customer_kpis
+from holdfast.sources.inputs import SourceError
 from holdfast.sources.schemas import TICKETS, USAGE
 from holdfast.sources.tables import Table
 from tests.comparing import assert_matches_sql, run_sql
@@ -38,6 +42,19 @@ def test_the_report_makes_do_without_a_mart_and_is_replaced_by_a_rerun(
     assert_report(spark, exploration.churn_eda_report(spark, awkward, target), awkward, target)
 
 
+def test_analyses_read_a_published_mart_but_only_for_its_own_date(spark, awkward, target):
+    fct_customer_kpis(spark, awkward, target)
+    assert_matches_sql(exploration.column_profile(spark, target), awkward, "column_profile")
+    assert_matches_sql(exploration.churn_rate_by_plan(spark, target), awkward, "churn_rate_by_plan")
+    with pytest.raises(SourceError):
+        exploration.column_profile(spark, target, date(2024, 2, 1))
+
+
+def test_churn_falls_from_one_health_band_to_the_next(spark, source):
+    bands = health_band_outcomes(spark, source).orderBy("churn_rate_pct").collect()
+    assert [band.health_band for band in bands] == ["healthy", "watch", "at_risk"]
+
+
 def test_estimated_quartiles_are_close_in_rank(spark, tables):
     values = run_sql(tables, statement("fenced_values"))
     boxes = values.aggregate("feature, churn_status, list(value)").fetchall()

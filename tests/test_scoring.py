@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from holdfast.functions.labels import LABEL
 from holdfast.ml.features import MODEL_FEATURES, training_frame
 from holdfast.ml.model import Boosting, MissingModelError, fit_model, save_model, saved_nodes
 from holdfast.ml.splits import Examples
@@ -56,7 +57,7 @@ class Forest:
         return sum(sums) / node["rawCount"]
 
     def log_odds(self, known: dict) -> float:
-        """At a split on a feature that is not ``known``, both sides count by their training rows."""
+        """Where a split's feature is not ``known``, both sides count by their training rows."""
         return 2 * sum(w * self._expected(tree, 0, known) for tree, w in self.weights.items())
 
     def probability(self, inputs: dict) -> float:
@@ -107,9 +108,9 @@ def expected_answers(source: str, forest: Forest) -> list[tuple]:
 
 
 def test_every_customer_is_scored(spark, source, warehouse, customers):
-    expected = [(key, row["plan"], row["mrr"], *verdict(row["p"])) for key, row in customers.items()]
+    expected = [(key, c["plan"], c["mrr"], *verdict(c["p"])) for key, c in customers.items()]
     assert_rows(portfolio.portfolio_scoring(spark, source, warehouse), expected)
-    labelled = [(r["p"], r["churn_status"]) for r in customers.values() if r["churn_status"] in (0, 1)]
+    labelled = [(c["p"], c[LABEL]) for c in customers.values() if c[LABEL] in (0, 1)]
     assert pairwise_auc(*zip(*labelled, strict=True)) >= 0.7
 
 
@@ -133,7 +134,9 @@ def test_scoring_stops_without_a_model(spark, source, target):
             job(spark, source, target)
 
 
-def test_revenue_at_risk_lists_every_band_of_every_plan(spark, source, warehouse, remaining_by_plan):
+def test_revenue_at_risk_lists_every_band_of_every_plan(
+    spark, source, warehouse, remaining_by_plan
+):
     expected = []
     for plan, rows in remaining_by_plan.items():
         whole_plan = len(rows), math.fsum(row["mrr"] for row in rows)
@@ -156,7 +159,9 @@ def test_the_worklist_is_the_top_of_each_plan(spark, source, warehouse, remainin
     assert_rows(portfolio.retention_worklist(spark, source, warehouse), expected)
 
 
-def test_the_backtest_uses_each_customer_s_last_delivered_label(spark, source, warehouse, customers):
+def test_the_backtest_uses_each_customer_s_last_delivered_label(
+    spark, source, warehouse, customers
+):
     in_order = f"""FROM ({statement("accepted_records")})
                    WHERE target_table = '{LABELS}' ORDER BY batch_no, record_id"""
     later = records(source, in_order, "id_cliente")
@@ -201,7 +206,9 @@ def test_scenarios_are_scored_or_set_aside_as_entered(request, spark, warehouse,
 
 
 @pytest.mark.parametrize("tables", ["source", "awkward"])
-def test_what_if_keeps_actual_values_for_blanks(request, spark, warehouse, forest, customers, tables):
+def test_what_if_keeps_actual_values_for_blanks(
+    request, spark, warehouse, forest, customers, tables
+):
     folder = request.getfixturevalue(tables)
     verdicts = records(folder, statement("scenario_validation"), "scenario_id")
     expected = []
@@ -225,7 +232,8 @@ def test_streamed_requests_are_answered_once_across_restarts(spark, tmp_path, ta
         for part in parts:
             add_file(source, SCENARIOS, requests[part::3])
         answers = score_scenario_stream(spark, source, target, Pace(files_per_batch=1))
-    assert_rows(answers, expected_answers(source, Forest(saved_nodes(spark, target).collect(), 0.5)))
+    forest = Forest(saved_nodes(spark, target).collect(), 0.5)
+    assert_rows(answers, expected_answers(source, forest))
 
 
 def test_reasons_add_up_to_each_customer_s_score(spark, source, warehouse, customers):
@@ -233,7 +241,8 @@ def test_reasons_add_up_to_each_customer_s_score(spark, source, warehouse, custo
     assert len(reasons) == len(customers) * len(MODEL_FEATURES)
     for key, rows in reasons.sort_values("position").groupby("customer_id"):
         log_odds = rows.base_log_odds.iloc[0] + rows.contribution.sum()
-        assert np.allclose([1 / (1 + math.exp(-log_odds)), *rows.churn_probability], customers[key]["p"])
+        assert 1 / (1 + math.exp(-log_odds)) == pytest.approx(customers[key]["p"])
+        assert np.allclose(rows.churn_probability, customers[key]["p"])
         assert list(rows.value) == [customers[key][name] or 0 for name in rows.feature]
         assert rows.contribution.is_monotonic_decreasing
 
@@ -245,7 +254,7 @@ def test_reasons_are_shapley_values_by_their_definition(spark, warehouse, target
     coalitions = [frozenset(c) for size in range(n + 1) for c in combinations(MODEL_FEATURES, size)]
     expected = []
     for row in picked.collect():
-        worth = {known: forest.log_odds({name: row[name] for name in known}) for known in coalitions}
+        worth = {c: forest.log_odds({name: row[name] for name in c}) for c in coalitions}
         for name in MODEL_FEATURES:
             gains = (
                 (worth[known | {name}] - worth[known]) / (n * math.comb(n - 1, len(known)))

@@ -72,8 +72,9 @@ def test_a_table_can_be_rewritten_from_itself_while_it_is_being_read(table, fram
 
 def test_a_failed_write_changes_neither_rows_nor_notes(table, frame):
     table.replace(frame(("a", 1)), batch=1)
+    failing = frame(("b", 2)).withColumn("v", F.raise_error("broken row").cast("bigint"))
     with pytest.raises(Exception, match="broken row"):
-        table.append(frame(("b", 2)).withColumn("v", F.raise_error("broken row").cast("bigint")), batch=2)
+        table.append(failing, batch=2)
     assert_rows(table.read(), [("a", 1)])
     assert table.notes == {"batch": 1}
 

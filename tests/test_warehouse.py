@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from holdfast import DEFAULT_AS_OF
 from holdfast.audit.lost_rows import staging_rejects
 from holdfast.plans import mart, refresh, snapshots, staging
-from holdfast.plans.warehouse import warehouse_build
+from holdfast.plans.warehouse import query_warehouse, warehouse_build
 from holdfast.sources.inputs import SourceError, read_raw, read_source
 from holdfast.sources.schemas import CUSTOMERS, LABELS, LANDING, TICKETS, USAGE
 from holdfast.sources.tables import MissingTableError, Table
@@ -81,7 +81,7 @@ def test_a_rebuild_replaces_all_relations_and_follows_its_date(spark, awkward, t
     warehouse_build(spark, awkward, target, as_of=JUNE)
     assert mart.mart_date(spark, target) == JUNE
     for name in RELATIONS:
-        assert_matches_sql(Table(spark, target, name).read(), awkward, name, JUNE)
+        assert_matches_sql(query_warehouse(spark, target, f"TABLE {name}"), awkward, name, JUNE)
 
 
 def test_a_missing_source_stops_the_build_before_anything_is_written(spark, tmp_path, target):
