@@ -12,7 +12,7 @@ from pyspark.sql.types import NumericType
 from holdfast.functions.numbers import or_zero, percent, ratio, varies
 from holdfast.operators.ranking import interpolated_quantile, ranked_values
 from holdfast.operators.reshape import as_rows, constants, each_of, melt, stack
-from holdfast.operators.skew import join_summary
+from holdfast.operators.skew import lookup_join
 
 HISTOGRAM_BINS = 30
 
@@ -145,7 +145,7 @@ def box_stats(rows: DataFrame, features: Sequence[str], by: str) -> DataFrame:
     quartiles = _quartiles(ranked_values(values, group), by)
     within_reach = F.when(_outlier_side().isNull(), F.col("value"))
     return (
-        join_summary(values, quartiles, group)
+        lookup_join(values, quartiles, group, "inner")
         .groupBy(group)
         .agg(
             F.count("*").alias("n"),
@@ -162,7 +162,7 @@ def outliers(rows: DataFrame, features: Sequence[str], by: str, key: str) -> Dat
     group = ["feature", by]
     values = _grouped_values(rows, features, by, key)
     quartiles = _quartiles(ranked_values(values, group), by)
-    sides = join_summary(values, quartiles, group).withColumn("side", _outlier_side())
+    sides = lookup_join(values, quartiles, group, "inner").withColumn("side", _outlier_side())
     return sides.dropna(subset="side").select(key, *group, "value", "side")
 
 

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import total
 from holdfast.operators.concurrency import map_concurrently
-from holdfast.operators.dedup import subtract_rows
+from holdfast.operators.dedup import repeated_rows, subtract_rows
 from holdfast.operators.reshape import as_rows, constants, stack
-from holdfast.operators.skew import salted_join
+from holdfast.operators.skew import lookup_join
 from holdfast.plans import staging
 from holdfast.sources.inputs import read_source
-from holdfast.sources.schemas import CUSTOMERS, RAW_SCHEMAS, TICKETS, USAGE, id_column
-from holdfast.sources.scratch import job_folder
+from holdfast.sources.schemas import CUSTOMERS, TICKETS, USAGE, id_column
+from holdfast.sources.scratch import job_folder, materialize
 from holdfast.sources.tables import publish
 
 OUTCOMES = ("dropped_in_staging", "unknown_customer", "customer_dropped", "in_mart")
@@ -20,25 +20,28 @@ OUTCOMES = ("dropped_in_staging", "unknown_customer", "customer_dropped", "in_ma
 def orphan_usage(spark: SparkSession, source: str) -> DataFrame:
     """The usage logs of customers that do not exist, and whether staging lets them through.
 
-    Ids are looked up in the raw customers: an account dropped for its revenue still exists.
+    Ids are looked up in the raw customers: an account dropped for its revenue still exists. The
+    logs are then joined to the unknown ids, which are far fewer than the known ones.
     """
-    known = read_source(spark, source, CUSTOMERS).select("id_cliente")
-    orphans = salted_join(read_source(spark, source, USAGE), known, ["id_cliente"], "left_anti")
+    logs, customers = read_source(spark, source, USAGE), read_source(spark, source, CUSTOMERS)
+    unknown = logs.select("id_cliente").distinct().join(customers, "id_cliente", "left_anti")
+    marked = lookup_join(logs, unknown.withColumn("unknown", F.lit(True)), ["id_cliente"], "left")
+    orphans = marked.where(F.col("unknown") | F.isnull("id_cliente"))
     renamed = (F.col(raw).alias(name) for raw, name in staging.USAGE_NAMES.items())
     return orphans.select(*renamed, staging.keeps_log().alias("passes_staging"))
 
 
 def duplicate_tickets(spark: SparkSession, source: str) -> DataFrame:
     """The tickets that were delivered more than once, and how far their copies disagree."""
-    versions = read_source(spark, source, TICKETS).groupBy(RAW_SCHEMAS[TICKETS].names).count()
-    tickets = versions.groupBy(F.col("id_chamado").alias("ticket_id")).agg(
+    repeated = repeated_rows(read_source(spark, source, TICKETS), ["id_chamado"])
+    versions = repeated.groupBy(repeated.columns).count()
+    return versions.groupBy(F.col("id_chamado").alias("ticket_id")).agg(
         F.sum("count").alias("copies"),
         F.count("*").alias("versions"),
         F.count_distinct("id_cliente").alias("n_customers"),
         F.min("data_abertura").alias("first_opened"),
         F.max("data_abertura").alias("last_opened"),
     )
-    return tickets.where(F.col("copies") > 1)
 
 
 def rejected_customers(raw: DataFrame) -> DataFrame:
@@ -47,7 +50,8 @@ def rejected_customers(raw: DataFrame) -> DataFrame:
 
 
 def rejected_tickets(raw: DataFrame) -> DataFrame:
-    surplus = subtract_rows(raw, staging.earliest_copies(raw))
+    repeated = materialize(repeated_rows(raw, ["id_chamado"]))
+    surplus = subtract_rows(repeated, staging.earliest_copies(repeated))
     return surplus.withColumn("reason", F.lit("duplicate_ticket"))
 
 

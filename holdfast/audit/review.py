@@ -2,14 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators.sampling import exact_sample
-from holdfast.plans.staging import stg_tickets
-from holdfast.sources.scratch import materialize
+from holdfast.operators.sampling import in_sample
+from holdfast.plans.staging import clean_tickets
+from holdfast.sources.inputs import read_source
+from holdfast.sources.schemas import TICKETS
+from holdfast.sources.scratch import scratch_copy
 
 
 def ticket_review_sample(
     spark: SparkSession, source: str, one_in: int = 100, seed: int = 42
 ) -> DataFrame:
-    """A repeatable, uniform sample of exactly one in a hundred cleaned tickets, or at least one."""
-    tickets = materialize(stg_tickets(spark, source))
-    return exact_sample(tickets, "ticket_id", max(1, tickets.count() // one_in), seed)
+    """A repeatable, uniform sample of exactly one in a hundred cleaned tickets, or at least one.
+
+    The draw is made among the ids, so only the drawn tickets have to be cleaned.
+    """
+    raw = read_source(spark, source, TICKETS)
+    with scratch_copy(raw.select("id_chamado").distinct()) as ids:
+        drawn = in_sample(ids, "id_chamado", max(1, ids.count() // one_in), seed)
+    return clean_tickets(raw.where(drawn))

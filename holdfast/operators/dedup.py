@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.operators.skew import shuffle_partitions
+from holdfast.operators.skew import lookup_join, shuffle_partitions
 
 COPIES_PER_CHUNK = 100_000
 
@@ -20,6 +20,12 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 
+def repeated_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows of the keys that occur more than once. Finding those shuffles the keys alone."""
+    repeated = rows.groupBy(*key).count().where("count > 1").drop("count")
+    return lookup_join(rows, repeated, key, "left_semi")
+
+
 def subtract_rows(rows: DataFrame, taken: DataFrame) -> DataFrame:
     """``rows`` less one equal row for each row of ``taken``.
 

@@ -92,9 +92,9 @@ def deal(
     return hand
 
 
-def exact_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """Exactly ``size`` rows (all, if there are fewer), drawn uniformly without replacement."""
-    return rows.where(deal(rows, key, F.lit(0), {0: [size]}, seed) == 0)
+def in_sample(keys: DataFrame, key: str, size: int, seed: int) -> Column:
+    """A condition that holds for exactly ``size`` of the distinct ``keys``, drawn uniformly."""
+    return deal(keys, key, F.lit(0), {0: [size]}, seed) == 0
 
 
 def proportional_quotas(sizes: Mapping[int, int], share: Fraction) -> dict[int, int]:

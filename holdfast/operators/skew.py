@@ -5,12 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.numbers import total
 from holdfast.sources.scratch import materialize
 
+# A key with more than this share of the rows is spread over up to this many tasks.
 HOT_KEY_SHARE = 0.002
-MAX_BROADCAST_ROWS = 100_000
 MAX_SALTS = 1024
 
+MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks the session spreads a shuffle over."""
@@ -45,13 +49,15 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Attach per-group statistics to the rows of their groups.
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that is usually small, without shuffling them if it is.
 
-    The summary is counted, and broadcast if it is small, as it nearly always is; otherwise the
+    The lookup is written out and measured. Within the limits it is broadcast; beyond them the
     join is salted.
     """
-    summary = materialize(summary)
-    if summary.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(summary), [*on])
-    return salted_join(rows, summary, on, "inner")
+    lookup = materialize(lookup)
+    width = F.octet_length(F.struct(*lookup.columns).cast("string"))
+    n_rows, n_bytes = lookup.agg(F.count("*"), total(width)).first()
+    if n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), [*on], how)
+    return salted_join(rows, lookup, on, how)

@@ -13,9 +13,11 @@ from holdfast.operators.reshape import no_rows, stack
 from holdfast.sources.versions import Versions
 
 # A table is compacted when it has this many folders. A folder is rewritten only once those after
-# it have grown to the given share of its size, so old rows are copied ever more rarely.
+# it have grown to the given share of its size, so old rows are copied ever more rarely. Where no
+# rows would be combined, compaction only gathers small files and leaves large folders alone.
 MAX_FOLDERS = 12
 REWRITE_AT = 0.25
+LARGE_FOLDER_BYTES = 2**30
 
 # Reduces rows to one per key, for instance by summing them or by picking a winner.
 Reducer = Callable[[DataFrame], DataFrame]
@@ -102,15 +104,17 @@ class Table(Versions):
     def _compacted(self, fold: Reducer | None = None) -> dict:
         """The current version, after rewriting its newest folders as one if it has too many."""
         version = self.current()
-        folders = version["folders"]
-        if len(folders) < MAX_FOLDERS:
+        older, recent = version["folders"][:-MAX_FOLDERS], version["folders"][-MAX_FOLDERS:]
+        if len(recent) < MAX_FOLDERS:
+            return version
+        sizes = [(self.location / folder).size() for folder in recent]
+        if not (fold or version["key"]) and max(sizes) >= LARGE_FOLDER_BYTES:
             return version
-        sizes = [(self.location / folder).size() for folder in folders]
         outgrown = (i for i, size in enumerate(sizes) if sum(sizes[i + 1 :]) >= REWRITE_AT * size)
-        kept = min([*outgrown, len(folders) - 2])
-        newest = self._rows(version, folders[kept:])
-        rewritten = self._write(fold(newest) if fold else newest)
-        self.advance(version, folders=[*folders[:kept], rewritten])
+        kept = min([*outgrown, len(recent) - 2])
+        rows = self._rows(version, recent[kept:])
+        rewritten = self._write(fold(rows) if fold else rows)
+        self.advance(version, folders=[*older, *recent[:kept], rewritten])
         return self.current()
 
     def _rows(self, version: dict, folders: list[str]) -> DataFrame:

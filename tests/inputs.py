@@ -22,7 +22,8 @@ PLANS = ["Basic", "Pro", "Enterprise", " basic", "BÁSICO", "Ba\u0301sico", "\u0
 AMOUNTS = [
     *("50", "150.0", "150.01", "200", "5000", "R$ 123,45", "R$ 99,9", " 75.5\u3000", "1e3", "+.5"),
     *("-20", "0", "R$ R$ 7", "R$ 1.234,50", "R$123,45", "R$\u00a0-12,5", "12.34,50", "r$ 5,00"),
-    *("1.0f", "0x1p3", "nan", "inf", "1e999", "\u0661\u0662", "", "Inválido", "inválido", "Inválido ", None),
+    *("1.0f", "0x1p3", "nan", "inf", "1e999", "\u0661\u0662", ""),
+    *("Inválido", "inválido", "Inválido ", None),
 ]
 FEATURES = ["a_financeiro", "A_FINANCEIRO", "conferir", "nfe", "nfe ", "b", "", "x/" * 500, None]
 MINUTES = [1, 5, 15, 15, 40, 2000, 0, -3, 2**31 - 1, None]

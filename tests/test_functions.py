@@ -27,7 +27,8 @@ def check(request, spark, configure):
 
 def test_amounts_are_plain_decimals_with_an_optional_currency_mark(check):
     readable = {"100.5": 100.5, "R$ 123,45": 123.45, " 5\u00a0": 5.0, "1e3": 1000.0, "-.5": -0.5}
-    unreadable = ["R$ 1.234,50", "R$123,45", "1.0f", "0x1p3", "nan", "inf", "1e999", "", "\uff15", None]
+    unreadable = ["R$ 1.234,50", "R$123,45", "1.0f", "0x1p3", "nan", "inf", "1e999", "", None]
+    unreadable.append("\N{FULLWIDTH DIGIT FIVE}")
     check(parse_amount, readable | dict.fromkeys(unreadable))
 
 

@@ -75,12 +75,12 @@ def test_running_totals_follow_a_descending_order(spark, many_tasks):
 @pytest.mark.parametrize("size", [0, 1, 250, 600, 601])
 def test_samples_have_exactly_the_size_asked_for(keyed, monkeypatch, size, bits):
     monkeypatch.setattr(sampling, "BUCKET_BITS", bits)
-    assert sampling.exact_sample(keyed, "key", size, seed=1).count() == min(size, 600)
+    assert keyed.where(sampling.in_sample(keyed, "key", size, seed=1)).count() == min(size, 600)
 
 
 def test_samples_depend_on_the_seed_but_not_on_the_layout(keyed):
     def drawn(rows, seed):
-        return {row.id for row in sampling.exact_sample(rows, "key", 200, seed).collect()}
+        return {row.id for row in rows.where(sampling.in_sample(rows, "key", 200, seed)).collect()}
 
     sample = drawn(keyed, 1)
     assert sample == drawn(keyed.repartition(5).sortWithinPartitions(F.desc("id")), 1)
@@ -136,12 +136,20 @@ def test_a_salted_join_refuses_to_return_repeated_lookup_rows(skewed):
         skew.salted_join(skewed, skewed, ["key"], "full")
 
 
-def test_a_summary_beyond_the_limit_is_not_broadcast(skewed, monkeypatch, many_tasks):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
-    summary = skewed.groupBy("key").count()
-    joined = skew.join_summary(skewed, summary, ["key"])
-    assert "Broadcast" not in physical_plan(joined)
-    assert_rows(joined, skewed.join(summary, "key").collect())
+@pytest.mark.parametrize("exceeded", [None, "MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"])
+def test_a_lookup_is_broadcast_only_within_both_limits(skewed, monkeypatch, many_tasks, exceeded):
+    if exceeded:
+        monkeypatch.setattr(skew, exceeded, 10)
+    lookup = skewed.groupBy("key").count()
+    joined = skew.lookup_join(skewed, lookup, ["key"], "left")
+    assert ("Broadcast" in physical_plan(joined)) == (exceeded is None)
+    assert_rows(joined, skewed.join(lookup, "key", "left").collect())
+
+
+def test_repeated_rows_are_all_those_that_share_a_key(spark):
+    rows = [("a", 1), ("a", 1), ("b", 1), ("c", None), ("c", 2)]
+    repeated = dedup.repeated_rows(spark.createDataFrame(rows, "k string, v int"), ["k"])
+    assert_rows(repeated, [row for row in rows if row[0] != "b"])
 
 
 def test_melting_leaves_out_nulls(spark):

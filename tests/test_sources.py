@@ -108,6 +108,19 @@ def test_appends_and_merges_keep_their_rows_through_compaction(spark, target, fr
     assert all(len(table.folders()) <= 3 for table in (log, partials, sums))
 
 
+def test_large_appended_folders_are_never_rewritten(table, frame, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(tables, "LARGE_FOLDER_BYTES", 5000)
+    large = [(f"key {n}", n) for n in range(2000)]
+    for _ in range(3):
+        table.append(frame(*large))
+    written = table.folders()
+    for _ in range(4):
+        table.append(frame(("small", 1)))
+    assert table.folders()[:-2] == written and len(written) == 3
+    assert_rows(table.read(), large * 3 + [("small", 1)] * 4)
+
+
 def test_an_upsert_does_not_rewrite_the_stored_rows(table, frame):
     table.replace(frame(("a", 1), ("b", 1)))
     (base,) = table.folders()

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast import DEFAULT_AS_OF
-from holdfast.audit.lost_rows import staging_rejects
+from holdfast.audit.lost_rows import duplicate_tickets, orphan_usage, staging_rejects
+from holdfast.operators import skew
 from holdfast.plans import mart, refresh, snapshots, staging
 from holdfast.plans.warehouse import query_warehouse, warehouse_build
 from holdfast.sources.inputs import SourceError, read_raw, read_source
@@ -112,6 +113,15 @@ def test_rejects_are_stored_whole_and_complete_the_staged_rows(spark, awkward, t
         assert_rows(rows.union(rejects), raw.by_name()[name].collect())
 
 
+@pytest.mark.parametrize("job", [orphan_usage, duplicate_tickets, staging_rejects])
+def test_audits_are_the_same_when_their_lookups_are_too_large_to_broadcast(
+    spark, awkward, monkeypatch, configure, job
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_matches_sql(job(spark, awkward), awkward, job.__name__)
+
+
 def test_a_backfill_writes_only_the_missing_snapshots(
     spark, awkward, target, stop_before_publishing
 ):
