@@ -91,6 +91,7 @@ def active_customers_daily(
 
 def feature_adoption(spark: SparkSession, source: str) -> DataFrame:
     """Which product features each plan uses, how much, and how many of their users left."""
+    # Staging leaves four plans at most, which bounds the broadcast.
     plan_sizes = stg_customers(spark, source).groupBy("plan").agg(F.count("*").alias("plan_size"))
     return (
         summarise_usage(stg_usage(spark, source).dropna(subset="feature_used"))

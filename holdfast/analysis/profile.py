@@ -1,6 +1,7 @@
 """The tables behind an exploratory analysis, for any frame: shares, histograms and box plots.
 
-Features are unpivoted, so all of them share each shuffle, and every quantile is exact.
+Features are unpivoted, so all of them share each shuffle, and every quantile is exact. What is
+broadcast unmeasured has one row per feature, or per feature and bin.
 """
 
 from collections.abc import Collection, Sequence
@@ -13,6 +14,7 @@ from holdfast.functions.numbers import or_zero, percent, ratio, varies
 from holdfast.operators.ranking import interpolated_quantile, ranked_values
 from holdfast.operators.reshape import as_rows, constants, each_of, melt, stack
 from holdfast.operators.skew import lookup_join
+from holdfast.sources.scratch import materialize
 
 HISTOGRAM_BINS = 30
 
@@ -127,43 +129,36 @@ def _grouped_values(rows: DataFrame, features: Sequence[str], by: str, *keep: st
     return melt(rows.dropna(subset=by), features, keep=[*keep, by])
 
 
-def _quartiles(ranked: DataFrame, by: str) -> DataFrame:
+def _against_the_box(values: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each value with its group's quartiles and, if it is an outlier, its ``side``."""
     quartiles = (interpolated_quantile(p).alias(name) for name, p in QUARTILES.items())
-    return ranked.groupBy("feature", by).agg(*quartiles)
-
-
-def _outlier_side() -> Column:
+    boxes = materialize(ranked_values(values, group).groupBy(*group).agg(*quartiles))
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     reach = WHISKER_REACH * (q3 - q1)
-    return F.when(value < q1 - reach, "low").when(value > q3 + reach, "high")
+    side = F.when(value < q1 - reach, "low").when(value > q3 + reach, "high")
+    return lookup_join(values, boxes, group, "inner").withColumn("side", side)
 
 
 def box_stats(rows: DataFrame, features: Sequence[str], by: str) -> DataFrame:
     """Quartiles, whiskers and number of outliers of each feature, per non-null value of ``by``."""
-    group = ["feature", by]
-    values = _grouped_values(rows, features, by)
-    quartiles = _quartiles(ranked_values(values, group), by)
-    within_reach = F.when(_outlier_side().isNull(), F.col("value"))
+    within_reach = F.when(F.isnull("side"), F.col("value"))
     return (
-        lookup_join(values, quartiles, group, "inner")
-        .groupBy(group)
+        _against_the_box(_grouped_values(rows, features, by), ["feature", by])
+        .groupBy("feature", by)
         .agg(
             F.count("*").alias("n"),
             *(F.max(name).alias(name) for name in QUARTILES),
             F.min(within_reach).alias("whisker_low"),
             F.max(within_reach).alias("whisker_high"),
-            F.count(_outlier_side()).alias("n_outliers"),
+            F.count("side").alias("n_outliers"),
         )
     )
 
 
 def outliers(rows: DataFrame, features: Sequence[str], by: str, key: str) -> DataFrame:
     """The values beyond the whiskers of :func:`box_stats`, each with its row's ``key``."""
-    group = ["feature", by]
-    values = _grouped_values(rows, features, by, key)
-    quartiles = _quartiles(ranked_values(values, group), by)
-    sides = lookup_join(values, quartiles, group, "inner").withColumn("side", _outlier_side())
-    return sides.dropna(subset="side").select(key, *group, "value", "side")
+    placed = _against_the_box(_grouped_values(rows, features, by, key), ["feature", by])
+    return placed.dropna(subset="side").select(key, "feature", by, "value", "side")
 
 
 def sketched_box_stats(

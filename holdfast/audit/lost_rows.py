@@ -25,7 +25,8 @@ def orphan_usage(spark: SparkSession, source: str) -> DataFrame:
     """
     logs, customers = read_source(spark, source, USAGE), read_source(spark, source, CUSTOMERS)
     unknown = logs.select("id_cliente").distinct().join(customers, "id_cliente", "left_anti")
-    marked = lookup_join(logs, unknown.withColumn("unknown", F.lit(True)), ["id_cliente"], "left")
+    marks = materialize(unknown.withColumn("unknown", F.lit(True)))
+    marked = lookup_join(logs, marks, ["id_cliente"], "left")
     orphans = marked.where(F.col("unknown") | F.isnull("id_cliente"))
     renamed = (F.col(raw).alias(name) for raw, name in staging.USAGE_NAMES.items())
     return orphans.select(*renamed, staging.keeps_log().alias("passes_staging"))

@@ -29,7 +29,7 @@ class Sink(NamedTuple):
 
 
 def arrival_marks(landing: DataFrame) -> Marks:
-    """The latest arrival in each delivered batch."""
+    """The latest arrival in each delivered batch: one number a night, however large it is."""
     latest = landing.groupBy("batch_no").agg(F.max(F.unix_micros("received_at")))
     return {str(batch): micros for batch, micros in latest.collect()}
 

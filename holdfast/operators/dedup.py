@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.skew import lookup_join, shuffle_partitions
+from holdfast.sources.scratch import materialize
 
 COPIES_PER_CHUNK = 100_000
 
@@ -23,7 +24,7 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 def repeated_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows of the keys that occur more than once. Finding those shuffles the keys alone."""
     repeated = rows.groupBy(*key).count().where("count > 1").drop("count")
-    return lookup_join(rows, repeated, key, "left_semi")
+    return lookup_join(rows, materialize(repeated), key, "left_semi")
 
 
 def subtract_rows(rows: DataFrame, taken: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import total
-from holdfast.sources.scratch import materialize
 
 # A key with more than this share of the rows is spread over up to this many tasks.
 HOT_KEY_SHARE = 0.002
@@ -50,12 +49,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that is usually small, without shuffling them if it is.
+    """Join ``rows`` to a stored ``lookup`` that is usually small, without shuffling them if it is.
 
-    The lookup is written out and measured. Within the limits it is broadcast; beyond them the
-    join is salted.
+    The lookup is measured first. Within the limits it is broadcast; beyond them the join is salted.
     """
-    lookup = materialize(lookup)
     width = F.octet_length(F.struct(*lookup.columns).cast("string"))
     n_rows, n_bytes = lookup.agg(F.count("*"), total(width)).first()
     if n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES:

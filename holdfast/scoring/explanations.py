@@ -130,5 +130,6 @@ def explain(model: ChurnModel, nodes: Sequence[Row], customers: DataFrame) -> Da
 def score_explanations(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """How much each input raises or lowers each customer's log-odds of churn, worst first."""
     warehouse = trained_warehouse(spark, source, target)
+    # The number and depth of the trees bound these rows, whatever the model was trained on.
     nodes = saved_nodes(spark, warehouse).collect()
     return explain(load_model(spark, warehouse), nodes, read_mart(spark, warehouse))

@@ -68,7 +68,8 @@ def revenue_by_band(assessed: DataFrame) -> DataFrame:
 def worklist(assessed: DataFrame, size: int) -> DataFrame:
     """The ``size`` paying customers of each plan with the most revenue at stake.
 
-    Spark keeps only ``size`` rows a plan from each input partition before it shuffles them.
+    Spark keeps only ``size`` rows a plan from each input partition before it shuffles them. Staging
+    leaves four plans at most, which bounds the broadcast.
     """
     paying = assessed.where(F.col("mrr") > 0)
     per_plan = paying.groupBy("plan").agg(F.count("*").alias("n_candidates"))

@@ -26,6 +26,10 @@ class Location:
         fs, path = self._resolve()
         return fs.exists(path)
 
+    def is_file(self) -> bool:
+        fs, path = self._resolve()
+        return fs.getFileStatus(path).isFile()
+
     def children(self) -> list[str]:
         """Sorted names of the entries of this folder; none if it does not exist."""
         fs, path = self._resolve()
@@ -38,6 +42,7 @@ class Location:
         return fs.getContentSummary(path).getLength()
 
     def delete(self) -> None:
+        """Only for scratch folders that this process named and wrote itself."""
         fs, path = self._resolve()
         fs.delete(path, True)
 

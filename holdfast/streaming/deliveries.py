@@ -54,7 +54,10 @@ def destination_sizes(spark: SparkSession, target: str) -> DataFrame:
 def stream_raw_load(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Write each arriving record exactly once, to its raw table or else to the quarantine."""
+    """Write each arriving record exactly once, to its raw table or else to the quarantine.
+
+    The five tables under ``target`` start empty with the stream, whatever they held before.
+    """
     target = job_folder(spark, target)
     records = first_arrivals(read_stream(spark, source, LANDING, pace), "record_id")
     for_each_batch(records, partial(_distribute, target), checkpoint_path(target, LANDING), pace)

@@ -14,6 +14,7 @@ from holdfast import DEFAULT_AS_OF
 from holdfast.ingest.merges import merge_tickets
 from holdfast.operators.concurrency import run_concurrently
 from holdfast.operators.reshape import no_rows, stack
+from holdfast.operators.skew import lookup_join
 from holdfast.plans import staging
 from holdfast.plans.mart import (
     MART,
@@ -63,7 +64,8 @@ class LiveMart:
                 lambda: self._add_usage(logs, batch),
                 lambda: self._add_tickets(tickets, batch),
             )
-        if self._shows(batch._replace(number=batch.number - 1).stamp):
+        previous = batch._replace(number=batch.number - 1)
+        if self._shows(previous.stamp):
             changed = self._build(only=self.concerned.read())
             self.mart.upsert(changed, ["customer_id"], **batch.stamp)
         else:
@@ -105,7 +107,7 @@ class LiveMart:
             usage = summarise_usage(staging.clean_usage(no_rows(self.spark, RAW_SCHEMAS[USAGE])))
         inputs = [self.customers, tickets, usage, self.labels]
         if only is not None:
-            inputs = [rows.join(only, "customer_id", "left_semi") for rows in inputs]
+            inputs = [lookup_join(rows, only, ["customer_id"], "left_semi") for rows in inputs]
         return build_mart(*inputs, self.as_of)
 
 

@@ -66,12 +66,14 @@ class MicroBatch(NamedTuple):
 
 def read_stream(spark: SparkSession, source: str, name: str, pace: Pace) -> DataFrame:
     """The rows of ``<source>/<name>.parquet``, a folder that files arrive in or a single file."""
-    if not (Location(spark, source) / f"{name}.parquet").exists():
+    files = Location(spark, source) / f"{name}.parquet"
+    if not files.exists():
         raise SourceError(f"Source table {name} is missing from {source}")
+    if files.is_file():
+        # The file source accepts a single file only if its path is written as a pattern.
+        files = Location(spark, source) / f"{{{name}}}.parquet"
     reader = spark.readStream.schema(SCHEMAS[name])
-    # Only when its path is a pattern does the file source also accept a single file.
-    pattern = Location(spark, source) / f"{{{name}}}.parquet"
-    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(str(pattern))
+    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(str(files))
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from holdfast.ingest.records import QUARANTINE
 from holdfast.plans.mart import MART
 from holdfast.sources.inputs import SourceError
-from holdfast.sources.schemas import CUSTOMERS, LANDING, TICKETS, USAGE
+from holdfast.sources.schemas import CUSTOMERS, LANDING, SCHEMAS, TICKETS, USAGE
 from holdfast.sources.tables import Table
 from holdfast.streaming.alerts import ALERTS, stream_inactivity_alerts
 from holdfast.streaming.deliveries import stream_raw_load
@@ -152,6 +152,14 @@ def test_a_paced_stream_keeps_running_and_takes_new_files(spark, tmp_path, targe
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_files_may_arrive_in_folders_by_date(spark, tmp_path):
+    logs = [(f"log_{n}", "cli_1", date(2024, 1, 1 + n % 2), "f", n) for n in range(4)]
+    writer = spark.createDataFrame(logs, SCHEMAS[USAGE]).write.partitionBy("data_log")
+    writer.parquet(f"{tmp_path}/{USAGE}.parquet")
+    expected = [(date(2024, 1, 1), "f", 2, 2, 2), (date(2024, 1, 2), "f", 2, 4, 3)]
+    assert_rows(stream_daily_usage(spark, str(tmp_path)), expected)
+
+
 def test_a_missing_stream_source_is_named(spark, tmp_path):
     with pytest.raises(SourceError, match=TICKETS):
         stream_ticket_dedup(spark, str(tmp_path))
