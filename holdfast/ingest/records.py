@@ -4,10 +4,12 @@ from collections.abc import Collection
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from holdfast.functions.payloads import has_value, is_object, parse, typed_value
+from holdfast.operators.reshape import as_rows
 from holdfast.sources.inputs import read_source
 from holdfast.sources.schemas import LANDING, RAW_SCHEMAS, SCHEMAS, id_column
 from holdfast.sources.scratch import job_folder, materialize
@@ -33,25 +35,27 @@ def check_records(records: DataFrame, tables: Collection[str] = tuple(RAW_SCHEMA
     Undeclared fields are ignored. Columns that the target table lacks are null.
     """
     target, payload, parsed = F.col("target_table"), F.col("payload"), F.col("_parsed")
-    declared = {field.name: field.dataType for table in tables for field in RAW_SCHEMAS[table]}
-    typed, misfits = {}, []
-    for name, data_type in declared.items():
-        applies = target.isin([table for table in tables if name in RAW_SCHEMAS[table].names])
-        typed[name] = F.when(applies, typed_value(parsed, name, data_type))
-        misfits.append(F.col(name).isNull() & applies & has_value(parsed, name))
-
-    lacks_id = ((target == table) & ~has_value(parsed, id_column(table)) for table in tables)
-    status = (
-        F.when(target.isNull() | ~target.isin(*tables), "unknown_table")
-        .when(~is_object(parsed, payload), "bad_json")
-        .when(reduce(or_, lacks_id), "missing_id")
-        .when(reduce(or_, misfits), "bad_value")
-        .otherwise(OK)
-    )
+
+    def typed(field: StructField) -> Column:
+        applies = target.isin([table for table in tables if field in RAW_SCHEMAS[table]])
+        return F.when(applies, typed_value(parsed, field.name, field.dataType))
+
+    def verdict(table: str) -> Column:
+        misfits = (F.isnull(name) & has_value(parsed, name) for name in RAW_SCHEMAS[table].names)
+        lacks_id = ~has_value(parsed, id_column(table))
+        return F.when(lacks_id, "missing_id").when(reduce(or_, misfits), "bad_value").otherwise(OK)
+
+    status = F.when(target.isNull() | ~target.isin(*tables), "unknown_table")
+    status = status.when(~is_object(parsed, payload), "bad_json")
+    for table in tables:
+        status = status.when(target == table, verdict(table))
+    declared = {field.name: field for table in tables for field in RAW_SCHEMAS[table]}
+    # Each step is a generator of one row, which Spark computes once and in a generated method of
+    # its own. As plain columns they would share one method, too long for the JVM to compile.
     return (
         records.withColumn("_parsed", parse(payload))
-        .withColumns(typed)
-        .withColumn("status", status)
+        .select("*", as_rows([{name: typed(field) for name, field in declared.items()}]))
+        .select("*", as_rows([{"status": status}]))
         .withColumn("payload", F.when(F.col("status") != OK, payload))
         .drop("_parsed")
     )

@@ -80,14 +80,14 @@ def what_if(model: ChurnModel, scenarios: DataFrame, mart: DataFrame) -> DataFra
     nothing to compare with and are left out.
     """
     features = F.struct(*model.features).alias("actual")
-    customers = fill_features(mart, model.features).select("customer_id", features)
+    as_they_are = model.score(fill_features(mart, model.features), "base_probability")
+    customers = as_they_are.select("customer_id", "base_probability", features)
     named = check_scenarios(scenarios).where(F.col("accepted") & F.col("customer_id").isNotNull())
     pairs = salted_join(named, customers, ["customer_id"], "inner")
 
     actual = {name: F.col("actual")[name] for name in model.features}
     supposed = {name: F.coalesce(name, value) for name, value in actual.items()}
-    scored = model.score(pairs, "base_probability", actual)
-    scored = model.score(scored, "scenario_probability", supposed)
+    scored = model.score(pairs, "scenario_probability", supposed)
     before, after = F.col("base_probability"), F.col("scenario_probability")
     return scored.select(
         "scenario_id",
