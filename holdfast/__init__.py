@@ -1,8 +1,8 @@
 """Account health and churn analytics for subscription businesses, as Spark jobs.
 
 The flow runs from ``ingest`` (delivered records to raw tables) through ``plans`` (staging and
-the customer KPI mart) to ``analysis`` and ``ml``. ``audit`` measures what is wrong with the raw
-data, and ``streaming`` keeps the same tables current from arriving files.
+the customer KPI mart) to ``analysis``, ``ml`` and ``scoring``. ``audit`` measures what is wrong
+with the raw data, and ``streaming`` keeps the same tables current from arriving files.
 """
 
 from datetime import date

@@ -10,8 +10,23 @@ from types import UnionType
 from typing import get_args, get_origin
 
 from holdfast.jobs import JOBS
+from holdfast.ml.features import MissingClassError
+from holdfast.ml.model import MissingModelError
 from holdfast.session import build_session
+from holdfast.sources.inputs import SourceError
 from holdfast.sources.scratch import tidy_scratch
+from holdfast.sources.tables import MissingTableError
+
+_MEANINGS = {
+    "source": "the folder of the input tables, or catalog:<database>",
+    "target": "the folder to publish in; without it the job is a trial run",
+    "warehouse": "the folder that earlier jobs published in",
+    "as_of": "the date that tenure and recency are measured from",
+    "every": "keep running and look for new files this often, such as '5 minutes'",
+}
+
+# Errors that are explained by their message, so that a traceback would only hide it.
+_MISSING_INPUTS = (SourceError, MissingTableError, MissingModelError, MissingClassError)
 
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:
@@ -26,14 +41,16 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
             _add_options(parser, kind)
             continue
         item, *_ = get_args(kind) or [kind]
-        required = parameter.default is parameter.empty
+        meaning = _MEANINGS.get(parameter.name, "")
+        if parameter.default not in (parameter.empty, None, "", ()):
+            meaning += " (default: %(default)s)"
         parser.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             type=date.fromisoformat if item is date else item,
             nargs=None if get_origin(kind) in (None, UnionType) else "+",
-            required=required,
+            required=parameter.default is parameter.empty,
             default=parameter.default,
-            help=None if required else "default: %(default)s",
+            help=meaning,
         )
 
 
@@ -64,7 +81,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("holdfast").setLevel(logging.INFO)
     spark = build_session(f"holdfast {options.job.__name__}")
     with tidy_scratch(spark):
-        result = options.job(spark, **_arguments(options.job, vars(options)))
+        try:
+            result = options.job(spark, **_arguments(options.job, vars(options)))
+        except _MISSING_INPUTS as error:
+            raise SystemExit(f"{options.job.__name__}: {error}") from error
         if options.output:
             result.write.parquet(options.output)
         else:

@@ -1,6 +1,6 @@
 """The churn classifier: fitting, applying, saving and loading boosted trees."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from math import ceil
 
@@ -135,13 +135,21 @@ def fit_model(
     return ChurnModel(pipeline, tuple(features), settings)
 
 
-def save_model(spark: SparkSession, model: ChurnModel, folder: str, name: str = MODEL) -> None:
-    """Publish the model as ``folder/name``. The earlier one stays in use until this is complete."""
+def write_model(
+    spark: SparkSession, model: ChurnModel, folder: str, name: str = MODEL
+) -> Callable[[], None]:
+    """Write the model's files, and return the step that puts it in place of the earlier model."""
     versions = Versions(spark, folder, name)
     previous, saved = versions.current(), versions.new_folder()
     model.pipeline.save(str(versions.location / saved))
     notes = {"features": model.features, "settings": asdict(model.settings)}
-    versions.advance(previous, folders=[saved], notes=notes)
+    return lambda: versions.advance(previous, folders=[saved], notes=notes)
+
+
+def save_model(spark: SparkSession, model: ChurnModel, folder: str, name: str = MODEL) -> None:
+    """Publish the model, with its ordered features and its settings, as ``folder/name``."""
+    put_in_use = write_model(spark, model, folder, name)
+    put_in_use()
 
 
 def has_model(spark: SparkSession, folder: str, name: str = MODEL) -> bool:

@@ -18,7 +18,7 @@ from holdfast.ml.model import (
     fit_model,
     has_model,
     predicted,
-    save_model,
+    write_model,
 )
 from holdfast.ml.splits import TEST, Examples, Split, hold_out
 from holdfast.operators.concurrency import run_concurrently
@@ -39,16 +39,17 @@ def train_model(
     """Fit the model on four fifths of the labelled customers and evaluate it on the others.
 
     The model, its predictions for all labelled customers and the evaluation, which is also
-    returned, replace those under ``warehouse``.
+    returned, replace those under ``warehouse``. The model comes last, so none is used untested.
     """
     spark, frame = mart.sparkSession, training_frame(mart, ["plan", *MODEL_FEATURES])
     split = hold_out(Examples.of(frame))
     model = fit_model(split.train, settings)
-    evaluation, _ = run_concurrently(
+    evaluation, put_in_use = run_concurrently(
         spark,
         lambda: _publish_evaluation(model, frame, split, warehouse),
-        lambda: save_model(spark, model, warehouse),
+        lambda: write_model(spark, model, warehouse),
     )
+    put_in_use()
     return evaluation
 
 
@@ -78,11 +79,6 @@ def train_on_published_mart(
     return train_model(read_mart(spark, warehouse), warehouse, settings)
 
 
-def is_trained(spark: SparkSession, warehouse: str) -> bool:
-    """Whether a training run has finished under ``warehouse``."""
-    return has_model(spark, warehouse) and Table(spark, warehouse, EVALUATION).exists()
-
-
 def trained_warehouse(spark: SparkSession, source: str, target: str | None) -> str:
     """The folder of a job that needs the mart and the model, once it holds both.
 
@@ -91,7 +87,7 @@ def trained_warehouse(spark: SparkSession, source: str, target: str | None) -> s
     warehouse = job_folder(spark, target)
     if not Table(spark, warehouse, MART).exists():
         fct_customer_kpis(spark, source, warehouse)
-    if not is_trained(spark, warehouse):
+    if not has_model(spark, warehouse):
         train_on_published_mart(spark, warehouse)
     return warehouse
 

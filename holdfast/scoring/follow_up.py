@@ -11,8 +11,8 @@ from holdfast.functions.numbers import percent
 from holdfast.functions.risk import BAND_NAMES, risk_band, risk_level
 from holdfast.ingest.merges import VERSION, latest_versions
 from holdfast.ingest.records import delivered_rows
-from holdfast.ml.model import PROBABILITY, ChurnModel, load_model
-from holdfast.ml.training import is_trained, train_model, trained_warehouse
+from holdfast.ml.model import PROBABILITY, ChurnModel, has_model, load_model
+from holdfast.ml.training import train_model, trained_warehouse
 from holdfast.operators.concurrency import run_concurrently
 from holdfast.operators.reshape import as_rows
 from holdfast.plans.mart import read_mart
@@ -89,7 +89,7 @@ def risk_band_changes(
     before = read_mart(spark, warehouse)
 
     def saved_model() -> ChurnModel:
-        if not is_trained(spark, warehouse):
+        if not has_model(spark, warehouse):
             train_model(before, warehouse)
         return load_model(spark, warehouse)
 

@@ -69,3 +69,8 @@ def test_a_command_runs_its_job_and_prints_the_result(spark, awkward, target, ca
 def test_a_command_can_write_the_whole_result(spark, awkward, target):
     cli.main(["feature_outliers", "--source", awkward, "--output", target])
     assert_matches_sql(spark.read.parquet(target), awkward, "feature_outliers")
+
+
+def test_a_command_fails_with_a_plain_message_if_its_input_is_missing(spark, target):
+    with pytest.raises(SystemExit, match=f"score_portfolio: No model is saved at {target}"):
+        cli.main(["score_portfolio", "--warehouse", target])

@@ -126,6 +126,13 @@ def test_scores_need_no_labels_and_replace_only_those_of_their_date(
     assert_rows(stored.groupBy("as_of").count(), [(day, len(customers)) for day in (first, second)])
 
 
+def test_a_saved_model_is_used_and_not_trained_over(spark, awkward, target, deep_model):
+    forest = Forest(saved_nodes(spark, target).collect(), deep_model.settings.learning_rate)
+    mart = records(awkward, statement("fct_customer_kpis"), "customer_id")
+    expected = [(k, c["plan"], c["mrr"], *verdict(forest.probability(c))) for k, c in mart.items()]
+    assert_rows(portfolio.portfolio_scoring(spark, awkward, target), expected)
+
+
 def test_scoring_stops_without_a_model(spark, source, target):
     with pytest.raises(MissingModelError, match=target):
         portfolio.score_portfolio(spark, target)
