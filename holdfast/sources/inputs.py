@@ -39,7 +39,7 @@ def read_source(spark: SparkSession, source: str, name: str) -> DataFrame:
     schema on the reader would silently fill it with nulls.
     """
     try:
-        stored = _open(spark, str(source), name)
+        stored = open_table(spark, source, name)
         types = dict(stored.dtypes)
     except AnalysisException as error:
         raise SourceError(f"Source table {name} cannot be read from {source}") from error
@@ -60,7 +60,8 @@ def in_catalog(source: str) -> bool:
     return str(source).startswith(CATALOG_PREFIX)
 
 
-def _open(spark: SparkSession, source: str, name: str) -> DataFrame:
+def open_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """A table of ``source`` with whatever columns it was stored with."""
     if in_catalog(source):
         return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
     published = Table(spark, source, name)
