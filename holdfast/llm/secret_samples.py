@@ -21,6 +21,24 @@ IDENTIFIER_WORDS = """
     window with worker write xml zone
 """.split()
 
+# Formats of names: 1 to 3 are words, 4 to 6 the same with capitals, 7 a number and 8 a short one.
+NAME_STYLES = (
+    "%1$s%2$s%3$s",
+    "%1$s%5$s%6$s",
+    "%4$s%5$s%6$s",
+    "%4$s%2$S%6$s",
+    "%4$s%5$s%8$s%6$s",
+    "%1$S%2$S%3$S",
+    "%1$S_%2$S_%3$S",
+    "%1$s_%2$s_%3$s",
+    "__%1$s_%2$s__",
+    "%1$s%8$s_%2$s_%8$s",
+    "%1$s-%2$s-%3$s",
+    "/%1$s/%2$s/%3$s",
+    "%1$s-%7$s/%5$s",
+    "%7$s",
+)
+
 DEFAULT_SAMPLE = Sample(max_rows=200, max_bytes=2**19)
 
 
@@ -40,14 +58,9 @@ def generated_samples(spark: SparkSession, n: int = 4000) -> DataFrame:
 
     vocabulary = F.split(F.lit(" ".join(IDENTIFIER_WORDS)), " ")
     words = [vocabulary[F.pmod(F.hash(serial, F.lit(i)), F.size(vocabulary))] for i in range(3)]
-    capitals = [F.initcap(word) for word in words]
     number = F.pmod(F.xxhash64(serial), _pick([10, 100, 10**4, 10**8, 10**16], -serial))
-    number = number.cast("string")
-    styles = [F.concat(words[0], *capitals[1:]), F.concat(*capitals), F.concat(*words), number]
-    styles += [F.concat_ws(separator, *words) for separator in "_-/"]
-    styles += [F.upper(F.concat_ws("_", *words)), F.upper(F.concat(*words))]
-    styles += [F.concat(*capitals[:2], number.substr(1, 3), capitals[2])]
-    styles += [F.concat(words[0], _pick(list("_-/"), number), number, F.lit("/"), capitals[1])]
+    parts = [*words, *map(F.initcap, words), number, number % 100]
+    styles = [F.format_string(style, *parts) for style in NAME_STYLES]
 
     def labelled(options: list[Column], is_random: bool) -> Column:
         return F.struct(_pick(options, serial).alias("sample"), F.lit(is_random).alias("is_random"))

@@ -48,7 +48,7 @@ _ALPHABET = "".join(_CLASSES)
 _CLASS_OF = [group for group in _CLASSES for _ in group]
 
 # The part of each probability that comes from the classes of the two characters alone.
-_SMOOTHING = 0.15
+_SMOOTHING = 0.3
 
 
 def _transitions(token: Column) -> Column:
