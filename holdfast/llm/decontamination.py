@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm import packed
-from holdfast.llm.documents import attach, let, row_key, unused_name, valid_text
-from holdfast.llm.joins import HashFilter
+from holdfast.llm.documents import attach, let, row_key, valid_text
+from holdfast.llm.joins import HashFilter, split_off
 from holdfast.operators.skew import lookup_join
 from holdfast.sources.scratch import materialize
 
@@ -173,6 +173,5 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The rows that :func:`flag_contamination` finds clean, unchanged."""
-    name = unused_name(docs)
-    quoting = materialize(quotations(docs, benchmark, overlap).select(F.col("key").alias(name)))
-    return docs.join(quoting.hint("shuffle_hash"), row_key() == F.col(name), "left_anti")
+    _, clean = split_off(docs, row_key(), quotations(docs, benchmark, overlap).select("key"))
+    return clean

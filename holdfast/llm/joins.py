@@ -6,6 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.llm.documents import unused_name
+from holdfast.sources.scratch import materialize
+
 SALTS = 1024
 
 
@@ -56,11 +59,12 @@ class HashFilter:
             bits = bits.bitwiseOR(F.call_function("shiftleft", one, position))
         return bits
 
-    def screen(self, rows: DataFrame, hashed: Column) -> DataFrame:
-        """The rows whose hash passes. They are not shuffled."""
-        bits = self._bits(hashed)
-        passes = (self._slot(hashed) == F.col("slot")) & (bits.bitwiseAND(F.col("bits")) == bits)
-        return rows.join(F.broadcast(self.table), passes, "left_semi")
+    def screen(self, rows: DataFrame, hashed: Column, passing: bool = True) -> DataFrame:
+        """The rows whose hash passes, or else all the others. They are not shuffled."""
+        table = self.table.select(F.struct("slot", "bits").alias(name := unused_name(rows)))
+        held, bits = F.col(name), self._bits(hashed)
+        passes = (self._slot(hashed) == held["slot"]) & (bits.bitwiseAND(held["bits"]) == bits)
+        return rows.join(F.broadcast(table), passes, "left_semi" if passing else "left_anti")
 
     def for_arrays(self):
         """The same test as a function on unsigned NumPy arrays, for use inside a task."""
@@ -76,3 +80,18 @@ class HashFilter:
             return found.astype(bool)
 
         return passes
+
+
+def split_off(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is in the one column of ``keys``, and all the others.
+
+    Only rows that pass a filter of those keys are shuffled, so removing a few documents from a
+    corpus does not move the rest.
+    """
+    keys = materialize(keys.toDF(name := unused_name(rows)))
+    listed, hashed = HashFilter(keys, F.xxhash64(name)), F.xxhash64(key)
+
+    def suspects(how: str) -> DataFrame:
+        return listed.screen(rows, hashed).join(keys.hint("shuffle_hash"), key == F.col(name), how)
+
+    return suspects("left_semi"), listed.screen(rows, hashed, False).union(suspects("left_anti"))
