@@ -7,13 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.decontamination import flag_contamination
+from holdfast.llm.jaccard import link_near_duplicates
 from holdfast.llm.language import identify_language, train_language_model
 from holdfast.llm.line_dedup import drop_repeated_lines
 from holdfast.llm.mixing import plan_mix
 from holdfast.llm.quality import COUNTS, judge_quality, train_quality_model
 from holdfast.llm.secret_samples import default_samples
 from holdfast.llm.secret_scan import RANDOM, RULES, find_secrets, train_randomness_model
+from holdfast.llm.shingles import Similarity
+from holdfast.llm.site_templates import extract_main_text
 from holdfast.llm.token_counts import count_tokens
+from holdfast.llm.toxicity import score_toxicity, train_toxicity_model
 from holdfast.sources.inputs import open_table
 
 
@@ -22,6 +26,12 @@ def _held_out(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
 
 
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The article of each web page, without its site's template and other furniture."""
+    pages = extract_main_text(open_table(spark, source, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def line_dedup(spark: SparkSession, source: str) -> DataFrame:
     """How many widely repeated lines each document loses, and a digest of what it keeps."""
     kept = drop_repeated_lines(open_table(spark, source, "documents"))
@@ -60,12 +70,29 @@ def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How likely each document is toxic, from a model that has not seen the held-out fifth."""
+    docs, held_out = open_table(spark, source, "documents"), _held_out(5, 0)
+    model = train_toxicity_model(docs, open_table(spark, source, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out, "score", predicted)
+
+
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """How many words a mix of the sources in weights 5, 2 and 1 takes from each document."""
     plan = plan_mix(open_table(spark, source, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def near_duplicates(
+    spark: SparkSession, source: str, shingle_words: int = 3, min_percent: int = 90
+) -> DataFrame:
+    """The group of near copies that each document belongs to, named by its least id."""
+    rule = Similarity(shingle_words, min_percent)
+    linked = link_near_duplicates(open_table(spark, source, "documents"), rule)
+    return linked.select("doc_id", "n_shingles", "component_id")
+
+
 def token_counts(
     spark: SparkSession, source: str, tokenizer: str | None = None, limit: int = 512
 ) -> DataFrame:
