@@ -59,12 +59,14 @@ def attach(
     """Add the fields of ``findings(fact)``, where ``fact`` is the row of ``facts`` or else null.
 
     ``facts`` has one row per ``key``. It is written first, so that the join stands directly on two
-    shuffles and adaptive execution can split a much repeated row. The texts are not sorted.
+    shuffles and adaptive execution can split a much repeated row. Texts are never sorted, and are
+    shuffled only if the caller goes on to use them.
     """
-    name = unused_name(docs)
-    stored = materialize(facts).select(F.struct("*").alias(name))
-    joined = docs.join(stored.hint("shuffle_hash"), key == F.col(name)["key"], "left")
-    return with_fields(joined, findings(F.col(name))).drop(name)
+    keyed = docs.withColumn(on := unused_name(docs), key)
+    fact = unused_name(keyed)
+    stored = materialize(facts).select(F.col("key").alias(on), F.struct("*").alias(fact))
+    joined = keyed.join(stored.hint("shuffle_hash"), on, "left")
+    return with_fields(joined, findings(F.col(fact))).drop(on, fact)
 
 
 def text_function(
