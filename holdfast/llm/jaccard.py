@@ -16,7 +16,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm import packed, shingles
@@ -96,11 +96,11 @@ def _frequency_levels(docs: DataFrame, rule: Similarity) -> np.ndarray:
 
 def _index(docs: DataFrame, rule: Similarity) -> DataFrame:
     """Each row's ``key``, the ``size`` and ``content`` of its set, and its ``prefix``."""
-    levels = _frequency_levels(docs, rule)
+    frequencies = shingles.Frequencies.of(_frequency_levels(docs, rule), rule)
 
     def describe(strings: pa.Array) -> pa.Array:
         sets = shingles.shingle_sets(strings, rule.shingle_words)
-        (hashes, bounds), reaches = shingles.signatures(sets, levels, rule)
+        (hashes, bounds), reaches = shingles.signatures(sets, frequencies, rule)
         entries = pa.StructArray.from_arrays([hashes.view(np.int64), reaches], ["signature", "reach"])
         described = {
             "size": sets.sizes,
@@ -127,17 +127,17 @@ def _copy_edges(index: DataFrame) -> DataFrame:
 def _shared_signatures(index: DataFrame) -> DataFrame:
     """The signatures of several distinct sets, each set standing as one ``member``.
 
-    Nearly all signatures occur once. They are counted bare, and never shuffled with their sets.
+    Nearly all signatures are scarce and occur once. One narrow shuffle gets rid of those; the
+    others may be held by any number of sets, and are never gathered in one place.
     """
-    signature = F.col("signature")
-    bare = index.select(F.explode("prefix.signature").alias("signature"))
-    repeated = HashFilter(bare.groupBy(signature).count().where("count > 1"), signature, 19)
-    entries = materialize(
-        repeated.screen(index.select("key", "size", "content", F.inline("prefix")), signature)
-        .groupBy(signature, "content", "size", "reach")
-        .agg(F.min(F.xxhash64("key")).alias("member"), F.min("key.doc_id").alias("node"))
-        .drop("content")
+    index = index.withColumn("member", F.xxhash64("key"))
+    sets = index.groupBy("content", "size").agg(
+        F.min("member").alias("member"), F.min("key.doc_id").alias("node")
     )
+    posted, scarce = index.select("member", F.inline("prefix")), F.col("signature") % 2 == 0
+    counted = posted.where(scarce).withColumn("n", F.count("*").over(Window.partitionBy("signature")))
+    repeated = counted.where("n > 1").drop("n").union(posted.where(~scarce))
+    entries = materialize(repeated.distinct().join(sets.drop("content"), "member"))
     totals = {"crowd": F.count("*"), "hub": F.min("member")}
     return materialize(
         with_group_totals(entries, ["signature"], ["member"], F.col("crowd") > 1, **totals)

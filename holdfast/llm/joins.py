@@ -42,8 +42,9 @@ class HashFilter:
 
     # A hash's lowest bits choose its slot, and the six from each of these places one bit in it.
     PLACES = (34, 40, 46, 52)
+    SLOTS_PER_ROW = 64
 
-    def __init__(self, rows: DataFrame, hashed: Column, slot_bits: int = 18):
+    def __init__(self, rows: DataFrame, hashed: Column, slot_bits: int = 19):
         self.slots = 2**slot_bits
         self.table = rows.groupBy(self._slot(hashed).alias("slot")).agg(
             F.bit_or(self._bits(hashed)).alias("bits")
@@ -61,9 +62,20 @@ class HashFilter:
 
     def screen(self, rows: DataFrame, hashed: Column, passing: bool = True) -> DataFrame:
         """The rows whose hash passes, or else all the others. They are not shuffled."""
-        table = self.table.select(F.struct("slot", "bits").alias(name := unused_name(rows)))
-        held, bits = F.col(name), self._bits(hashed)
-        passes = (self._slot(hashed) == held["slot"]) & (bits.bitwiseAND(held["bits"]) == bits)
+
+        def row_and_place(slot: Column) -> tuple[Column, Column]:
+            return F.floor(slot / self.SLOTS_PER_ROW), (slot % self.SLOTS_PER_ROW).cast("int")
+
+        # In arrays the slots take an eighth of the memory that they would as rows.
+        row, place = row_and_place(F.col("slot"))
+        filled = F.map_from_entries(F.collect_list(F.struct(place, "bits"))).alias("filled")
+        places = F.sequence(F.lit(0), F.lit(self.SLOTS_PER_ROW - 1))
+        slots = F.transform(places, lambda n: F.coalesce(F.col("filled")[n], F.lit(0)))
+        table = self.table.groupBy(row.alias("row")).agg(filled)
+        table = table.select(F.struct("row", slots.alias("slots")).alias(name := unused_name(rows)))
+
+        (row, place), held, bits = row_and_place(self._slot(hashed)), F.col(name), self._bits(hashed)
+        passes = (row == held["row"]) & (bits.bitwiseAND(held["slots"][place]) == bits)
         return rows.join(F.broadcast(table), passes, "left_semi" if passing else "left_anti")
 
     def for_arrays(self):

@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 
 from holdfast.llm import packed
 
+SCARCE_UP_TO = 64
+
 # Two blocks of sets are compared in dense slices of this many cells.
 _SLICE_CELLS = 2**22
 
@@ -94,12 +96,31 @@ def shingle_sets(strings: pa.Array, width: int) -> Sets:
 
 
 def frequency_level(counts: np.ndarray) -> np.ndarray:
-    """A count in one byte, on a logarithmic scale. Level 0 means at most once."""
+    """A count in one byte, on a logarithmic scale."""
     return np.minimum(np.ceil(8 * np.log2(np.maximum(counts, 1))), 255).astype(np.uint8)
 
 
+class Frequencies(NamedTuple):
+    """The level of each counter, and up to which levels tokens are of each kind.
+
+    Tokens up to ``single`` are indexed alone and those up to ``pair`` in twos. The sets that hold
+    a token up to ``scarce`` are few enough to be gathered in one task.
+    """
+
+    levels: np.ndarray
+    single: int
+    scarce: int
+    pair: int
+
+    @classmethod
+    def of(cls, levels: np.ndarray, rule: Similarity) -> "Frequencies":
+        """Counters fill up as a corpus grows; only twice their usual count shows a frequent token."""
+        limits = frequency_level(np.array([rule.single_up_to, SCARCE_UP_TO, rule.pairs_up_to]))
+        return cls(levels, limits[0], *np.maximum(limits[1:], np.median(levels) + 8).astype(int))
+
+
 def _prefix_combinations(
-    ordered: Sets, band: np.ndarray, rule: Similarity
+    ordered: Sets, band: np.ndarray, frequencies: Frequencies, rule: Similarity
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The set, the hash and the tokens ``passed`` before it, for each signature under ``band``."""
     least = 2**band
@@ -107,8 +128,8 @@ def _prefix_combinations(
     wished = least * (100 - rule.min_percent) // 75 + 1
     groups = np.minimum(wished, (rule.least_overlap(least) - 1) // 3)
     tokens, owner = ordered.tokens, packed.owners(ordered.bounds)
-    level = tokens >> 56
-    single, pair = frequency_level(np.array([rule.single_up_to, rule.pairs_up_to]))
+    level = (tokens >> 56).astype(np.uint8)
+    _, single, scarce, pair = frequencies
     companions = ((level > single).astype(np.int64) + (level > pair)) * (groups > 0)[owner]
     group = (tokens.view(np.int64) & 0xFFFFFFFF) * groups[owner] >> 32
     slot = (packed.bounds_of(groups + 1)[owner] + group) * 3 + companions
@@ -122,8 +143,8 @@ def _prefix_combinations(
     passed = running[:-1] - running[ordered.bounds[:-1]][owner]
     in_prefix = passed <= (ordered.sizes - rule.least_overlap(ordered.sizes))[owner]
 
-    # A combination grows from its last token backwards. A token seen only once matches nothing.
-    at = np.flatnonzero((in_prefix & completes & (level > 0))[by_slot])
+    # A combination grows from its last token backwards.
+    at = np.flatnonzero((in_prefix & completes)[by_slot])
     last = by_slot[at]
     hashes = tokens[last]
     for taken in range(2):
@@ -131,11 +152,11 @@ def _prefix_combinations(
         which, earlier = packed.expand(np.where(growing, at - slot_start[at], 1))
         last, hashes, at = last[which], hashes[which], slot_start[at[which]] + earlier
         hashes = np.where(growing[which], packed.chain(hashes, tokens[by_slot[at]]), hashes)
-    return owner[last], packed.mix(hashes), passed[last]
+    return owner[last], packed.mix(hashes) << 1 | (level[last] > scarce), passed[last]
 
 
-def signatures(sets: Sets, levels: np.ndarray, rule: Similarity) -> tuple[Sets, np.ndarray]:
-    """Each set's signatures under the frequency ``levels`` of the counters, and their reaches.
+def signatures(sets: Sets, frequencies: Frequencies, rule: Similarity) -> tuple[Sets, np.ndarray]:
+    """Each set's signatures, which are even if all their tokens are scarce, and their reaches.
 
     If a signature is the first that two sets share, the tokens passed before it are not shared.
     Its reach is the size of the largest partner that can still be similar enough then.
@@ -143,13 +164,15 @@ def signatures(sets: Sets, levels: np.ndarray, rule: Similarity) -> tuple[Sets,
     The number of groups must be the same for two partners, so it follows the power of two below
     the smaller one's size, and a set is indexed for every such band that a partner could be in.
     """
+    levels = frequencies.levels
     level = levels[sets.tokens.view(np.int64) & (len(levels) - 1)].astype(np.uint64)
     ordered, sizes = Sets(level << 56 | sets.tokens >> 8, sets.bounds).sorted(), sets.sizes
     own, lowest = (np.frexp(n)[1].astype(np.int64) - 1 for n in (sizes, rule.least_overlap(sizes)))
     found = []
     for down in range((own - lowest).max() + 1):
         chosen = (own - down >= lowest) & (sizes > 0)
-        owner, *rest = _prefix_combinations(ordered.where(chosen), own[chosen] - down, rule)
+        bands = own[chosen] - down
+        owner, *rest = _prefix_combinations(ordered.where(chosen), bands, frequencies, rule)
         found.append((np.flatnonzero(chosen)[owner], *rest))
     owner, hashes, passed = map(np.concatenate, zip(*found, strict=True))
     order = np.lexsort((passed, hashes, owner))
