@@ -19,7 +19,7 @@ from holdfast.llm.documents import let, whole_text
 
 
 class Rule(NamedTuple):
-    """The secret is ``group`` of a match of ``pattern``, if that has ``min_length`` characters."""
+    """A match of ``pattern`` counts if its last ``group``, the secret, has ``min_length``."""
 
     kind: str
     pattern: str
@@ -30,7 +30,8 @@ class Rule(NamedTuple):
 RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)"""
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         2,
         6,
     ),
@@ -121,21 +122,23 @@ def _running_sums(numbers: Column) -> Column:
 
 
 def matches(text: Column, rule: Rule) -> Column:
-    """What ``rule`` finds, leftmost and without overlaps: ``start``, ``end`` and ``value``."""
+    """What ``rule`` finds, leftmost and without overlaps: ``start``, ``end`` and ``secret``.
 
-    def located(values: Column) -> Column:
+    Spark tells no match positions, so they are summed from the stretches that end in each match.
+    """
+
+    def span(match: Column, end: Column) -> Column:
+        secret = F.regexp_extract(match, rule.pattern, rule.group).alias("secret")
+        return F.struct((end - F.length(match)).alias("start"), end.alias("end"), secret)
+
+    def located(found: Column) -> Column:
         stretches = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{rule.pattern})"), 0)
-        spans = F.zip_with(
-            values,
-            let(F.transform(stretches, lambda stretch: F.length(stretch)), _running_sums),
-            lambda value, end: F.struct(
-                (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")
-            ),
-        )
-        long_enough = F.filter(spans, lambda span: F.length(span["value"]) >= rule.min_length)
-        return F.when(F.size(values) > 0, long_enough).otherwise(F.array())
+        ends = let(F.transform(stretches, lambda stretch: F.length(stretch)), _running_sums)
+        spans = F.zip_with(found, ends, span)
+        long_enough = F.filter(spans, lambda each: F.length(each["secret"]) >= rule.min_length)
+        return F.when(F.size(found) > 0, long_enough).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, F.lit(rule.pattern), rule.group), located)
+    return let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), located)
 
 
 def find_secrets(
@@ -143,19 +146,21 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets``: an array of ``start``, ``end`` and ``kind``, in code points, end exclusive.
 
-    The kinds of ``RULES`` are always reported; for an assignment the span is the assigned value.
-    A token of 16 or more characters is also reported as ``random`` if its log-likelihood ratio
-    reaches both thresholds. Kinds may overlap. Spans are ordered by start, and on a tie in the
-    order of the rules. A null or empty text has none. Every row comes back, with its other columns.
+    The matches of ``RULES`` are always reported. An assignment starts at its keyword; what must be
+    masked starts at ``secret_start``. A token of 16 or more characters is also reported as
+    ``random`` if its log-likelihood ratio reaches both thresholds. Kinds may overlap. Spans are
+    ordered by start, and on a tie in the order of the rules. A null or empty text has none. Every
+    row comes back, repeated or not, with its other columns.
     """
 
     def looks_random(span: Column) -> Column:
-        token = span["value"]
+        token = span["secret"]
         needed = F.greatest(F.lit(min_bits), min_bits_per_char * F.length(token))
         return (model.bits(token) >= needed) & ~token.rlike(_UUID)
 
     def tagged(rank: int, kind: str, span: Column) -> Column:
         fields = {"start": span["start"], "rank": rank, "end": span["end"], "kind": kind}
+        fields["secret_start"] = span["end"] - F.length(span["secret"])
         return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
     found = {rule.kind: matches(whole_text(), rule) for rule in RULES}

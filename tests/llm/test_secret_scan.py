@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from holdfast.llm.jobs import secret_scan
 from holdfast.llm.secret_samples import generated_samples
 from holdfast.llm.secret_scan import find_secrets, train_randomness_model
-from tests.comparing import assert_rows, physical_plan
+from tests.comparing import physical_plan
 from tests.llm.corpus import ODD_TEXTS, frame
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-KINDS = {"assign": (ASSIGNMENT, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+KINDS = {"assign": (ASSIGN, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +27,7 @@ def model(spark):
 
 def brute_force(text):
     spans = [
-        (*match.span(group), kind)
+        (*match.span(), kind)
         for kind, (pattern, group, least) in KINDS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -42,8 +42,8 @@ def share_reported(spark, model, tokens):
 
 def test_the_fixed_rules_equal_brute_force(spark, tmp_path):
     rng = random.Random(1)
-    pieces = ["token", "API_KEY", "paſſword", "Secret'", " = ", ":", '"', " ", "\n", "😀", "é", "abc"]
-    pieces += ["token=", "AKIA", "ABCDEFGH", "0123456789ab", "x.y/z+w"]
+    pieces = ["token", "API_KEY", "paſſword", "Secret'", " = ", ":", '"', " ", "\n", "😀"]
+    pieces += ["é", "abc", "token=", "AKIA", "ABCDEFGH", "0123456789ab", "x.y/z+w"]
     texts = ["".join(rng.choices(pieces, k=80)) for _ in range(200)]
     texts += [*ODD_TEXTS, "token=token = abcdefgh", f"😀 token={'ab12' * 6} " * 20_000]
     frame(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
@@ -58,7 +58,7 @@ def test_the_fixed_rules_equal_brute_force(spark, tmp_path):
 def test_unseen_random_strings_are_reported(spark, model):
     rng, letters = random.Random(2), string.ascii_letters
     alphabets = [letters + string.digits, letters + string.digits + "+/", "0123456789ABCDEF"]
-    tokens = ["".join(rng.choices(rng.choice(alphabets), k=rng.randint(24, 48))) for _ in range(300)]
+    tokens = ["".join(rng.choices(signs, k=rng.randint(24, 48))) for signs in alphabets * 100]
     assert share_reported(spark, model, tokens + [f"key_live_{token}" for token in tokens]) > 0.97
 
 
@@ -73,7 +73,7 @@ def test_without_samples_only_the_fixed_rules_report(spark):
     samples = spark.createDataFrame([(None, True), ("a", None)], "sample string, is_random boolean")
     docs = frame(spark, [(1, "é passwd: Zq8vN2xLw7Kp0RtY5")])
     (found,) = find_secrets(docs, train_randomness_model(samples)).collect()
-    assert found.secrets == [(10, 27, "assign")]
+    assert found.secrets == [(2, 27, "assign", 10)]
 
 
 def test_the_scan_has_no_python_and_no_shuffle(spark, source):
