@@ -118,3 +118,17 @@ def language_id(spark: SparkSession, source: str) -> DataFrame:
     docs, held_out = open_table(spark, source, "documents"), _held_out(4, 2)
     model = train_language_model(docs.where(~held_out))
     return identify_language(docs, model).select("doc_id", held_out, "lang_pred", "score", "bits")
+
+
+JOBS = (
+    page_texts,
+    line_dedup,
+    secret_scan,
+    benchmark_overlap,
+    toxicity_scores,
+    source_mix,
+    near_duplicates,
+    token_counts,
+    quality_verdicts,
+    language_id,
+)
