@@ -42,7 +42,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by 80% of five-word shingles, and repeated rows once."""
+    """Keep the least id of each group of near copies, and one of any rows that are repeated."""
     return drop_near_duplicates(docs, Similarity(shingle_words=5, min_percent=80))
 
 
@@ -66,7 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each result as Parquet to the checkpoint folder."""
+    """Apply all stages to ``documents``, with each result as Parquet in the checkpoint folder."""
     docs = open_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))

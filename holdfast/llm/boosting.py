@@ -26,7 +26,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 class Forest(NamedTuple):
-    """Complete binary trees, one per row of each array. Node ``n`` has children ``2n`` and ``2n+1``.
+    """Complete binary trees, one per row of each array. Node n has the children 2n and 2n + 1.
 
     A row goes right if its ``feature`` exceeds the ``threshold``, which is infinite where a tree
     stopped growing. The root is node 1, and a ``value`` counts at the last level only.
@@ -63,7 +63,8 @@ def _best_split(
     """The split that lowers the loss most, with values within ``limits`` and in the right order."""
     n_features = binned.shape[1]
     cells = (binned + np.arange(n_features) * settings.bins).ravel()
-    sums = [np.bincount(cells, w.repeat(n_features), n_features * settings.bins) for w in derivatives]
+    n_cells = n_features * settings.bins
+    sums = [np.bincount(cells, weights.repeat(n_features), n_cells) for weights in derivatives]
     left = np.reshape(sums, (3, n_features, settings.bins)).cumsum(axis=2)
     whole = left[:, :, -1:]
     right = whole - left
@@ -116,8 +117,10 @@ def fit_forest(
             seen = rows[members, split.feature]
             forest.feature[tree, node] = split.feature
             forest.threshold[tree, node] = (seen[left].max() + seen[~left].min()) / 2
-            middle, direction = (split.left_value + split.right_value) / 2, directions[split.feature]
-            limits = [(low, middle), (middle, high)][::direction] if direction else [(low, high)] * 2
+            limits = [(low, high), (low, high)]
+            if direction := directions[split.feature]:
+                middle = (split.left_value + split.right_value) / 2
+                limits = [(low, middle), (middle, high)][::direction]
             growing.append((2 * node, members[left], split.left_value, limits[0]))
             growing.append((2 * node + 1, members[~left], split.right_value, limits[1]))
     return forest

@@ -32,8 +32,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour."""
-    nodes = _both_ways(links).groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("n"))
-    return nodes.where((F.col("least") < F.col("node")) & (F.col("n") > 1)).isEmpty()
+    misplaced = ((F.min("other") < F.col("node")) & (F.count("*") > 1)).alias("misplaced")
+    return _both_ways(links).groupBy("node").agg(misplaced).where("misplaced").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

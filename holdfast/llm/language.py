@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm import packed
 from holdfast.llm.documents import text_function, valid_text, with_fields
+from holdfast.operators.reshape import as_rows
 from holdfast.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -85,7 +86,8 @@ class ContextTree:
                 shorter = self.levels[-1]
                 same_bytes = np.searchsorted(shorter.grams, _last_bytes(keys, order))
                 parent = np.searchsorted(shorter.contexts, _last_bytes(contexts, order - 1))
-                escape /= 1 - np.bincount(context, shorter_counts[same_bytes]) / shorter_mass[parent]
+                excluded = np.bincount(context, shorter_counts[same_bytes])
+                escape /= 1 - excluded / shorter_mass[parent]
             self.levels.append(Level(contexts, -np.log2(escape), keys, np.log2(mass[context] / n)))
             shorter_counts, shorter_mass = n, mass
 
@@ -124,16 +126,13 @@ def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
         if parts:
             yield from summed(parts)
 
-    forms = (
-        F.struct(F.lit(k).alias("order"), F.col("gram").bitwiseAND(256 ** (k + 1) - 1).alias("gram"))
-        for k in range(order + 1)
-    )
+    forms = ({"order": k, "gram": F.col("gram") % 256 ** (k + 1)} for k in range(order + 1))
     return (
         docs.select("lang", valid_text().alias("text"))
         .mapInArrow(longest, "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
-        .select("lang", F.inline(F.array(*forms)), "n")
+        .select("lang", as_rows(forms), "n")
         .groupBy("lang", "order", "gram")
         .agg(F.sum("n").alias("n"))
     )
@@ -193,7 +192,7 @@ def code_lengths(strings: pa.Array, model: dict[str, ContextTree]) -> np.ndarray
 
 
 def identify_language(docs: DataFrame, model: dict[str, ContextTree]) -> DataFrame:
-    """Add ``lang_pred``, its probability among the learned languages as ``score``, and its ``bits``.
+    """Add ``lang_pred``, its probability among the learned languages as ``score``, and ``bits``.
 
     Only the text is read. A tie goes to the language that sorts first. A text without a letter,
     which includes null, and any text under an empty model is ``und`` with score 0 and null bits.

@@ -1,5 +1,6 @@
 """Removing lines that many documents share, such as licences, signatures and quoted passages."""
 
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -38,7 +39,8 @@ def repeated_lines(docs: DataFrame, min_documents: int, min_chars: int) -> DataF
         documents=F.count_distinct("key.doc_id"),
         keeper=F.max("key.doc_id"),
     )
-    return repeated.where(~F.col("key.doc_id").eqNullSafe(F.col("keeper"))).select("key", "position")
+    stays = F.col("key.doc_id").eqNullSafe(F.col("keeper"))
+    return repeated.where(~stays).select("key", "position")
 
 
 def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, min_chars: int = 20) -> DataFrame:
@@ -58,7 +60,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, min_chars: int
         .agg(F.collect_set("position").alias("positions"))
     )
 
-    def reassembled(lines: Column, fact: Column) -> Column:
+    def reassembled(fact: Column, lines: Column) -> Column:
         positions = F.coalesce(fact["positions"], F.array().cast("array<int>"))
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
         return F.struct(
@@ -67,4 +69,4 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, min_chars: int
             F.size(positions).cast("long").alias("n_dropped"),
         )
 
-    return attach(docs, row_key(), dropped, lambda fact: let(_lines(), lambda x: reassembled(x, fact)))
+    return attach(docs, row_key(), dropped, lambda fact: let(_lines(), partial(reassembled, fact)))

@@ -1,4 +1,4 @@
-"""Reading one web page: its text blocks, a hash of each subtree, and what the markup says they are."""
+"""Reading one web page: its text blocks, a hash of each subtree, and what the markup calls it."""
 
 import re
 from collections import Counter
@@ -90,7 +90,7 @@ def _element(tag: str, attributes: str, parent: Node) -> Node:
 
 
 def _parse(html: str) -> list[Node]:
-    """All nodes in page order. Unclosed elements end with their parents; stray end tags don't count."""
+    """All nodes in order. Unclosed elements end with their parents; stray end tags are ignored."""
     nodes = [Node("html", None)]
     path, blocks, open_tags = [nodes[0]], [nodes[0]], Counter()
     pieces, linked = [], []

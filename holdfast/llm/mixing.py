@@ -146,7 +146,9 @@ def _apply(rows: DataFrame, draw: Column, budgets: DataFrame) -> DataFrame:
     return with_fields(joined, findings).drop(drawn, source, found)
 
 
-def plan_mix(docs: DataFrame, recipe: Recipe = Recipe(), quality: Column | None = None) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, recipe: Recipe = Recipe(), quality: Column | None = None
+) -> DataFrame:
     """Add ``size`` in words, the ``source_size`` and ``target``, ``copies`` and words ``taken``.
 
     ``quality`` is a weight per document, by default :func:`prose_quality`; nulls and values below
@@ -166,9 +168,10 @@ def mix_sources(
     docs: DataFrame, recipe: Recipe = Recipe(), quality: Column | None = None
 ) -> DataFrame:
     """The mixed corpus: each document as often as :func:`plan_mix` says, with ``epoch`` from 1."""
-    weight = prose_quality() if quality is None else quality
-    rows = docs.select("doc_id", "text", "source", weight.alias("weight"), F.struct("*").alias("row"))
+    weight = (prose_quality() if quality is None else quality).alias("weight")
+    rows = docs.select("doc_id", "text", "source", weight, F.struct("*").alias("row"))
     chosen = plan_mix(rows, recipe, F.col("weight"))
     epochs = F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies").cast("int")))
     copies = chosen.select("row", F.explode(epochs).alias("epoch"))
-    return copies.select(F.col("row").withField("epoch", F.col("epoch")).alias("row")).select("row.*")
+    numbered = F.col("row").withField("epoch", F.col("epoch"))
+    return copies.select(numbered.alias("row")).select("row.*")

@@ -34,7 +34,7 @@ def learn_templates(
     """The ``subtrees`` that make up the template of each ``host``, from ``url`` and ``html``.
 
     A subtree belongs to it if it is on ``min_share`` of the host's pages and on ``min_pages`` of
-    them; inside an ``<article>``, where authors also repeat themselves, on ``min_pages_in_article``.
+    them; inside an ``<article>``, where authors repeat things too, on ``min_pages_in_article``.
     Pages with the same article count once, so copies do not turn it into a template. A host has at
     most ``1 / min_share`` times as many such subtrees as its average page, however large it is.
     """
@@ -45,7 +45,7 @@ def learn_templates(
             for page in map(Page, batch["text"].to_pylist()):
                 articles.append(xxh3_64_intdigest(page.main_text().encode()) >> 1)
                 subtrees.append([_EVERY_PAGE, *page.subtrees()])
-            yield pa.record_batch({"host": batch["host"], "article": articles, "subtrees": subtrees})
+            yield pa.record_batch(dict(host=batch["host"], article=articles, subtrees=subtrees))
 
     n = F.col("n")
     recurring = materialize(

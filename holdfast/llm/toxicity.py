@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from holdfast.llm import packed
-from holdfast.llm.documents import Sample, text_function, with_fields
+from holdfast.llm.documents import Sample, text_function
 
 GRAM_LENGTHS = range(3, 7)
 BUCKET_BITS = 20

@@ -1,5 +1,6 @@
 """Small corpora for the tests. All of their text is made up."""
 
+import os
 import random
 import re
 from collections.abc import Iterable
@@ -25,7 +26,7 @@ ODD_TEXTS = [
     "one",
     "Two words",
     "nul\x00byte nul\x00 nul",
-    "ÉCOLE école İstanbul ß 😀😀 漢字 no break\x1c\x85here",
+    "ÉCOLE école İstanbul ß 😀😀 漢字\u00a0no\u2003break\x1c\x85here",
     "a\r\na\r\na\n\na",
     "x" * 3000,
     "la " * 40,
@@ -53,6 +54,10 @@ def frame(spark, rows: Iterable[tuple], columns: str = "doc_id text") -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(records, schema)).repartition(3)
 
 
+def tokenizer_path(name: str) -> Path:
+    return Path(os.environ["TOKENIZER_DIR"]) / name
+
+
 def stated_rows(source: str, name: str) -> list[tuple]:
     """The rows of the plain SQL statement ``name`` over the documents of ``source``."""
     connection = duckdb.connect()

@@ -85,7 +85,7 @@ def test_the_filter_passes_its_hashes_and_few_others(spark):
 
 def test_the_job_flags_the_documents_that_hold_an_item(spark, source):
     docs, items = (
-        {row[0]: " ".join(plain_words(row.text)) for row in open_table(spark, source, name).collect()}
+        {r[0]: " ".join(plain_words(r.text)) for r in open_table(spark, source, name).collect()}
         for name in ("documents", "benchmark")
     )
     expected = [(n, any(item in text for item in items.values())) for n, text in docs.items()]

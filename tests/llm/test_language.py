@@ -85,6 +85,7 @@ def test_a_tie_goes_to_the_first_language_and_an_empty_model_knows_none(spark, m
 
 
 def test_the_job_is_accurate_on_held_out_documents(spark, source):
-    found = language_id(spark, source).join(open_table(spark, source, "documents"), "doc_id").collect()
+    docs = open_table(spark, source, "documents")
+    found = language_id(spark, source).join(docs, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in found)
     assert np.mean([row.lang_pred == row.lang for row in found if row.held_out]) > 0.99

@@ -45,7 +45,8 @@ def test_a_shared_line_stays_only_under_the_largest_id(spark):
 def test_it_equals_brute_force_on_odd_rows(spark):
     rng = random.Random(1)
     lines = [prose(rng, rng.randint(1, 8)) for _ in range(150)]
-    lines += ["é" * 19, "é" * 20, "É" * 20, "😀" * 19, "É" * 19 + "A", "É" * 19 + "a", " " + NOTICE]
+    lines += ["é" * 19, "é" * 20, "É" * 20, "😀" * 19, "É" * 19 + "A", "É" * 19 + "a"]
+    lines += ["\u00a0" + NOTICE]
     texts = ["\n".join(rng.choices([*lines, *[NOTICE] * 50], k=6)) for _ in range(120)]
     rows = [(rng.choice([None, *range(100)]), text) for text in [*texts, *ODD_TEXTS * 3]]
     rows += [rows[0]] * 3 + [(7, "\n".join(lines * 200))]

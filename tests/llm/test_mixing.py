@@ -29,12 +29,14 @@ def shared_out(sizes):
 
 def test_it_equals_a_plain_sort_of_each_source(spark):
     rng = random.Random(1)
-    sources = rng.choices(["Z", "a", "b", "é", "￿", "😀", None], [1, 5, 100, 30, 9, 20, 30], k=3000)
+    names = ["Z", "a", "b", "é", "\uffff", "😀", None]
+    sources = rng.choices(names, [1, 5, 100, 30, 9, 20, 30], k=3000)
     rows = [(n, prose(rng, rng.randint(1, 30)), source) for n, source in enumerate(sources)]
     rows += [(-n, text, "b") for n, text in enumerate(ODD_TEXTS, 1)] + [(None, None, "empty")]
     quality = (F.abs("doc_id") % 4 + 1).alias("quality")
     hashed = F.xxhash64(F.lit(0), "doc_id", F.coalesce("text", F.lit(""))).alias("hash")
-    plan = plan_mix(frame(spark, rows, COLUMNS), quality=quality).select("*", quality, hashed).collect()
+    plan = plan_mix(frame(spark, rows, COLUMNS), quality=quality)
+    plan = plan.select("*", quality, hashed).collect()
 
     sizes, used = Counter(), Counter()
     for _, text, source in rows:
@@ -51,7 +53,8 @@ def test_it_equals_a_plain_sort_of_each_source(spark):
 
 
 def test_better_documents_are_drawn_more_often(spark):
-    docs = frame(spark, [(n, "some words" if n % 2 else "some ###", "web") for n in range(4000)], COLUMNS)
+    rows = [(n, "some words" if n % 2 else "some ###", "web") for n in range(4000)]
+    docs = frame(spark, rows, COLUMNS)
     drawn = Counter(row.text for row in mix_sources(docs, Recipe(share=0.1)).collect())
     assert drawn.total() == 400 and drawn["some words"] > 8 * drawn["some ###"] > 0
 

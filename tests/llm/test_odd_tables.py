@@ -1,9 +1,9 @@
 """What every operator and stage promises about empty tables, odd rows and further columns."""
 
-import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from holdfast.llm.token_counts import count_tokens
 from holdfast.llm.toxicity import score_toxicity, train_toxicity_model
 from holdfast.sources.inputs import open_table
 from tests.comparing import assert_rows
-from tests.llm.corpus import ODD_TEXTS, frame, prose
+from tests.llm.corpus import ODD_TEXTS, frame, prose, tokenizer_path
 
 # Each operator as a function of the documents and a reader of other tables, by one of its findings.
 OPERATORS = {
@@ -33,7 +33,7 @@ OPERATORS = {
     "score": lambda docs, read: score_toxicity(docs, train_toxicity_model(docs, read("labels"))),
     "taken": lambda docs, _: plan_mix(docs),
     "n_shingles": lambda docs, _: link_near_duplicates(docs),
-    "n_tokens": lambda docs, _: count_tokens(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"),
+    "n_tokens": lambda docs, _: count_tokens(docs, tokenizer_path("byte_bpe_50k.json")),
     "kept": lambda docs, read: judge_quality(docs, train_quality_model(docs, read("labels"))),
     "lang_pred": lambda docs, _: identify_language(docs, train_language_model(docs)),
 }
@@ -54,11 +54,14 @@ def folders(spark, tmp_path_factory):
     rows = [(n, text, *rng.choices(others, k=3), text) for n, text in enumerate(texts)]
     rows += [rows[-2], rows[-2], (None, *rows[-3][1:]), (0, *rows[-4][1:]), (None,) * 6]
     docs = frame(spark, rows, "doc_id text lang source url html")
-    malformed = docs.limit(1).withColumns(dict.fromkeys(["text", "html"], F.expr("string(x'61FFE280')")))
+    # Bytes that are no UTF-8, corrupted for the test.
+    garbled = F.expr("string(x'61FFE280')")
+    malformed = docs.limit(1).withColumns({"text": garbled, "html": garbled})
+    labels = [(None, 1, 1), (1, None, None), (14, 1, 0), (14, 0, 1)]
     further = {name: F.lit("mine") for name in [*WORKING_NAMES, *FINDINGS]}
     tables = {
         "documents": docs.union(malformed).withColumns(further | {"tags": F.expr("map('a', 1)")}),
-        "labels": frame(spark, [(None, 1, 1), (1, None, None), (14, 1, 0), (14, 0, 1)], "doc_id quality toxic"),
+        "labels": frame(spark, labels, "doc_id quality toxic"),
         "benchmark": frame(spark, [(None, texts[15]), *enumerate(ODD_TEXTS)], "item_id text"),
     }
     folders = {kind: tmp_path_factory.mktemp(kind) for kind in ("odd", "empty")}
@@ -76,7 +79,7 @@ def check_operator(spark, folder, finding):
     assert result.columns[: len(docs.columns)] == docs.columns
     rows, kept = result.collect(), ["doc_id", "lang", "source", "url", "tags", *WORKING_NAMES]
     assert all(row[finding] not in (None, "mine") for row in rows)
-    assert_rows(*([[row[name] for name in kept] for row in side] for side in (rows, docs.collect())))
+    assert_rows(map(itemgetter(*kept), rows), map(itemgetter(*kept), docs.collect()))
 
 
 def check_stage(spark, folder, name):

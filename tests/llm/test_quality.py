@@ -17,7 +17,7 @@ def brute_force(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = len({i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(5)})
+    repeated = len({i + k for i, run in enumerate(windows) if seen[run] > 1 for k in range(5)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -74,7 +74,7 @@ def test_the_trees_are_accurate_on_held_out_documents(spark, source):
     docs, labels = (open_table(spark, source, name) for name in ("documents", "labels"))
     model = train_quality_model(docs, labels.where("doc_id % 3 != 0"))
     tested = judge_quality(docs, model).join(labels.where("doc_id % 3 = 0"), "doc_id")
-    shares = tested.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
-    kept = dict(shares.collect())
+    share = F.avg(F.col("kept").cast("int"))
+    kept = dict(tested.where("NOT base_failed").groupBy("quality").agg(share).collect())
     assert kept[0] < 0.1 and kept[1] > 0.98
     assert physical_plan(drop_low_quality(docs, model)).count(") ArrowEvalPython") == 1

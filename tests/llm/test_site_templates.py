@@ -22,7 +22,7 @@ TOLD = "Title\nThe first and by far the longest paragraph.\nThe second."
         ("just text", "just text"),
         ("<p>a &amp;\n\t b&nbsp;&#233;&#x1F600; &lt;p&gt;</p>", "a & b é😀 <p>"),
         ("<p>un<b>broken</b> <a href='a>b'>word</a>, and 1 < 2</p>", "unbroken word, and 1 < 2"),
-        ("<P><b>one<br><p>two</div></i><ul><li>three<li>four</ul>five", "one\ntwo\nthree\nfour\nfive"),
+        ("<P><b>a<br><p>b</div></i><ul><li>c<li>d</ul>e", "a\nb\nc\nd\ne"),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c -->kept', "kept"),
         ("<p>kept</p><script>never closed", "kept"),
         ('<p>kept</p><div class="cut off', "kept"),
@@ -33,7 +33,7 @@ TOLD = "Title\nThe first and by far the longest paragraph.\nThe second."
         (f'<div id="cookieNotice">n</div>{STORY}<div class="user-comments"><p>c</p></div>', TOLD),
         (f'<body class="sidebar"><form><div class="has-sidebar">{STORY}</div></form>', TOLD),
         (f"<div>stray</div><article>{STORY}</article><article>teaser</article>", TOLD),
-        ("<article><header><h1>Title</h1></header>text<footer>tags</footer></article>", "Title\ntext"),
+        ("<article><header><h1>Title</h1></header>text<footer>tags", "Title\ntext"),
         (f"<div><a href=/>Home</a> | <a href=/x>About</a></div><main>{STORY}</main>after", TOLD),
         (f"<div><div>{STORY}</div><div>A reader wrote this</div></div>", TOLD),
     ],

@@ -1,6 +1,4 @@
-import os
 import random
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -12,33 +10,30 @@ from holdfast.llm.jobs import token_counts
 from holdfast.llm.token_counts import TokenCounter, count_tokens
 from holdfast.sources.inputs import open_table
 from tests.comparing import assert_rows
-from tests.llm.corpus import ODD_TEXTS, frame, prose
+from tests.llm.corpus import ODD_TEXTS, frame, prose, tokenizer_path
 
-PIECES = [*"  \n\n\t\r  　\x85aé漢ก😀1.'▁́", "'s", "word", "<|endoftext|>", "<s>"]
-
-
-def path_of(name):
-    return Path(os.environ["TOKENIZER_DIR"]) / name
+PIECES = [*"  \n\n\t\r\u00a0\u2003\u3000\x85aé漢ก😀1.'▁\u0301", "'s", "word", "<|endoftext|>", "<s>"]
 
 
 def library_counts(name, texts):
     if name.endswith(".model"):
-        return list(map(len, SentencePieceProcessor(str(path_of(name))).encode(texts)))
-    tokenizer = Tokenizer.from_file(str(path_of(name)))
+        return list(map(len, SentencePieceProcessor(str(tokenizer_path(name))).encode(texts)))
+    tokenizer = Tokenizer.from_file(str(tokenizer_path(name)))
     return [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_cutting_never_changes_a_count(name):
     rng = random.Random(1)
-    texts = ["".join(rng.choices(PIECES, k=rng.randint(0, 14))) for _ in range(20_000)] + ODD_TEXTS[1:]
-    counter = TokenCounter(path_of(name).read_bytes(), path_of(name).suffix)
+    texts = ["".join(rng.choices(PIECES, k=rng.randint(0, 14))) for _ in range(20_000)]
+    texts += ODD_TEXTS[1:]
+    counter = TokenCounter(tokenizer_path(name).read_bytes(), tokenizer_path(name).suffix)
     assert counter.may_cut
     assert counter.count(pa.array(texts)).tolist() == library_counts(name, texts)
 
 
 def test_a_tokenizer_that_looks_across_cuts_gets_whole_texts():
-    tokenizer = Tokenizer.from_file(str(path_of("byte_bpe_50k.json")))
+    tokenizer = Tokenizer.from_file(str(tokenizer_path("byte_bpe_50k.json")))
     tokenizer.normalizer = normalizers.Prepend("start ")
     expected = len(tokenizer.encode("one two three"))
     tokenizer.enable_truncation(2)
@@ -55,14 +50,16 @@ def test_batches_are_balanced_by_bytes():
 
 def test_odd_and_long_texts_are_counted_whole(spark):
     texts = [*ODD_TEXTS, prose(random.Random(2), 200_000)]
-    counted = count_tokens(frame(spark, enumerate(texts)), path_of("byte_bpe_50k.json"))
+    counted = count_tokens(frame(spark, enumerate(texts)), tokenizer_path("byte_bpe_50k.json"))
     texts = [text or "" for text in texts]
     counts = library_counts("byte_bpe_50k.json", texts)
-    assert_rows(counted.drop("text"), [(n, len(t.encode()), counts[n]) for n, t in enumerate(texts)])
+    expected = [(n, len(text.encode()), counts[n]) for n, text in enumerate(texts)]
+    assert_rows(counted.drop("text"), expected)
 
 
 def test_the_job_gives_the_library_s_counts(spark, source):
     docs = open_table(spark, source, "documents").collect()
     counts = library_counts("byte_bpe_50k.json", [row.text for row in docs])
-    expected = [(d.doc_id, len(d.text.encode()), n, n > 512) for d, n in zip(docs, counts, strict=True)]
+    pairs = zip(docs, counts, strict=True)
+    expected = [(row.doc_id, len(row.text.encode()), n, n > 512) for row, n in pairs]
     assert_rows(token_counts(spark, source), expected)

@@ -48,13 +48,15 @@ def test_a_score_is_the_softmax_of_the_average_embedding_whatever_the_batch(mode
 
 
 def test_subwords_are_the_character_n_grams_of_each_word():
-    counts = [np.bincount(owner, minlength=3).tolist() for _, owner in subwords(pa.array(["a", "", "Été, abcd"]))]
+    texts = pa.array(["a", "", "Été, abcd"])
+    counts = [np.bincount(owner, minlength=3).tolist() for _, owner in subwords(texts)]
     assert counts == [[1, 0, 3 + 4], [0, 0, 2 + 3], [0, 0, 1 + 2], [0, 0, 1]]
 
 
 @pytest.mark.parametrize("labels, toxic", [([], False), ([0, 0], False), ([1, 1], True)])
 def test_without_two_classes_all_texts_score_alike(labels, toxic):
-    model = fit_subword_model(pa.array(["some text"] * len(labels), pa.string()), np.array(labels, int))
+    texts = pa.array(["some text"] * len(labels), pa.string())
+    model = fit_subword_model(texts, np.array(labels, int))
     (score,) = set(model.scores(pa.array(["some text", ""])))
     assert (score >= 0.5) == toxic
 
