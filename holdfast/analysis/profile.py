@@ -129,10 +129,10 @@ def _grouped_values(rows: DataFrame, features: Sequence[str], by: str, *keep: st
     return melt(rows.dropna(subset=by), features, keep=[*keep, by])
 
 
-def _against_the_box(values: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each value with its group's quartiles and, if it is an outlier, its ``side``."""
+def _against_the_box(values: DataFrame, ranked: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each value with the quartiles of its ``ranked`` group and, if an outlier, its ``side``."""
     quartiles = (interpolated_quantile(p).alias(name) for name, p in QUARTILES.items())
-    boxes = materialize(ranked_values(values, group).groupBy(*group).agg(*quartiles))
+    boxes = materialize(ranked.groupBy(*group).agg(*quartiles))
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     reach = WHISKER_REACH * (q3 - q1)
     side = F.when(value < q1 - reach, "low").when(value > q3 + reach, "high")
@@ -140,24 +140,30 @@ def _against_the_box(values: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def box_stats(rows: DataFrame, features: Sequence[str], by: str) -> DataFrame:
-    """Quartiles, whiskers and number of outliers of each feature, per non-null value of ``by``."""
-    within_reach = F.when(F.isnull("side"), F.col("value"))
+    """Quartiles, whiskers and number of outliers of each feature, per non-null value of ``by``.
+
+    ``rows`` are read once; everything follows from the counts of their distinct values.
+    """
+    group, inside = ["feature", by], F.isnull("side")
+    ranked = ranked_values(_grouped_values(rows, features, by), group)
+    within_reach = F.when(inside, F.col("value"))
     return (
-        _against_the_box(_grouped_values(rows, features, by), ["feature", by])
-        .groupBy("feature", by)
+        _against_the_box(ranked, ranked, group)
+        .groupBy(group)
         .agg(
-            F.count("*").alias("n"),
+            F.sum("n").alias("n"),
             *(F.max(name).alias(name) for name in QUARTILES),
             F.min(within_reach).alias("whisker_low"),
             F.max(within_reach).alias("whisker_high"),
-            F.count("side").alias("n_outliers"),
+            F.sum(F.when(inside, 0).otherwise(F.col("n"))).alias("n_outliers"),
         )
     )
 
 
 def outliers(rows: DataFrame, features: Sequence[str], by: str, key: str) -> DataFrame:
     """The values beyond the whiskers of :func:`box_stats`, each with its row's ``key``."""
-    placed = _against_the_box(_grouped_values(rows, features, by, key), ["feature", by])
+    values, group = _grouped_values(rows, features, by, key), ["feature", by]
+    placed = _against_the_box(values, ranked_values(values, group), group)
     return placed.dropna(subset="side").select(key, "feature", by, "value", "side")
 
 
