@@ -19,7 +19,14 @@ from holdfast.sources.files import Location
 _SETTING = "spark.checkpoint.dir"
 _SINGLE_MACHINE = re.compile(r"local(-cluster)?(\[.*\])?")
 _lock = threading.Lock()
-_handed_out: list[str] = []
+
+# Properties of the running job. Spark hands them on to the threads and streams that it starts.
+_TARGET = "holdfast.scratch.target"
+_OWNER = "holdfast.scratch.owner"
+
+# The parent of each checkpoint folder that was chosen here, and the scratch folders of each owner.
+_parents: dict[str, str] = {}
+_handed_out: dict[str, list[str]] = {}
 
 
 @functools.cache
@@ -30,16 +37,22 @@ def _private_folder() -> tempfile.TemporaryDirectory:
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, also used by Spark ML.
 
-    Without that setting a single-machine session gets a temporary folder that lasts as long as
+    Without that setting it lies under ``_scratch`` in the target that this thread's latest job was
+    given. With neither, a single-machine session gets a temporary folder that lasts as long as
     the process. On a cluster that is an error, as executors could not share such a folder.
     """
     context = spark.sparkContext
     with _lock:
-        if context.getCheckpointDir() is None:
-            shared = spark.conf.get(_SETTING, None)
-            if not shared and not _SINGLE_MACHINE.fullmatch(context.master):
-                raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(shared or _private_folder().name)
+        current = context.getCheckpointDir()
+        if current and current not in _parents:
+            return current
+        shared = spark.conf.get(_SETTING, None) or context.getLocalProperty(_TARGET)
+        if not shared and not _SINGLE_MACHINE.fullmatch(context.master):
+            raise RuntimeError(f"Give a target, or set {_SETTING} to a folder that executors share")
+        parent = shared or _private_folder().name
+        if _parents.get(current) != parent:
+            context.setCheckpointDir(parent)
+            _parents[context.getCheckpointDir()] = parent
         return context.getCheckpointDir()
 
 
@@ -50,12 +63,13 @@ def _unused_path(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A new path in the shared folder. It outlives the call, as lazy results may read from it."""
     path = _unused_path(spark)
-    _handed_out.append(path)
+    _handed_out.get(spark.sparkContext.getLocalProperty(_OWNER), []).append(path)
     return path
 
 
 def job_folder(spark: SparkSession, target: str | None) -> str:
     """Where a job writes: ``target``, or a fresh scratch folder for a trial run without one."""
+    spark.sparkContext.setLocalProperty(_TARGET, f"{target}/_scratch" if target else None)
     return str(target) if target else scratch_folder(spark)
 
 
@@ -80,13 +94,16 @@ def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def tidy_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders that any thread made during a block, when the block ends."""
-    earlier = len(_handed_out)
+    """Remove the scratch folders that a block made when it ends, but not those of other threads."""
+    context, owner = spark.sparkContext, uuid.uuid4().hex
+    outer, _handed_out[owner] = context.getLocalProperty(_OWNER), []
+    context.setLocalProperty(_OWNER, owner)
     try:
         yield
     finally:
-        while len(_handed_out) > earlier:
-            Location(spark, _handed_out.pop()).delete()
+        context.setLocalProperty(_OWNER, outer)
+        for path in _handed_out.pop(owner):
+            Location(spark, path).delete()
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
