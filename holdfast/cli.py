@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
-from datetime import date
+from datetime import date, datetime, timezone
 from types import UnionType
 from typing import get_args, get_origin
 
@@ -17,11 +17,13 @@ from holdfast.sources.inputs import SourceError
 from holdfast.sources.scratch import tidy_scratch
 from holdfast.sources.tables import MissingTableError
 
+log = logging.getLogger(__name__)
+
 _MEANINGS = {
     "source": "the folder of the input tables, or catalog:<database>",
     "target": "the folder to publish in; without it the job is a trial run",
     "warehouse": "the folder that earlier jobs published in",
-    "as_of": "the date that tenure and recency are measured from",
+    "as_of": "the date that tenure and recency are measured from, as YYYY-MM-DD or today",
     "every": "keep running and look for new files this often, such as '5 minutes'",
 }
 
@@ -29,6 +31,11 @@ _MEANINGS = {
 _MISSING_INPUTS = (SourceError, MissingTableError, MissingModelError, MissingClassError)
 
 
+def _date(text: str) -> date:
+    """The clock is read here once, in UTC, so that a job sees one date from start to end."""
+    return datetime.now(timezone.utc).date() if text == "today" else date.fromisoformat(text)
+
+
 def _parameters(function: Callable) -> list[inspect.Parameter]:
     return [p for p in inspect.signature(function).parameters.values() if p.name != "spark"]
 
@@ -46,7 +53,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
             meaning += " (default: %(default)s)"
         parser.add_argument(
             f"--{parameter.name.replace('_', '-')}",
-            type=date.fromisoformat if item is date else item,
+            type=_date if item is date else item,
             nargs=None if get_origin(kind) in (None, UnionType) else "+",
             required=parameter.default is parameter.empty,
             default=parameter.default,
@@ -62,10 +69,10 @@ def _arguments(function: Callable, options: dict) -> dict:
     return {parameter.name: value(parameter) for parameter in _parameters(function)}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("holdfast", description="Account health and churn analytics")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -75,10 +82,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
+    options = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
+    if "as_of" in options:
+        log.info("Running as of %s", options.as_of)
     spark = build_session(f"holdfast {options.job.__name__}")
     with tidy_scratch(spark):
         try:
