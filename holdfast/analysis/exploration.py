@@ -11,9 +11,9 @@ from holdfast.analysis import profile
 from holdfast.functions.numbers import bigint
 from holdfast.operators.concurrency import map_concurrently
 from holdfast.operators.reshape import stack
-from holdfast.plans.mart import MART, MART_SCHEMA, fct_customer_kpis, open_accounts, open_mart
+from holdfast.plans.mart import MART_SCHEMA, fct_customer_kpis, mart_table, open_accounts, open_mart
 from holdfast.sources.scratch import job_folder, materialize
-from holdfast.sources.tables import Table, publish
+from holdfast.sources.tables import publish
 
 log = logging.getLogger(__name__)
 
@@ -95,7 +95,7 @@ def write_report(spark: SparkSession, warehouse: str) -> DataFrame:
     Without a published mart this warns and writes the tables of an empty one, so that dashboards
     can be set up before the first build.
     """
-    table = Table(spark, warehouse, MART)
+    table = mart_table(spark, job_folder(spark, warehouse))
     if not table.exists():
         log.warning("No mart is published at %s; reporting on an empty one", table.location)
     mart = table.read_or_empty(MART_SCHEMA).drop("company_name")

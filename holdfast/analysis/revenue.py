@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.labels import churn_rate, is_churned, is_labelled
 from holdfast.functions.numbers import total
-from holdfast.ingest.merges import VERSION, latest_versions
 from holdfast.ingest.records import delivered_rows
 from holdfast.operators.reshape import constants, each_of, stack
 from holdfast.plans.mart import open_accounts
 from holdfast.plans.staging import clean_customers
-from holdfast.sources.inputs import read_source
+from holdfast.sources.inputs import VERSION, latest_versions, read_source
 from holdfast.sources.schemas import CUSTOMERS, LANDING
 
 ALL_PLANS = "all"

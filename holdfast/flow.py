@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast import DEFAULT_AS_OF
 from holdfast.functions.numbers import bigint
+from holdfast.ingest.merges import unversioned
 from holdfast.ml.model import DEFAULT_BOOSTING, Boosting
 from holdfast.ml.splits import TRAIN
 from holdfast.ml.training import PREDICTIONS, train_on_published_mart
@@ -19,7 +20,7 @@ from holdfast.operators.reshape import as_rows, one_row, stack
 from holdfast.plans.mart import MART, read_mart
 from holdfast.plans.warehouse import publish_warehouse
 from holdfast.scoring.portfolio import score_portfolio
-from holdfast.sources.inputs import read_raw
+from holdfast.sources.inputs import merged_table, read_raw
 from holdfast.sources.scratch import job_folder
 from holdfast.sources.tables import Table, publish
 from holdfast.sources.versions import Versions
@@ -43,13 +44,20 @@ Stage = Callable[[Run], tuple[DataFrame, DataFrame]]
 
 def _load(run: Run) -> tuple[DataFrame, DataFrame]:
     raw = read_raw(run.spark, run.source).by_name()
-    copies = map_concurrently(run.spark, lambda name: publish(raw[name], run.target, name), raw)
+
+    def copy(name: str) -> DataFrame:
+        # What earlier loads have merged in the target would otherwise be read in the copy's place.
+        if (merged := merged_table(run.spark, run.target, name)).exists():
+            merged.replace(unversioned(raw[name]), seeded=True)
+        return publish(raw[name], run.target, name)
+
+    copies = [*raw.values()] if run.source == run.target else map_concurrently(run.spark, copy, raw)
     return stack(copies), stack(copies)
 
 
 def _transform(run: Run) -> tuple[DataFrame, DataFrame]:
     raw = read_raw(run.spark, run.target)
-    return stack(raw), publish_warehouse(raw, run.target, run.as_of)[MART]
+    return stack(raw), publish_warehouse(raw, run.source, run.target, run.as_of)[MART]
 
 
 def _train(run: Run) -> tuple[DataFrame, DataFrame]:
@@ -82,7 +90,8 @@ def raw_to_risk_run(
 
     Each stage reads what the earlier ones wrote, and is recorded under ``target`` when it is done.
     Running again with the same arguments continues after the last finished stage; any other run,
-    such as one with a new ``run_id``, starts from the beginning.
+    such as one with a new ``run_id``, starts from the beginning. To run on deliveries that were
+    loaded into ``target``, give that folder as ``source`` too; nothing is copied then.
     """
     run = Run(spark, str(source), job_folder(spark, target), as_of, settings)
     progress = Versions(spark, run.target, PROGRESS)

@@ -6,12 +6,16 @@ quotes and ignores whatever follows the first value. A variant keeps each value'
 The variant parser also stops after the first value, so a text is parsed as ``[text, digest]``.
 The digest comes out second only if one value, and nothing else, stands before it; a text cannot
 imitate that, because it would have to contain its own digest.
+
+That parser gives up on very deep nesting and on very long numbers, names and strings. The long
+texts that it refuses, and only those, get a second reading in Python.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegerType, StringType
 
+from holdfast.functions.oversized_json import outlines_as_variants
 from holdfast.functions.text import look_up
 
 _JSON_TYPES = {
@@ -23,15 +27,21 @@ _JSON_TYPES = {
 }
 _CALENDAR_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# No shorter text can reach any of the variant parser's limits.
+_SHORTEST_OVERSIZED = 1000
+
 
-def parse(text: Column) -> Column:
-    """The parsed text, as the other functions here take it.
+def with_parsed(rows: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add the parsed ``text`` as column ``name``, as the other functions here take it.
 
-    This is a generator of one row. Spark moves no filter or projection into a generator, so the
-    text is parsed once, however often the result is used.
+    Each reading is a generator of one row. Spark moves no filter or projection into a generator,
+    so the text is parsed once, however often the result is used.
     """
     framed = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
-    return F.explode(F.array(F.try_parse_json(framed)))
+    refused = F.when(F.isnull(name) & (F.octet_length(text) >= _SHORTEST_OVERSIZED), framed)
+    second_reading = F.pandas_udf(outlines_as_variants, "variant")(refused)
+    rows = rows.withColumn(name, F.explode(F.array(F.try_parse_json(framed))))
+    return rows.withColumn(name, F.explode(F.array(F.coalesce(name, second_reading))))
 
 
 def is_object(parsed: Column, text: Column) -> Column:

@@ -1,10 +1,11 @@
-"""Handing each delivered record to each table exactly once.
+"""Handing each delivered record to each table exactly once, in whatever order records arrive.
 
-A table notes, in the same write as its rows, the latest arrival time that it has taken from each
-batch. Whatever is beyond those marks is its backlog. Stragglers of a batch that was already
-applied are therefore picked up, and resent records, which keep their first arrival time, are not.
+Every intake writes down the ids of the records that it read. A table notes, in the same write as
+its rows, which of these lists it has taken from each batch, and a digest of the batch as it was
+then. When a batch's digest changes, the records that are on none of the lists are its backlog.
 """
 
+import uuid
 from collections.abc import Callable, Iterable
 from functools import partial
 from typing import NamedTuple
@@ -12,46 +13,54 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.text import look_up
-from holdfast.ingest.records import check_records, distinct_records
+from holdfast.ingest.records import checked_once
 from holdfast.operators.concurrency import map_concurrently
 from holdfast.sources.scratch import scratch_copy
 
-# Batch number (as text, for JSON) to an arrival time in microseconds: one entry per night.
-Marks = dict[str, int]
+TAKEN_RECORDS = "taken_records"
+
+# Batch number (as text, for JSON) to its "digest" and the "id_lists" taken: one entry per night.
+Taken = dict[str, dict]
 
 
 class Sink(NamedTuple):
-    """The marks that a table has taken, and how it stores checked records with new marks."""
+    """What a table has taken, and how it stores checked records along with what it then has."""
+
+    taken: Taken
+    write: Callable[[DataFrame, Taken], object]
 
-    taken: Marks
-    write: Callable[[DataFrame, Marks], None]
 
+def batch_digests(landing: DataFrame) -> dict[str, str]:
+    """For each delivered batch, a number that changes whenever its records do."""
+    digest = F.sum(F.xxhash64("record_id").cast("decimal(38,0)")).cast("string")
+    return {str(batch): text for batch, text in landing.groupBy("batch_no").agg(digest).collect()}
 
-def arrival_marks(landing: DataFrame) -> Marks:
-    """The latest arrival in each delivered batch: one number a night, however large it is."""
-    latest = landing.groupBy("batch_no").agg(F.max(F.unix_micros("received_at")))
-    return {str(batch): micros for batch, micros in latest.collect()}
 
+def take_in(landing: DataFrame, sinks: Iterable[Sink], folder: str) -> None:
+    """Write its backlog to every sink that has one, keeping the lists of ids under ``folder``.
 
-def take_in(landing: DataFrame, sinks: Iterable[Sink]) -> None:
-    """Write its backlog to every sink that has one. Only those batches are read and parsed."""
-    delivered = arrival_marks(landing)
+    Only new and changed batches are parsed. Records that were taken may be archived at any time.
+    """
+    spark, delivered = landing.sparkSession, batch_digests(landing)
 
-    def news(taken: Marks) -> Marks:
-        return {b: mark for b, mark in delivered.items() if b not in taken or taken[b] < mark}
+    def changed(taken: Taken) -> list[str]:
+        return [b for b, digest in delivered.items() if taken.get(b, {}).get("digest") != digest]
 
-    behind = [sink for sink in sinks if news(sink.taken)]
+    behind = [sink for sink in sinks if changed(sink.taken)]
     if not behind:
         return
-    batches = sorted({int(batch) for sink in behind for batch in news(sink.taken)})
-    records = distinct_records(landing.where(F.col("batch_no").isin(batches)))
+    batches = {batch for sink in behind for batch in changed(sink.taken)}
+    in_batches = F.col("batch_no").isin(sorted(map(int, batches)))
+    lists, new_list = f"{folder}/{TAKEN_RECORDS}", uuid.uuid4().hex
 
     def catch_up(checked: DataFrame, sink: Sink) -> None:
-        known = {batch: sink.taken[str(batch)] for batch in batches if str(batch) in sink.taken}
-        mark = look_up(F.col("batch_no"), known)
-        backlog = checked.where(mark.isNull() | (F.unix_micros("received_at") > mark))
-        sink.write(backlog, sink.taken | news(sink.taken))
-
-    with scratch_copy(check_records(records)) as checked:
-        map_concurrently(landing.sparkSession, partial(catch_up, checked), behind)
+        earlier = {batch: sink.taken.get(batch, {}).get("id_lists", []) for batch in batches}
+        if paths := {f"{lists}/{name}" for names in earlier.values() for name in names}:
+            seen = spark.read.parquet(*paths).where(in_batches)
+            checked = checked.join(seen, "record_id", "left_anti")
+        now = {b: {"digest": delivered[b], "id_lists": [*earlier[b], new_list]} for b in batches}
+        sink.write(checked, sink.taken | now)
+
+    with scratch_copy(checked_once(landing.where(in_batches))) as checked:
+        checked.select("batch_no", "record_id").write.parquet(f"{lists}/{new_list}")
+        map_concurrently(spark, partial(catch_up, checked), behind)

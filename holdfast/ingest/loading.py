@@ -7,42 +7,51 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import total
-from holdfast.ingest.backlog import Sink, take_in
-from holdfast.ingest.records import DESTINATIONS, OK, delivered_rows, rows_for
-from holdfast.operators.concurrency import run_concurrently
+from holdfast.ingest.backlog import Sink, Taken, take_in
+from holdfast.ingest.merges import merged_tables, restage_tickets
+from holdfast.ingest.records import DESTINATIONS, OK, accepted_rows, rows_for
 from holdfast.operators.reshape import stack
-from holdfast.sources.inputs import read_source
+from holdfast.sources.inputs import VERSION, read_source
 from holdfast.sources.schemas import LANDING, USAGE
-from holdfast.sources.scratch import job_folder, materialize
-from holdfast.sources.tables import Table, publish
+from holdfast.sources.scratch import job_folder
+from holdfast.sources.tables import Table
 
 LOAD_LOG = "load_log"
 _LOAD_LOG_SCHEMA = "batch_no int, target_table string, count bigint"
 
 
+def destinations(spark: SparkSession, target: str) -> dict[Table, Callable[[DataFrame], DataFrame]]:
+    """The tables that deliveries go to, each with what it takes from checked records."""
+    tables = {Table(spark, target, n): partial(rows_for, destination=n) for n in DESTINATIONS}
+    for name, table in merged_tables(spark, target).items():
+        tables[table] = lambda checked, name=name: accepted_rows(checked, name, *VERSION)
+    return tables
+
+
 def load_batches(landing: DataFrame, target: str, load_id: str) -> None:
     """Load ``landing`` into the four raw tables and the quarantine under ``target``.
 
     The first batches of a ``load_id`` replace whatever the tables held, and later ones append.
     Calling again with the same id resumes: each table takes only what it lacks, in one write
-    however many batches that is.
+    however many batches that is. A merged table that no load has written to keeps its rows.
     """
+    spark = landing.sparkSession
 
-    def sink(name: str, select: Callable[[DataFrame], DataFrame]) -> Sink:
-        table = Table(landing.sparkSession, target, name)
+    def sink(table: Table, select: Callable[[DataFrame], DataFrame]) -> Sink:
         notes = table.notes
-        resuming = notes.get("load") == load_id
+        resuming = notes["load"] == load_id if "load" in notes else notes.get("seeded")
         write = table.append if resuming else table.replace
         return Sink(
-            notes["batches"] if resuming else {},
-            lambda checked, marks: write(select(checked), load=load_id, batches=marks),
+            notes.get("batches", {}) if resuming else {},
+            lambda checked, taken: write(select(checked), load=load_id, batches=taken),
         )
 
     def counts(checked: DataFrame) -> DataFrame:
         return checked.where(F.col("status") == OK).groupBy("batch_no", "target_table").count()
 
-    tables = [sink(name, partial(rows_for, destination=name)) for name in DESTINATIONS]
-    take_in(landing, [*tables, sink(LOAD_LOG, counts)])
+    tables = destinations(spark, target) | {Table(spark, target, LOAD_LOG): counts}
+    take_in(landing, [sink(*entry) for entry in tables.items()], target)
+    restage_tickets(spark, target)
 
 
 def load_totals(spark: SparkSession, target: str) -> DataFrame:
@@ -53,13 +62,17 @@ def load_totals(spark: SparkSession, target: str) -> DataFrame:
     return loaded.withColumn("rows_total", F.sum("rows_loaded").over(so_far))
 
 
-def append_batch(table: Table, rows: DataFrame, batch_id: str) -> bool:
-    """Append ``rows`` unless a batch of that id is in the table already; say whether it did."""
-    appended = table.notes.get("extra_batches", [])
-    if batch_id in appended:
-        return False
-    table.append(rows, extra_batches=[*appended, batch_id])
-    return True
+def append_late_usage(landing: DataFrame, target: str) -> DataFrame:
+    """Append the delivered logs whose records the usage table has not taken yet; return them."""
+    table = Table(landing.sparkSession, target, USAGE)
+    notes, added = table.notes, [table.read().limit(0)]
+
+    def append(checked: DataFrame, taken: Taken) -> None:
+        added.append(table.append(accepted_rows(checked, USAGE), batches=taken))
+
+    logs = landing.where(F.col("target_table") == USAGE)
+    take_in(logs, [Sink(notes.get("batches", {}), append)], target)
+    return added[-1]
 
 
 def raw_batch_load(
@@ -82,28 +95,16 @@ def raw_batch_load(
     return load_totals(spark, target)
 
 
-def late_usage_append(
-    spark: SparkSession, source: str, target: str | None = None, batch_id: str = "late"
-) -> DataFrame:
+def late_usage_append(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append the delivered usage logs as one extra batch and show the growth of each month.
 
-    The usage table under ``target`` starts as a copy of the one in ``source``. Retrying a
-    ``batch_id`` appends nothing.
+    The usage table under ``target`` starts as a copy of the one in ``source``. A retry is
+    recognised by its record ids and appends nothing, whereas further records are appended.
     """
     target = job_folder(spark, target)
     table = Table(spark, target, USAGE)
-
-    def stored() -> DataFrame:
-        if table.exists():
-            return table.read()
-        return publish(read_source(spark, source, USAGE), target, USAGE)
-
-    before, batch = run_concurrently(
-        spark,
-        stored,
-        lambda: materialize(delivered_rows(read_source(spark, source, LANDING), USAGE)),
-    )
-    added = batch.where(F.lit(append_batch(table, batch, batch_id)))
+    before = table.read() if table.exists() else table.replace(read_source(spark, source, USAGE))
+    added = append_late_usage(read_source(spark, source, LANDING), target)
     counted = {"rows_before": before, "rows_appended": added, "rows_after": table.read()}
     per_day = stack(
         rows.groupBy("data_log").agg(F.count("*").alias(name)) for name, rows in counted.items()

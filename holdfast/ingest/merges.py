@@ -1,72 +1,74 @@
 """Merging deliveries into tables that hold one row per account or ticket.
 
-Each stored row keeps the values by which it won: its batch and record number, or its raw type
-and priority. A delivered row is compared with that, so batches may come in any order and any
-number of times. A merge writes only the rows whose keys were delivered.
+These tables lie beside the raw ones, which only ever receive appended deliveries. Each stored row
+keeps the values by which it won, so batches may come in any order and any number of times. Jobs
+whose source is such a folder read the merged tables in place of the raw ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast.ingest.records import delivered_rows
-from holdfast.operators.dedup import first_per_key
-from holdfast.operators.reshape import mark_changes
-from holdfast.plans.staging import TICKET_TIE_BREAKS, mergeable_tickets
-from holdfast.sources.inputs import read_source
-from holdfast.sources.schemas import CUSTOMERS, LANDING, TICKETS
-from holdfast.sources.scratch import job_folder, materialize
-from holdfast.sources.tables import Table
+from holdfast.operators.reshape import mark_changes, no_rows, stack
+from holdfast.plans.staging import clean_tickets, earliest_copies, ticket_columns
+from holdfast.sources.inputs import VERSION, latest_versions, merged_table, read_source
+from holdfast.sources.schemas import CUSTOMERS, LABELS, LANDING, SCHEMAS, TICKETS
+from holdfast.sources.scratch import job_folder
+from holdfast.sources.tables import Table, export
 
-MERGED_TICKETS = "merged_tickets"
+STAGED_TICKETS = "stg_tickets"
 
-# Of two versions of an account the one that is higher in these columns wins. Rows that were
-# never delivered have nulls there and lose to any delivery.
-VERSION = ("batch_no", "record_id")
+# How the rows of each raw table are reduced to the one that counts for each key.
+WINNERS = {CUSTOMERS: latest_versions, LABELS: latest_versions, TICKETS: earliest_copies}
 
 
-def latest_versions(accounts: DataFrame) -> DataFrame:
-    """The newest raw customer or label row of each account."""
-    return first_per_key(accounts, ["id_cliente"], [F.desc_nulls_last(name) for name in VERSION])
+def merged_tables(spark: SparkSession, target: str) -> dict[str, Table]:
+    """The merged tables that a load must feed. Tickets have one only after :func:`ticket_merge`."""
+    tables = {name: merged_table(spark, target, name) for name in WINNERS}
+    return {name: table for name, table in tables.items() if name != TICKETS or table.exists()}
 
 
-def merge_versions(table: Table, delivered: DataFrame, **notes) -> None:
-    """Merge raw customer or label rows that carry the :data:`VERSION` columns."""
-    table.merge(delivered, ["id_cliente"], latest_versions, **notes)
+def restage_tickets(spark: SparkSession, target: str) -> None:
+    """Bring the staged tickets that :func:`ticket_merge` published up to date after a load."""
+    if table := merged_tables(spark, target).get(TICKETS):
+        export(clean_tickets(table.read()), target, STAGED_TICKETS)
 
 
-def merge_tickets(table: Table, raw: DataFrame, **notes) -> None:
-    """Merge raw ticket rows into a table of staged tickets, keeping each one's earliest copy."""
+def unversioned(raw: DataFrame) -> DataFrame:
+    """Raw rows that were never delivered, as rows of a merged table."""
+    return stack([raw, no_rows(raw.sparkSession, SCHEMAS[LANDING]).select(*VERSION)])
 
-    def earliest(tickets: DataFrame) -> DataFrame:
-        order = ["opened_at", "customer_id", *TICKET_TIE_BREAKS]
-        return first_per_key(tickets, ["ticket_id"], order)
 
-    table.merge(mergeable_tickets(raw), ["ticket_id"], earliest, **notes)
+def _merge_deliveries(
+    spark: SparkSession, source: str, target: str, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """The merged table before and after; the first time, it takes in the raw rows of ``source``."""
+    table, winners = merged_table(spark, target, name), WINNERS[name]
+    if not table.notes.get("seeded"):
+        loaded = Table(spark, target, name).read_or_empty(SCHEMAS[name])
+        seeds = [read_source(spark, source, name), *([loaded] if name == TICKETS else [])]
+        table.merge(unversioned(stack(seeds)), winners, seeded=True)
+    before = winners(table.read())
+    delivered = delivered_rows(read_source(spark, source, LANDING), name, *VERSION)
+    return before, table.merge(delivered, winners)
 
 
 def customer_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Bring every raw customer row to its latest delivered version, and mark what changed.
 
-    The table under ``target`` starts as a copy of the one in ``source``, which is also what
+    The merged table under ``target`` starts from the rows of ``source``, which is also what
     ``change`` compares with.
     """
-    table = Table(spark, job_folder(spark, target), CUSTOMERS)
-    original = read_source(spark, source, CUSTOMERS)
-    if not table.exists():
-        table.replace(original)
-    delivered = delivered_rows(read_source(spark, source, LANDING), CUSTOMERS, *VERSION)
-    merge_versions(table, materialize(delivered))
-    return mark_changes(table.read().drop(*VERSION), original, "id_cliente")
+    _, after = _merge_deliveries(spark, source, job_folder(spark, target), CUSTOMERS)
+    return mark_changes(after.drop(*VERSION), read_source(spark, source, CUSTOMERS), "id_cliente")
 
 
 def ticket_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Merge the delivered tickets into the staged ones, and mark what this merge changed.
+    """Merge the delivered tickets into the published staged ones, and mark what this changed.
 
-    The table under ``target`` starts as the staged tickets of ``source``.
+    The merged table under ``target`` starts from the tickets of ``source``.
     """
-    table = Table(spark, job_folder(spark, target), MERGED_TICKETS)
-    if not table.exists():
-        merge_tickets(table, read_source(spark, source, TICKETS))
-    before = table.read()
-    merge_tickets(table, materialize(delivered_rows(read_source(spark, source, LANDING), TICKETS)))
-    return mark_changes(table.read().drop(*TICKET_TIE_BREAKS), before, "ticket_id")
+    target = job_folder(spark, target)
+    merged = _merge_deliveries(spark, source, target, TICKETS)
+    before, after = (rows.select(ticket_columns()) for rows in merged)
+    export(after, target, STAGED_TICKETS)
+    return mark_changes(after, before, "ticket_id")

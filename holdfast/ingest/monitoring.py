@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import days_between, utc_date
-from holdfast.functions.payloads import is_object, json_type, object_fields, parse
+from holdfast.functions.payloads import is_object, json_type, object_fields, with_parsed
 from holdfast.functions.text import look_up
-from holdfast.ingest.records import OK, check_records, distinct_records
+from holdfast.ingest.records import OK, checked_once
 from holdfast.operators.ranking import covering_quantile
 from holdfast.sources.inputs import read_source
 from holdfast.sources.schemas import LANDING, RAW_SCHEMAS, TICKETS, USAGE
@@ -18,13 +18,16 @@ ON_TIME_DAYS = 1
 def landing_schema_report(spark: SparkSession, source: str) -> DataFrame:
     """The top-level fields and JSON types that deliveries really carry, to show schema drift."""
     target, payload, parsed = F.col("target_table"), F.col("payload"), F.col("parsed")
-    records = distinct_records(read_source(spark, source, LANDING).where(target.isin(*RAW_SCHEMAS)))
+    records = read_source(spark, source, LANDING).where(target.isin(*RAW_SCHEMAS))
     fields = F.when(is_object(parsed, payload), object_fields(parsed))
+    shape = F.map_entries(F.transform_values(fields, lambda _, value: json_type(value)))
     columns = look_up(target, {table: schema.names for table, schema in RAW_SCHEMAS.items()})
     return (
-        records.withColumn("parsed", parse(payload))
-        .select(target, "batch_no", F.explode(fields).alias("field", "value"))
-        .groupBy(target, "field", json_type(F.col("value")).alias("json_type"))
+        with_parsed(records, payload, "parsed")
+        .select("record_id", target, "batch_no", shape.alias("shape"))
+        .distinct()
+        .select(target, "batch_no", F.inline("shape").alias("field", "json_type"))
+        .groupBy(target, "field", "json_type")
         .agg(
             F.count("*").alias("n_records"),
             F.min("batch_no").alias("first_batch"),
@@ -45,7 +48,7 @@ def arrival_lag_profile(spark: SparkSession, source: str) -> DataFrame:
     batch, lag, n = ["target_table", "batch_no"], F.col("value"), F.col("n")
     days = days_between(F.coalesce("data_log", "data_abertura"), utc_date("received_at"))
     counts = (
-        check_records(distinct_records(landing), dated)
+        checked_once(landing, dated)
         .groupBy(*batch, F.when(F.col("status") == OK, days).alias("value"))
         .agg(F.count("*").alias("n"))
         .where(lag.isNotNull())

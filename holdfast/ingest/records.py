@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from holdfast.functions.payloads import has_value, is_object, parse, typed_value
+from holdfast.functions.payloads import has_value, is_object, typed_value, with_parsed
 from holdfast.operators.reshape import as_rows
 from holdfast.sources.inputs import read_source
-from holdfast.sources.schemas import LANDING, RAW_SCHEMAS, SCHEMAS, id_column
+from holdfast.sources.schemas import LANDING, RAW_SCHEMAS, id_column
 from holdfast.sources.scratch import job_folder, materialize
 from holdfast.sources.tables import publish
 
@@ -22,11 +22,6 @@ DESTINATIONS = (*RAW_SCHEMAS, QUARANTINE)
 _ENVELOPE = ("record_id", "batch_no", "received_at", "target_table")
 
 
-def distinct_records(landing: DataFrame) -> DataFrame:
-    """One row per record, with the number of ``copies`` in which it was delivered."""
-    return landing.groupBy(SCHEMAS[LANDING].names).agg(F.count("*").alias("copies"))
-
-
 def check_records(records: DataFrame, tables: Collection[str] = tuple(RAW_SCHEMAS)) -> DataFrame:
     """Add a ``status`` and the typed columns of the raw ``tables``; keep only rejected payloads.
 
@@ -53,7 +48,7 @@ def check_records(records: DataFrame, tables: Collection[str] = tuple(RAW_SCHEMA
     # Each step is a generator of one row, which Spark computes once and in a generated method of
     # its own. As plain columns they would share one method, too long for the JVM to compile.
     return (
-        records.withColumn("_parsed", parse(payload))
+        with_parsed(records, payload, "_parsed")
         .select("*", as_rows([{name: typed(field) for name, field in declared.items()}]))
         .select("*", as_rows([{"status": status}]))
         .withColumn("payload", F.when(F.col("status") != OK, payload))
@@ -61,6 +56,15 @@ def check_records(records: DataFrame, tables: Collection[str] = tuple(RAW_SCHEMA
     )
 
 
+def checked_once(landing: DataFrame, tables: Collection[str] = tuple(RAW_SCHEMAS)) -> DataFrame:
+    """Each record checked, with the number of ``copies`` in which it was delivered.
+
+    Copies are counted after the check, so that only rejected payloads are shuffled.
+    """
+    checked = check_records(landing, tables)
+    return checked.groupBy(checked.columns).agg(F.count("*").alias("copies"))
+
+
 def accepted_rows(checked: DataFrame, table: str, *extra: str) -> DataFrame:
     """The checked records that may enter ``table``, as rows of it plus any ``extra`` columns."""
     loadable = (F.col("target_table") == table) & (F.col("status") == OK)
@@ -81,13 +85,13 @@ def rows_for(checked: DataFrame, destination: str) -> DataFrame:
 
 def delivered_rows(landing: DataFrame, table: str, *extra: str) -> DataFrame:
     """The valid rows delivered for one raw table, once per record; no other payload is parsed."""
-    records = distinct_records(landing.where(F.col("target_table") == table))
-    return accepted_rows(check_records(records, [table]), table, *extra)
+    checked = checked_once(landing.where(F.col("target_table") == table), [table])
+    return accepted_rows(checked, table, *extra)
 
 
 def landing_validation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Give every delivered record a status and quarantine those that cannot be loaded."""
-    checked = check_records(distinct_records(read_source(spark, source, LANDING)))
+    target, checked = job_folder(spark, target), checked_once(read_source(spark, source, LANDING))
     verdicts = materialize(checked.select(*_ENVELOPE, "payload", "status", "copies"))
-    publish(rejected_records(verdicts), job_folder(spark, target), QUARANTINE)
+    publish(rejected_records(verdicts), target, QUARANTINE)
     return verdicts.select("record_id", "batch_no", "target_table", "status", "copies")

@@ -46,6 +46,8 @@ JOBS = (
     staging.stg_churn,
     warehouse.warehouse_build,
     warehouse.query_warehouse,
+    warehouse.superseded_folders,
+    warehouse.compact_table,
     defects.quality_report,
     defects.key_integrity_report,
     defects.category_spellings,
@@ -93,6 +95,7 @@ JOBS = (
     experiments.churn_cross_validation,
     experiments.extended_feature_model,
     experiments.churn_model_tuning,
+    experiments.use_tuned_model,
     features.model_frame,
     features.class_weights,
     importance.feature_importance,

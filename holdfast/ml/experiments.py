@@ -13,8 +13,9 @@ from holdfast.functions.numbers import bigint
 from holdfast.functions.text import look_up
 from holdfast.ml.features import MODEL_FEATURES, training_frame
 from holdfast.ml.metrics import probability_scores
-from holdfast.ml.model import DEFAULT_BOOSTING, Boosting, fit_model, save_model
+from holdfast.ml.model import DEFAULT_BOOSTING, Boosting, fit_model, load_model, save_model
 from holdfast.ml.splits import Examples, fold_splits, hold_out
+from holdfast.ml.training import train_on_published_mart
 from holdfast.operators.concurrency import map_concurrently, run_concurrently
 from holdfast.operators.reshape import as_rows, constants, stack
 from holdfast.plans.mart import open_mart
@@ -100,7 +101,7 @@ def churn_model_tuning(
     """Choose learning rate, depth and tree count on validation data; test and save the winner.
 
     One fit per rate and depth covers every tree count. The winner is saved beside the model in
-    use, not in its place.
+    use; ``use_tuned_model`` puts it in its place.
     """
     outer = hold_out(_examples(spark, source, as_of))
     inner = hold_out(outer.train)
@@ -135,3 +136,13 @@ def churn_model_tuning(
         for tried, loss in losses.items()
     )
     return tested.select(as_rows(lines))
+
+
+def use_tuned_model(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Put the winner of the tuning in use, and report how it does on the hold-out.
+
+    It is fitted anew on the published mart, so that all reports on the model follow it. If the
+    mart has not changed since the tuning, that gives the very same model.
+    """
+    tuned = load_model(spark, warehouse, TUNED_MODEL)
+    return train_on_published_mart(spark, warehouse, tuned.settings, tuned.features)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.ml.features import training_frame
 from holdfast.ml.metrics import probability_scores
 from holdfast.ml.model import ChurnModel, load_model
-from holdfast.ml.training import held_out_predictions, trained_warehouse
+from holdfast.ml.training import evaluated_warehouse, held_out_predictions
 from holdfast.operators.reshape import each_of, stack
 from holdfast.operators.sampling import permutations
 
@@ -48,7 +48,7 @@ def feature_importance(
     spark: SparkSession, source: str, target: str | None = None, repeats: int = 3, seed: int = 42
 ) -> DataFrame:
     """Rank the model's inputs by how much it loses on the hold-out when each is scrambled."""
-    warehouse = trained_warehouse(spark, source, target)
+    warehouse = evaluated_warehouse(spark, source, target)
     model = load_model(spark, warehouse)
     examples = training_frame(held_out_predictions(spark, warehouse), model.features)
     return permutation_importance(model, examples, repeats, seed)

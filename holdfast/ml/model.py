@@ -30,10 +30,9 @@ PROBABILITY = "churn_probability"
 # A customer is predicted to churn if its probability is above this.
 DECISION_THRESHOLD = 0.5
 
-# Learners pass over their rows hundreds of times. With fewer rows than this, a task costs more to
-# schedule than to run; with more, it no longer keeps them in memory between passes.
-MIN_TASK_ROWS = 10_000
-MAX_TASK_ROWS = 2_000_000
+# Learners pass over their rows hundreds of times. With this many in a task, a pass takes longer to
+# run than to schedule, and the rows still stay in memory between passes.
+TASK_ROWS = 100_000
 
 
 class MissingModelError(LookupError):
@@ -42,11 +41,11 @@ class MissingModelError(LookupError):
 
 @dataclass(frozen=True)
 class Boosting:
-    """The learner's settings. Each tree level is one pass over the rows, so depth is kept low."""
+    """The learner's settings. The depth is the one that ``churn_model_tuning`` picks."""
 
     trees: int = 100
     learning_rate: float = 0.04
-    max_depth: int = 2
+    max_depth: int = 3
     min_leaf_rows: int = 20
     seed: int = 90
 
@@ -56,11 +55,12 @@ DEFAULT_BOOSTING = Boosting()
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """A fitted Spark ML pipeline, with its inputs in order and the settings that produced it."""
+    """A fitted Spark ML pipeline, its inputs in order, its settings and its mart's vintage."""
 
     pipeline: PipelineModel
     features: tuple[str, ...]
     settings: Boosting
+    vintage: tuple = ()
 
     @property
     def trees(self) -> GBTClassificationModel:
@@ -76,9 +76,12 @@ class ChurnModel:
         """
         given = {name: F.col(name) for name in self.features} | dict(inputs or {})
         named = (value.alias(name) for name, value in given.items())
-        prepared = fill_features(rows.select(F.struct("*").alias("_row"), *named), self.features)
+        # The caller's columns step aside one by one, so that Spark can still prune unused ones.
+        aside = (F.col(name).alias(f"_own_{name}") for name in rows.columns)
+        restored = (F.col(f"_own_{name}").alias(name) for name in rows.columns)
+        prepared = fill_features(rows.select(*aside, *named), self.features)
         probability = vector_to_array(F.col("probability"))[CHURNED]
-        return self.pipeline.transform(prepared).select("_row.*", probability.alias(into))
+        return self.pipeline.transform(prepared).select(*restored, probability.alias(into))
 
     def loss_by_tree_count(self, examples: Examples) -> list[float]:
         """The class-balanced mean log loss on ``examples`` after each tree, from one pass."""
@@ -96,10 +99,9 @@ def predicted(probability: Column) -> Column:
 def arrange_for_learning(rows: DataFrame, n_rows: int) -> DataFrame:
     """Spread ``rows`` over tasks of a good size, in an order that depends on their ids alone.
 
-    Seeded learners then give the same model however the input files were laid out.
+    Seeded learners then give the same model on any cluster, however the input files were laid out.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(ceil(n_rows / MIN_TASK_ROWS), cores), ceil(n_rows / MAX_TASK_ROWS))
+    tasks = max(1, ceil(n_rows / TASK_ROWS))
     return rows.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
 
 
@@ -143,6 +145,7 @@ def write_model(
     previous, saved = versions.current(), versions.new_folder()
     model.pipeline.save(str(versions.location / saved))
     notes = {"features": model.features, "settings": asdict(model.settings)}
+    notes["vintage"] = model.vintage
     return lambda: versions.advance(previous, folders=[saved], notes=notes)
 
 
@@ -156,18 +159,27 @@ def has_model(spark: SparkSession, folder: str, name: str = MODEL) -> bool:
     return Versions(spark, folder, name).exists()
 
 
-def load_model(spark: SparkSession, folder: str, name: str = MODEL) -> ChurnModel:
-    """The model published as ``folder/name``; an error names the location if there is none."""
+def model_version(spark: SparkSession, folder: str, name: str = MODEL) -> int:
+    """The number of the model in use; an error names the location if there is none."""
     versions = Versions(spark, folder, name)
-    version = versions.current()
-    if not version["number"]:
+    if not versions.exists():
         raise MissingModelError(f"No model is saved at {versions.location}; train one first")
+    return versions.current()["number"]
+
+
+def load_model(
+    spark: SparkSession, folder: str, name: str = MODEL, version: int | None = None
+) -> ChurnModel:
+    """The model in use at ``folder/name``, or an earlier ``version`` of it."""
+    versions = Versions(spark, folder, name)
+    saved = versions.version(version or model_version(spark, folder, name))
     try:
-        pipeline = PipelineModel.load(str(versions.location / version["folders"][0]))
+        pipeline = PipelineModel.load(str(versions.location / saved["folders"][0]))
     except (PySparkException, Py4JJavaError) as error:
         raise MissingModelError(f"The model at {versions.location} cannot be read") from error
-    notes = version["notes"]
-    return ChurnModel(pipeline, tuple(notes["features"]), Boosting(**notes["settings"]))
+    notes = saved["notes"]
+    settings = Boosting(**notes["settings"])
+    return ChurnModel(pipeline, tuple(notes["features"]), settings, tuple(notes.get("vintage", ())))
 
 
 def saved_nodes(spark: SparkSession, folder: str, name: str = MODEL) -> DataFrame:

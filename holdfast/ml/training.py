@@ -1,5 +1,7 @@
 """The training job, and the reports that are drawn from its predictions."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,20 +14,29 @@ from holdfast.ml.features import MODEL_FEATURES, training_frame
 from holdfast.ml.metrics import class_scores, probability_scores
 from holdfast.ml.model import (
     DEFAULT_BOOSTING,
+    MODEL,
     PROBABILITY,
     Boosting,
     ChurnModel,
     fit_model,
     has_model,
+    load_model,
     predicted,
     write_model,
 )
 from holdfast.ml.splits import TEST, Examples, Split, hold_out
 from holdfast.operators.concurrency import run_concurrently
 from holdfast.operators.reshape import constants, stack
-from holdfast.plans.mart import MART, fct_customer_kpis, read_mart
-from holdfast.sources.scratch import job_folder
+from holdfast.plans.mart import (
+    DatedMart,
+    fct_customer_kpis,
+    mart_of,
+    published_mart,
+    require_source,
+)
+from holdfast.sources.scratch import job_folder, scratch_folder
 from holdfast.sources.tables import Table, publish
+from holdfast.sources.versions import Versions
 
 PREDICTIONS = "model_predictions"
 EVALUATION = "model_evaluation"
@@ -34,16 +45,23 @@ CALIBRATION_BINS = 10
 
 
 def train_model(
-    mart: DataFrame, warehouse: str, settings: Boosting = DEFAULT_BOOSTING
+    mart: DataFrame,
+    warehouse: str,
+    settings: Boosting = DEFAULT_BOOSTING,
+    features: Sequence[str] = MODEL_FEATURES,
+    vintage: tuple = (),
 ) -> DataFrame:
     """Fit the model on four fifths of the labelled customers and evaluate it on the others.
 
     The model, its predictions for all labelled customers and the evaluation, which is also
     returned, replace those under ``warehouse``. The model comes last, so none is used untested.
     """
-    spark, frame = mart.sparkSession, training_frame(mart, ["plan", *MODEL_FEATURES])
+    usable = {name for name, kind in mart.dtypes if kind in ("bigint", "double")} | {"plan"}
+    if unusable := [name for name in features if name not in usable]:
+        raise ValueError(f"Neither the plan nor a measure of the mart: {', '.join(unusable)}")
+    spark, frame = mart.sparkSession, training_frame(mart, [*dict.fromkeys(["plan", *features])])
     split = hold_out(Examples.of(frame))
-    model = fit_model(split.train, settings)
+    model = replace(fit_model(split.train, settings, features), vintage=vintage)
     evaluation, put_in_use = run_concurrently(
         spark,
         lambda: _publish_evaluation(model, frame, split, warehouse),
@@ -73,25 +91,50 @@ def _publish_evaluation(
 
 
 def train_on_published_mart(
-    spark: SparkSession, warehouse: str, settings: Boosting = DEFAULT_BOOSTING
+    spark: SparkSession,
+    warehouse: str,
+    settings: Boosting = DEFAULT_BOOSTING,
+    features: Sequence[str] = MODEL_FEATURES,
 ) -> DataFrame:
     """Train, evaluate and save the churn model from the mart that is already published."""
-    return train_model(read_mart(spark, warehouse), warehouse, settings)
+    mart = published_mart(spark, job_folder(spark, warehouse))
+    return train_model(mart.rows, warehouse, settings, features, mart.vintage)
 
 
-def trained_warehouse(spark: SparkSession, source: str, target: str | None) -> str:
-    """The folder of a job that needs the mart and the model, once it holds both.
+def trained_warehouse(
+    spark: SparkSession, source: str, target: str | None, as_of: date = DEFAULT_AS_OF
+) -> str:
+    """The folder of a job that needs the model, once it holds one.
 
-    What is published under ``target`` is used as it is; what is missing is built from ``source``.
+    The model in use under ``target`` is kept; a missing one is trained on the mart of ``source``.
     """
     warehouse = job_folder(spark, target)
-    if not Table(spark, warehouse, MART).exists():
-        fct_customer_kpis(spark, source, warehouse)
     if not has_model(spark, warehouse):
-        train_on_published_mart(spark, warehouse)
+        mart = mart_of(spark, source, warehouse, as_of)
+        train_model(mart.rows, warehouse, vintage=mart.vintage)
+    return warehouse
+
+
+def evaluated_warehouse(spark: SparkSession, source: str, target: str | None) -> str:
+    """:func:`trained_warehouse` for reports on the model's customers, who must be of ``source``."""
+    warehouse = trained_warehouse(spark, source, target)
+    require_source(spark, source, warehouse)
     return warehouse
 
 
+def model_of_the_time(spark: SparkSession, warehouse: str, mart: DatedMart) -> ChurnModel:
+    """The latest saved model that knows nothing later than ``mart`` does.
+
+    If there is none, one is trained on ``mart``, and put in use only if that displaces no other.
+    """
+    for saved in Versions(spark, warehouse, MODEL).history():
+        if tuple(saved["notes"].get("vintage", ())) <= mart.vintage:
+            return load_model(spark, warehouse, version=saved["number"])
+    folder = scratch_folder(spark) if has_model(spark, warehouse) else warehouse
+    train_model(mart.rows, folder, vintage=mart.vintage)
+    return load_model(spark, folder)
+
+
 def held_out_predictions(spark: SparkSession, warehouse: str) -> DataFrame:
     """The customers that the saved model never saw, with the inputs they had at training time."""
     return Table(spark, warehouse, PREDICTIONS).read().where(F.col("split") == TEST)
@@ -109,28 +152,29 @@ def churn_model_train(
     target: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     settings: Boosting = DEFAULT_BOOSTING,
+    features: Sequence[str] = MODEL_FEATURES,
 ) -> DataFrame:
     """Publish the mart, train and save the churn model, and report how it does on the hold-out."""
     warehouse = job_folder(spark, target)
     fct_customer_kpis(spark, source, warehouse, as_of)
-    return train_on_published_mart(spark, warehouse, settings)
+    return train_on_published_mart(spark, warehouse, settings, features)
 
 
 def holdout_predictions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The model's probability and prediction for every labelled customer, for error analysis."""
-    predictions = Table(spark, trained_warehouse(spark, source, target), PREDICTIONS).read()
+    predictions = Table(spark, evaluated_warehouse(spark, source, target), PREDICTIONS).read()
     return predictions.select("customer_id", LABEL, "split", PROBABILITY, "predicted")
 
 
 def model_quality_by_plan(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Hold-out accuracy, F1 and AUC within each plan, where revenue no longer tells much."""
-    warehouse = trained_warehouse(spark, source, target)
+    warehouse = evaluated_warehouse(spark, source, target)
     return probability_scores(held_out_predictions(spark, warehouse), ["plan"])
 
 
 def score_calibration(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Predicted against observed churn on the hold-out, before and after undoing class weights."""
-    warehouse = trained_warehouse(spark, source, target)
+    warehouse = evaluated_warehouse(spark, source, target)
     sizes = Table(spark, warehouse, PREDICTIONS).notes
     probability = F.col(PROBABILITY)
     corrected = unbalanced(probability, sizes["train_churned"], sizes["train_retained"])

@@ -48,6 +48,22 @@ def running_totals(
     )
 
 
+def top_per_group(
+    rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], size: int
+) -> DataFrame:
+    """The first ``size`` rows of each group by a unique ``order``, with their ``position`` from 1.
+
+    Up to a limit, Spark cuts each input partition down to ``size`` rows a group before it shuffles.
+    Beyond that it would sort a whole group in one task, so the rows are numbered by ranges instead.
+    """
+    if size <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        return rows.withColumn("position", position).where(F.col("position") <= size)
+    counted = running_totals(rows.withColumn("rows", F.lit(1)), within, order, ["rows"])
+    position = (F.col("rows_before") + 1).cast("int").alias("position")
+    return counted.where(F.col("rows_before") < size).select(*rows.columns, position)
+
+
 def ranked_values(rows: DataFrame, within: Sequence[str], **tallies: Column) -> DataFrame:
     """One row per group and distinct ``value`` with its count ``n``, ``n_before``, ``n_total``.
 

@@ -50,6 +50,16 @@ def overwrite_where(rows: DataFrame, condition: Column, column: str, value: Colu
     return rows.withColumn(column, F.when(condition, value).otherwise(F.col(column)))
 
 
+def overwrite_from(
+    rows: DataFrame, changes: DataFrame, key: str, values: Mapping[str, Column]
+) -> DataFrame:
+    """Set the named columns to ``values`` of any row of ``changes`` with the same ``key``."""
+    new = F.struct(*(value.alias(name) for name, value in values.items())).alias("_new")
+    joined, found = rows.join(changes.select(key, new), key, "left"), F.col("_new")
+    updated = {n: F.when(found.isNull(), F.col(n)).otherwise(found[n]) for n in values}
+    return joined.withColumns(updated).select(rows.columns)
+
+
 def mark_changes(after: DataFrame, before: DataFrame, key: str) -> DataFrame:
     """``after`` with ``change``: ``inserted``, ``updated`` or ``unchanged`` since ``before``.
 

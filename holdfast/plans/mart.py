@@ -4,10 +4,12 @@ Tickets and usage are reduced to one row per customer before any join, and each
 on the map side, so an account with a third of all logs weighs no more than any other.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +18,15 @@ from holdfast import DEFAULT_AS_OF
 from holdfast.functions.dates import days_between, days_since
 from holdfast.functions.numbers import or_zero, ratio
 from holdfast.plans import staging
-from holdfast.sources.inputs import RawTables, in_catalog, read_raw
-from holdfast.sources.scratch import job_folder
-from holdfast.sources.tables import Table, publish
+from holdfast.sources.inputs import RawTables, SourceError, in_catalog, read_raw
+from holdfast.sources.scratch import job_folder, materialize
+from holdfast.sources.tables import Table, export
 
+log = logging.getLogger(__name__)
+
+# The latest mart is a plain folder for other tools; the jobs here read its numbered versions.
 MART = "fct_customer_kpis"
+MART_VERSIONS = "kpi_versions"
 MART_SCHEMA = """
     customer_id string, company_name string, plan string, mrr double, contract_date date,
     customer_tenure_days bigint, total_tickets bigint, total_critical_tickets bigint,
@@ -38,6 +44,21 @@ RECENT_DAYS = 30
 FINANCIAL_FEATURES = ("financeiro", "nfe")
 
 USAGE_SUMMARY_KEY = ("customer_id", "feature_used")
+SUMMARY_SUMS = ("n_logs", "n_timed", "minutes")
+
+
+class DatedMart(NamedTuple):
+    """A mart, the delivered ``batches`` that it includes, and its ``version`` if published."""
+
+    rows: DataFrame
+    as_of: date
+    batches: tuple[int, ...] = ()
+    version: int | None = None
+
+    @property
+    def vintage(self) -> tuple[int, str]:
+        """Sorts marts by how much they know; a model is as old as the mart that it learned from."""
+        return len(self.batches), self.as_of.isoformat()
 
 
 def is_critical() -> Column:
@@ -78,7 +99,7 @@ def as_summaries(usage: DataFrame) -> DataFrame:
 
 def combine_summaries(summaries: DataFrame, by: Sequence[str] = USAGE_SUMMARY_KEY) -> DataFrame:
     """Add up the usage summaries that agree on ``by``."""
-    sums = (F.sum(name).alias(name) for name in ("n_logs", "n_timed", "minutes"))
+    sums = (F.sum(name).alias(name) for name in SUMMARY_SUMS)
     return summaries.groupBy(*by).agg(*sums, F.max("last_used").alias("last_used"))
 
 
@@ -99,28 +120,44 @@ def measure_usage(summaries: DataFrame) -> DataFrame:
     )
 
 
-def kpi_columns(as_of: Column) -> list[Column]:
-    """The mart's measures, for customers left-joined to their ticket and usage measures."""
-    n_tickets, n_logins = or_zero("total_tickets"), or_zero("total_logins")
-    since_login = days_since("last_login_date", as_of)
-    since_ticket = days_since("last_ticket_date", as_of)
-    measures = {
-        "customer_tenure_days": days_between("contract_date", as_of),
-        "total_tickets": n_tickets,
+def ticket_kpis(as_of: Column) -> dict[str, Column]:
+    """The mart's support columns, from ticket measures that are null where there are none."""
+    return {
+        "total_tickets": or_zero("total_tickets"),
         "total_critical_tickets": or_zero("total_critical_bug_tickets"),
         "tickets_last_30d": or_zero("total_tickets_last_30d"),
         "critical_ticket_ratio": or_zero("critical_ticket_ratio"),
-        "total_logins": n_logins,
+        "days_since_last_ticket": days_since("last_ticket_date", as_of),
+    }
+
+
+def usage_kpis(as_of: Column) -> dict[str, Column]:
+    """The mart's usage columns, from usage measures that are null where there are none."""
+    return {
+        "total_logins": or_zero("total_logins"),
         "total_minutes": or_zero("total_minutes_on_platform"),
         "avg_session_minutes": or_zero("avg_minutes_per_session"),
         "distinct_features_used": or_zero("distinct_features_used"),
         "used_financial_features_flag": or_zero("used_financial_features_flag"),
-        "days_since_last_login": since_login,
-        "days_since_last_ticket": since_ticket,
-        "days_since_last_interaction": F.least(since_login, since_ticket),
-        "tickets_per_login": ratio(n_tickets, n_logins),
+        "days_since_last_login": days_since("last_login_date", as_of),
+    }
+
+
+def joint_kpis(kpis: Mapping[str, Column]) -> dict[str, Column]:
+    """The mart's columns that combine a support column with a usage column."""
+    recencies = kpis["days_since_last_login"], kpis["days_since_last_ticket"]
+    return {
+        "days_since_last_interaction": F.least(*recencies),
+        "tickets_per_login": ratio(kpis["total_tickets"], kpis["total_logins"]),
     }
-    return [column.alias(name) for name, column in measures.items()]
+
+
+def kpi_columns(as_of: Column) -> list[Column]:
+    """The mart's measures in order, for customers left-joined to ticket and usage measures."""
+    kpis = ticket_kpis(as_of) | usage_kpis(as_of)
+    kpis |= joint_kpis(kpis) | {"customer_tenure_days": days_between("contract_date", as_of)}
+    names = (column.split()[0] for column in MART_SCHEMA.split(","))
+    return [kpis[name].alias(name) for name in names if name in kpis]
 
 
 def build_mart(
@@ -157,7 +194,7 @@ def open_mart(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) ->
 
     In the view Spark skips usage and tickets if none of their measures is used.
     """
-    published = Table(spark, source, MART)
+    published = mart_table(spark, source)
     if not in_catalog(source) and published.notes.get("as_of") == as_of.isoformat():
         return published.read()
     return mart_from_raw(read_raw(spark, source), as_of)
@@ -165,23 +202,68 @@ def open_mart(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) ->
 
 def open_accounts(spark: SparkSession, source: str) -> DataFrame:
     """:func:`open_mart` for jobs that need only what no date affects: plan, revenue and label."""
-    if not in_catalog(source) and Table(spark, source, MART).exists():
+    if not in_catalog(source) and mart_table(spark, source).exists():
         return read_mart(spark, source)
     return staging.labelled_customers(spark, source)
 
 
-def publish_mart(mart: DataFrame, warehouse: str, as_of: date, **notes) -> DataFrame:
-    """Replace the published mart, recording the date that it describes."""
-    return publish(mart, warehouse, MART, as_of=as_of.isoformat(), **notes)
+def mart_table(spark: SparkSession, warehouse: str) -> Table:
+    return Table(spark, warehouse, MART_VERSIONS)
+
+
+def publish_mart(
+    mart: DataFrame, warehouse: str, as_of: date, source: str | None = None, **notes
+) -> DataFrame:
+    """Replace the published mart, recording its date and the source that it is built from."""
+    origin = {"as_of": as_of.isoformat(), "source": source and str(source).rstrip("/")}
+    published = mart_table(mart.sparkSession, warehouse).replace(mart, **origin, **notes)
+    export(published, warehouse, MART)
+    return published
 
 
 def read_mart(spark: SparkSession, warehouse: str) -> DataFrame:
-    return Table(spark, warehouse, MART).read()
+    return mart_table(spark, warehouse).read()
 
 
-def mart_date(spark: SparkSession, warehouse: str) -> date:
-    """The as-of date of the published mart."""
-    return date.fromisoformat(Table(spark, warehouse, MART).notes["as_of"])
+def published_mart(spark: SparkSession, warehouse: str, version: dict | None = None) -> DatedMart:
+    """The latest published mart, or the given ``version`` of it."""
+    table = mart_table(spark, warehouse)
+    version = version or table.current()
+    rows, notes = table.read(version), version["notes"]
+    batches = tuple(map(int, notes.get("batches", ())))
+    return DatedMart(rows, date.fromisoformat(notes["as_of"]), batches, version["number"])
+
+
+def require_source(spark: SparkSession, source: str, warehouse: str) -> None:
+    """Stop if the published mart is of another source. Naming the warehouse itself accepts any."""
+    built_from = mart_table(spark, warehouse).notes.get("source")
+    if built_from and str(source).rstrip("/") not in (built_from, warehouse.rstrip("/")):
+        raise SourceError(
+            f"The mart in {warehouse} was built from {built_from}, not from {source}; "
+            "name that source, or rebuild the mart first"
+        )
+
+
+def mart_of(
+    spark: SparkSession, source: str, warehouse: str, as_of: date, hindsight: bool = True
+) -> DatedMart:
+    """The mart of ``source`` as it was last published in ``warehouse`` for that date.
+
+    Without ``hindsight`` it is the one of that date with the fewest deliveries taken in. If there
+    is none, it is built from the raw tables, and published only if that displaces no other mart.
+    """
+    table = mart_table(spark, warehouse)
+    if not table.exists():
+        publish_mart(mart_from_raw(read_raw(spark, source), as_of), warehouse, as_of, source)
+    require_source(spark, source, warehouse)
+    wanted = {"as_of": as_of.isoformat(), "source": table.notes["source"]}.items()
+    versions = (version for version in table.history() if wanted <= version["notes"].items())
+    if not hindsight:
+        versions = iter(sorted(versions, key=lambda v: len(v["notes"].get("batches", ()))))
+    if version := next(versions, None):
+        return published_mart(spark, warehouse, version)
+    log.warning("%s holds no mart as of %s; deriving one from %s", warehouse, as_of, source)
+    return DatedMart(materialize(mart_from_raw(read_raw(spark, source), as_of)), as_of)
 
 
 def ticket_features(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -199,4 +281,4 @@ def fct_customer_kpis(
 ) -> DataFrame:
     """Build the customer KPI mart, publish it under ``target`` and return the published rows."""
     mart = mart_from_raw(read_raw(spark, source), as_of)
-    return publish_mart(mart, job_folder(spark, target), as_of)
+    return publish_mart(mart, job_folder(spark, target), as_of, source)

@@ -6,19 +6,25 @@ records into those and rebuilds the mart from them. Every row of the mart is rew
 every customer's day counts move with the as-of date.
 """
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import DEFAULT_AS_OF
-from holdfast.ingest.backlog import Sink, take_in
-from holdfast.ingest.merges import VERSION, merge_tickets, merge_versions
+from holdfast.ingest.backlog import Sink, Taken, take_in
+from holdfast.ingest.merges import WINNERS
 from holdfast.ingest.records import accepted_rows
 from holdfast.operators.concurrency import run_concurrently
 from holdfast.plans import staging
-from holdfast.plans.mart import MART, build_mart, combine_summaries, publish_mart, summarise_usage
-from holdfast.sources.inputs import RawTables, read_raw, read_source
+from holdfast.plans.mart import (
+    build_mart,
+    combine_summaries,
+    mart_table,
+    publish_mart,
+    require_source,
+    summarise_usage,
+)
+from holdfast.sources.inputs import VERSION, RawTables, has_table, read_raw, read_source
 from holdfast.sources.schemas import CUSTOMERS, LABELS, LANDING, TICKETS, USAGE
 from holdfast.sources.scratch import job_folder
 from holdfast.sources.tables import MissingTableError, Table
@@ -27,16 +33,11 @@ from holdfast.sources.tables import MissingTableError, Table
 DEFAULT_REFRESH_DATE = date(2024, 2, 20)
 
 
-def merge_usage(table: Table, raw: DataFrame, **notes) -> None:
-    """Add raw usage rows to the stored summaries, without reading those."""
-    table.append(summarise_usage(staging.clean_usage(raw)), fold=combine_summaries, **notes)
-
-
 class MartState:
     """The four tables from which the mart of any date can be built."""
 
     def __init__(self, spark: SparkSession, warehouse: str):
-        folder = f"{warehouse}/refresh_state"
+        self.folder = folder = f"{warehouse}/refresh_state"
         self.spark = spark
         self.customers = Table(spark, folder, "customers")
         self.labels = Table(spark, folder, "labels")
@@ -45,11 +46,10 @@ class MartState:
 
     def reset(self, raw: RawTables) -> None:
         """Start over from whole raw tables."""
-        tickets = staging.mergeable_tickets(staging.earliest_copies(raw.tickets))
         run_concurrently(
             self.spark,
             lambda: self.usage.replace(summarise_usage(staging.clean_usage(raw.usage))),
-            lambda: self.tickets.replace(tickets),
+            lambda: self.tickets.replace(staging.earliest_copies(raw.tickets)),
             lambda: self.customers.replace(raw.customers),
             lambda: self.labels.replace(raw.labels),
         )
@@ -57,19 +57,33 @@ class MartState:
     def mart(self, as_of: date) -> DataFrame:
         customers = staging.clean_customers(self.customers.read())
         labels = staging.clean_labels(self.labels.read())
-        return build_mart(customers, self.tickets.read(), self.usage.read(), labels, as_of)
+        tickets = self.tickets.read().select(staging.ticket_columns())
+        return build_mart(customers, tickets, self.usage.read(), labels, as_of)
 
 
 def is_refreshable(spark: SparkSession, warehouse: str) -> bool:
     """Whether the published mart was built from the refresh state that lies next to it."""
-    return "batches" in Table(spark, warehouse, MART).notes
+    return "batches" in mart_table(spark, warehouse).notes
 
 
-def publish_refreshable_mart(raw: RawTables, warehouse: str, as_of: date) -> DataFrame:
+def publish_refreshable_mart(
+    spark: SparkSession, source: str, warehouse: str, as_of: date
+) -> DataFrame:
     """Build the mart in full, and keep the state that :func:`refresh_mart` continues from."""
-    state = MartState(raw.customers.sparkSession, warehouse)
-    state.reset(raw)
-    return publish_mart(state.mart(as_of), warehouse, as_of, batches={})
+    state = MartState(spark, warehouse)
+    state.reset(read_raw(spark, source))
+    return publish_mart(state.mart(as_of), warehouse, as_of, source, batches=[])
+
+
+def make_refreshable(spark: SparkSession, source: str, warehouse: str, as_of: date) -> None:
+    """Publish a refreshable mart of ``source`` unless there is one; another's is an error.
+
+    A source that holds nothing but deliveries may continue any mart.
+    """
+    if not is_refreshable(spark, warehouse):
+        publish_refreshable_mart(spark, source, warehouse, as_of)
+    elif has_table(spark, source, CUSTOMERS):
+        require_source(spark, source, warehouse)
 
 
 def refresh_mart(landing: DataFrame, warehouse: str, as_of: date) -> DataFrame:
@@ -82,23 +96,23 @@ def refresh_mart(landing: DataFrame, warehouse: str, as_of: date) -> DataFrame:
         raise MissingTableError(f"{warehouse} holds no mart that was published for refreshing")
     state = MartState(spark, warehouse)
 
-    def sink(table: Table, merge: Callable, raw_table: str, *extra: str) -> Sink:
-        def write(checked: DataFrame, marks: dict) -> None:
-            merge(table, accepted_rows(checked, raw_table, *extra), batches=marks)
+    def sink(table: Table, name: str) -> Sink:
+        def write(checked: DataFrame, taken: Taken) -> None:
+            rows = accepted_rows(checked, name, *VERSION)
+            if name == USAGE:
+                summaries = summarise_usage(staging.clean_usage(rows))
+                table.merge(summaries, combine_summaries, batches=taken)
+            else:
+                table.merge(rows, WINNERS[name], batches=taken)
 
         return Sink(table.notes.get("batches", {}), write)
 
-    take_in(
-        landing,
-        [
-            sink(state.usage, merge_usage, USAGE),
-            sink(state.tickets, merge_tickets, TICKETS),
-            sink(state.customers, merge_versions, CUSTOMERS, *VERSION),
-            sink(state.labels, merge_versions, LABELS, *VERSION),
-        ],
+    tables = state.usage, state.tickets, state.customers, state.labels
+    take_in(landing, map(sink, tables, (USAGE, TICKETS, CUSTOMERS, LABELS)), state.folder)
+    source, applied = mart_table(spark, warehouse).notes["source"], state.usage.notes
+    return publish_mart(
+        state.mart(as_of), warehouse, as_of, source, batches=[*applied.get("batches", ())]
     )
-    applied = state.usage.notes.get("batches", {})
-    return publish_mart(state.mart(as_of), warehouse, as_of, batches=applied)
 
 
 def kpi_incremental_refresh(
@@ -114,6 +128,5 @@ def kpi_incremental_refresh(
     as of ``start_as_of``.
     """
     target = job_folder(spark, target)
-    if not is_refreshable(spark, target):
-        publish_refreshable_mart(read_raw(spark, source), target, start_as_of)
+    make_refreshable(spark, source, target, start_as_of)
     return refresh_mart(read_source(spark, source, LANDING), target, as_of)

@@ -155,4 +155,4 @@ def kpi_snapshot_backfill(
     written = table.notes.get("dates", [])
     if missing := [day for day in dates if day.isoformat() not in written]:
         write_snapshots(spark, source, target, missing)
-    return table.read().where(F.col("as_of").isin(dates))
+    return table.read_partitions(dates)

@@ -31,8 +31,7 @@ INVALID_MRR = "Inválido"
 CUSTOMER_ID_PREFIX = "cli"
 
 # The copy of a ticket that sorts first by these raw columns, nulls first, is the one that counts.
-TICKET_TIE_BREAKS = ("tipo_chamado", "prioridade")
-TICKET_PRECEDENCE = ("data_abertura", "id_cliente", *TICKET_TIE_BREAKS)
+TICKET_PRECEDENCE = ("data_abertura", "id_cliente", "tipo_chamado", "prioridade")
 
 USAGE_NAMES = {
     "id_log": "usage_log_id",
@@ -108,11 +107,6 @@ def clean_tickets(raw: DataFrame) -> DataFrame:
     return earliest_copies(raw).select(ticket_columns())
 
 
-def mergeable_tickets(raw: DataFrame) -> DataFrame:
-    """Staged ticket rows that keep the raw text needed to rank them against later copies."""
-    return raw.select(*ticket_columns(), *TICKET_TIE_BREAKS)
-
-
 def clean_usage(raw: DataFrame) -> DataFrame:
     """Keep the logs whose customer id is well formed, known or not. Resent logs all stay."""
     return raw.where(keeps_log()).select(*USAGE_NAMES).withColumnsRenamed(USAGE_NAMES)

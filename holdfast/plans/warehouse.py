@@ -1,6 +1,6 @@
 """The transformation run: four staging relations and the mart, published in dependency order."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +14,16 @@ from holdfast.plans.mart import MART, as_summaries, build_mart, publish_mart
 from holdfast.sources.files import Location
 from holdfast.sources.inputs import RawTables, read_raw
 from holdfast.sources.scratch import job_folder
-from holdfast.sources.tables import Table, publish
+from holdfast.sources.tables import EXPORT_SHELF, Table, export
 
 
 def publish_warehouse(
-    raw: RawTables, target: str, as_of: date, views: Collection[str] = ()
+    raw: RawTables, source: str, target: str, as_of: date, views: Collection[str] = ()
 ) -> dict[str, DataFrame]:
     """Publish the staging relations side by side, then the mart from what was published.
 
-    Staging relations named in ``views`` become views of the session and are not stored. For
-    ``stg_usage``, which only filters and renames, that spares a copy of the largest table.
+    Each becomes a plain Parquet folder of its name, except that those in ``views`` become views of
+    the session. For ``stg_usage``, which only filters and renames, that spares a large copy.
     """
     staged = {
         "stg_customers": staging.clean_customers(raw.customers),
@@ -36,23 +36,54 @@ def publish_warehouse(
 
     def publish_relation(name: str) -> DataFrame:
         if name not in views:
-            return publish(staged[name], target, name)
+            return export(staged[name], target, name)
         staged[name].createOrReplaceTempView(name)
         return staged[name]
 
     published = map_concurrently(raw.customers.sparkSession, publish_relation, staged)
     customers, tickets, usage, labels = published
     mart = build_mart(customers, tickets, as_summaries(usage), labels, as_of)
-    return {**dict(zip(staged, published, strict=True)), MART: publish_mart(mart, target, as_of)}
+    relations = dict(zip(staged, published, strict=True))
+    return relations | {MART: publish_mart(mart, target, as_of, source)}
 
 
-def register_views(spark: SparkSession, warehouse: str) -> list[str]:
-    """Make every table published in ``warehouse`` a view of the session; return their names."""
-    entries = (Table(spark, warehouse, name) for name in Location(spark, warehouse).children())
-    tables = [entry for entry in entries if "schema" in entry.current()]
-    for table in tables:
-        table.read().createOrReplaceTempView(table.name)
-    return [table.name for table in tables]
+def _entries(spark: SparkSession, folder: str) -> list[Table]:
+    return [Table(spark, folder, name) for name in Location(spark, folder).children()]
+
+
+def register_views(spark: SparkSession, warehouse: str) -> None:
+    """Make every table published or exported in ``warehouse`` a view of the session."""
+    for entry in _entries(spark, warehouse):
+        if "schema" in entry.current():
+            entry.read().createOrReplaceTempView(entry.name)
+        elif any(name.startswith("part-") for name in entry.location.children()):
+            spark.read.parquet(str(entry.location)).createOrReplaceTempView(entry.name)
+
+
+def superseded_folders(spark: SparkSession, warehouse: str) -> DataFrame:
+    """List the folders that no current table or model needs, for a retention job to delete.
+
+    Earlier marts and models are among them; keep those whose dates are still to be looked back at.
+    """
+
+    def below(folder: str) -> Iterator[str]:
+        for entry in _entries(spark, folder):
+            if entry.name == EXPORT_SHELF:
+                yield from (str(entry.location / name) for name in entry.location.children())
+            elif entry.exists():
+                yield from entry.unused_folders()
+            elif not (entry.name.startswith("_") or entry.location.is_file()):
+                yield from below(str(entry.location))
+
+    return spark.createDataFrame([[path] for path in below(warehouse)], "folder string")
+
+
+def compact_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """Rewrite a table that many appends have left in small files, and count its rows."""
+    table = Table(spark, warehouse, name)
+    if any("/" in folder for folder in table.current()["folders"]):
+        raise ValueError(f"{name} is partitioned, and each partition is already written whole")
+    return table.replace(table.read(), **table.notes).agg(F.count("*").alias("n_rows"))
 
 
 def query_warehouse(spark: SparkSession, warehouse: str, sql: str) -> DataFrame:
@@ -72,7 +103,8 @@ def warehouse_build(
 
     All sources are checked before anything is replaced.
     """
-    relations = publish_warehouse(read_raw(spark, source), job_folder(spark, target), as_of, views)
+    raw = read_raw(spark, source)
+    relations = publish_warehouse(raw, source, job_folder(spark, target), as_of, views)
     return stack(
         rows.agg(
             F.lit(name).alias("relation"),

@@ -1,6 +1,7 @@
 """Putting the saved model to work: on the portfolio, on entered scenarios, and with reasons.
 
-The jobs here use the mart and the model that are published under ``target``. Whichever is
-missing is first built from ``source``. The ``score_*`` functions never train: without a readable
-model they stop with an error that names its location.
+The jobs here use the model in use under ``target``, and the mart that was published there for
+their ``source`` and ``as_of`` date. Whichever is missing is first built from ``source``; a mart of
+another source is an error. The ``score_*`` functions never train: without a readable model they
+stop with an error that names its location.
 """

@@ -7,6 +7,7 @@ leaf, and explaining a customer is a lookup per leaf, with no shuffle.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from datetime import date
 from math import inf, prod
 from typing import NamedTuple
 
@@ -15,10 +16,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast import DEFAULT_AS_OF
 from holdfast.ml.features import fill_features
 from holdfast.ml.model import PROBABILITY, ChurnModel, load_model, saved_nodes
 from holdfast.ml.training import trained_warehouse
-from holdfast.plans.mart import read_mart
+from holdfast.plans.mart import mart_of
 
 
 class Condition(NamedTuple):
@@ -127,9 +129,12 @@ def explain(model: ChurnModel, nodes: Sequence[Row], customers: DataFrame) -> Da
     )
 
 
-def score_explanations(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def score_explanations(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """How much each input raises or lowers each customer's log-odds of churn, worst first."""
-    warehouse = trained_warehouse(spark, source, target)
+    warehouse = trained_warehouse(spark, source, target, as_of)
     # The number and depth of the trees bound these rows, whatever the model was trained on.
     nodes = saved_nodes(spark, warehouse).collect()
-    return explain(load_model(spark, warehouse), nodes, read_mart(spark, warehouse))
+    mart = mart_of(spark, source, warehouse, as_of)
+    return explain(load_model(spark, warehouse), nodes, mart.rows)

@@ -6,27 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import DEFAULT_AS_OF
-from holdfast.functions.labels import LABEL, is_churned, is_labelled
+from holdfast.functions.labels import is_churned, is_labelled
 from holdfast.functions.numbers import percent
 from holdfast.functions.risk import BAND_NAMES, risk_band, risk_level
-from holdfast.ingest.merges import VERSION, latest_versions
 from holdfast.ingest.records import delivered_rows
-from holdfast.ml.model import PROBABILITY, ChurnModel, has_model, load_model
-from holdfast.ml.training import train_model, trained_warehouse
+from holdfast.ml.model import PROBABILITY, ChurnModel
+from holdfast.ml.training import model_of_the_time
 from holdfast.operators.concurrency import run_concurrently
 from holdfast.operators.reshape import as_rows
-from holdfast.plans.mart import read_mart
-from holdfast.plans.refresh import (
-    DEFAULT_REFRESH_DATE,
-    is_refreshable,
-    publish_refreshable_mart,
-    refresh_mart,
-)
+from holdfast.plans.mart import DatedMart, mart_of
+from holdfast.plans.refresh import DEFAULT_REFRESH_DATE, make_refreshable, refresh_mart
 from holdfast.plans.staging import clean_labels
-from holdfast.scoring.portfolio import remaining_customers
-from holdfast.sources.inputs import read_raw, read_source
-from holdfast.sources.schemas import LABELS, LANDING
+from holdfast.scoring.portfolio import SCORES, assess, publish_scores
+from holdfast.sources.inputs import VERSION, has_table, latest_versions, read_source
+from holdfast.sources.schemas import CUSTOMERS, LABELS, LANDING
 from holdfast.sources.scratch import job_folder
+from holdfast.sources.tables import Table
 
 
 def compare_risk(model: ChurnModel, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -63,7 +58,7 @@ def backtest(assessed: DataFrame, outcomes: DataFrame) -> DataFrame:
             "mean_probability": F.avg(F.when(inside, F.col(PROBABILITY))),
         }
 
-    checked = assessed.drop(LABEL).join(outcomes.where(is_labelled()), "customer_id")
+    checked = assessed.join(outcomes.where(is_labelled()), "customer_id")
     return checked.agg(
         as_rows(map(line, BAND_NAMES)),
         F.count("*").alias("total_customers"),
@@ -71,6 +66,19 @@ def backtest(assessed: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def scores_of_the_time(spark: SparkSession, warehouse: str, mart: DatedMart) -> DataFrame:
+    """The scores that were published for ``mart``, or that would have been if there are none.
+
+    Scores of that date that owe anything to later deliveries are left alone and not used.
+    """
+    table = Table(spark, warehouse, SCORES)
+    origin = table.notes.get(mart.as_of.isoformat())
+    if origin and origin["mart"] == mart.version and tuple(origin["vintage"]) <= mart.vintage:
+        return table.read_partitions([mart.as_of])
+    model = model_of_the_time(spark, warehouse, mart)
+    return assess(model, mart.rows) if origin else publish_scores(model, mart, warehouse)
+
+
 def risk_band_changes(
     spark: SparkSession,
     source: str,
@@ -80,28 +88,34 @@ def risk_band_changes(
 ) -> DataFrame:
     """Refresh the mart from the deliveries and tell whose churn risk this moved to a higher band.
 
-    If ``target`` holds no refreshable mart, one is first built as of ``start_as_of``. A missing
-    model is trained on the mart as it was before the refresh.
+    The refreshed mart is compared with the one that was published as of ``start_as_of``, which is
+    built first if ``target`` holds no refreshable mart. Both are scored with the model of that
+    earlier time, so it does not matter whether the refresh has run before.
     """
     warehouse = job_folder(spark, target)
-    if not is_refreshable(spark, warehouse):
-        publish_refreshable_mart(read_raw(spark, source), warehouse, start_as_of)
-    before = read_mart(spark, warehouse)
-
-    def saved_model() -> ChurnModel:
-        if not has_model(spark, warehouse):
-            train_model(before, warehouse)
-        return load_model(spark, warehouse)
-
-    landing = read_source(spark, source, LANDING)
+    make_refreshable(spark, source, warehouse, start_as_of)
+    raw_source = source if has_table(spark, source, CUSTOMERS) else warehouse
+    before = mart_of(spark, raw_source, warehouse, start_as_of, hindsight=False)
     model, after = run_concurrently(
-        spark, saved_model, lambda: refresh_mart(landing, warehouse, as_of)
+        spark,
+        lambda: model_of_the_time(spark, warehouse, before),
+        lambda: refresh_mart(read_source(spark, source, LANDING), warehouse, as_of),
     )
-    return compare_risk(model, before, after)
+    return compare_risk(model, before.rows, after)
+
 
+def score_backtest(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Check the risk bands published for a date against the labels delivered afterwards.
 
-def score_backtest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Check the remaining customers' risk bands against the labels delivered afterwards."""
-    assessed = remaining_customers(spark, trained_warehouse(spark, source, target))
-    delivered = delivered_rows(read_source(spark, source, LANDING), LABELS, *VERSION)
-    return backtest(assessed, clean_labels(latest_versions(delivered)))
+    The customers are those who had not left by the mart of that date, whatever has been refreshed
+    or trained since.
+    """
+    warehouse = job_folder(spark, target)
+    mart = mart_of(spark, source, warehouse, as_of, hindsight=False)
+    scores = scores_of_the_time(spark, warehouse, mart)
+    remaining = scores.join(mart.rows.where(~is_churned()), "customer_id", "left_semi")
+    later = read_source(spark, source, LANDING).where(~F.col("batch_no").isin(*mart.batches))
+    outcomes = clean_labels(latest_versions(delivered_rows(later, LABELS, *VERSION)))
+    return backtest(remaining.select("customer_id", PROBABILITY, "risk_band"), outcomes)

@@ -1,15 +1,19 @@
 """Churn risk for every customer, and what account managers and finance need from it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast import DEFAULT_AS_OF
 from holdfast.functions.labels import is_churned
 from holdfast.functions.numbers import total
 from holdfast.functions.risk import BAND_NAMES, risk_columns
 from holdfast.ml.model import PROBABILITY, ChurnModel, load_model
 from holdfast.ml.training import trained_warehouse
+from holdfast.operators.ranking import top_per_group
 from holdfast.operators.reshape import as_rows
-from holdfast.plans.mart import mart_date, read_mart
+from holdfast.plans.mart import DatedMart, mart_of, published_mart
 from holdfast.sources.tables import Table
 
 SCORES = "customer_scores"
@@ -20,12 +24,10 @@ def assess(model: ChurnModel, rows: DataFrame) -> DataFrame:
     return model.score(rows).withColumns(risk_columns(F.col(PROBABILITY)))
 
 
-def score_portfolio(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Score the published mart with the saved model, replacing the scores of the mart's date."""
-    model, mart = load_model(spark, warehouse), read_mart(spark, warehouse)
-    as_of = mart_date(spark, warehouse)
-    scores = assess(model, mart).select(
-        F.lit(as_of).alias("as_of"),
+def publish_scores(model: ChurnModel, mart: DatedMart, warehouse: str) -> DataFrame:
+    """Replace the scores of the mart's date, noting which mart and how old a model gave them."""
+    scores = assess(model, mart.rows).select(
+        F.lit(mart.as_of).alias("as_of"),
         "customer_id",
         "plan",
         "mrr",
@@ -34,14 +36,23 @@ def score_portfolio(spark: SparkSession, warehouse: str) -> DataFrame:
         "risk_band",
         "recommended_action",
     )
-    table = Table(spark, warehouse, SCORES)
-    table.replace_partitions(scores, "as_of", [as_of])
-    return table.read().where(F.col("as_of") == as_of).drop("as_of")
+    table = Table(scores.sparkSession, warehouse, SCORES)
+    origin = {mart.as_of.isoformat(): {"mart": mart.version, "vintage": model.vintage}}
+    table.replace_partitions(scores, "as_of", [mart.as_of], **origin)
+    return table.read_partitions([mart.as_of]).drop("as_of")
 
 
-def remaining_customers(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The assessed mart rows of the customers that are not known to have left."""
-    return assess(load_model(spark, warehouse), read_mart(spark, warehouse).where(~is_churned()))
+def score_portfolio(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Score the published mart with the saved model, replacing the scores of the mart's date."""
+    return publish_scores(load_model(spark, warehouse), published_mart(spark, warehouse), warehouse)
+
+
+def model_and_mart(
+    spark: SparkSession, source: str, target: str | None, as_of: date
+) -> tuple[ChurnModel, DataFrame]:
+    """The model in use under ``target``, and the rows of the mart of that source and date."""
+    warehouse = trained_warehouse(spark, source, target, as_of)
+    return load_model(spark, warehouse), mart_of(spark, source, warehouse, as_of).rows
 
 
 def revenue_by_band(assessed: DataFrame) -> DataFrame:
@@ -65,19 +76,18 @@ def revenue_by_band(assessed: DataFrame) -> DataFrame:
     )
 
 
-def worklist(assessed: DataFrame, size: int) -> DataFrame:
-    """The ``size`` paying customers of each plan with the most revenue at stake.
+def worklist(model: ChurnModel, mart: DataFrame, size: int) -> DataFrame:
+    """The ``size`` remaining, paying customers of each plan with the most revenue at stake.
 
-    Spark keeps only ``size`` rows a plan from each input partition before it shuffles them. Staging
-    leaves four plans at most, which bounds the broadcast.
+    Staging leaves four plans at most, which bounds the broadcast.
     """
-    paying = assessed.where(F.col("mrr") > 0)
+    paying = mart.where(~is_churned() & (F.col("mrr") > 0))
     per_plan = paying.groupBy("plan").agg(F.count("*").alias("n_candidates"))
-    by_stake = Window.partitionBy("plan").orderBy(F.desc("weighted_mrr"), "customer_id")
+    stake = (F.col("mrr") * F.col(PROBABILITY)).alias("weighted_mrr")
+    stakes = model.score(paying).select("plan", "customer_id", "mrr", PROBABILITY, stake)
     return (
-        paying.withColumn("weighted_mrr", F.col("mrr") * F.col(PROBABILITY))
-        .withColumn("position", F.row_number().over(by_stake))
-        .where(F.col("position") <= size)
+        top_per_group(stakes, ["plan"], [F.desc("weighted_mrr"), "customer_id"], size)
+        .withColumns(risk_columns(F.col(PROBABILITY)))
         .join(F.broadcast(per_plan), "plan")
         .select(
             "plan",
@@ -93,18 +103,29 @@ def worklist(assessed: DataFrame, size: int) -> DataFrame:
     )
 
 
-def portfolio_scoring(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def portfolio_scoring(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Publish a churn probability, risk band and recommended action for every customer."""
-    return score_portfolio(spark, trained_warehouse(spark, source, target))
+    warehouse = trained_warehouse(spark, source, target, as_of)
+    mart = mart_of(spark, source, warehouse, as_of)
+    return publish_scores(load_model(spark, warehouse), mart, warehouse)
 
 
-def revenue_at_risk(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def revenue_at_risk(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """The recurring revenue of the remaining customers by plan and predicted risk band."""
-    return revenue_by_band(remaining_customers(spark, trained_warehouse(spark, source, target)))
+    model, mart = model_and_mart(spark, source, target, as_of)
+    return revenue_by_band(assess(model, mart.where(~is_churned())))
 
 
 def retention_worklist(
-    spark: SparkSession, source: str, target: str | None = None, size: int = 100
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    size: int = 100,
 ) -> DataFrame:
     """The accounts of each plan to contact first, ranked by revenue times churn probability."""
-    return worklist(remaining_customers(spark, trained_warehouse(spark, source, target)), size)
+    return worklist(*model_and_mart(spark, source, target, as_of), size)

@@ -1,17 +1,19 @@
 """Scoring the inputs that account managers enter by hand."""
 
 import math
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast import DEFAULT_AS_OF
 from holdfast.functions.risk import risk_band, risk_columns
 from holdfast.ml.features import MODEL_FEATURES, fill_features
 from holdfast.ml.model import PROBABILITY, ChurnModel, load_model
 from holdfast.ml.training import trained_warehouse
 from holdfast.operators.concurrency import run_concurrently
 from holdfast.operators.skew import salted_join
-from holdfast.plans.mart import read_mart
+from holdfast.scoring.portfolio import model_and_mart
 from holdfast.sources.inputs import read_source
 from holdfast.sources.schemas import SCENARIOS
 from holdfast.sources.scratch import job_folder
@@ -49,6 +51,8 @@ def check_scenarios(scenarios: DataFrame) -> DataFrame:
 
 def answer_scenarios(model: ChurnModel, scenarios: DataFrame) -> DataFrame:
     """One answer per scenario of a table or stream: its risk, or why it was rejected."""
+    if lacking := [name for name in model.features if name not in DEFAULT_INPUTS]:
+        raise ValueError(f"The model in use needs inputs that scenarios lack: {', '.join(lacking)}")
     scored = model.score(check_scenarios(scenarios), inputs=_filled_inputs())
     probability = F.when(F.col("accepted"), F.col(PROBABILITY)).alias(PROBABILITY)
     answers = scored.select("scenario_id", "accepted", "reason", probability)
@@ -79,14 +83,15 @@ def what_if(model: ChurnModel, scenarios: DataFrame, mart: DataFrame) -> DataFra
     Blank inputs keep the customer's own values. Scenarios that name no customer of the mart have
     nothing to compare with and are left out.
     """
+    named = check_scenarios(scenarios).where(F.col("accepted") & F.col("customer_id").isNotNull())
+    asked_about = mart.join(named.select("customer_id").distinct(), "customer_id", "left_semi")
     features = F.struct(*model.features).alias("actual")
-    as_they_are = model.score(fill_features(mart, model.features), "base_probability")
+    as_they_are = model.score(fill_features(asked_about, model.features), "base_probability")
     customers = as_they_are.select("customer_id", "base_probability", features)
-    named = check_scenarios(scenarios).where(F.col("accepted") & F.col("customer_id").isNotNull())
     pairs = salted_join(named, customers, ["customer_id"], "inner")
 
     actual = {name: F.col("actual")[name] for name in model.features}
-    supposed = {name: F.coalesce(name, value) for name, value in actual.items()}
+    supposed = actual | {n: F.coalesce(n, actual[n]) for n in actual if n in DEFAULT_INPUTS}
     scored = model.score(pairs, "scenario_probability", supposed)
     before, after = F.col("base_probability"), F.col("scenario_probability")
     return scored.select(
@@ -117,8 +122,9 @@ def scenario_scoring(spark: SparkSession, source: str, target: str | None = None
     return score_scenarios(spark, source, trained_warehouse(spark, source, target))
 
 
-def what_if_scoring(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def what_if_scoring(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """How a named customer's churn risk would move if the entered inputs were true of it."""
-    warehouse = trained_warehouse(spark, source, target)
-    scenarios = read_source(spark, source, SCENARIOS)
-    return what_if(load_model(spark, warehouse), scenarios, read_mart(spark, warehouse))
+    model, mart = model_and_mart(spark, source, target, as_of)
+    return what_if(model, read_source(spark, source, SCENARIOS), mart)

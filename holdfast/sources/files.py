@@ -36,10 +36,11 @@ class Location:
         entries = fs.listStatus(path) if fs.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self) -> int:
-        """Bytes stored at or below this path."""
-        fs, path = self._resolve()
-        return fs.getContentSummary(path).getLength()
+    def move_to(self, other: "Location") -> None:
+        """Rename this file or folder. An existing destination is an error."""
+        (fs, path), (_, destination) = self._resolve(), other._resolve()
+        if fs.exists(destination) or not fs.rename(path, destination):
+            raise FileExistsError(f"{other} was written by another job in the meantime")
 
     def delete(self) -> None:
         """Only for scratch folders that this process named and wrote itself."""
@@ -56,12 +57,11 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create this file in one step, by renaming a draft. An existing file is an error."""
-        fs, path = self._resolve()
-        draft = path.suffix(f".draft-{uuid.uuid4().hex}")
-        stream = fs.create(draft, False)
+        draft = Location(self.spark, f"{self}.draft-{uuid.uuid4().hex}")
+        fs, path = draft._resolve()
+        stream = fs.create(path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if fs.exists(path) or not fs.rename(draft, path):
-            raise FileExistsError(f"{self} was written by another job in the meantime")
+        draft.move_to(self)

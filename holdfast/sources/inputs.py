@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.concurrency import map_concurrently
+from holdfast.operators.dedup import first_per_key
 from holdfast.sources.files import Location
-from holdfast.sources.schemas import RAW_SCHEMAS, SCHEMAS
+from holdfast.sources.schemas import RAW_SCHEMAS, SCHEMAS, TICKETS
 from holdfast.sources.tables import Table
 
 CATALOG_PREFIX = "catalog:"
 
+# Of two versions of an account the one that is higher in these columns wins. Rows that were
+# never delivered have nulls there and lose to any delivery.
+VERSION = ("batch_no", "record_id")
+
 
 class SourceError(ValueError):
     """An input table is missing or lacks a declared column."""
@@ -56,15 +61,38 @@ def read_raw(spark: SparkSession, source: str) -> RawTables:
     return RawTables(*map_concurrently(spark, lambda n: read_source(spark, source, n), RAW_SCHEMAS))
 
 
+def has_table(spark: SparkSession, source: str, name: str) -> bool:
+    try:
+        read_source(spark, source, name)
+    except SourceError:
+        return False
+    return True
+
+
 def in_catalog(source: str) -> bool:
     return str(source).startswith(CATALOG_PREFIX)
 
 
+def merged_table(spark: SparkSession, folder: str, name: str) -> Table:
+    """Where loads and merges keep accounts, labels or tickets along with their :data:`VERSION`."""
+    return Table(spark, folder, f"{name}_merged")
+
+
+def latest_versions(accounts: DataFrame) -> DataFrame:
+    """The newest raw customer or label row of each account."""
+    return first_per_key(accounts, ["id_cliente"], [F.desc_nulls_last(name) for name in VERSION])
+
+
 def open_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """A table of ``source`` with whatever columns it was stored with."""
+    """A table of ``source`` with whatever columns it was stored with.
+
+    Accounts and labels that were delivered in several versions come in their latest one.
+    """
     if in_catalog(source):
         return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
-    published = Table(spark, source, name)
+    merged, published = merged_table(spark, source, name), Table(spark, source, name)
+    if merged.exists():
+        return merged.read() if name == TICKETS else latest_versions(merged.read())
     if published.exists():
         return published.read()
     files = Location(spark, source) / f"{name}.parquet"

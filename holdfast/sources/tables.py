@@ -1,26 +1,18 @@
 """Published Parquet tables. Spark does all reading and writing; a pointer makes a write count."""
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
-from operator import and_
+import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.operators.dedup import first_per_key
 from holdfast.operators.reshape import no_rows, stack
+from holdfast.sources.files import Location
 from holdfast.sources.versions import Versions
 
-# A table is compacted when it has this many folders. A folder is rewritten only once those after
-# it have grown to the given share of its size, so old rows are copied ever more rarely. Where no
-# rows would be combined, compaction only gathers small files and leaves large folders alone.
-MAX_FOLDERS = 12
-REWRITE_AT = 0.25
-LARGE_FOLDER_BYTES = 2**30
-
-# Reduces rows to one per key, for instance by summing them or by picking a winner.
-Reducer = Callable[[DataFrame], DataFrame]
+# Where exported folders lie before they are put in place and after they are superseded.
+EXPORT_SHELF = "_exports"
 
 
 class MissingTableError(LookupError):
@@ -28,53 +20,43 @@ class MissingTableError(LookupError):
 
 
 class Table(Versions):
-    """A table whose writes take effect whole or not at all. Writes return the rows as written."""
+    """All rows of the plain Parquet folders that the latest pointer names.
 
-    def read(self) -> DataFrame:
-        """The current rows. The result keeps showing them after later writes."""
-        version = self.current()
+    Writes take effect whole or not at all, and return the rows as written.
+    """
+
+    def read(self, version: dict | None = None) -> DataFrame:
+        """The current rows or those of ``version``. The result outlasts later writes."""
+        version = version or self.current()
         if not version["number"]:
             raise MissingTableError(f"No table {self.name} has been published at {self.location}")
-        return self._rows(version, version["folders"])
+        return self._scan(StructType.fromJson(version["schema"]), version["folders"])
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The current rows, or no rows with ``schema`` if the table was never published."""
         return self.read() if self.exists() else no_rows(self.spark, schema)
 
+    def read_partitions(self, values: Iterable) -> DataFrame:
+        """What :meth:`replace_partitions` wrote for ``values``; no other file is opened."""
+        version, parts = self.current(), _partition_names(values)
+        folders = [path for path in version["folders"] if path.split("/")[-1] in parts]
+        return self.read(version | {"folders": folders})
+
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Make ``rows`` and ``notes`` the table's whole contents."""
-        return self._add(self.current() | {"folders": [], "notes": {}}, rows, [], notes)
-
-    def append(self, rows: DataFrame, fold: Reducer | None = None, **notes) -> DataFrame:
-        """Add ``rows``, which must have the table's columns and types.
+        return self._add(self.current() | {"folders": [], "notes": {}}, rows, notes)
 
-        A table of partial aggregates gives ``fold``, so that compaction also adds them up.
-        """
-        version = self._compacted(fold)
-        if version.get("key"):
-            raise ValueError(f"{self.name} has one row per {version['key']}; upsert into it")
-        return self._add(version, self._conform(version, rows), [], notes)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], **notes) -> DataFrame:
-        """Insert ``rows``, one per ``key``, in place of stored rows with the same key.
-
-        Only ``rows`` are written; readers let later folders win. The rows may bring further
-        columns, which are null in the rows already stored.
-        """
-        version = self._compacted()
-        if version.get("key") not in (None, [], [*key]):
-            raise ValueError(f"{self.name} has one row per {version['key']}, not per {[*key]}")
-        return self._add(version, self._conform(version, rows, widen=True), key, notes)
-
-    def merge(self, rows: DataFrame, key: Sequence[str], resolve: Reducer, **notes) -> DataFrame:
-        """Upsert what ``resolve`` makes of ``rows`` and the stored rows with the same keys.
+    def append(self, rows: DataFrame, **notes) -> DataFrame:
+        """Add ``rows``, which must have the table's columns and types."""
+        version = self.current()
+        return self._add(version, self._conform(version, rows), notes)
 
-        Stored rows are looked up by distinct key, so a much repeated key cannot skew the join.
-        """
-        if self.exists():
-            stored = _match(self.read(), rows.select(*key).distinct(), key, "left_semi")
-            rows = stack([stored, rows])
-        return self.upsert(resolve(rows), key, **notes)
+    def merge(
+        self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], **notes
+    ) -> DataFrame:
+        """Rewrite the table as what ``resolve`` makes of the stored rows and ``rows`` together."""
+        merged = resolve(stack([self.read_or_empty(rows.schema), rows]))
+        return self.replace(merged, **self.notes | notes)
 
     def replace_partitions(self, rows: DataFrame, column: str, values: Iterable, **notes) -> None:
         """Replace the rows whose ``column`` is one of the dates or integers in ``values``.
@@ -85,77 +67,54 @@ class Table(Versions):
         rows = self._conform(version, rows).where(F.col(column).isin(values))
         writer = rows.withColumn("part", F.col(column)).write.partitionBy("part")
         writer.parquet(str(self.location / folder))
-        parts = {f"part={value}" for value in values}
+        parts = _partition_names(values)
         kept = [path for path in version["folders"] if path.split("/")[-1] not in parts]
         added = [f"{folder}/{p}" for p in (self.location / folder).children() if p in parts]
-        self._publish(version, kept + added, rows.schema, [], notes)
+        self._publish(version, kept + added, rows.schema, notes)
 
-    def _add(self, version: dict, rows: DataFrame, key: Sequence[str], notes: dict) -> DataFrame:
-        folder = self._write(rows)
-        self._publish(version, [*version["folders"], folder], rows.schema, key, notes)
+    def _add(self, version: dict, rows: DataFrame, notes: dict) -> DataFrame:
+        folder = self.new_folder()
+        rows.write.parquet(str(self.location / folder))
+        self._publish(version, [*version["folders"], folder], rows.schema, notes)
         return self._scan(rows.schema, [folder])
 
-    def _publish(
-        self, version: dict, folders: list[str], schema: StructType, key: Sequence[str], notes: dict
-    ) -> None:
+    def _publish(self, version: dict, folders: list[str], schema: StructType, notes: dict) -> None:
         notes = version["notes"] | notes
-        self.advance(version, folders=folders, schema=schema.jsonValue(), key=[*key], notes=notes)
-
-    def _compacted(self, fold: Reducer | None = None) -> dict:
-        """The current version, after rewriting its newest folders as one if it has too many."""
-        version = self.current()
-        older, recent = version["folders"][:-MAX_FOLDERS], version["folders"][-MAX_FOLDERS:]
-        if len(recent) < MAX_FOLDERS:
-            return version
-        sizes = [(self.location / folder).size() for folder in recent]
-        if not (fold or version["key"]) and max(sizes) >= LARGE_FOLDER_BYTES:
-            return version
-        outgrown = (i for i, size in enumerate(sizes) if sum(sizes[i + 1 :]) >= REWRITE_AT * size)
-        kept = min([*outgrown, len(recent) - 2])
-        rows = self._rows(version, recent[kept:])
-        rewritten = self._write(fold(rows) if fold else rows)
-        self.advance(version, folders=[*older, *recent[:kept], rewritten])
-        return self.current()
-
-    def _rows(self, version: dict, folders: list[str]) -> DataFrame:
-        schema, key = StructType.fromJson(version["schema"]), version["key"]
-        if not key or len(folders) < 2:
-            return self._scan(schema, folders)
-        base, *later = (self._scan(schema, [folder]) for folder in folders)
-        changes = later[0]
-        if len(later) > 1:
-            dated = stack(rows.withColumn("_write", F.lit(n)) for n, rows in enumerate(later))
-            changes = first_per_key(dated, key, [F.desc("_write")]).drop("_write")
-        return stack([_match(base, stack(later), key, "left_anti"), changes])
+        self.advance(version, folders=folders, schema=schema.jsonValue(), notes=notes)
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(str(self.location / f) for f in folders))
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = self.new_folder()
-        rows.write.parquet(str(self.location / folder))
-        return folder
-
-    def _conform(self, version: dict, rows: DataFrame, widen: bool = False) -> DataFrame:
+    def _conform(self, version: dict, rows: DataFrame) -> DataFrame:
         if not version["number"]:
             return rows
-        schema, given = StructType.fromJson(version["schema"]), dict(rows.dtypes)
-        added = [name for name in given if name not in schema.names]
-        fits = all(given.get(field.name) == field.dataType.simpleString() for field in schema)
-        if not fits or (added and not widen):
+        schema = StructType.fromJson(version["schema"])
+        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(
                 f"{self.name} holds {schema.simpleString()}, not {rows.schema.simpleString()}"
             )
-        return rows.select(*schema.names, *added)
+        return rows.select(schema.names)
 
 
-def _match(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Semi or anti join in which null keys equal each other."""
-    keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in key))
-    same = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key))
-    return rows.join(keys, same, how)
+def _partition_names(values: Iterable) -> set[str]:
+    return {f"part={value}" for value in values}
 
 
 def publish(rows: DataFrame, folder: str, name: str, **notes) -> DataFrame:
     """Replace the table ``folder/name`` by ``rows`` and return what was written."""
     return Table(rows.sparkSession, folder, name).replace(rows, **notes)
+
+
+def export(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Make ``folder/name`` a plain Parquet folder of ``rows``, which any tool can read.
+
+    It is written elsewhere and renamed into place when complete, so a reader never gets a part of
+    it or a mix of two builds. The folder that it supersedes is kept on the shelf.
+    """
+    place = Location(rows.sparkSession, folder) / name
+    shelved = Location(rows.sparkSession, folder) / EXPORT_SHELF / f"{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(str(shelved / "draft"))
+    if place.exists():
+        place.move_to(shelved / "superseded")
+    (shelved / "draft").move_to(place)
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(place))

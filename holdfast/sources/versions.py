@@ -9,6 +9,7 @@ same step as the contents. There is one writer at a time, and nothing is ever de
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -36,9 +37,16 @@ class Versions:
             found, beyond = beyond, 2 * beyond
         between = range(found + 1, beyond)
         found += bisect_left(between, True, key=lambda n: not self._pointer(n).exists())
-        if not found:
-            return {"number": 0, "folders": [], "notes": {}}
-        return json.loads(self._pointer(found).read_text())
+        return self.version(found) if found else {"number": 0, "folders": [], "notes": {}}
+
+    def version(self, number: int) -> dict:
+        return json.loads(self._pointer(number).read_text())
+
+    def history(self) -> Iterator[dict]:
+        """The pointers whose folders are still there, latest first."""
+        for version in map(self.version, range(self.current()["number"], 0, -1)):
+            if all((self.location / folder).exists() for folder in version["folders"]):
+                yield version
 
     @property
     def notes(self) -> dict:
@@ -50,7 +58,7 @@ class Versions:
         return [str(self.location / folder) for folder in self.current()["folders"]]
 
     def unused_folders(self) -> list[str]:
-        """Superseded or abandoned folders, which are safe to delete while no job is running."""
+        """Superseded or abandoned folders, which only a look back in time can still need."""
         used = {folder.split("/")[0] for folder in self.current()["folders"]}
         names = (name for name in self.location.children() if name.startswith("data-"))
         return [str(self.location / name) for name in names if name not in used]

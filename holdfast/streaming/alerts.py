@@ -1,22 +1,23 @@
 """Alerts for customers that fall silent, corrected when late logs prove them wrong.
 
-The calendar is cut into blocks too short to hold a silence. Only a customer's first and last
-active day in each block can then begin or end one, and those two days are all that is kept.
+Spark's state store holds each customer's active days, which the calendar bounds however many logs
+there are. A micro-batch yields the days of just the customers that it names.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import DEFAULT_AS_OF
 from holdfast.functions.dates import days_between
+from holdfast.operators.reshape import no_rows
 from holdfast.plans.staging import clean_usage, stg_customers
 from holdfast.sources.schemas import USAGE
-from holdfast.sources.scratch import job_folder
-from holdfast.sources.tables import Table
+from holdfast.sources.scratch import job_folder, scratch_copy
 from holdfast.streaming.runner import (
     CATCH_UP,
+    ChangeLog,
     MicroBatch,
     Pace,
     checkpoint_path,
@@ -33,30 +34,22 @@ _ALERT_SCHEMA = """
 """
 
 
-def _widest_spans(spans: DataFrame) -> DataFrame:
-    ends = F.min("first_active").alias("first_active"), F.max("last_active").alias("last_active")
-    return spans.groupBy("customer_id", "block").agg(*ends)
-
-
-def active_spans(usage: DataFrame, as_of: date, max_quiet_days: int) -> DataFrame:
-    """Each customer's first and last day of use in each block."""
-    day = F.col("log_date")
-    block = F.floor(F.unix_date(day) / (max_quiet_days + 1))
-    one_day = {"block": block, "first_active": day, "last_active": day}
-    return _widest_spans(usage.where(day <= as_of).withColumns(one_day))
-
-
-def silences(spans: DataFrame, as_of: date, max_quiet_days: int) -> DataFrame:
-    """The gaps of more than ``max_quiet_days`` after an active day; the last may still be open."""
-    next_use = F.lead("first_active").over(Window.partitionBy("customer_id").orderBy("block"))
+def silences(active: DataFrame, as_of: date, max_quiet_days: int) -> DataFrame:
+    """The gaps of more than ``max_quiet_days`` in sorted ``days``; the last may still be open."""
+    days = F.col("days")
+    gaps = F.arrays_zip(days, F.slice(days, 2, F.size(days)))
     silent_days = days_between("last_active", F.coalesce("resumed_on", F.lit(as_of)))
     return (
-        spans.select(*_ALERT_KEY, next_use.alias("resumed_on"))
+        active.select("customer_id", F.inline(gaps).alias("last_active", "resumed_on"))
         .withColumn("silent_days", silent_days)
         .where(F.col("silent_days") > max_quiet_days)
     )
 
 
+def _standing(alerts: DataFrame) -> DataFrame:
+    return alerts.where(~F.col("withdrawn")).drop("withdrawn")
+
+
 def _corrections(standing: DataFrame, found: DataFrame) -> DataFrame:
     """The rows that turn the ``standing`` alerts into the ``found`` ones."""
     before = standing.select(*_ALERT_KEY, F.struct("resumed_on", "silent_days").alias("before"))
@@ -83,22 +76,16 @@ def stream_inactivity_alerts(
     target = job_folder(spark, target)
     checkpoint = checkpoint_path(target, ALERTS)
     pin_parameters(spark, checkpoint, as_of=as_of, max_quiet_days=max_quiet_days)
-    spans, alerts = Table(spark, checkpoint, "active_spans"), Table(spark, target, ALERTS)
+    alerts = ChangeLog(no_rows(spark, _ALERT_SCHEMA), _ALERT_KEY, target, ALERTS)
     customers = stg_customers(spark, source).select("customer_id")
 
-    def standing() -> DataFrame:
-        return alerts.read_or_empty(_ALERT_SCHEMA).where(~F.col("withdrawn")).drop("withdrawn")
-
     def review(batch: MicroBatch) -> None:
-        """Spans only ever widen, so a repeated micro-batch does no harm."""
-        added = spans.append(active_spans(batch.rows, as_of, max_quiet_days), fold=_widest_spans)
-        history, raised = added, standing()
-        if not batch.is_first:
-            history = _widest_spans(spans.read().join(added, "customer_id", "left_semi"))
-            raised = raised.join(added, "customer_id", "left_semi")
-        found = silences(history.join(customers, "customer_id"), as_of, max_quiet_days)
-        alerts.upsert(_corrections(raised, found), _ALERT_KEY)
-
-    usage = clean_usage(read_stream(spark, source, USAGE, pace)).select("customer_id", "log_date")
-    for_each_batch(usage, review, checkpoint, pace)
-    return standing()
+        with scratch_copy(batch.rows) as named:
+            found = silences(named.join(customers, "customer_id"), as_of, max_quiet_days)
+            raised = _standing(alerts.current(among=named.select("customer_id")))
+            alerts.write(batch, _corrections(raised.limit(0) if batch.is_first else raised, found))
+
+    usage = clean_usage(read_stream(spark, source, USAGE, pace)).where(F.col("log_date") <= as_of)
+    active = usage.groupBy("customer_id").agg(F.sort_array(F.collect_set("log_date")).alias("days"))
+    for_each_batch(active, review, checkpoint, pace)
+    return _standing(alerts.settle())

@@ -2,27 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.ml.model import load_model
+from holdfast.ml.model import load_model, model_version
 from holdfast.ml.training import trained_warehouse
 from holdfast.scoring.scenarios import answer_scenarios
 from holdfast.sources.schemas import SCENARIOS
-from holdfast.streaming.runner import CATCH_UP, Pace, checkpoint_path, read_stream, run_stream
+from holdfast.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    checkpoint_path,
+    pinned,
+    read_stream,
+    run_stream,
+)
 
 ANSWERS = "scenario_answers"
 
 
 def score_scenario_stream(
-    spark: SparkSession, source: str, warehouse: str, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, warehouse: str, pace: Pace = CATCH_UP, name: str = ANSWERS
 ) -> DataFrame:
-    """Append one answer per arriving scenario, from the model that is saved when the run starts.
+    """Append one answer per arriving scenario, always from the model that the stream began with.
 
-    There is no state and no shuffle, and Spark's file sink makes the answers exactly-once.
+    A restart loads that same model, even if another has been trained since. There is no state and
+    no shuffle, and Spark's file sink makes the answers exactly-once. To answer with a newer model,
+    start a stream under another ``name``.
     """
-    model = load_model(spark, warehouse)
+    checkpoint = checkpoint_path(warehouse, name)
+    version = pinned(spark, checkpoint, "model_version", str(model_version(spark, warehouse)))
+    model = load_model(spark, warehouse, version=int(version))
     answers = answer_scenarios(model, read_stream(spark, source, SCENARIOS, pace))
-    path = f"{warehouse}/{ANSWERS}"
+    path = f"{warehouse}/{name}"
     writer = answers.writeStream.format("parquet").option("path", path)
-    run_stream(writer, spark, checkpoint_path(warehouse, ANSWERS), pace)
+    run_stream(writer, spark, checkpoint, pace)
     return spark.read.schema(answers.schema).parquet(path)
 
 

@@ -5,7 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.ingest.records import DESTINATIONS, QUARANTINE, check_records, rows_for
+from holdfast.ingest.loading import destinations
+from holdfast.ingest.merges import restage_tickets
+from holdfast.ingest.records import DESTINATIONS, QUARANTINE, check_records
 from holdfast.operators.concurrency import map_concurrently
 from holdfast.operators.reshape import constants, stack
 from holdfast.sources.schemas import LANDING, SCHEMAS, id_column
@@ -24,15 +26,15 @@ from holdfast.streaming.runner import (
 
 def _distribute(target: str, batch: MicroBatch) -> None:
     spark = batch.rows.sparkSession
+    tables = destinations(spark, target)
     with scratch_copy(check_records(batch.rows)) as checked:
 
-        def deliver(destination: str) -> None:
-            table = Table(spark, target, destination)
+        def deliver(table: Table) -> None:
             if not batch.is_in(table):
                 write = table.replace if batch.is_first else table.append
-                write(rows_for(checked, destination), **batch.stamp)
+                write(tables[table](checked), **batch.stamp)
 
-        map_concurrently(spark, deliver, DESTINATIONS)
+        map_concurrently(spark, deliver, tables)
 
 
 def destination_sizes(spark: SparkSession, target: str) -> DataFrame:
@@ -56,9 +58,10 @@ def stream_raw_load(
 ) -> DataFrame:
     """Write each arriving record exactly once, to its raw table or else to the quarantine.
 
-    The five tables under ``target`` start empty with the stream, whatever they held before.
+    The tables under ``target`` start empty with the stream, whatever they held before.
     """
     target = job_folder(spark, target)
     records = first_arrivals(read_stream(spark, source, LANDING, pace), "record_id")
     for_each_batch(records, partial(_distribute, target), checkpoint_path(target, LANDING), pace)
+    restage_tickets(spark, target)
     return destination_sizes(spark, target)

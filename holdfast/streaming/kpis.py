@@ -1,8 +1,8 @@
 """Keeping the customer KPI mart current while usage logs and tickets stream in.
 
-As in the nightly refresh, usage is kept summed per customer and feature, and tickets by their
-winning copy. Because the as-of date stays fixed, a micro-batch rewrites only the mart rows of the
-customers that it concerns.
+Spark's state store holds each customer's usage totals and each ticket's winning copy, and a
+micro-batch yields just those that it changed. They replace the affected measures in the published
+mart. They are also logged, so that the mart of another date can be built without the raw files.
 """
 
 from datetime import date
@@ -11,24 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import DEFAULT_AS_OF
-from holdfast.ingest.merges import merge_tickets
 from holdfast.operators.concurrency import run_concurrently
-from holdfast.operators.reshape import no_rows, stack
-from holdfast.operators.skew import lookup_join
-from holdfast.plans import staging
-from holdfast.plans.mart import (
-    MART,
-    USAGE_SUMMARY_KEY,
-    build_mart,
-    combine_summaries,
-    publish_mart,
-    summarise_usage,
-)
-from holdfast.sources.schemas import RAW_SCHEMAS, TICKETS, USAGE
+from holdfast.operators.reshape import no_rows, overwrite_from, stack
+from holdfast.plans import mart, staging
+from holdfast.sources.schemas import TICKETS, USAGE
 from holdfast.sources.scratch import job_folder, scratch_copy
-from holdfast.sources.tables import Table
 from holdfast.streaming.runner import (
     CATCH_UP,
+    ChangeLog,
     MicroBatch,
     Pace,
     checkpoint_path,
@@ -37,78 +27,105 @@ from holdfast.streaming.runner import (
 )
 
 
-class LiveMart:
-    """The published mart under ``target``, and the state that keeps it current."""
+def _running_state(logs: DataFrame, tickets: DataFrame) -> DataFrame:
+    """One row per customer for staged logs, and one per ticket id for raw tickets.
+
+    A log has nulls in the ticket columns and the other way about, so one aggregate keeps both.
+    """
+    return (
+        stack([mart.as_summaries(logs), tickets])
+        .groupBy("customer_id", "id_chamado")
+        .agg(
+            *(F.sum(name).alias(name) for name in mart.SUMMARY_SUMS),
+            F.max("last_used").alias("last_used"),
+            F.collect_set("feature_used").alias("features"),
+            F.min(F.struct(*staging.TICKET_PRECEDENCE)).alias("earliest"),
+            F.collect_set("id_cliente").alias("named"),
+        )
+    )
+
+
+def _usage_totals(state: DataFrame) -> DataFrame:
+    columns = ["customer_id", *mart.SUMMARY_SUMS, "last_used", "features"]
+    return state.dropna(subset="customer_id").select(columns)
+
 
-    def __init__(self, customers: DataFrame, labels: DataFrame, target: str, as_of: date):
-        self.spark = customers.sparkSession
-        self.customers, self.labels, self.target, self.as_of = customers, labels, target, as_of
-        self.mart = Table(self.spark, target, MART)
-        self.checkpoint = checkpoint_path(target, MART)
-        self.usage = Table(self.spark, self.checkpoint, "usage_summary")
-        self.tickets = Table(self.spark, self.checkpoint, "tickets")
-        self.concerned = Table(self.spark, self.checkpoint, "concerned_customers")
+def _summaries(totals: DataFrame) -> DataFrame:
+    """A usage summary for each feature of each customer; the first carries the customer's sums."""
+    spread = totals.select("*", F.posexplode_outer("features").alias("index", "feature_used"))
+    first = F.coalesce("index", F.lit(0)) == 0
+    return spread.withColumns({name: F.when(first, F.col(name)) for name in mart.SUMMARY_SUMS})
+
+
+def _ticket_claims(state: DataFrame) -> DataFrame:
+    """Each staged ticket once for every customer that a copy has named; one of them ``owns`` it."""
+    tickets = state.select("id_chamado", "earliest.*", F.explode("named").alias("claimant"))
+    owns = F.col("claimant").eqNullSafe(F.col("id_cliente"))
+    claims = tickets.withColumns({"owns": owns, "id_cliente": F.col("claimant")})
+    return claims.select(*staging.ticket_columns(), "owns")
+
+
+class LiveMart:
+    """The published mart under ``target``, and the logs of what the stream has told it."""
+
+    def __init__(self, state: DataFrame, source: str, target: str, as_of: date):
+        self.spark, self.source, self.target, self.as_of = state.sparkSession, source, target, as_of
+        self.table = mart.mart_table(self.spark, target)
+        self.checkpoint = checkpoint_path(target, mart.MART)
+        nothing = no_rows(self.spark, state.schema)
+        self.usage = ChangeLog(
+            _usage_totals(nothing), ["customer_id"], self.checkpoint, "usage_summary"
+        )
+        self.tickets = ChangeLog(
+            _ticket_claims(nothing), ["customer_id", "ticket_id"], self.checkpoint, "tickets"
+        )
 
     def take_in(self, batch: MicroBatch) -> None:
-        """Apply a micro-batch of staged logs and raw tickets; steps done before a stop are kept."""
-        # A log has nulls in the ticket columns and the other way about, so one pass reduces both.
-        ticket_columns = RAW_SCHEMAS[TICKETS].names
-        reduced = summarise_usage(batch.rows, [*USAGE_SUMMARY_KEY, *ticket_columns])
-        with scratch_copy(reduced) as news:
-            logs = news.dropna(subset="customer_id").drop(*ticket_columns)
-            tickets = news.dropna(subset="id_chamado").select(ticket_columns)
-            if not batch.is_first and not batch.is_in(self.concerned):
-                self.concerned.replace(self._concerned_by(logs, tickets), **batch.stamp)
+        """Apply the changed state. It holds totals, so a repeated micro-batch does no harm."""
+        with scratch_copy(batch.rows) as changes:
+            totals, claims = _usage_totals(changes), _ticket_claims(changes)
             run_concurrently(
                 self.spark,
-                lambda: self._add_usage(logs, batch),
-                lambda: self._add_tickets(tickets, batch),
+                lambda: self.usage.write(batch, totals),
+                lambda: self.tickets.write(batch, claims),
             )
-        previous = batch._replace(number=batch.number - 1)
-        if self._shows(previous.stamp):
-            changed = self._build(only=self.concerned.read())
-            self.mart.upsert(changed, ["customer_id"], **batch.stamp)
-        else:
-            self.publish()
-
-    def publish(self) -> DataFrame:
-        """The mart, built whole from the state if it is missing, behind or of another date."""
-        stamp = self.usage.notes
+            follows_on = self._shows(batch._replace(number=batch.number - 1).stamp)
+            rows = self._revised(totals, claims) if follows_on else self._whole()
+            self._publish(rows, batch.stamp)
+
+    def read(self) -> DataFrame:
+        """The mart, built whole from the logs if it is missing, behind or of another date."""
+        stamp = self.usage.table.notes
         if not stamp or not self._shows(stamp):
-            publish_mart(self._build(), self.target, self.as_of, **stamp)
-        return self.mart.read()
+            self._publish(self._whole(), stamp)
+        return self.table.read()
 
     def _shows(self, stamp: dict) -> bool:
-        return self.mart.notes == {"as_of": self.as_of.isoformat(), **stamp}
-
-    def _concerned_by(self, logs: DataFrame, tickets: DataFrame) -> DataFrame:
-        """The customers named in a batch, and those that may lose a ticket to a copy in it.
-
-        Merging the batch overwrites the latter, so they are put on record first.
-        """
-        arrived = tickets.select(F.col("id_chamado").alias("ticket_id")).distinct()
-        owners = self.tickets.read().join(arrived, "ticket_id")
-        named = tickets.withColumn("customer_id", F.col("id_cliente"))
-        return stack(rows.select("customer_id") for rows in (logs, named, owners)).distinct()
-
-    def _add_usage(self, summaries: DataFrame, batch: MicroBatch) -> None:
-        if not batch.is_in(self.usage):
-            self.usage.append(summaries, fold=combine_summaries, **batch.stamp)
-
-    def _add_tickets(self, tickets: DataFrame, batch: MicroBatch) -> None:
-        if not batch.is_in(self.tickets):
-            merge_tickets(self.tickets, tickets, **batch.stamp)
-
-    def _build(self, only: DataFrame | None = None) -> DataFrame:
-        if self.usage.exists():
-            tickets, usage = self.tickets.read(), self.usage.read()
-        else:
-            tickets = staging.clean_tickets(no_rows(self.spark, RAW_SCHEMAS[TICKETS]))
-            usage = summarise_usage(staging.clean_usage(no_rows(self.spark, RAW_SCHEMAS[USAGE])))
-        inputs = [self.customers, tickets, usage, self.labels]
-        if only is not None:
-            inputs = [lookup_join(rows, only, ["customer_id"], "left_semi") for rows in inputs]
-        return build_mart(*inputs, self.as_of)
+        return {"as_of": self.as_of.isoformat(), **stamp}.items() <= self.table.notes.items()
+
+    def _publish(self, rows: DataFrame, stamp: dict) -> None:
+        mart.publish_mart(rows, self.target, self.as_of, self.source, **stamp)
+
+    def _whole(self) -> DataFrame:
+        return mart.build_mart(
+            staging.stg_customers(self.spark, self.source),
+            self.tickets.current().where("owns"),
+            _summaries(self.usage.current()),
+            staging.stg_churn(self.spark, self.source),
+            self.as_of,
+        )
+
+    def _revised(self, totals: DataFrame, claims: DataFrame) -> DataFrame:
+        """No logged usage is read, and logged tickets only if the batch has tickets."""
+        day, key = F.lit(self.as_of), "customer_id"
+        usage = mart.measure_usage(_summaries(totals))
+        rows = overwrite_from(self.table.read(), usage, key, mart.usage_kpis(day))
+        if not claims.isEmpty():
+            claimants = claims.select(key).distinct()
+            counted = mart.measure_tickets(self.tickets.current(claimants).where("owns"), day)
+            tickets = claimants.join(counted, key, "left")
+            rows = overwrite_from(rows, tickets, key, mart.ticket_kpis(day))
+        return rows.withColumns(mart.joint_kpis({name: F.col(name) for name in rows.columns}))
 
 
 def stream_customer_kpis(
@@ -122,10 +139,8 @@ def stream_customer_kpis(
 
     Customers and labels are not streamed, and are taken not to change.
     """
-    target = job_folder(spark, target)
-    logs = staging.clean_usage(read_stream(spark, source, USAGE, pace)).drop("usage_log_id")
-    events = stack([logs, read_stream(spark, source, TICKETS, pace)])
-    customers, labels = staging.stg_customers(spark, source), staging.stg_churn(spark, source)
-    live = LiveMart(customers, labels, target, as_of)
-    for_each_batch(events, live.take_in, checkpoint_path(target, MART), pace)
-    return live.publish()
+    logs = staging.clean_usage(read_stream(spark, source, USAGE, pace))
+    state = _running_state(logs, read_stream(spark, source, TICKETS, pace))
+    live = LiveMart(state, source, job_folder(spark, target), as_of)
+    for_each_batch(state, live.take_in, live.checkpoint, pace)
+    return live.read()

@@ -9,8 +9,12 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from holdfast.functions.numbers import bigint
+from holdfast.operators.dedup import first_per_key
+from holdfast.operators.skew import lookup_join
 from holdfast.sources.files import Location
 from holdfast.sources.inputs import SourceError
 from holdfast.sources.schemas import SCHEMAS
@@ -24,6 +28,10 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+
+# A stream that keeps running drops the superseded rows of its tables after this many micro-batches.
+REWRITE_EVERY = 100
+
 _STREAM_ID = "sql.streaming.queryId"
 _settings_lock = threading.Lock()
 
@@ -64,6 +72,41 @@ class MicroBatch(NamedTuple):
         return self.stamp.items() <= table.notes.items()
 
 
+class ChangeLog:
+    """A table with the columns of ``like`` to which each micro-batch appends the rows it changed.
+
+    Of the rows with the same ``key``, the one with the highest ``micro_batch`` counts, so a
+    repeated micro-batch does no harm.
+    """
+
+    def __init__(self, like: DataFrame, key: Sequence[str], folder: str, name: str):
+        self.schema, self.key = like.schema, key
+        self.table = Table(like.sparkSession, folder, name)
+
+    def write(self, batch: MicroBatch, rows: DataFrame) -> None:
+        write = self.table.replace if batch.is_first else self.table.append
+        write(rows.withColumn("micro_batch", bigint(batch.number)), **batch.stamp)
+        if batch.number % REWRITE_EVERY == 0:
+            self.settle()
+
+    def current(self, among: DataFrame | None = None) -> DataFrame:
+        """The rows that count, or those of them that match ``among`` in some key columns."""
+        return self._latest(among).drop("micro_batch")
+
+    def settle(self) -> DataFrame:
+        """Rewrite the table with only the rows that count, and return those."""
+        if len(self.table.folders()) > 1:
+            self.table.replace(self._latest(), **self.table.notes)
+        return self.current()
+
+    def _latest(self, among: DataFrame | None = None) -> DataFrame:
+        rows = self.table.read_or_empty(self.schema)
+        if among is not None:
+            rows = lookup_join(rows, among, among.columns, "left_semi")
+        appended = len(self.table.folders()) > 1
+        return first_per_key(rows, self.key, [F.desc("micro_batch")]) if appended else rows
+
+
 def read_stream(spark: SparkSession, source: str, name: str, pace: Pace) -> DataFrame:
     """The rows of ``<source>/<name>.parquet``, a folder that files arrive in or a single file."""
     files = Location(spark, source) / f"{name}.parquet"
@@ -118,20 +161,10 @@ def for_each_batch(
 def keep_current(
     aggregate: DataFrame, key: Sequence[str], target: str, name: str, pace: Pace
 ) -> DataFrame:
-    """Mirror a streaming aggregate in the table ``target/name``, and return that table's rows.
-
-    Changed rows replace those with the same ``key``, so a repeated micro-batch does no harm.
-    """
-    table = Table(aggregate.sparkSession, target, name)
-
-    def mirror(batch: MicroBatch) -> None:
-        if batch.is_first:
-            table.replace(batch.rows)
-        else:
-            table.upsert(batch.rows, key)
-
-    for_each_batch(aggregate, mirror, checkpoint_path(target, name), pace)
-    return table.read_or_empty(aggregate.schema)
+    """Mirror a streaming aggregate in the table ``target/name``, and return that table's rows."""
+    log, checkpoint = ChangeLog(aggregate, key, target, name), checkpoint_path(target, name)
+    for_each_batch(aggregate, lambda batch: log.write(batch, batch.rows), checkpoint, pace)
+    return log.settle()
 
 
 def checkpoint_path(target: str, name: str) -> str:
@@ -139,13 +172,18 @@ def checkpoint_path(target: str, name: str) -> str:
     return f"{target}/stream_checkpoints/{name}"
 
 
+def pinned(spark: SparkSession, checkpoint: str, name: str, value: str) -> str:
+    """The ``value`` that was given under ``name`` when the stream was first started."""
+    record = Location(spark, checkpoint) / f"{name}.txt"
+    if not record.exists():
+        record.create_text(value)
+    return record.read_text()
+
+
 def pin_parameters(spark: SparkSession, checkpoint: str, **parameters) -> None:
     """Refuse to continue a stream with other ``parameters`` than its state was built with."""
-    pinned = Location(spark, checkpoint) / "parameters.txt"
     given = ", ".join(f"{name}={value}" for name, value in parameters.items())
-    if not pinned.exists():
-        pinned.create_text(given)
-    elif (started_with := pinned.read_text()) != given:
+    if (started_with := pinned(spark, checkpoint, "parameters", given)) != given:
         raise ValueError(f"The stream at {checkpoint} was started with {started_with}, not {given}")
 
 
