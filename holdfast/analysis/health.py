@@ -14,7 +14,9 @@ from holdfast import DEFAULT_AS_OF
 from holdfast.functions.labels import churn_rate
 from holdfast.functions.numbers import clamp, total
 from holdfast.functions.risk import risk_columns
-from holdfast.plans.mart import open_mart
+from holdfast.plans.mart import mart_from_raw, open_mart
+from holdfast.sources.inputs import has_table, read_raw
+from holdfast.sources.schemas import USAGE
 
 _DAYS_PER_MONTH = 30
 
@@ -42,17 +44,19 @@ def score_health(mart: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFra
 
     * ``usage_score``: half for logins per month of tenure and half for breadth of features.
     * ``support_score``: 100 divided by one plus the burden of critical bugs and recent tickets.
-    * ``recency_score``: halves with every half-life since the last login.
+    * ``recency_score``: halves with every half-life since the last login. A last login that lies
+      in the future is misdated, says nothing about real use and earns no marks.
     """
     months = F.greatest("customer_tenure_days", F.lit(_DAYS_PER_MONTH)) / _DAYS_PER_MONTH
     frequency = clamp(F.col("total_logins") / months / rules.full_logins_per_month, 0.0, 1.0)
     breadth = clamp(F.col("distinct_features_used") / rules.full_features, 0.0, 1.0)
     burden = mart.total_critical_tickets + rules.recent_ticket_burden * mart.tickets_last_30d
-    idle_days = F.greatest("days_since_last_login", F.lit(0))
+    idle_days = F.col("days_since_last_login")
+    freshness = F.pow(0.5, idle_days / rules.recency_half_life_days)
     parts = {
         "usage_score": 50 * (frequency + breadth),
         "support_score": 100 / (1 + burden),
-        "recency_score": 100 * F.pow(0.5, idle_days / rules.recency_half_life_days),
+        "recency_score": F.when(idle_days >= 0, 100 * freshness).otherwise(0.0),
     }
     weights = (rules.usage_weight, rules.support_weight, rules.recency_weight)
     mean = sum(w * F.col(part) for w, part in zip(weights, parts, strict=True)) / sum(weights)
@@ -65,6 +69,17 @@ def score_health(mart: DataFrame, rules: HealthRules = DEFAULT_RULES) -> DataFra
     return mart.withColumns(parts).withColumn("health_score", mean).withColumn("health_band", band)
 
 
+def _mart_without_future_logs(spark: SparkSession, source: str, as_of: date) -> DataFrame:
+    """One misdated log would hide how long an account has been idle, so such logs are left out.
+
+    That takes the raw logs. A source that holds only a published mart is used as it is.
+    """
+    if not has_table(spark, source, USAGE):
+        return open_mart(spark, source, as_of)
+    raw, day = read_raw(spark, source), F.col("data_log")
+    return mart_from_raw(raw._replace(usage=raw.usage.where(day.isNull() | (day <= as_of))), as_of)
+
+
 def health_score(
     spark: SparkSession,
     source: str,
@@ -73,7 +88,7 @@ def health_score(
 ) -> DataFrame:
     """One health score per customer, with its parts for usage, support and recency."""
     scores = ["usage_score", "support_score", "recency_score", "health_score", "health_band"]
-    scored = score_health(open_mart(spark, source, as_of), rules)
+    scored = score_health(_mart_without_future_logs(spark, source, as_of), rules)
     return scored.select("customer_id", "plan", "mrr", *scores)
 
 
@@ -84,7 +99,7 @@ def health_band_outcomes(
     rules: HealthRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Customers, revenue and observed churn in each health band, to show whether the rules work."""
-    scored = score_health(open_mart(spark, source, as_of), rules)
+    scored = score_health(_mart_without_future_logs(spark, source, as_of), rules)
     return scored.groupBy("health_band").agg(
         F.count("*").alias("n_customers"),
         F.avg("health_score").alias("mean_score"),
