@@ -1,16 +1,17 @@
 """The whole flow and the command line."""
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 import pytest
 
 from holdfast import cli
 from holdfast.flow import raw_to_risk_run
+from holdfast.ingest.loading import raw_batch_load
 from holdfast.jobs import JOBS
 from holdfast.ml.features import MissingClassError
 from holdfast.ml.model import MODEL, Boosting, load_model
-from holdfast.plans.mart import MART, mart_date
-from holdfast.scoring.portfolio import SCORES
+from holdfast.plans.mart import MART_VERSIONS, published_mart
+from holdfast.scoring.portfolio import SCORES, portfolio_scoring
 from holdfast.sources.schemas import USAGE
 from holdfast.sources.versions import Versions
 from tests.comparing import assert_matches_sql
@@ -20,7 +21,7 @@ TWO_TREES = Boosting(trees=2)
 
 def times_written(spark, target: str) -> list[int]:
     """How often the main output of each of the four stages has been published."""
-    outputs = (USAGE, MART, MODEL, SCORES)
+    outputs = (USAGE, MART_VERSIONS, MODEL, SCORES)
     return [Versions(spark, target, name).current()["number"] for name in outputs]
 
 
@@ -36,6 +37,14 @@ def test_a_restart_keeps_finished_stages(spark, awkward, target, stop_before_pub
     assert times_written(spark, target) == [2, 2, 2, 2]
 
 
+def test_the_flow_runs_on_loaded_deliveries_without_copying_them(spark, awkward, target):
+    raw_batch_load(spark, awkward, target)
+    raw_to_risk_run(spark, target, target, settings=TWO_TREES)
+    assert times_written(spark, target) == [1, 1, 1, 1]
+    scored = [row.customer_id for row in portfolio_scoring(spark, target, target).collect()]
+    assert len(scored) == len(set(scored)) > 20
+
+
 def test_a_failed_stage_keeps_later_ones_from_starting(spark, empty, target):
     with pytest.raises(MissingClassError):
         raw_to_risk_run(spark, empty, target)
@@ -58,11 +67,17 @@ def test_options_are_typed_like_the_job_s_parameters():
     assert (options.depths, options.learning_rates) == ([2, 4], [0.5])
 
 
+def test_today_stands_for_the_date_in_utc():
+    before = datetime.now(timezone.utc).date()
+    options = cli.build_parser().parse_args("portfolio_scoring --source in --as-of today".split())
+    assert before <= options.as_of <= datetime.now(timezone.utc).date()
+
+
 def test_a_command_runs_its_job_and_prints_the_result(spark, awkward, target, capsys):
     where = ["--source", awkward, "--target", target]
     cli.main(["churn_model_train", *where, "--as-of", "2023-12-31", "--trees", "2"])
     assert "weighted_avg" in capsys.readouterr().out
-    assert mart_date(spark, target) == date(2023, 12, 31)
+    assert published_mart(spark, target).as_of == date(2023, 12, 31)
     assert load_model(spark, target).settings == TWO_TREES
 
 

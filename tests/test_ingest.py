@@ -5,14 +5,25 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.ingest import loading, merges, records
+from holdfast.ingest import loading, merges, monitoring, records
 from holdfast.plain_sql import statement
-from holdfast.plans.staging import TICKET_TIE_BREAKS
+from holdfast.plans import refresh
+from holdfast.plans.mart import fct_customer_kpis
 from holdfast.sources.inputs import read_source
 from holdfast.sources.schemas import CUSTOMERS, LABELS, LANDING, RAW_SCHEMAS, TICKETS, USAGE
 from holdfast.sources.tables import Table
+from holdfast.streaming.deliveries import stream_raw_load
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
-from tests.inputs import add_file, record, write_tables
+from tests.inputs import add_file, awkward_rows, record, write_tables
+
+# Unknown fields that are well formed, but too much for Spark's own JSON parser.
+OVERSIZED = {
+    ("deep", "array"): "[" * 20_000 + '"]"' + "]" * 20_000,
+    ("deep", "object"): '{"a":' * 1500 + "1" + "}" * 1500,
+    ("long", "number"): "9" * 5000,
+    ("n" * 60_000, "null"): "null",
+}
+EXTRAS = [f'"{name}": {value}' for (name, _), value in OVERSIZED.items()]
 
 # Payloads for the usage table, made up and partly corrupted for the test.
 STATUSES = {
@@ -21,22 +32,26 @@ STATUSES = {
         ' \n{ "id\\u005flog" : "a" , "data_log":"0001-01-01", "minutos_na_feature":-0 }\t',
         '{"id_log":"a","data_log":null,"minutos_na_feature":-2147483648}',
         '{"id_log":"a","plano":5,"DATA_LOG":1e999,"x":{"id_log":[1]},"y":1' + "0" * 60 + "}",
+        *(f'{{{x}, "id_log":"é","data_log":"2024-01-02","minutos_na_feature":7}}' for x in EXTRAS),
     ],
     "bad_json": [
         *(None, "", " ", "null", "7", '"{}"', '[{"id_log":"a"}]', '{"id_log":"a"'),
         *("{'a':1}", '{"id_log":"a",}', '{"id_log":"a"} x', '{"id_log":"a"}{}', '{"id_log":"a"},1'),
         *('{"id_log":"a"}]', '{"id_log":"a","x":NaN}', '{"id_log":"a","x":01}', '{"id_log":"\t"}'),
+        *(f'{{"id_log":"a",{x}{end}' for x in EXTRAS for end in ("", ",}", "}x", "}]", ',"":NaN}')),
+        *(f'{{"id_log":"a","x":{"[" * 2000}{bad}{"]" * 2000}}}' for bad in ("1,", "[}", "01", '"')),
     ],
     "missing_id": ["{}", '{"id_log":null,"data_log":5}', '{"ID_LOG":"a"}', '{"x":{"id_log":"a"}}'],
     "bad_value": [
         *('{"id_log":7}', '{"id_log":true}', '{"id_log":["a"]}', '{"id_log":{}}', '{"id_log":1.5}'),
+        *(f'{{"id_log":{value}}}' for value in list(OVERSIZED.values())[:3]),
         *(
             f'{{"id_log":"a","data_log":{day}}}'
             for day in ('"2023-02-29"', '"2024-1-2"', '"0000-01-01"', '"2024-01-02\\n"', '""', "1")
         ),
         *(
             f'{{"id_log":"a","minutos_na_feature":{minutes}}}'
-            for minutes in ("1.0", "1e2", '"1"', "true", "2147483648", "9" * 30)
+            for minutes in ("1.0", "1e2", '"1"', "true", "2147483648", "9" * 30, "9" * 2000)
         ),
     ],
 }
@@ -55,12 +70,24 @@ def test_each_record_gets_the_first_status_that_applies(spark, tmp_path, target)
     assert_rows(quarantine.select("target_table", "payload", "status"), rejected)
 
 
+def test_oversized_fields_are_reported_and_do_not_disturb_the_others(spark, tmp_path, target):
+    payloads = [f'{{{extra}, "id_log": "é\\n", "minutos_na_feature": -7}}' for extra in EXTRAS]
+    landing = [record(n, 1, USAGE, payload) for n, payload in enumerate(payloads)]
+    source = write_tables(tmp_path / "in", {LANDING: landing * 2})
+    report = monitoring.landing_schema_report(spark, source)
+    expected = [("id_log", "string", 4), ("minutos_na_feature", "number", 4)]
+    expected += [(*field, 1) for field in OVERSIZED]
+    assert_rows(report.select("field", "json_type", "n_records"), expected)
+    loading.raw_batch_load(spark, source, target)
+    assert_rows(read_source(spark, target, USAGE), [("é\n", None, None, None, -7)] * 4)
+
+
 def assert_loaded(spark, source, target):
     """The raw tables under ``target`` hold exactly the valid deliveries of ``source``."""
     accepted = run_sql(source, statement("accepted_records"))
     for name, schema in RAW_SCHEMAS.items():
         expected = accepted.filter(f"target_table = '{name}'").select(*schema.names)
-        assert_rows(read_source(spark, target, name), expected.fetchall())
+        assert_rows(Table(spark, target, name).read(), expected.fetchall())
 
 
 def test_a_load_resumes_after_any_stop(spark, awkward, target, stop_before_publishing):
@@ -100,42 +127,94 @@ def test_a_late_batch_is_appended_once_and_leaves_stored_rows_alone(spark, awkwa
 
 
 @pytest.fixture
-def replayed(spark, awkward):
-    """The deliveries batch by batch, out of order, and one of them twice."""
-    landing = read_source(spark, awkward, LANDING)
-    return [landing.where(F.col("batch_no") == batch) for batch in (3, 1, 4, 2, 1)]
+def deliver(tmp_path):
+    """Lets records arrive beside the raw tables, chosen by id and batch; returns the folder."""
+    rows = awkward_rows()
+    source = write_tables(tmp_path / "in", rows | {LANDING: []})
 
+    def let_arrive(chosen) -> str:
+        add_file(source, LANDING, [row for row in rows[LANDING] if chosen(*row[:2])])
+        return source
 
-def test_customer_batches_merge_in_any_order(spark, awkward, target, replayed):
-    table = Table(spark, target, CUSTOMERS)
-    table.replace(read_source(spark, awkward, CUSTOMERS))
-    for batch in replayed:
-        merges.merge_versions(table, records.delivered_rows(batch, CUSTOMERS, *merges.VERSION))
-    assert_matches_sql(read_source(spark, target, CUSTOMERS), awkward, "customers_after_delivery")
+    return let_arrive
+
+
+@pytest.mark.parametrize(
+    ("job", "interrupted"),
+    [
+        (loading.raw_batch_load, USAGE),
+        (loading.late_usage_append, USAGE),
+        (refresh.kpi_incremental_refresh, "usage_summary"),
+    ],
+)
+def test_no_record_is_lost_however_deliveries_are_cut(
+    spark, target, deliver, stop_before_publishing, job, interrupted
+):
+    # Each cut holds records that were received before some of the cut before it.
+    job(spark, deliver(lambda number, _: number % 3 == 2), target)
+    with stop_before_publishing(interrupted):
+        job(spark, deliver(lambda number, _: number % 3 == 1), target)
+    source = deliver(lambda number, _: number % 3 != 1)
+    result = job(spark, source, target)
+    if job is loading.late_usage_append:
+        expected = run_sql(source, statement("late_usage_append")).select("month", "rows_after")
+        assert_rows(result.select("month", "rows_after"), expected.fetchall())
+        assert result.where("rows_after != rows_before + rows_appended").isEmpty()
+    else:
+        assert_matches_sql(result, source, job.__name__, refresh.DEFAULT_REFRESH_DATE)
+    if job is loading.raw_batch_load:
+        assert_loaded(spark, source, target)
+
+
+def test_taken_records_may_be_archived_between_loads(spark, awkward, target):
+    landing = read_source(spark, awkward, LANDING).withColumn("received_at", F.current_timestamp())
+    for remainder in (1, 0, 1):
+        loading.load_batches(landing.where(F.col("record_id") % 2 == remainder), target, "nightly")
+    assert_loaded(spark, awkward, target)
+
+
+def test_batches_merge_in_any_order_and_a_replay_changes_nothing(spark, target, deliver):
+    for wanted in (3, 1, 4, 2, 1):
+        source = deliver(lambda _, batch, wanted=wanted: batch == wanted)
+        customers = merges.customer_upsert(spark, source, target)
+        tickets = merges.ticket_merge(spark, source, target)
+    assert_matches_sql(customers, source, "customer_upsert")
+    expected = run_sql(source, statement("ticket_merge")).fetchall()
+    assert_rows(tickets, [(*row[:-1], "unchanged") for row in expected])
 
 
 def test_a_stopped_customer_merge_leaves_the_earlier_table(
-    spark, awkward, target, stop_before_publishing
+    spark, target, deliver, stop_before_publishing
 ):
-    original = read_source(spark, awkward, CUSTOMERS)
-    Table(spark, target, CUSTOMERS).replace(original)
-    with stop_before_publishing(CUSTOMERS):
-        merges.customer_upsert(spark, awkward, target)
-    assert_rows(read_source(spark, target, CUSTOMERS), original.collect())
-    assert_matches_sql(merges.customer_upsert(spark, awkward, target), awkward, "customer_upsert")
+    source = deliver(lambda *_: False)
+    merges.customer_upsert(spark, source, target)
+    with stop_before_publishing(f"{CUSTOMERS}_merged"):
+        merges.customer_upsert(spark, deliver(lambda *_: True), target)
+    assert_rows(read_source(spark, target, CUSTOMERS), awkward_rows()[CUSTOMERS])
+    assert_matches_sql(merges.customer_upsert(spark, source, target), source, "customer_upsert")
+
+
+def test_loads_and_merges_work_together_on_one_target(spark, target, deliver):
+    source = deliver(lambda _, batch: batch <= 2)
+    for job in (loading.raw_batch_load, merges.customer_upsert, merges.ticket_merge):
+        job(spark, source, target)
+    loading.raw_batch_load(spark, deliver(lambda _, batch: batch > 2), target)
+    assert_loaded(spark, source, target)
+    staged = [row[:-1] for row in run_sql(source, statement("ticket_merge")).fetchall()]
+    assert_rows(spark.read.parquet(f"{target}/stg_tickets"), staged)
+
+    columns = ["customer_id", "plan", "mrr", "total_tickets", "total_critical_tickets"]
+    expected = run_sql(source, statement("kpi_incremental_refresh")).select(*columns)
+    assert_rows(fct_customer_kpis(spark, target, target).select(columns), expected.fetchall())
 
 
-def test_ticket_batches_merge_in_any_order_and_a_replay_changes_nothing(
-    spark, awkward, target, replayed
+@pytest.mark.parametrize("load", [loading.raw_batch_load, stream_raw_load])
+def test_a_mart_of_loaded_deliveries_has_each_account_s_latest_version(
+    spark, tmp_path, target, load
 ):
-    table = Table(spark, target, merges.MERGED_TICKETS)
-    merges.merge_tickets(table, read_source(spark, awkward, TICKETS))
-    for batch in replayed:
-        merges.merge_tickets(table, records.delivered_rows(batch, TICKETS))
-    expected = [row[:-1] for row in run_sql(awkward, statement("ticket_merge")).fetchall()]
-    assert_rows(table.read().drop(*TICKET_TIE_BREAKS), expected)
-    again = merges.ticket_merge(spark, awkward, target)
-    assert_rows(again, [(*row, "unchanged") for row in expected])
+    source = write_tables(tmp_path / "in", {LANDING: awkward_rows()[LANDING]})
+    load(spark, source, target)
+    assert_matches_sql(fct_customer_kpis(spark, target, target), source, "kpi_incremental_refresh")
 
 
 def test_an_undated_delivery_displaces_a_stored_ticket(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Reading inputs, publishing tables and using scratch space."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,10 +9,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.sources import scratch, tables
+from holdfast.operators.concurrency import run_concurrently
+from holdfast.plans.warehouse import compact_table, superseded_folders
+from holdfast.sources import scratch
 from holdfast.sources.inputs import SourceError, read_source
 from holdfast.sources.schemas import LABELS, USAGE
-from holdfast.sources.tables import MissingTableError, Table, publish
+from holdfast.sources.tables import MissingTableError, Table, export, publish
 from holdfast.sources.versions import Versions
 from tests.comparing import assert_rows
 
@@ -87,56 +90,47 @@ def test_rows_of_another_schema_are_refused(table, frame):
             table.append(misfit)
 
 
-def test_appends_and_merges_keep_their_rows_through_compaction(spark, target, frame, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
-    log, partials, sums = (Table(spark, target, name) for name in ("log", "partials", "sums"))
-    large = [(f"key {n}", n) for n in range(2000)]
-    small = [[("key 1", 1), (None, 2), (None, 3), (f"new {n}", n)] for n in range(3)]
-
+def test_a_merge_rewrites_the_table_as_one_plain_folder(spark, table, frame):
     def add_up(rows):
         return rows.groupBy("k").agg(F.sum("v").alias("v"))
 
-    batches = [large, *small, large, small[0]]
-    for batch in batches:
-        rows = log.append(frame(*batch))
-        partials.append(rows, fold=add_up)
-        sums.merge(rows, ["k"], add_up)
-    assert_rows(log.read(), [row for batch in batches for row in batch])
-    for totals in (sums.read(), add_up(partials.read())):
-        assert_rows(totals, add_up(log.read()).collect())
-    assert partials.read().count() < 1.1 * len(large)
-    assert all(len(table.folders()) <= 3 for table in (log, partials, sums))
-
-
-def test_large_appended_folders_are_never_rewritten(table, frame, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
-    monkeypatch.setattr(tables, "LARGE_FOLDER_BYTES", 5000)
-    large = [(f"key {n}", n) for n in range(2000)]
+    table.merge(frame(("a", 1), (None, 2), (None, 3)), add_up, first=1)
+    table.append(frame(("b", 1)))
+    table.merge(frame(("a", 4), (None, 1)), add_up, second=2)
+    (folder,) = table.folders()
+    assert_rows(spark.read.parquet(folder), [("a", 5), ("b", 1), (None, 6)])
+    assert table.notes == {"first": 1, "second": 2}
+
+
+def test_appends_rewrite_nothing_until_the_table_is_compacted(spark, target, table, frame):
+    table.append(frame(("a", 1)), note="kept")
+    first = table.folders()
     for _ in range(3):
-        table.append(frame(*large))
-    written = table.folders()
-    for _ in range(4):
-        table.append(frame(("small", 1)))
-    assert table.folders()[:-2] == written and len(written) == 3
-    assert_rows(table.read(), large * 3 + [("small", 1)] * 4)
-
-
-def test_an_upsert_does_not_rewrite_the_stored_rows(table, frame):
-    table.replace(frame(("a", 1), ("b", 1)))
-    (base,) = table.folders()
-    table.upsert(frame(("b", 2)), ["k"])
-    assert table.folders()[0] == base
-    assert_rows(table.read(), [("a", 1), ("b", 2)])
-    with pytest.raises(ValueError, match="upsert into it"):
-        table.append(frame(("b", 3)))
-    with pytest.raises(ValueError, match="not per"):
-        table.upsert(frame(("b", 3)), ["v"])
-
-
-def test_replacing_partitions_empties_the_listed_ones_only(table, frame):
+        table.append(frame(("b", 2)))
+    appended = table.folders()
+    assert appended[:1] == first and len(appended) == 4
+    assert_rows(compact_table(spark, target, table.name), [(4,)])
+    assert_rows(table.read(), [("a", 1)] + [("b", 2)] * 3)
+    assert len(table.folders()) == 1 and table.notes == {"note": "kept"}
+    assert_rows(superseded_folders(spark, target), [[folder] for folder in appended])
+
+
+def test_an_export_is_replaced_whole_or_not_at_all_and_nothing_is_deleted(spark, target, frame):
+    for value in (1, 2):
+        export(frame(("a", value)), target, "things")
+    with pytest.raises(Exception, match="broken row"):
+        export(frame(("b", 3)).withColumn("v", F.raise_error("broken row") + 1), target, "things")
+    assert_rows(spark.read.parquet(f"{target}/things"), [("a", 2)])
+    shelved = [row.folder for row in superseded_folders(spark, target).collect()]
+    assert_rows(spark.read.parquet(*shelved, recursiveFileLookup=True), [("a", 1)])
+
+
+def test_partitions_are_replaced_and_read_one_by_one(table, frame):
     table.replace_partitions(frame(("a", 1), ("b", 2), ("c", 3)), "v", [1, 2, 3])
     table.replace_partitions(frame(("d", 1)), "v", [1, 2])
     assert_rows(table.read(), [("d", 1), ("c", 3)])
+    assert_rows(table.read_partitions([2, 3]), [("c", 3)])
+    assert len(table.read_partitions([3]).inputFiles()) == 1
 
 
 def test_the_latest_of_many_versions_is_found_and_cannot_be_written_twice(spark, target):
@@ -164,7 +158,30 @@ def test_scratch_lies_in_the_checkpoint_folder_and_only_a_block_s_own_is_removed
     assert earlier.is_relative_to(urlparse(scratch.checkpoint_folder(spark)).path)
 
 
-def test_a_cluster_must_name_a_shared_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_block_tidies_up_after_its_own_threads_but_not_after_others(spark, frame):
+    def store() -> Path:
+        return _stored_at(scratch.materialize(frame(("a", 1))))
+
+    with scratch.tidy_scratch(spark), ThreadPoolExecutor(1) as unrelated:
+        (own,), foreign = run_concurrently(spark, store), unrelated.submit(store).result()
+    assert foreign.exists() and not own.exists()
+
+
+def test_a_cluster_s_scratch_lies_in_its_named_folder_or_else_under_the_target():
+    state = {}
+    context = SimpleNamespace(
+        master="yarn",
+        getCheckpointDir=lambda: state.get("folder"),
+        setCheckpointDir=lambda parent: state.update(folder=f"{parent}/app"),
+        getLocalProperty=state.get,
+        setLocalProperty=state.__setitem__,
+    )
+    cluster = SimpleNamespace(sparkContext=context, conf={})
+    for target in ("hdfs:///first", "hdfs:///second"):
+        scratch.job_folder(cluster, target)
+        assert scratch.scratch_folder(cluster).startswith(f"{target}/_scratch/app/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.job_folder(cluster, None)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
+    scratch.job_folder(cluster, "hdfs:///first")
+    assert scratch.scratch_folder(cluster).startswith("hdfs:///shared/app/")

@@ -1,6 +1,7 @@
 """The mart on a case worked out by hand, and the jobs that publish, backfill and refresh it."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from holdfast.plans.warehouse import query_warehouse, warehouse_build
 from holdfast.sources.inputs import SourceError, read_raw, read_source
 from holdfast.sources.schemas import CUSTOMERS, LABELS, LANDING, TICKETS, USAGE
 from holdfast.sources.tables import MissingTableError, Table
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, run_sql
 from tests.inputs import add_file, awkward_rows, write_tables
 
 JUNE = date(2023, 6, 1)
@@ -80,9 +81,12 @@ def test_the_mart_matches_a_case_worked_out_by_hand(spark, tmp_path):
 def test_a_rebuild_replaces_all_relations_and_follows_its_date(spark, awkward, tmp_path, target):
     warehouse_build(spark, write_tables(tmp_path / "in", BY_HAND), target)
     warehouse_build(spark, awkward, target, as_of=JUNE)
-    assert mart.mart_date(spark, target) == JUNE
+    assert mart.published_mart(spark, target).as_of == JUNE
     for name in RELATIONS:
         assert_matches_sql(query_warehouse(spark, target, f"TABLE {name}"), awkward, name, JUNE)
+        assert_matches_sql(spark.read.parquet(f"{target}/{name}"), awkward, name, JUNE)
+        by_another_tool = run_sql(target, f"FROM '{target}/{name}/**/*.parquet'")
+        assert_rows(spark.table(name), by_another_tool.fetchall())
 
 
 def test_a_missing_source_stops_the_build_before_anything_is_written(spark, tmp_path, target):
@@ -90,14 +94,14 @@ def test_a_missing_source_stops_the_build_before_anything_is_written(spark, tmp_
         add_file(tmp_path / "in", name, BY_HAND[name])
     with pytest.raises(SourceError, match=LABELS):
         warehouse_build(spark, str(tmp_path / "in"), target)
-    assert not any(Table(spark, target, name).exists() for name in RELATIONS)
+    assert not Path(target).exists()
 
 
 def test_a_staging_relation_can_be_a_view(spark, awkward, target):
     report = warehouse_build(spark, awkward, target, views=["stg_usage"])
     assert_matches_sql(report, awkward, "warehouse_build")
     assert_matches_sql(spark.table("stg_usage"), awkward, "stg_usage")
-    assert not Table(spark, target, "stg_usage").exists()
+    assert not Path(target, "stg_usage").exists()
 
 
 def test_rejects_are_stored_whole_and_complete_the_staged_rows(spark, awkward, target):
@@ -142,22 +146,28 @@ def test_a_backfill_writes_only_the_missing_snapshots(
 def test_refreshing_in_steps_equals_a_rebuild_and_needs_no_raw_table(
     spark, awkward, tmp_path, target, stop_before_publishing
 ):
-    start = refresh.publish_refreshable_mart(read_raw(spark, awkward), target, DEFAULT_AS_OF)
+    start = refresh.publish_refreshable_mart(spark, awkward, target, DEFAULT_AS_OF)
     assert_matches_sql(start, awkward, mart.MART)
     deliveries = str(tmp_path / "deliveries")
     add_file(deliveries, LANDING, awkward_rows()[LANDING])
     landing = read_source(spark, deliveries, LANDING)
 
     refresh.refresh_mart(landing.where(F.col("batch_no") <= 2), target, date(2024, 2, 2))
-    assert set(Table(spark, target, mart.MART).notes["batches"]) == {"1", "2"}
+    assert set(mart.published_mart(spark, target).batches) == {1, 2}
     with stop_before_publishing("tickets"):
         refresh.kpi_incremental_refresh(spark, deliveries, target)
-    assert mart.mart_date(spark, target) == date(2024, 2, 2)
+    assert mart.published_mart(spark, target).as_of == date(2024, 2, 2)
     for _ in range(2):
         fresh = refresh.kpi_incremental_refresh(spark, deliveries, target)
         assert_matches_sql(fresh, awkward, "kpi_incremental_refresh", refresh.DEFAULT_REFRESH_DATE)
 
 
+def test_a_mart_is_not_refreshed_from_other_tables(spark, awkward, empty, target):
+    refresh.kpi_incremental_refresh(spark, empty, target)
+    with pytest.raises(SourceError, match=f"built from {empty}"):
+        refresh.kpi_incremental_refresh(spark, awkward, target)
+
+
 def test_a_mart_without_state_cannot_be_refreshed(spark, awkward, target):
     mart.fct_customer_kpis(spark, awkward, target)
     with pytest.raises(MissingTableError):
