@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from holdfast.functions.labels import LABEL
@@ -26,7 +27,9 @@ from holdfast.ml.model import (
 )
 from holdfast.ml.splits import Examples, fold_splits, hold_out, stratified_split
 from holdfast.plain_sql import statement
-from holdfast.plans.mart import read_mart
+from holdfast.plans.mart import fct_customer_kpis, read_mart
+from holdfast.scoring.portfolio import portfolio_scoring
+from holdfast.scoring.scenarios import scenario_scoring, what_if_scoring
 from holdfast.sources.tables import Table
 from holdfast.sources.versions import Versions
 from tests.comparing import assert_rows, pairwise_auc, run_sql
@@ -134,6 +137,31 @@ def test_neither_test_rows_nor_the_layout_affect_the_model(spark, warehouse, exa
     assert probabilities(saved, mart) == probabilities(direct, mart)
 
 
+def test_the_number_of_cores_does_not_affect_the_model(spark, monkeypatch):
+    noise = {name: F.hash("id", F.lit(name)) / 2**31 for name in MODEL_FEATURES}
+    rows = spark.range(25_000).withColumns(noise | {"customer_id": F.col("id").cast("string")})
+    examples = Examples.of(rows.withColumn(LABEL, F.expr("int(mrr + total_logins > 0.5)")))
+    fits = []
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        fits.append(probabilities(fit_model(examples, FEW_TREES), rows))
+    assert fits[0] == fits[1]
+
+
+def test_chosen_features_go_into_use(spark, awkward, target):
+    chosen = ("tickets_per_login", "plan", "mrr")
+    training.churn_model_train(spark, awkward, target, settings=FEW_TREES, features=chosen)
+    model, scores = load_model(spark, target), portfolio_scoring(spark, awkward, target)
+    assert model.features == chosen
+    expected = probabilities(model, read_mart(spark, target))
+    assert_rows(scores.select("customer_id", PROBABILITY), expected.items())
+    assert {row.n_changed for row in what_if_scoring(spark, awkward, target).collect()} == {0, 1}
+    with pytest.raises(ValueError, match="scenarios lack: tickets_per_login, plan"):
+        scenario_scoring(spark, awkward, target)
+    with pytest.raises(ValueError, match=f"measure of the mart: {LABEL}"):
+        training.train_on_published_mart(spark, target, features=["mrr", LABEL])
+
+
 def test_saving_replaces_the_model_and_a_missing_or_damaged_one_is_named(spark, examples, target):
     with pytest.raises(MissingModelError, match=f"{target}/{MODEL}"):
         load_model(spark, target)
@@ -232,6 +260,12 @@ def test_tuning_saves_and_tests_the_candidate_with_the_lowest_loss(spark, source
     test = model.score(split.test.rows).toPandas()
     assert best.test_auc == pytest.approx(pairwise_auc(test[PROBABILITY], test[LABEL]))
     assert best.test_auc >= 0.65
+    assert DEFAULT_BOOSTING.max_depth in {row.max_depth for row in rows}
+
+    mart = fct_customer_kpis(spark, source, target)
+    experiments.use_tuned_model(spark, target)
+    scores = portfolio_scoring(spark, source, target).select("customer_id", PROBABILITY)
+    assert_rows(scores, probabilities(model, mart).items())
 
 
 def standard_scores(values: np.ndarray) -> np.ndarray:

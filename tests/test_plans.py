@@ -10,7 +10,8 @@ from holdfast.ingest.records import delivered_rows
 from holdfast.plans.mart import open_mart
 from holdfast.plans.staging import stg_tickets, stg_usage
 from holdfast.scoring.explanations import score_explanations
-from holdfast.scoring.portfolio import retention_worklist
+from holdfast.scoring.portfolio import retention_worklist, revenue_at_risk
+from holdfast.scoring.scenarios import what_if_scoring
 from holdfast.sources.inputs import read_source
 from holdfast.sources.schemas import LANDING, TICKETS
 from tests.comparing import physical_plan
@@ -52,6 +53,22 @@ def test_only_the_wanted_payloads_are_parsed_and_each_once(spark, source):
     assert f"EqualTo(target_table,{TICKETS})" in plan and plan.count("parseJson") == 1
 
 
+def test_valid_payloads_are_not_shuffled(spark, source):
+    (key,) = shuffle_keys(delivered_rows(read_source(spark, source, LANDING), TICKETS))
+    assert "id_chamado" in key and "status" in key
+
+
+@pytest.mark.parametrize("job", [revenue_at_risk, retention_worklist, what_if_scoring])
+def test_scoring_reads_only_the_mart_columns_that_it_needs(spark, source, warehouse, job):
+    scans = re.findall("ReadSchema: .*", physical_plan(job(spark, source, warehouse)))
+    assert scans and not re.search("company_name|contract_date|tickets_per_login", "".join(scans))
+
+
+def test_the_worklist_s_filter_reaches_every_scan(spark, source, warehouse):
+    plan = physical_plan(retention_worklist(spark, source, warehouse))
+    assert plan.count("GreaterThan(mrr,0.0)") == plan.count("PushedFilters") == 2
+
+
 def test_groups_are_cut_to_their_first_rows_before_the_shuffle(spark, source, warehouse):
     assert "row_number(), 1, Partial" in physical_plan(stg_tickets(spark, source))
     worklist = retention_worklist(spark, source, warehouse)

@@ -7,14 +7,17 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from holdfast import DEFAULT_AS_OF
 from holdfast.functions.labels import LABEL
 from holdfast.ml.features import MODEL_FEATURES, training_frame
 from holdfast.ml.model import Boosting, MissingModelError, fit_model, save_model, saved_nodes
 from holdfast.ml.splits import Examples
+from holdfast.ml.training import churn_model_train, train_on_published_mart
 from holdfast.plain_sql import statement
-from holdfast.plans.mart import publish_mart, read_mart
-from holdfast.plans.refresh import DEFAULT_REFRESH_DATE
+from holdfast.plans.mart import publish_mart, published_mart, read_mart
+from holdfast.plans.refresh import DEFAULT_REFRESH_DATE, kpi_incremental_refresh
 from holdfast.scoring import explanations, follow_up, portfolio, scenarios
+from holdfast.sources.inputs import SourceError, read_source
 from holdfast.sources.schemas import LABELS, SCENARIOS
 from holdfast.sources.tables import Table
 from holdfast.streaming.answers import score_scenario_stream, stream_scenario_scoring
@@ -121,7 +124,8 @@ def test_scores_need_no_labels_and_replace_only_those_of_their_date(
     first, second = DEFAULT_REFRESH_DATE.replace(day=1), DEFAULT_REFRESH_DATE
     for as_of in (first, second, second):
         publish_mart(mart, target, as_of)
-        portfolio.score_portfolio(spark, target)
+        scores = portfolio.score_portfolio(spark, target)
+        assert all(f"part={as_of}" in path for path in scores.inputFiles())
     stored = Table(spark, target, portfolio.SCORES).read()
     assert_rows(stored.groupBy("as_of").count(), [(day, len(customers)) for day in (first, second)])
 
@@ -156,7 +160,12 @@ def test_revenue_at_risk_lists_every_band_of_every_plan(
     assert_rows(portfolio.revenue_at_risk(spark, source, warehouse), expected)
 
 
-def test_the_worklist_is_the_top_of_each_plan(spark, source, warehouse, remaining_by_plan):
+@pytest.mark.parametrize("group_limit", ["1000", "99"])
+def test_the_worklist_is_the_top_of_each_plan(
+    spark, source, warehouse, remaining_by_plan, configure, group_limit
+):
+    configure("spark.sql.optimizer.windowGroupLimitThreshold", group_limit)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     expected = []
     for plan, rows in remaining_by_plan.items():
         paying = [(row["customer_id"], row["mrr"], row["p"]) for row in rows if row["mrr"] > 0]
@@ -166,9 +175,8 @@ def test_the_worklist_is_the_top_of_each_plan(spark, source, warehouse, remainin
     assert_rows(portfolio.retention_worklist(spark, source, warehouse), expected)
 
 
-def test_the_backtest_uses_each_customer_s_last_delivered_label(
-    spark, source, warehouse, customers
-):
+@pytest.fixture(scope="module")
+def expected_backtest(source, customers):
     in_order = f"""FROM ({statement("accepted_records")})
                    WHERE target_table = '{LABELS}' ORDER BY batch_no, record_id"""
     later = records(source, in_order, "id_cliente")
@@ -182,10 +190,18 @@ def test_the_backtest_uses_each_customer_s_last_delivered_label(
         inside = [(p, label) for p, label in checked if BANDS[level(p)] == band]
         means = mean_or_none([100 * y for _, y in inside]), mean_or_none([p for p, _ in inside])
         expected.append((band, len(inside), sum(y for _, y in inside), *means, *totals))
-    assert_rows(follow_up.score_backtest(spark, source, warehouse), expected)
+    return expected
 
 
-def test_band_changes_train_the_same_model_and_score_both_marts(spark, source, forest, customers):
+def test_the_backtest_uses_each_customer_s_last_delivered_label(
+    spark, source, warehouse, expected_backtest
+):
+    assert_rows(follow_up.score_backtest(spark, source, warehouse), expected_backtest)
+
+
+def test_looking_back_gives_the_same_rows_after_refreshes_and_later_training(
+    spark, source, target, forest, customers, expected_backtest
+):
     refreshed = statement("kpi_incremental_refresh", DEFAULT_REFRESH_DATE)
     before = {key: row["p"] for key, row in customers.items()}
     after = {k: forest.probability(r) for k, r in records(source, refreshed, "customer_id").items()}
@@ -197,7 +213,35 @@ def test_band_changes_train_the_same_model_and_score_both_marts(spark, source, f
         escalated = presence == "both" and level(after[key]) > level(before[key])
         expected.append((key, presence, *pair, *bands, escalated))
     assert {row[1] for row in expected} == {"both", "new", "gone"}
-    assert_rows(follow_up.risk_band_changes(spark, source), expected)
+    assert_rows(follow_up.risk_band_changes(spark, source, target), expected)
+    assert_rows(follow_up.score_backtest(spark, source, target), expected_backtest)
+
+    kpi_incremental_refresh(spark, source, target)
+    train_on_published_mart(spark, target, Boosting(trees=2))
+    assert_rows(follow_up.risk_band_changes(spark, source, target), expected)
+    for as_of in (DEFAULT_REFRESH_DATE, DEFAULT_AS_OF):
+        portfolio.portfolio_scoring(spark, source, target, as_of)
+        assert_rows(follow_up.score_backtest(spark, source, target), expected_backtest)
+
+
+def test_a_first_backtest_after_a_refresh_does_not_learn_the_later_labels(
+    spark, source, target, expected_backtest
+):
+    kpi_incremental_refresh(spark, source, target)
+    assert_rows(follow_up.score_backtest(spark, source, target), expected_backtest)
+    assert published_mart(spark, target).as_of == DEFAULT_REFRESH_DATE
+
+
+def test_a_mart_of_another_source_or_date_is_never_scored(spark, source, awkward, target):
+    churn_model_train(spark, awkward, target, settings=Boosting(trees=2, min_leaf_rows=2))
+    with pytest.raises(SourceError, match=f"built from {awkward}, not from {source}"):
+        portfolio.portfolio_scoring(spark, source, target)
+    forest = Forest(saved_nodes(spark, target).collect(), 0.04)
+    mart = records(awkward, statement("fct_customer_kpis", DEFAULT_REFRESH_DATE), "customer_id")
+    scores = portfolio.portfolio_scoring(spark, awkward, target, DEFAULT_REFRESH_DATE)
+    expected = [(key, forest.probability(row)) for key, row in mart.items()]
+    assert_rows(scores.select("customer_id", "churn_probability"), expected)
+    assert published_mart(spark, target).as_of == DEFAULT_AS_OF
 
 
 @pytest.mark.parametrize("tables", ["source", "awkward"])
@@ -226,20 +270,24 @@ def test_what_if_keeps_actual_values_for_blanks(
             bands = BANDS[level(old)], BANDS[level(new)]
             expected.append((key, row["customer_id"], len(changes), old, new, new - old, *bands))
     assert expected
-    assert_rows(scenarios.what_if_scoring(spark, folder, warehouse), expected)
+    model, mart = portfolio.model_and_mart(spark, warehouse, warehouse, DEFAULT_AS_OF)
+    assert_rows(scenarios.what_if(model, read_source(spark, folder, SCENARIOS), mart), expected)
 
 
 def test_a_single_file_of_requests_is_answered_as_a_stream(spark, source, warehouse, forest):
     assert_rows(stream_scenario_scoring(spark, source, warehouse), expected_answers(source, forest))
 
 
-def test_streamed_requests_are_answered_once_across_restarts(spark, tmp_path, target, deep_model):
+def test_streamed_requests_are_answered_once_and_by_one_model_across_restarts(
+    spark, awkward, tmp_path, target, deep_model
+):
     requests, source = awkward_rows()[SCENARIOS], str(tmp_path / "in")
+    forest = Forest(saved_nodes(spark, target).collect(), 0.5)
     for parts in ([0], [1, 2], []):
         for part in parts:
             add_file(source, SCENARIOS, requests[part::3])
         answers = score_scenario_stream(spark, source, target, Pace(files_per_batch=1))
-    forest = Forest(saved_nodes(spark, target).collect(), 0.5)
+        churn_model_train(spark, awkward, target, settings=Boosting(trees=1))
     assert_rows(answers, expected_answers(source, forest))
 
 

@@ -8,10 +8,11 @@ from time import monotonic, sleep
 import pytest
 
 from holdfast.ingest.records import QUARANTINE
-from holdfast.plans.mart import MART
+from holdfast.plans.mart import MART_VERSIONS
 from holdfast.sources.inputs import SourceError
 from holdfast.sources.schemas import CUSTOMERS, LANDING, SCHEMAS, TICKETS, USAGE
 from holdfast.sources.tables import Table
+from holdfast.streaming import runner
 from holdfast.streaming.alerts import ALERTS, stream_inactivity_alerts
 from holdfast.streaming.deliveries import stream_raw_load
 from holdfast.streaming.kpis import stream_customer_kpis
@@ -47,7 +48,7 @@ TWO_CUSTOMERS = [(account, None, "Pro", "200", None) for account in ("cli_1", "c
         (stream_quality_monitor, WEEKLY_DEFECTS),
         (stream_inactivity_alerts, ALERTS),
         (stream_customer_kpis, "usage_summary"),
-        (stream_customer_kpis, MART),
+        (stream_customer_kpis, MART_VERSIONS),
     ],
 )
 def test_cuts_and_stops_do_not_change_the_result(
@@ -113,6 +114,28 @@ def test_a_ticket_is_withdrawn_from_the_customer_that_loses_it(spark, tmp_path,
     assert_rows(next_day, [("cli_1", 0, 9999), ("cli_2", 1, 31)])
 
 
+@pytest.mark.parametrize("job", [stream_customer_kpis, stream_inactivity_alerts])
+def test_one_more_log_reads_no_stored_usage_or_tickets(spark, tmp_path, target, monkeypatch, job):
+    source, read, opened = write_tables(tmp_path / "in", awkward_rows()), Table.read, set()
+    job(spark, source, target)
+    add_file(source, USAGE, [("one more", "cli_1000", date(2022, 1, 5), "new", 3)])
+    monkeypatch.setattr(Table, "read", lambda table: opened.add(table.name) or read(table))
+    assert_matches_sql(job(spark, source, target), source, job.__name__)
+    assert opened in ({MART_VERSIONS}, {ALERTS})
+
+
+def test_a_change_log_appends_and_now_and_then_drops_superseded_rows(spark, target, monkeypatch):
+    monkeypatch.setattr(runner, "REWRITE_EVERY", 3)
+    batches = [[("a", 0), (None, 0)], [(None, 1)], [("b", 2)], [("a", 3)]]
+    frames = [spark.createDataFrame(rows, "k string, v int") for rows in batches]
+    log, stored = runner.ChangeLog(frames[0], ["k"], target, "things"), []
+    for number in (0, 1, 2, 2, 3):
+        log.write(runner.MicroBatch(frames[number], "stream", number), frames[number])
+        stored.append(log.table.read().count())
+        assert dict(log.current().collect()) == dict(sum(batches[: number + 1], []))
+    assert stored == [2, 3, 4, 5, 3]
+
+
 def test_late_logs_shorten_split_and_withdraw_alerts(spark, tmp_path, target):
     source = write_tables(tmp_path / "in", {CUSTOMERS: TWO_CUSTOMERS})
 
