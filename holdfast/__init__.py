@@ -7,7 +7,7 @@ with the raw data, and ``streaming`` keeps the same tables current from arriving
 
 from datetime import date
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 # The close of the reporting year. Jobs never read the clock: each takes an as-of date, so that
 # a rerun gives the same rows, and uses this one when it is given none.
