@@ -9,7 +9,6 @@ from xxhash import xxh3_64_intdigest
 
 from holdfast.llm import packed
 from holdfast.llm.documents import unused_name
-from holdfast.llm.joins import with_group_totals
 from holdfast.llm.markup import Page
 from holdfast.operators.skew import lookup_join
 from holdfast.sources.scratch import materialize
@@ -57,8 +56,9 @@ def learn_templates(
         .agg(F.count_distinct("article").alias("n"))
         .where(n >= F.when(F.col("subtree") < 0, min_pages_in_article).otherwise(min_pages))
     )
+    hosts = recurring.where(F.col("subtree") == _EVERY_PAGE).select("host", n.alias("n_pages"))
     return (
-        with_group_totals(recurring, ["host"], ["subtree"], n_pages=F.max(n))
+        lookup_join(recurring, hosts, ["host"], "inner")
         .where((n >= min_share * F.col("n_pages")) & (F.col("subtree") != _EVERY_PAGE))
         .groupBy("host")
         .agg(F.collect_list("subtree").alias("subtrees"))
