@@ -51,6 +51,9 @@ FURNITURE_WORDS = frozenset(
 _DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# An element with less of a page's remaining text than this is a teaser or a heading, no article.
+MIN_ARTICLE_SHARE = 0.3
+
 
 @dataclass(slots=True, eq=False)
 class Node:
@@ -80,7 +83,7 @@ def _element(tag: str, attributes: str, parent: Node) -> Node:
         words = {w.lower() for w in _WORDS.findall(_DESCRIPTIVE.sub("", names))} & FURNITURE_WORDS
         hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
         node.furniture |= bool(words) or hidden
-    if parent.article and (tag == "header" or words == {"header"}):
+    if (parent.article or parent.in_main) and (tag == "header" or words == {"header"}):
         node.furniture = False
     if tag == "article" and not parent.article:
         node.article = node
@@ -127,9 +130,9 @@ def _parse(html: str) -> list[Node]:
         inline = tag in INLINE_TAGS
         if pieces and not inline:
             end_block()
-        if closing:
+        if closing or tag == "a":
             close(tag)
-        elif tag not in VOID_TAGS:
+        if not (closing or tag in VOID_TAGS or (tag == "a" and "href" not in attributes.lower())):
             while not inline and blocks[-1].tag in ("p", *IMPLIED_ENDS.get(tag, ())):
                 close(blocks[-1].tag)
             nodes.append(node := _element(tag, attributes, path[-1]))
@@ -184,17 +187,16 @@ class Page:
         marked = [block for block in blocks if block.article]
         if titled := [block for block in marked if block.article.has_title]:
             return titled
-        most = sum(block.chars for block in blocks) / 2
-        if sum(block.chars for block in marked) > most / 2:
+        enough = MIN_ARTICLE_SHARE * sum(block.chars for block in blocks)
+        if sum(block.chars for block in marked) > enough:
             return [block for block in blocks if block.article or block.parent.tag == "h1"]
-        # Without any marking, the article is the innermost box with the title and most of the text.
-        chars = Counter({block: block.chars for block in blocks})
+        # Without any marking, the article is the innermost box with the title and enough text.
+        chars = Counter({block: block.chars for block in blocks if block.parent.tag != "h1"})
         for node in reversed(self.nodes):
-            if node.tag in ("div", "td") and node.has_title and chars[node] > most:
-                if len(node.children) > 1:
-                    inside = {node}
-                    inside.update(n for n in self.nodes if n.parent in inside)
-                    return [block for block in blocks if block in inside]
+            if node.tag in ("div", "td") and node.has_title and chars[node] > enough:
+                inside = {node}
+                inside.update(n for n in self.nodes if n.parent in inside)
+                return [block for block in blocks if block in inside]
             chars[node.parent] += chars[node]
         return blocks
 

@@ -36,6 +36,8 @@ TOLD = "Title\nThe first and by far the longest paragraph.\nThe second."
         ("<article><header><h1>Title</h1></header>text<footer>tags", "Title\ntext"),
         (f"<div><a href=/>Home</a> | <a href=/x>About</a></div><main>{STORY}</main>after", TOLD),
         (f"<div><div>{STORY}</div><div>A reader wrote this</div></div>", TOLD),
+        (f"<div>{STORY}</div><div>{'A reader wrote more. ' * 4}</div>", TOLD),
+        ("<main><header><h1>Title</h1></header><a name=top>text", "Title\ntext"),
     ],
 )
 def test_main_text_of_one_page(markup, text):
