@@ -180,45 +180,53 @@ def _blocks(members: DataFrame, block_weight: int) -> DataFrame:
     return blocks.withColumn("part", F.pmod("member", "parts"))
 
 
-def _seats(entries: DataFrame, blocks: DataFrame, leading_parts: int) -> DataFrame:
-    """The tiles that each member goes to: the pairs of blocks in which it has a candidate.
+def _meetings(entries: DataFrame, blocks: DataFrame) -> DataFrame:
+    """A row for each signature in which a member may have a partner in ``other_group``.
 
-    Only tiles with a block among the ``leading_parts`` of its group are made.
+    The partner lies in one of that group's parts from ``first`` to ``last``.
     """
-    salts = F.least(F.ceil(F.col("crowd") / CROWDED), F.lit(SALTS))
-    placed = materialize(
-        entries.select("member", "signature", "size", "reach", salts.alias("salts")).join(
-            blocks.drop("node", "weight"), "member"
-        )
-    )
-    uncrowded = F.col("salts") == 1
+    salts = F.least(F.ceil(F.col("crowd") / CROWDED), F.lit(SALTS)).alias("salts")
+    entries = entries.select("member", "signature", "size", "reach", salts)
+    placed = materialize(entries.join(blocks.drop("node", "weight"), "member"))
+    part, uncrowded = F.col("part"), F.col("salts") == 1
     others = (
         placed.groupBy(
             "signature",
             "salts",
             F.col("group").alias("other_group"),
-            F.when(uncrowded, F.col("part")).otherwise(0).alias("first"),
-            F.when(uncrowded, F.col("part")).otherwise(F.col("parts") - 1).alias("last"),
+            F.when(uncrowded, part).otherwise(0).alias("first"),
+            F.when(uncrowded, part).otherwise(F.col("parts") - 1).alias("last"),
         )
-        .agg(F.count("*").alias("n"), F.min("size").alias("least"), F.max("reach").alias("farthest"))
+        .agg(F.count("*").alias("n"), F.min("size").alias("least"), F.max("reach").alias("widest"))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
         .drop("salts")
     )
-    part, first, last = F.col("part"), F.col("first"), F.col("last")
-    only_itself = (F.col("n") == 1) & part.between(first, last)
+    only_itself = (F.col("n") == 1) & part.between(F.col("first"), F.col("last"))
     pointless = (F.col("group") == F.col("other_group")) & (F.col("connected") | only_itself)
-    in_reach = (F.col("least") <= F.col("reach")) & (F.col("size") <= F.col("farthest"))
-    until = F.when(part < leading_parts, last).otherwise(F.least(last, F.lit(leading_parts - 1)))
+    in_reach = (F.col("least") <= F.col("reach")) & (F.col("size") <= F.col("widest"))
+    salted = placed.withColumn("salt", F.pmod(F.xxhash64("member"), "salts"))
+    return salted.join(others, ["signature", "salt"]).where(in_reach & ~pointless)
+
+
+def _seats(meetings: DataFrame, leading_parts: int, rule: Similarity) -> DataFrame:
+    """The tiles that each member goes to: the pairs of blocks in which it has a candidate.
+
+    Only tiles with a block among the ``leading_parts`` of its group are made.
+    """
+    has_spares = F.col("size") * rule.min_percent >= 100 * shingles.SPARE_FROM_SIZE
+    needed = F.when(has_spares, 1 + rule.spare).otherwise(1)
+    first, last, last_leading = F.col("first"), F.col("last"), F.lit(leading_parts - 1)
+    until = F.when(F.col("part") <= last_leading, last).otherwise(F.least(last, last_leading))
     own = F.struct("group", "part")
     other = F.struct(F.col("other_group").alias("group"), F.col("other_part").alias("part"))
+    tile = F.sort_array(F.array(own, other))
     return (
-        placed.withColumn("salt", F.pmod(F.xxhash64("member"), "salts"))
-        .join(others, ["signature", "salt"])
-        .where(in_reach & ~pointless & (first <= until))
-        .select("member", "group", "part", "other_group", "first", until.alias("last"))
-        .distinct()
-        .withColumn("other_part", F.explode(F.sequence(first, last)))
-        .select("member", F.sort_array(F.array(own, other)).alias("tile"), (own > other).alias("right"))
+        meetings.groupBy("member", "size", "group", "part", "other_group", first, last)
+        .count()
+        .withColumn("shared", F.sum("count").over(Window.partitionBy("member", "other_group")))
+        .where((F.col("shared") >= needed) & (first <= until))
+        .withColumn("other_part", F.explode(F.sequence(first, until)))
+        .select("member", tile.alias("tile"), (own > other).alias("right"))
         .distinct()
     )
 
@@ -268,7 +276,7 @@ def _components(docs: DataFrame, index: DataFrame, rule: Similarity) -> DataFram
     for round_number in count():
         leading_parts = max(FIRST_ROUND_WEIGHT // block_weight, 1) * GROWTH**round_number
         blocks = materialize(_blocks(members, block_weight))
-        seats = materialize(_seats(entries, blocks, leading_parts))
+        seats = materialize(_seats(_meetings(entries, blocks), leading_parts, rule))
         components = connected_components(edges.union(_verified_edges(docs, seats, rule)))
         # Members of leading blocks have now met all their candidates.
         unsettled = blocks.where(F.col("part") >= leading_parts).select(members.columns)

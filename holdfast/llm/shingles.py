@@ -5,7 +5,8 @@ All sets order their tokens the same way, rarest first. Rare tokens are indexed
 ones in pairs and the most frequent in triples, within hash groups that keep combinations few. To
 destroy all ``k``-combinations of a group with ``n`` tokens, a partner must lack ``n - k + 1`` of
 them. A prefix is extended until these numbers add up to more than a similar set can lack, so two
-similar sets always share a signature.
+similar sets always share a signature. All but the smallest sets go on for a few spare tokens, so
+that they must share several, which unrelated sets hardly ever do.
 """
 
 from dataclasses import dataclass
@@ -20,6 +21,10 @@ from holdfast.llm import packed
 
 SCARCE_UP_TO = 64
 
+# Two similar sets of this size or more, a power of two, share this many signatures beyond the first.
+SPARE_FROM_SIZE = 8
+SPARE = 2
+
 # Two blocks of sets are compared in dense slices of this many cells.
 _SLICE_CELLS = 2**22
 
@@ -47,6 +52,10 @@ class Similarity:
         """How many of its tokens a set shares with any partner, and so a partner's least size."""
         return -(-sizes * self.min_percent // 100)
 
+    @property
+    def spare(self) -> int:
+        return min(SPARE, self.least_overlap(SPARE_FROM_SIZE) - 1)
+
 
 class Sets(NamedTuple):
     """Distinct 64-bit tokens. Those of set ``i`` start at ``bounds[i]``."""
@@ -124,9 +133,12 @@ def _prefix_combinations(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The set, the hash and the tokens ``passed`` before it, for each signature under ``band``."""
     least = 2**band
+    spare = np.where(least >= SPARE_FROM_SIZE, rule.spare, 0)
     # About two prefix tokens to a group, but few enough groups for every prefix to find its end.
     wished = least * (100 - rule.min_percent) // 75 + 1
-    groups = np.minimum(wished, (rule.least_overlap(least) - 1) // 3)
+    groups = np.minimum(wished, (rule.least_overlap(least) - 1 - spare) // 3)
+    # Tiny sets and low thresholds leave too few, and all their tokens are indexed singly.
+    groups[2 * groups < wished] = 0
     tokens, owner = ordered.tokens, packed.owners(ordered.bounds)
     level = (tokens >> 56).astype(np.uint8)
     _, single, scarce, pair = frequencies
@@ -140,7 +152,7 @@ def _prefix_combinations(
     completes = np.empty(len(tokens), bool)
     completes[by_slot] = index - slot_start >= companions[by_slot]
     running = packed.bounds_of(completes)
-    passed = running[:-1] - running[ordered.bounds[:-1]][owner]
+    passed = np.maximum(running[:-1] - (running[ordered.bounds[:-1]] + spare)[owner], 0)
     in_prefix = passed <= (ordered.sizes - rule.least_overlap(ordered.sizes))[owner]
 
     # A combination grows from its last token backwards.
@@ -158,8 +170,8 @@ def _prefix_combinations(
 def signatures(sets: Sets, frequencies: Frequencies, rule: Similarity) -> tuple[Sets, np.ndarray]:
     """Each set's signatures, which are even if all their tokens are scarce, and their reaches.
 
-    If a signature is the first that two sets share, the tokens passed before it are not shared.
-    Its reach is the size of the largest partner that can still be similar enough then.
+    If a signature is among the first that two sets share, they differ in the tokens before it, but
+    for the spare ones. Its reach is the size of the largest partner that can then still be similar.
 
     The number of groups must be the same for two partners, so it follows the power of two below
     the smaller one's size, and a set is indexed for every such band that a partner could be in.
