@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.decontamination import drop_contaminated
+from holdfast.llm.documents import use_small_arrow_batches
 from holdfast.llm.jaccard import drop_near_duplicates
 from holdfast.llm.line_dedup import drop_repeated_lines
 from holdfast.llm.mixing import mix_sources
@@ -24,6 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     The trees are trained on those of ``docs`` that are labelled. Repeated rows fare alike.
     """
+    use_small_arrow_batches(spark)
     return drop_low_quality(docs, train_quality_model(docs, open_table(spark, sf_dir, "labels")))
 
 
@@ -43,11 +45,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of near copies, and one of any rows that are repeated."""
+    use_small_arrow_batches(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, min_percent=80))
 
 
 def remove_benchmark_quotations(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text quotes a benchmark item."""
+    use_small_arrow_batches(spark)
     return drop_contaminated(docs, open_table(spark, sf_dir, "benchmark"))
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.packed import BATCH_BYTES, by_bytes
@@ -14,6 +14,17 @@ from holdfast.sources.scratch import materialize
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MB at a time from now on, unless the session has chosen a size.
+
+    Spark's default of 64 MB is held several times over outside the heap, for every running task.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, str(8 * 2**20))
+
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))

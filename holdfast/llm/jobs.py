@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.decontamination import flag_contamination
+from holdfast.llm.documents import use_small_arrow_batches
 from holdfast.llm.jaccard import link_near_duplicates
 from holdfast.llm.language import identify_language, train_language_model
 from holdfast.llm.line_dedup import drop_repeated_lines
@@ -21,6 +22,11 @@ from holdfast.llm.toxicity import score_toxicity, train_toxicity_model
 from holdfast.sources.inputs import open_table
 
 
+def _read(spark: SparkSession, source: str, name: str) -> DataFrame:
+    use_small_arrow_batches(spark)
+    return open_table(spark, source, name)
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """A fixed fold of the ids, kept out of training to measure a model on. Null is not in it."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
@@ -28,19 +34,19 @@ def _held_out(folds: int, fold: int) -> Column:
 
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The article of each web page, without its site's template and other furniture."""
-    pages = extract_main_text(open_table(spark, source, "pages"))
+    pages = extract_main_text(_read(spark, source, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def line_dedup(spark: SparkSession, source: str) -> DataFrame:
     """How many widely repeated lines each document loses, and a digest of what it keeps."""
-    kept = drop_repeated_lines(open_table(spark, source, "documents"))
+    kept = drop_repeated_lines(_read(spark, source, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def secret_scan(spark: SparkSession, source: str) -> DataFrame:
     """Where each document holds credentials, by fixed patterns and by randomness."""
-    docs = open_table(spark, source, "documents")
+    docs = _read(spark, source, "documents")
     scanned = find_secrets(docs, train_randomness_model(default_samples(docs)))
 
     def of_kinds(*kinds: str) -> Column:
@@ -64,7 +70,7 @@ def secret_scan(spark: SparkSession, source: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     """Which documents quote a benchmark item, and where."""
-    docs, benchmark = (open_table(spark, source, name) for name in ("documents", "benchmark"))
+    docs, benchmark = (_read(spark, source, name) for name in ("documents", "benchmark"))
     return flag_contamination(docs, benchmark).select(
         "doc_id", "contaminated", "overlap_words", "item_id", "first_word", "last_word"
     )
@@ -72,15 +78,15 @@ def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """How likely each document is toxic, from a model that has not seen the held-out fifth."""
-    docs, held_out = open_table(spark, source, "documents"), _held_out(5, 0)
-    model = train_toxicity_model(docs, open_table(spark, source, "labels").where(~held_out))
+    docs, held_out = _read(spark, source, "documents"), _held_out(5, 0)
+    model = train_toxicity_model(docs, _read(spark, source, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return score_toxicity(docs, model).select("doc_id", held_out, "score", predicted)
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """How many words a mix of the sources in weights 5, 2 and 1 takes from each document."""
-    plan = plan_mix(open_table(spark, source, "documents"))
+    plan = plan_mix(_read(spark, source, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
@@ -89,7 +95,7 @@ def near_duplicates(
 ) -> DataFrame:
     """The group of near copies that each document belongs to, named by its least id."""
     rule = Similarity(shingle_words, min_percent)
-    linked = link_near_duplicates(open_table(spark, source, "documents"), rule)
+    linked = link_near_duplicates(_read(spark, source, "documents"), rule)
     return linked.select("doc_id", "n_shingles", "component_id")
 
 
@@ -101,21 +107,21 @@ def token_counts(
     `tokenizer` is a file, by default byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
     """
     path = tokenizer or Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json"
-    return count_tokens(open_table(spark, source, "documents"), path).select(
+    return count_tokens(_read(spark, source, "documents"), path).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )
 
 
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Each document's statistics, and whether the rules and the trained trees keep it."""
-    docs = open_table(spark, source, "documents")
-    model = train_quality_model(docs, open_table(spark, source, "labels"))
+    docs = _read(spark, source, "documents")
+    model = train_quality_model(docs, _read(spark, source, "labels"))
     return judge_quality(docs, model).select("doc_id", *COUNTS, "base_failed", "kept", "score")
 
 
 def language_id(spark: SparkSession, source: str) -> DataFrame:
     """The language of each document, from models that have not seen the held-out quarter."""
-    docs, held_out = open_table(spark, source, "documents"), _held_out(4, 2)
+    docs, held_out = _read(spark, source, "documents"), _held_out(4, 2)
     model = train_language_model(docs.where(~held_out))
     return identify_language(docs, model).select("doc_id", held_out, "lang_pred", "score", "bits")
 
