@@ -28,7 +28,8 @@ from holdfast.operators.dedup import first_per_key
 from holdfast.operators.skew import shuffle_partitions
 from holdfast.sources.scratch import materialize
 
-# A set weighs its size, but at least this much, which bounds the sets in a block.
+# A set weighs its size or the bytes of its text in units of eight, whichever is more. It weighs at
+# least this much, which bounds the number of sets in a block.
 MIN_WEIGHT = 256
 # A block is half of an average task's share of the weight, within these limits.
 BLOCK_WEIGHTS = (2**14, 2**18)
@@ -50,12 +51,13 @@ def _frequency_levels(docs: DataFrame, rule: Similarity) -> np.ndarray:
 
     def by_shard(pending: list[np.ndarray]) -> pa.RecordBatch:
         counters, n = np.unique(np.concatenate(pending), return_counts=True)
-        starts = np.flatnonzero(packed.run_starts(counters // shard_size))
+        shards, places = np.divmod(counters, shard_size)
+        starts = np.flatnonzero(packed.run_starts(shards))
         bounds = np.append(starts, len(n)).astype(np.int32)
         return pa.record_batch(
             {
-                "shard": counters[starts] // shard_size,
-                "places": pa.ListArray.from_arrays(bounds, (counters % shard_size).astype(np.int16)),
+                "shard": shards[starts],
+                "places": pa.ListArray.from_arrays(bounds, places.astype(np.int16)),
                 "counts": pa.ListArray.from_arrays(bounds, n.astype(np.int32)),
             }
         )
@@ -95,33 +97,32 @@ def _frequency_levels(docs: DataFrame, rule: Similarity) -> np.ndarray:
 
 
 def _index(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """Each row's ``key``, the ``size`` and ``content`` of its set, and its ``prefix``."""
+    """Each row's ``key``, and the ``size``, ``content``, ``prefix`` and ``weight`` of its set."""
     frequencies = shingles.Frequencies.of(_frequency_levels(docs, rule), rule)
 
     def describe(strings: pa.Array) -> pa.Array:
         sets = shingles.shingle_sets(strings, rule.shingle_words)
         (hashes, bounds), reaches = shingles.signatures(sets, frequencies, rule)
-        entries = pa.StructArray.from_arrays([hashes.view(np.int64), reaches], ["signature", "reach"])
+        entries = pa.record_batch({"signature": hashes.view(np.int64), "reach": reaches})
         described = {
             "size": sets.sizes,
             "content": pa.StructArray.from_arrays(sets.fingerprints(), ["low", "high"]),
-            "prefix": pa.ListArray.from_arrays(bounds.astype(np.int32), entries),
+            "prefix": pa.ListArray.from_arrays(bounds.astype(np.int32), entries.to_struct_array()),
         }
         return pa.record_batch(described).to_struct_array()
 
     prefix = "array<struct<signature: long, reach: long>>"
     returns = f"size long, content struct<low: long, high: long>, prefix {prefix}"
-    described = docs.select(row_key().alias("key"), text_function(describe, returns).alias("set"))
-    return materialize(described.select("key", "set.*"))
+    described = docs.select("doc_id", "text", text_function(describe, returns).alias("set"))
+    weight = F.greatest("set.size", F.floor(F.octet_length("text") / 8), F.lit(MIN_WEIGHT))
+    return materialize(described.select(row_key().alias("key"), "set.*", weight.alias("weight")))
 
 
 def _copy_edges(index: DataFrame) -> DataFrame:
     """An edge from each id to the least one with the same set."""
     ids = index.select("content", F.col("key.doc_id").alias("a"))
-    several = F.col("b") < F.col("last")
-    return with_group_totals(ids, ["content"], ["a"], several, b=F.min("a"), last=F.max("a")).select(
-        "a", "b"
-    )
+    several, totals = F.col("b") < F.col("last"), {"b": F.min("a"), "last": F.max("a")}
+    return with_group_totals(ids, ["content"], ["a"], several, **totals).select("a", "b")
 
 
 def _shared_signatures(index: DataFrame) -> DataFrame:
@@ -132,7 +133,9 @@ def _shared_signatures(index: DataFrame) -> DataFrame:
     """
     index = index.withColumn("member", F.xxhash64("key"))
     sets = index.groupBy("content", "size").agg(
-        F.min("member").alias("member"), F.min("key.doc_id").alias("node")
+        F.min("member").alias("member"),
+        F.min("key.doc_id").alias("node"),
+        F.max("weight").alias("weight"),
     )
     posted, scarce = index.select("member", F.inline("prefix")), F.col("signature") % 2 == 0
     counted = posted.where(scarce).withColumn("n", F.count("*").over(Window.partitionBy("signature")))
@@ -152,21 +155,18 @@ def _homes(entries: DataFrame) -> DataFrame:
     members = entries.groupBy("member").agg(
         F.min("node").alias("node"),
         F.max("size").alias("size"),
+        F.max("weight").alias("weight"),
         F.min(F.struct(-F.col("crowd"), "hub"))["hub"].alias("hub"),
     )
     size_class = F.floor(3 * F.log2("size") + F.pmod("hub", F.lit(64)) / 64)
-    return members.select(
-        "member",
-        "node",
-        F.greatest("size", F.lit(MIN_WEIGHT)).alias("weight"),
-        F.xxhash64("hub", size_class).alias("group"),
-        F.lit(False).alias("connected"),
-    )
+    group = F.xxhash64("hub", size_class).alias("group")
+    return members.select("member", "node", "weight", group, F.lit(False).alias("connected"))
 
 
 def _regroup(members: DataFrame, components: DataFrame, block_weight: int) -> DataFrame:
     """Give each component that fills a block a group of its own, which is ``connected`` inside."""
-    placed = members.join(components, "node", "left").withColumn("parent", F.coalesce("parent", "node"))
+    placed = members.join(components, "node", "left")
+    placed = placed.withColumn("parent", F.coalesce("parent", "node"))
     placed = with_group_totals(placed, ["parent"], ["member"], together=F.sum("weight"))
     large = F.col("together") >= block_weight
     group = F.when(large, F.xxhash64("parent")).otherwise(F.col("group"))
@@ -245,8 +245,9 @@ def _verified_edges(docs: DataFrame, seats: DataFrame, rule: Similarity) -> Data
                 root = np.arange(len(ids))
                 for tile in np.flatnonzero((n_left > 0) & (np.diff(bounds) > 1)):
                     start, end = bounds[tile : tile + 2]
-                    groups = shingles.linked_groups(sets.part(start, end), n_left[tile], rule.min_percent)
-                    root[start:end] = start + groups
+                    root[start:end] = start + shingles.linked_groups(
+                        sets.part(start, end), n_left[tile], rule.min_percent
+                    )
                 linked = np.flatnonzero(root != np.arange(len(ids)))
                 yield pa.record_batch({"a": ids.take(linked), "b": ids.take(root[linked])})
 

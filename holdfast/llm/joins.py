@@ -74,7 +74,8 @@ class HashFilter:
         table = self.table.groupBy(row.alias("row")).agg(filled)
         table = table.select(F.struct("row", slots.alias("slots")).alias(name := unused_name(rows)))
 
-        (row, place), held, bits = row_and_place(self._slot(hashed)), F.col(name), self._bits(hashed)
+        row, place = row_and_place(self._slot(hashed))
+        held, bits = F.col(name), self._bits(hashed)
         passes = (row == held["row"]) & (bits.bitwiseAND(held["slots"][place]) == bits)
         return rows.join(F.broadcast(table), passes, "left_semi" if passing else "left_anti")
 

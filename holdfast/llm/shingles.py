@@ -21,7 +21,7 @@ from holdfast.llm import packed
 
 SCARCE_UP_TO = 64
 
-# Two similar sets of this size or more, a power of two, share this many signatures beyond the first.
+# Two similar sets of this size or more, a power of two, share this many further signatures.
 SPARE_FROM_SIZE = 8
 SPARE = 2
 
@@ -123,7 +123,7 @@ class Frequencies(NamedTuple):
 
     @classmethod
     def of(cls, levels: np.ndarray, rule: Similarity) -> "Frequencies":
-        """Counters fill up as a corpus grows; only twice their usual count shows a frequent token."""
+        """Counters fill up as a corpus grows, so only twice their usual count stands out."""
         limits = frequency_level(np.array([rule.single_up_to, SCARCE_UP_TO, rule.pairs_up_to]))
         return cls(levels, limits[0], *np.maximum(limits[1:], np.median(levels) + 8).astype(int))
 
