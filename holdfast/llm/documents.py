@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.packed import BATCH_BYTES, by_bytes
+from holdfast.operators.skew import salted_join
 from holdfast.sources.scratch import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -92,13 +93,14 @@ def text_function(
     return F.arrow_udf(in_small_batches, returns).asNondeterministic()(valid_text())
 
 
-def with_label(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+def _with_label(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """The rows of ``docs`` whose id has a 0 or 1 in ``column`` of ``labels``, as ``label``.
 
     Null ids and labels match nothing. Of several labels for one id, 1 wins.
     """
     known = labels.where(F.col(column).isin(0, 1))
-    return docs.join(known.groupBy("doc_id").agg(F.max(column).alias("label")), "doc_id")
+    per_id = known.groupBy("doc_id").agg(F.max(column).alias("label"))
+    return salted_join(docs, per_id, ["doc_id"], "inner")
 
 
 @dataclass(frozen=True)
@@ -121,7 +123,7 @@ class Sample:
         if labels is None:
             sized = sized.withColumn("label", F.lit(0))
         else:
-            sized = with_label(sized, labels, column)
+            sized = _with_label(sized, labels, column)
         chosen = (
             sized.groupBy("digest")
             .agg(F.max("bytes").alias("bytes"), F.max("label").alias("label"))
