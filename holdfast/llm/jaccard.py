@@ -125,11 +125,25 @@ def _copy_edges(index: DataFrame) -> DataFrame:
     return with_group_totals(ids, ["content"], ["a"], several, **totals).select("a", "b")
 
 
-def _shared_signatures(index: DataFrame) -> DataFrame:
+def _thinned_out(posted: DataFrame, rule: Similarity) -> DataFrame:
+    """The entries of scarce signatures whose neighbour in size could be a partner.
+
+    Near copies share many signatures. Those with the same members are renamed alike, so that they
+    can go on as one.
+    """
+    same = Window.partitionBy("signature")
+    smaller, larger = (F.lag("size", step).over(same.orderBy("size")) for step in (1, -1))
+    may_link = (100 * smaller >= rule.min_percent * F.col("size")) | (larger <= F.col("reach"))
+    members = (summary("member").over(same) for summary in (F.bit_xor, F.min, F.max))
+    kept = posted.withColumn("may_link", may_link).where("may_link").drop("may_link")
+    return kept.withColumn("signature", F.xxhash64(*members))
+
+
+def _shared_signatures(index: DataFrame, rule: Similarity) -> DataFrame:
     """The signatures of several distinct sets, each set standing as one ``member``.
 
-    Nearly all signatures are scarce and occur once. One narrow shuffle gets rid of those; the
-    others may be held by any number of sets, and are never gathered in one place.
+    Nearly all signatures are scarce and lead to no partner. One narrow shuffle gets rid of those.
+    The others may be held by any number of sets, and are never gathered in one place.
     """
     index = index.withColumn("member", F.xxhash64("key"))
     sets = index.groupBy("content", "size").agg(
@@ -137,10 +151,14 @@ def _shared_signatures(index: DataFrame) -> DataFrame:
         F.min("key.doc_id").alias("node"),
         F.max("weight").alias("weight"),
     )
-    posted, scarce = index.select("member", F.inline("prefix")), F.col("signature") % 2 == 0
-    counted = posted.where(scarce).withColumn("n", F.count("*").over(Window.partitionBy("signature")))
-    repeated = counted.where("n > 1").drop("n").union(posted.where(~scarce))
-    entries = materialize(repeated.distinct().join(sets.drop("content"), "member"))
+    posted, scarce = index.select("member", "size", F.inline("prefix")), F.col("signature") % 2 == 0
+    entries = materialize(
+        _thinned_out(posted.where(scarce), rule)
+        .union(posted.where(~scarce))
+        .groupBy("signature", "member")
+        .agg(F.max("reach").alias("reach"), F.count("*").alias("times"))
+        .join(sets.drop("content"), "member")
+    )
     totals = {"crowd": F.count("*"), "hub": F.min("member")}
     return materialize(
         with_group_totals(entries, ["signature"], ["member"], F.col("crowd") > 1, **totals)
@@ -186,7 +204,7 @@ def _meetings(entries: DataFrame, blocks: DataFrame) -> DataFrame:
     The partner lies in one of that group's parts from ``first`` to ``last``.
     """
     salts = F.least(F.ceil(F.col("crowd") / CROWDED), F.lit(SALTS)).alias("salts")
-    entries = entries.select("member", "signature", "size", "reach", salts)
+    entries = entries.select("member", "signature", "size", "reach", "times", salts)
     placed = materialize(entries.join(blocks.drop("node", "weight"), "member"))
     part, uncrowded = F.col("part"), F.col("salts") == 1
     others = (
@@ -222,8 +240,8 @@ def _seats(meetings: DataFrame, leading_parts: int, rule: Similarity) -> DataFra
     tile = F.sort_array(F.array(own, other))
     return (
         meetings.groupBy("member", "size", "group", "part", "other_group", first, last)
-        .count()
-        .withColumn("shared", F.sum("count").over(Window.partitionBy("member", "other_group")))
+        .agg(F.sum("times").alias("times"))
+        .withColumn("shared", F.sum("times").over(Window.partitionBy("member", "other_group")))
         .where((F.col("shared") >= needed) & (first <= until))
         .withColumn("other_part", F.explode(F.sequence(first, until)))
         .select("member", tile.alias("tile"), (own > other).alias("right"))
@@ -270,7 +288,7 @@ def _verified_edges(docs: DataFrame, seats: DataFrame, rule: Similarity) -> Data
 def _components(docs: DataFrame, index: DataFrame, rule: Similarity) -> DataFrame:
     """Each id (``node``) that reaches a smaller one by links, and the least as ``parent``."""
     index = index.where((F.col("size") > 0) & F.col("key.doc_id").isNotNull())
-    edges, entries = _copy_edges(index), _shared_signatures(index)
+    edges, entries = _copy_edges(index), _shared_signatures(index, rule)
     members = materialize(_homes(entries))
     (weight,) = members.agg(F.sum("weight")).first()
     block_weight = int(np.clip((weight or 0) // (2 * shuffle_partitions(docs)), *BLOCK_WEIGHTS))
