@@ -53,6 +53,8 @@ _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # An element with less of a page's remaining text than this is a teaser or a heading, no article.
 MIN_ARTICLE_SHARE = 0.3
+MAX_TEMPLATE_SHARE = 0.75
+MAX_LINK_SHARE = 0.7
 
 
 @dataclass(slots=True, eq=False)
@@ -175,13 +177,24 @@ class Page:
         An element that looks like furniture but holds ``<main>``, or the title and most of the
         text, is only a wrapper, as a form around a whole page is.
         """
+        reprints = self._reprints(template)
         for node in self.nodes:
-            wrapper = node.has_main or (node.has_title and 2 * node.chars > self.root.chars)
-            furniture = node.furniture and not (wrapper and node.tag != "header")
-            node.dropped = node.parent.dropped or node.digest in template or furniture
+            large = node.tag == "article" or 2 * node.chars > self.root.chars
+            wrapper = node.has_main or (node.has_title and large and node.tag != "header")
+            recurs = node.digest in template and node.article not in reprints
+            node.dropped = node.parent.dropped or recurs or (node.furniture and not wrapper)
         blocks = [n for n in self.nodes if n.text and not n.dropped and not _is_link_list(n)]
         return "\n".join(block.text for block in self._article_among(blocks))
 
+    def _reprints(self, template: Container[int]) -> set[Node]:
+        """Articles whose title or nearly all text recurs: near copies, and not a template."""
+        recurring = Counter()
+        for node in self.nodes:
+            if node.text and node.article and node.article.has_title and node.digest in template:
+                is_title = node.parent.tag == "h1"
+                recurring[node.article] += 1 if is_title else node.chars / node.article.chars
+        return {article for article, share in recurring.items() if share > MAX_TEMPLATE_SHARE}
+
     def _article_among(self, blocks: list[Node]) -> list[Node]:
         blocks = [block for block in blocks if block.in_main] or blocks
         marked = [block for block in blocks if block.article]
@@ -203,4 +216,4 @@ class Page:
 
 def _is_link_list(block: Node) -> bool:
     prose = block.parent.tag == "h1" or (block.article and block.parent.tag in (*HEADINGS, "p"))
-    return not prose and block.link_chars > 0.7 * block.chars
+    return not prose and block.link_chars > MAX_LINK_SHARE * block.chars

@@ -32,6 +32,7 @@ TOLD = "Title\nThe first and by far the longest paragraph.\nThe second."
         (f"<header><h1>Site</h1></header><nav>m</nav>{STORY}<aside>s</aside><footer>f", TOLD),
         (f'<div id="cookieNotice">n</div>{STORY}<div class="user-comments"><p>c</p></div>', TOLD),
         (f'<body class="sidebar"><form><div class="has-sidebar">{STORY}</div></form>', TOLD),
+        (f"<nav>{'menu ' * 50}</nav><article class='post comments-open'>{STORY}", TOLD),
         (f"<div>stray</div><article>{STORY}</article><article>teaser</article>", TOLD),
         ("<article><header><h1>Title</h1></header>text<footer>tags", "Title\ntext"),
         (f"<div><a href=/>Home</a> | <a href=/x>About</a></div><main>{STORY}</main>after", TOLD),
@@ -59,6 +60,7 @@ def test_what_a_host_repeats_goes_only_from_that_host(spark):
         cases += [(url, f"{slogan}<p>{s}</p>", f"The best news in town\n{s}") for s in stories[:3]]
     cases += [("//c.example", f"<article><p>{s}</p>{slogan}</article>", s) for s in stories]
     cases += [("//copies.example", f"<p class=ad>{n}</p>{STORY}", TOLD) for n in range(20)] * 2
+    cases += [("//near.example", f"<article>{STORY}<p>{s}", f"{TOLD}\n{s}") for s in stories]
     pages = extract_main_text(frame(spark, cases, "url html expected"))
     assert_rows(pages.select("url", "text"), [(url, text) for url, _, text in cases])
 
