@@ -156,7 +156,8 @@ def flag_contamination(
     ones from 0, and ``item_id`` is the smallest quoted item; the last three are null for a clean
     document. Case, punctuation and spacing do not matter. Null and empty texts neither quote nor
     are quoted, and rows with null or repeated ids are each judged by their own text. Every row
-    comes back, with its other columns.
+    comes back, repeated or not, and an empty table stays empty. Other columns pass through, null or
+    not, unless an added one has their name.
     """
 
     def findings(fact: Column) -> Column:

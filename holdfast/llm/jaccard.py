@@ -310,9 +310,10 @@ def link_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
 
     Words are split at ASCII white space, with A-Z in lower case. A text with too few words for a
     shingle is one shingle; one without words, or null, has none and links with nothing. A
-    similarity exactly at the threshold links. Rows that share an id share a component. A row
-    with a null id links with nothing and has a null component. Every row comes back, with its
-    other columns.
+    similarity exactly at the threshold links. Rows that share an id share a component. A row with a
+    null id links with nothing and has a null component. Every row comes back, repeated or not, and
+    an empty table stays empty. Other columns pass through, null or not, unless an added one has
+    their name.
     """
     index = _index(docs, rule)
     components = _components(docs, index, rule)

@@ -196,7 +196,8 @@ def identify_language(docs: DataFrame, model: dict[str, ContextTree]) -> DataFra
 
     Only the text is read. A tie goes to the language that sorts first. A text without a letter,
     which includes null, and any text under an empty model is ``und`` with score 0 and null bits.
-    Every row comes back, with its other columns.
+    Every row comes back, repeated or not, and an empty table stays empty. Other columns pass
+    through, null or not, unless an added one has their name.
     """
     names = np.array([*model, UNDETERMINED], dtype=object)
 

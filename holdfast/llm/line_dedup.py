@@ -52,7 +52,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, min_chars: int
 
     A null or empty text is one empty line, and a text that loses all its lines becomes empty. Rows
     that share an id count as one document. A row with a null id is not counted and never keeps a
-    repeated line. Every row comes back, with its other columns.
+    repeated line. Every row comes back, repeated or not, and an empty table stays empty. Other
+    columns pass through, null or not, unless an added one has their name.
     """
     dropped = (
         repeated_lines(docs, min_documents, min_chars)

@@ -156,8 +156,9 @@ def plan_mix(
     taken if over half of it fits, so a source misses its target by at most half a document.
 
     A null source is a source of its own. A text without words has no copies. Keys come from the
-    seed, id and text alone, so reruns agree; rows that tie on them are taken or left together,
-    like one document. Every row comes back, with its other columns.
+    seed, id and text alone, so reruns agree; rows that tie on them are taken or left together, like
+    one document. Every row comes back, repeated or not, and an empty table stays empty. Other
+    columns pass through, null or not, unless an added one has their name.
     """
     draw = _draw(quality, recipe.seed)
     draws = materialize(docs.select(draw.alias("draw")).select("draw.*"))

@@ -133,11 +133,12 @@ def judge_quality(docs: DataFrame, model: Forest, min_score: float = 0.5) -> Dat
     """Add the counts behind the fixed rules, ``base_failed``, the model's ``score`` and ``kept``.
 
     Words are separated by ASCII white space, and ``word_chars`` is their code points.
-    ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words``
-    the words inside any five-word window that the text has twice. ``base_failed`` means fewer
-    than ten words, as in a null or empty text, or over a fifth of them repeated. Other documents
-    are kept if they score ``min_score`` or more. Each row is judged by its own text alone, and
-    comes back with its other columns.
+    ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words`` the
+    words inside any five-word window that the text has twice. ``base_failed`` means fewer than ten
+    words, as in a null or empty text, or over a fifth of them repeated. Other documents are kept if
+    they score ``min_score`` or more. Each row is judged by its own text alone. Every row comes
+    back, repeated or not, and an empty table stays empty. Other columns pass through, null or not,
+    unless an added one has their name.
     """
     return with_fields(docs, _verdict(model, min_score))
 

@@ -150,7 +150,8 @@ def find_secrets(
     masked starts at ``secret_start``. A token of 16 or more characters is also reported as
     ``random`` if its log-likelihood ratio reaches both thresholds. Kinds may overlap. Spans are
     ordered by start, and on a tie in the order of the rules. A null or empty text has none. Every
-    row comes back, repeated or not, with its other columns.
+    row comes back, repeated or not, and an empty table stays empty. Other columns pass through,
+    null or not, unless an added one has their name.
     """
 
     def looks_random(span: Column) -> Column:

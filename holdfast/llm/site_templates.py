@@ -74,7 +74,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     space inside a block becomes one space.
 
     Null or empty html gives an empty text. A page whose url is null or names no host has no
-    template. Every row comes back, repeated or not, with its other columns.
+    template. Every row comes back, repeated or not, and an empty table stays empty. Other columns
+    pass through, null or not, unless an added one has their name.
     """
 
     @F.arrow_udf("string")

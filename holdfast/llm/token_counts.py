@@ -90,11 +90,12 @@ class TokenCounter:
 def count_tokens(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
     """Add ``n_bytes`` (UTF-8) and ``n_tokens`` under the tokenizer in a local file.
 
-    The count is the library's own for the whole text: no tokens are added, truncated or padded,
-    and special strings inside a text are treated as the library treats them by default. Null and
-    empty texts have none. Memory follows the longest stretch without white space, not the longest
-    text; a tokenizer that looks across white space is detected and given whole texts instead.
-    Every row comes back, repeated or not, with its other columns.
+    The count is the library's own for the whole text: no tokens are added, truncated or padded, and
+    special strings inside a text are treated as the library treats them by default. Null and empty
+    texts have none. Memory follows the longest stretch without white space, not the longest text; a
+    tokenizer that looks across white space is detected and given whole texts instead. Every row
+    comes back, repeated or not, and an empty table stays empty. Other columns pass through, null or
+    not, unless an added one has their name.
     """
     path = Path(tokenizer)
     if path.suffix not in (".json", ".model"):

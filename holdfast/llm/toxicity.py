@@ -177,7 +177,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
     """Add ``score``, the probability that the text is toxic.
 
-    Only the text is read, and nothing is shuffled. A null, empty or wordless text gets the score
-    of one in which nothing stands out. Every row comes back, with its other columns.
+    Only the text is read, and nothing is shuffled. A null, empty or wordless text gets the score of
+    one in which nothing stands out. Every row comes back, repeated or not, and an empty table stays
+    empty. Other columns pass through, null or not, unless an added one has their name.
     """
     return docs.withColumn("score", text_function(lambda t: pa.array(model.scores(t)), "double"))
