@@ -46,6 +46,7 @@ JOBS = (
     staging.stg_churn,
     warehouse.warehouse_build,
     warehouse.query_warehouse,
+    warehouse.add_to_catalog,
     warehouse.superseded_folders,
     warehouse.compact_table,
     defects.quality_report,

@@ -48,7 +48,12 @@ def publish_warehouse(
 
 
 def _entries(spark: SparkSession, folder: str) -> list[Table]:
-    return [Table(spark, folder, name) for name in Location(spark, folder).children()]
+    names = filter(str.isidentifier, Location(spark, folder).children())
+    return [Table(spark, folder, name) for name in names]
+
+
+def _is_export(entry: Table) -> bool:
+    return any(name.startswith("part-") for name in entry.location.children())
 
 
 def register_views(spark: SparkSession, warehouse: str) -> None:
@@ -56,10 +61,23 @@ def register_views(spark: SparkSession, warehouse: str) -> None:
     for entry in _entries(spark, warehouse):
         if "schema" in entry.current():
             entry.read().createOrReplaceTempView(entry.name)
-        elif any(name.startswith("part-") for name in entry.location.children()):
+        elif _is_export(entry):
             spark.read.parquet(str(entry.location)).createOrReplaceTempView(entry.name)
 
 
+def add_to_catalog(spark: SparkSession, warehouse: str, database: str) -> DataFrame:
+    """Let other tools read the mart and the staging relations by name, as tables of `database`.
+
+    The tables point at the published folders, so later builds need not be added again.
+    """
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    for entry in filter(_is_export, _entries(spark, warehouse)):
+        if not spark.catalog.tableExists(name := f"{database}.{entry.name}"):
+            spark.catalog.createTable(name, str(entry.location), "parquet")
+    tables = spark.sql("SHOW TABLES IN IDENTIFIER(:name)", {"name": database})
+    return tables.where("NOT isTemporary").select("namespace", "tableName")
+
+
 def superseded_folders(spark: SparkSession, warehouse: str) -> DataFrame:
     """List the folders that no current table or model needs, for a retention job to delete.
 

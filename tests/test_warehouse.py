@@ -11,7 +11,7 @@ from holdfast import DEFAULT_AS_OF
 from holdfast.audit.lost_rows import duplicate_tickets, orphan_usage, staging_rejects
 from holdfast.operators import skew
 from holdfast.plans import mart, refresh, snapshots, staging
-from holdfast.plans.warehouse import query_warehouse, warehouse_build
+from holdfast.plans.warehouse import add_to_catalog, query_warehouse, warehouse_build
 from holdfast.sources.inputs import SourceError, read_raw, read_source
 from holdfast.sources.schemas import CUSTOMERS, LABELS, LANDING, TICKETS, USAGE
 from holdfast.sources.tables import MissingTableError, Table
@@ -80,13 +80,14 @@ def test_the_mart_matches_a_case_worked_out_by_hand(spark, tmp_path):
 
 def test_a_rebuild_replaces_all_relations_and_follows_its_date(spark, awkward, tmp_path, target):
     warehouse_build(spark, write_tables(tmp_path / "in", BY_HAND), target)
+    assert_rows(add_to_catalog(spark, target, "accounts"), [("accounts", n) for n in RELATIONS])
     warehouse_build(spark, awkward, target, as_of=JUNE)
     assert mart.published_mart(spark, target).as_of == JUNE
     for name in RELATIONS:
         assert_matches_sql(query_warehouse(spark, target, f"TABLE {name}"), awkward, name, JUNE)
         assert_matches_sql(spark.read.parquet(f"{target}/{name}"), awkward, name, JUNE)
         by_another_tool = run_sql(target, f"FROM '{target}/{name}/**/*.parquet'")
-        assert_rows(spark.table(name), by_another_tool.fetchall())
+        assert_rows(spark.newSession().table(f"accounts.{name}"), by_another_tool.fetchall())
 
 
 def test_a_missing_source_stops_the_build_before_anything_is_written(spark, tmp_path, target):
