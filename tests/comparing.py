@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 
 from holdfast import DEFAULT_AS_OF
 from holdfast.plain_sql import statement
-from holdfast.sources.schemas import SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -21,11 +20,9 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 def run_sql(source: str | Path, sql: str) -> duckdb.DuckDBPyRelation:
     """Run ``sql`` in DuckDB, with the input tables of ``source`` as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(source) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+    for path in Path(source).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection.sql(sql)
 
 
