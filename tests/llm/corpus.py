@@ -7,12 +7,9 @@ from collections.abc import Iterable
 from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from holdfast.plain_sql import statement
-
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo an er is on ul".split()
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
@@ -56,10 +53,3 @@ def frame(spark, rows: Iterable[tuple], columns: str = "doc_id text") -> DataFra
 
 def tokenizer_path(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"]) / name
-
-
-def stated_rows(source: str, name: str) -> list[tuple]:
-    """The rows of the plain SQL statement ``name`` over the documents of ``source``."""
-    connection = duckdb.connect()
-    connection.read_parquet(str(Path(source) / "documents.parquet")).create_view("documents")
-    return connection.sql(statement(name)).fetchall()

@@ -3,8 +3,8 @@ from collections import defaultdict
 
 from holdfast.llm.jobs import line_dedup
 from holdfast.llm.line_dedup import drop_repeated_lines
-from tests.comparing import assert_rows
-from tests.llm.corpus import ODD_TEXTS, frame, lower_ascii, prose, stated_rows
+from tests.comparing import assert_matches_sql, assert_rows
+from tests.llm.corpus import ODD_TEXTS, frame, lower_ascii, prose
 
 NOTICE = "All rights reserved by the author"
 
@@ -54,4 +54,4 @@ def test_it_equals_brute_force_on_odd_rows(spark):
 
 
 def test_the_job_returns_the_rows_of_its_statement(spark, source):
-    assert_rows(line_dedup(spark, source), stated_rows(source, "line_dedup"))
+    assert_matches_sql(line_dedup(spark, source), source, "line_dedup")
