@@ -16,28 +16,31 @@ from holdfast.llm.documents import valid_text, whole_text
 CUT_BYTES = 8 * 2**20
 ENCODE_BYTES = 2**17
 
-# Spacing of every kind, to find out whether a tokenizer looks across the cuts.
-_PROBE = "One  two, it's 3.5\tfour \n\n  é five\nsix <|endoftext|> <s> of the in the end.  "
+# Spacing and marks of every kind, to find out whether a tokenizer looks across the cuts.
+_PROBE = "One  two, it's 3.5\tfour \n\n  é five\r\nsix <s> of the; in: \"a/b\" the\nend.  "
 
 
-def safe_cuts(texts: packed.Texts, separators: bytes) -> np.ndarray:
-    """The positions of ``separators`` that follow a visible character and do not end a text.
+def safe_cuts(texts: packed.Texts, separators: bytes, marks: bytes) -> np.ndarray:
+    """Where ``separators`` follow a visible character, or ``marks`` an ASCII letter or digit.
 
-    Tokenizers attach white space to the word after it, so no token reaches across such a place.
-    Only characters outside the UTF-8 ranges that hold white space count as visible.
+    Tokenizers attach white space to the word after it and split marks from the word before them,
+    so no token reaches across such a place. Only characters outside the UTF-8 ranges that hold
+    white space count as visible. The last character of a text is never cut off.
     """
     data = texts.data
-    candidate = np.logical_or.reduce([data == separator for separator in separators])
+    candidate = np.logical_or.reduce([data == sign for sign in separators + marks])
     candidate[texts.bounds[1:] - 1] = False
     candidate[np.maximum(texts.bounds[1:] - 2, 0)] = False
     at = np.flatnonzero(candidate)
     one, two, three = (data.take(at - back, mode="clip") for back in (1, 2, 3))
-    return at[
+    after_word = packed.between(one | 32, "a", "z") | packed.between(one, "0", "9")
+    after_visible = (
         packed.between(one, "!", "~")
         | packed.between(two, "\xc3", "\xdf")
         | packed.between(three, "\xe4", "\xed")
         | (three == 0xE0)
-    ]
+    )
+    return at[after_word | (after_visible & packed.is_space(data[at]))]
 
 
 class TokenCounter:
@@ -53,21 +56,28 @@ class TokenCounter:
             tokenizer.no_truncation()
             tokenizer.no_padding()
             self.encode = lambda texts: tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            self.separators, self.implied = b" \n", 0
+            self.separators, self.marks, self.implied = b" \t\r\n", b',.;:/"', 0
+            special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         else:
             from sentencepiece import SentencePieceProcessor
 
             processor = SentencePieceProcessor(model_proto=model)
             self.encode = lambda texts: processor.encode(texts, num_threads=1)
             # SentencePiece puts a space before each piece, so the space at a cut is left out.
-            self.separators, self.implied = b" ", 1
-        probe = pa.array([_PROBE])
-        self.may_cut = self._in_pieces(probe)[0] == self._whole(probe)[0]
+            self.separators, self.marks, self.implied = b" ", b"", 1
+            special = []
+        probe = pa.array([_PROBE, *(f"a {token} b" for token in special)])
+        if not self._survives_cutting(probe):
+            self.marks = b""
+        self.may_cut = self._survives_cutting(probe)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         method = self._in_pieces if self.may_cut else self._whole
         return np.concatenate([method(texts[run]) for run in packed.by_bytes(texts, CUT_BYTES)])
 
+    def _survives_cutting(self, texts: pa.Array) -> bool:
+        return np.array_equal(self._in_pieces(texts), self._whole(texts))
+
     def _whole(self, texts: pa.Array) -> np.ndarray:
         counts = np.zeros(len(texts), np.int64)
         for run in packed.by_bytes(texts, ENCODE_BYTES):
@@ -77,7 +87,7 @@ class TokenCounter:
     def _in_pieces(self, strings: pa.Array) -> np.ndarray:
         """Cut at every safe place and encode each distinct piece once; most are common words."""
         texts = packed.pack(strings)
-        cuts, closings = safe_cuts(texts, self.separators), texts.bounds[1:] - 1
+        cuts, closings = safe_cuts(texts, self.separators, self.marks), texts.bounds[1:] - 1
         starts = np.sort(np.concatenate([texts.bounds, cuts]))
         left_out = np.sort(np.concatenate([closings, cuts])) if self.implied else closings
         offsets = starts - np.searchsorted(left_out, starts)
@@ -92,7 +102,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
 
     The count is the library's own for the whole text: no tokens are added, truncated or padded, and
     special strings inside a text are treated as the library treats them by default. Null and empty
-    texts have none. Memory follows the longest stretch without white space, not the longest text; a
+    texts have none. Memory follows the longest stretch without a safe cut, not the longest text; a
     tokenizer that looks across white space is detected and given whole texts instead. Every row
     comes back, repeated or not, and an empty table stays empty. Other columns pass through, null or
     not, unless an added one has their name.

@@ -13,6 +13,7 @@ from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, frame, prose, tokenizer_path
 
 PIECES = [*"  \n\n\t\r\u00a0\u2003\u3000\x85aé漢ก😀1.'▁\u0301", "'s", "word", "<|endoftext|>", "<s>"]
+PIECES += ',;:/"'
 
 
 def library_counts(name, texts):
