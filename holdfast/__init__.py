@@ -9,6 +9,6 @@ from datetime import date
 
 __version__ = "0.2.0"
 
-# The close of the reporting year. Jobs never read the clock: each takes an as-of date, so that
-# a rerun gives the same rows, and uses this one when it is given none.
+# The close of the reporting year. Each job takes an as-of date, so that a rerun gives the same
+# rows, and uses this one when it is given none. Only the two that publish every day use today.
 DEFAULT_AS_OF = date(2024, 1, 31)

@@ -1,4 +1,4 @@
-"""The whole flow as one restartable job: load, transform, train, score."""
+"""Whole flows as restartable jobs: from deliveries to the mart, and from raw tables to scores."""
 
 import logging
 from collections.abc import Callable
@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import DEFAULT_AS_OF
+from holdfast.functions.dates import utc_today
 from holdfast.functions.numbers import bigint
+from holdfast.ingest.loading import current_load, load_batches, loaded_batches, loaded_tables
 from holdfast.ingest.merges import unversioned
 from holdfast.ml.model import DEFAULT_BOOSTING, Boosting
 from holdfast.ml.splits import TRAIN
@@ -18,9 +20,11 @@ from holdfast.ml.training import PREDICTIONS, train_on_published_mart
 from holdfast.operators.concurrency import map_concurrently, run_concurrently
 from holdfast.operators.reshape import as_rows, one_row, stack
 from holdfast.plans.mart import MART, read_mart
+from holdfast.plans.refresh import DEFAULT_REFRESH_DATE
 from holdfast.plans.warehouse import publish_warehouse
 from holdfast.scoring.portfolio import score_portfolio
-from holdfast.sources.inputs import merged_table, read_raw
+from holdfast.sources.inputs import merged_table, read_raw, read_source
+from holdfast.sources.schemas import LANDING
 from holdfast.sources.scratch import job_folder
 from holdfast.sources.tables import Table, publish
 from holdfast.sources.versions import Versions
@@ -117,3 +121,26 @@ def raw_to_risk_run(
         for number, (name, (n_in, n_out)) in enumerate(finished.items(), start=1)
     )
     return one_row(spark).select(as_rows(lines))
+
+
+def nightly_run(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Load the deliveries that are new, then publish staging and the mart, by default for today.
+
+    Each run continues the load that ``target`` holds, whichever folder its deliveries lie in, so
+    records may come in any order and any number of times. All loaded rows are kept, and the latest
+    version of each account and label is staged. After a stop, run it again.
+    """
+    as_of, target = as_of or utc_today(), job_folder(spark, target)
+    load_id = current_load(spark, target) or str(source)
+    load_batches(read_source(spark, source, LANDING), target, load_id)
+    raw, batches = loaded_tables(spark, target), loaded_batches(spark, target)
+    return publish_warehouse(raw, target, target, as_of, includes=batches)[MART]
+
+
+def deliveries_to_mart_run(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """`nightly_run` as of 2024-02-20, the last night of deliveries, so that reruns agree."""
+    return nightly_run(spark, source, target, DEFAULT_REFRESH_DATE)

@@ -1,6 +1,6 @@
 """Day arithmetic against an explicit as-of date."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ NEVER = 9999
 _SECONDS_PER_DAY = 86_400
 
 
+def utc_today() -> date:
+    """Today in UTC. A job reads this once, so that it sees one date from start to end."""
+    return datetime.now(timezone.utc).date()
+
+
 def days_between(start: Column | str, end: Column | str) -> Column:
     """Days from ``start`` to ``end`` as a bigint; negative if ``start`` is later."""
     return F.datediff(end, start).cast("bigint")

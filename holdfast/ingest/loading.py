@@ -10,9 +10,9 @@ from holdfast.functions.numbers import total
 from holdfast.ingest.backlog import Sink, Taken, take_in
 from holdfast.ingest.merges import merged_tables, restage_tickets
 from holdfast.ingest.records import DESTINATIONS, OK, accepted_rows, rows_for
-from holdfast.operators.reshape import stack
-from holdfast.sources.inputs import VERSION, read_source
-from holdfast.sources.schemas import LANDING, USAGE
+from holdfast.operators.reshape import no_rows, stack
+from holdfast.sources.inputs import VERSION, RawTables, SourceError, read_raw, read_source
+from holdfast.sources.schemas import LANDING, RAW_SCHEMAS, USAGE
 from holdfast.sources.scratch import job_folder
 from holdfast.sources.tables import Table
 
@@ -54,6 +54,28 @@ def load_batches(landing: DataFrame, target: str, load_id: str) -> None:
     restage_tickets(spark, target)
 
 
+def current_load(spark: SparkSession, target: str) -> str | None:
+    """The id of the load that the tables under ``target`` hold, if any."""
+    ids = {Table(spark, target, name).notes.get("load") for name in (*DESTINATIONS, LOAD_LOG)}
+    ids |= {table.notes.get("load") for table in merged_tables(spark, target).values()}
+    loads = sorted(ids - {None})
+    if len(loads) > 1:
+        raise SourceError(f"{target} holds parts of the loads {loads}; finish the later one first")
+    return loads[0] if loads else None
+
+
+def loaded_batches(spark: SparkSession, target: str) -> list[int]:
+    """The numbers of the batches that have been loaded into ``target``."""
+    return sorted(map(int, Table(spark, target, LOAD_LOG).notes.get("batches", ())))
+
+
+def loaded_tables(spark: SparkSession, target: str) -> RawTables:
+    """What has been loaded, with accounts and labels in their latest version; empty at first."""
+    if not loaded_batches(spark, target):
+        return RawTables(*(no_rows(spark, schema) for schema in RAW_SCHEMAS.values()))
+    return read_raw(spark, target)
+
+
 def load_totals(spark: SparkSession, target: str) -> DataFrame:
     """Rows loaded per batch and table, and the table's size after that batch."""
     log = Table(spark, target, LOAD_LOG).read_or_empty(_LOAD_LOG_SCHEMA)

@@ -7,10 +7,10 @@ whose source is such a folder read the merged tables in place of the raw ones.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.ingest.records import delivered_rows
+from holdfast.ingest.records import accepted_rows, delivered_rows
 from holdfast.operators.reshape import mark_changes, no_rows, stack
 from holdfast.plans.staging import clean_tickets, earliest_copies, ticket_columns
-from holdfast.sources.inputs import VERSION, latest_versions, merged_table, read_source
+from holdfast.sources.inputs import VERSION, RawTables, latest_versions, merged_table, read_source
 from holdfast.sources.schemas import CUSTOMERS, LABELS, LANDING, SCHEMAS, TICKETS
 from holdfast.sources.scratch import job_folder
 from holdfast.sources.tables import Table, export
@@ -38,6 +38,16 @@ def unversioned(raw: DataFrame) -> DataFrame:
     return stack([raw, no_rows(raw.sparkSession, SCHEMAS[LANDING]).select(*VERSION)])
 
 
+def after_deliveries(raw: RawTables, checked: DataFrame) -> RawTables:
+    """``raw`` with the valid records in: logs and tickets add rows, the others replace them."""
+
+    def updated(name: str, stored: DataFrame) -> DataFrame:
+        rows = stack([stored, accepted_rows(checked, name, *VERSION)])
+        return (latest_versions(rows) if name in (CUSTOMERS, LABELS) else rows).drop(*VERSION)
+
+    return RawTables(*(updated(name, rows) for name, rows in raw.by_name().items()))
+
+
 def _merge_deliveries(
     spark: SparkSession, source: str, target: str, name: str
 ) -> tuple[DataFrame, DataFrame]:

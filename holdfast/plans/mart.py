@@ -217,7 +217,7 @@ def publish_mart(
     """Replace the published mart, recording its date and the source that it is built from."""
     origin = {"as_of": as_of.isoformat(), "source": source and str(source).rstrip("/")}
     published = mart_table(mart.sparkSession, warehouse).replace(mart, **origin, **notes)
-    export(published, warehouse, MART)
+    export(published, warehouse, MART, **origin)
     return published
 
 
@@ -225,13 +225,18 @@ def read_mart(spark: SparkSession, warehouse: str) -> DataFrame:
     return mart_table(spark, warehouse).read()
 
 
+def _batches(version: dict) -> tuple[int, ...]:
+    """The deliveries in a mart: ``batches`` after a refresh, ``includes`` after a full build."""
+    notes = version["notes"]
+    return tuple(map(int, notes.get("batches") or notes.get("includes", ())))
+
+
 def published_mart(spark: SparkSession, warehouse: str, version: dict | None = None) -> DatedMart:
     """The latest published mart, or the given ``version`` of it."""
     table = mart_table(spark, warehouse)
     version = version or table.current()
     rows, notes = table.read(version), version["notes"]
-    batches = tuple(map(int, notes.get("batches", ())))
-    return DatedMart(rows, date.fromisoformat(notes["as_of"]), batches, version["number"])
+    return DatedMart(rows, date.fromisoformat(notes["as_of"]), _batches(version), version["number"])
 
 
 def require_source(spark: SparkSession, source: str, warehouse: str) -> None:
@@ -259,7 +264,7 @@ def mart_of(
     wanted = {"as_of": as_of.isoformat(), "source": table.notes["source"]}.items()
     versions = (version for version in table.history() if wanted <= version["notes"].items())
     if not hindsight:
-        versions = iter(sorted(versions, key=lambda v: len(v["notes"].get("batches", ()))))
+        versions = iter(sorted(versions, key=lambda version: len(_batches(version))))
     if version := next(versions, None):
         return published_mart(spark, warehouse, version)
     log.warning("%s holds no mart as of %s; deriving one from %s", warehouse, as_of, source)

@@ -18,12 +18,18 @@ from holdfast.sources.tables import EXPORT_SHELF, Table, export
 
 
 def publish_warehouse(
-    raw: RawTables, source: str, target: str, as_of: date, views: Collection[str] = ()
+    raw: RawTables,
+    source: str,
+    target: str,
+    as_of: date,
+    views: Collection[str] = (),
+    includes: Collection[int] = (),
 ) -> dict[str, DataFrame]:
     """Publish the staging relations side by side, then the mart from what was published.
 
     Each becomes a plain Parquet folder of its name, except that those in ``views`` become views of
     the session. For ``stg_usage``, which only filters and renames, that spares a large copy.
+    ``includes`` names the delivered batches in ``raw``, which a look back in time must not know.
     """
     staged = {
         "stg_customers": staging.clean_customers(raw.customers),
@@ -44,7 +50,7 @@ def publish_warehouse(
     customers, tickets, usage, labels = published
     mart = build_mart(customers, tickets, as_summaries(usage), labels, as_of)
     relations = dict(zip(staged, published, strict=True))
-    return relations | {MART: publish_mart(mart, target, as_of, source)}
+    return relations | {MART: publish_mart(mart, target, as_of, source, includes=[*includes])}
 
 
 def _entries(spark: SparkSession, folder: str) -> list[Table]:

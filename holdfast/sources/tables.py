@@ -1,9 +1,10 @@
 """Published Parquet tables. Spark does all reading and writing; a pointer makes a write count."""
 
+import json
 import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,9 @@ from holdfast.sources.versions import Versions
 # Where exported folders lie before they are put in place and after they are superseded.
 EXPORT_SHELF = "_exports"
 
+# Parquet readers skip files whose names begin with an underscore.
+EXPORT_NOTES = "_notes.json"
+
 
 class MissingTableError(LookupError):
     """Nothing has been published at a location that a job needs to read."""
@@ -105,16 +109,31 @@ def publish(rows: DataFrame, folder: str, name: str, **notes) -> DataFrame:
     return Table(rows.sparkSession, folder, name).replace(rows, **notes)
 
 
-def export(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def export(rows: DataFrame, folder: str, name: str, **notes) -> DataFrame:
     """Make ``folder/name`` a plain Parquet folder of ``rows``, which any tool can read.
 
     It is written elsewhere and renamed into place when complete, so a reader never gets a part of
-    it or a mix of two builds. The folder that it supersedes is kept on the shelf.
+    it or a mix of two builds. The folder that it supersedes is kept on the shelf, and put back if
+    the switch fails. ``notes`` go into the folder as JSON, and so change along with the rows.
     """
     place = Location(rows.sparkSession, folder) / name
     shelved = Location(rows.sparkSession, folder) / EXPORT_SHELF / f"{name}-{uuid.uuid4().hex}"
     rows.write.parquet(str(shelved / "draft"))
-    if place.exists():
-        place.move_to(shelved / "superseded")
-    (shelved / "draft").move_to(place)
+    if notes:
+        (shelved / "draft" / EXPORT_NOTES).create_text(json.dumps(notes))
+    try:
+        if place.exists():
+            place.move_to(shelved / "superseded")
+        (shelved / "draft").move_to(place)
+    finally:
+        if not place.exists() and (shelved / "superseded").exists():
+            (shelved / "superseded").move_to(place)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(place))
+
+
+def export_notes(spark: SparkSession, folder: str, name: str) -> dict:
+    """The notes that were exported with the rows now at ``folder/name``."""
+    notes = Location(spark, folder) / name / EXPORT_NOTES
+    if not notes.exists():
+        raise MissingTableError(f"No table {name} has been published with notes in {folder}")
+    return json.loads(notes.read_text())
