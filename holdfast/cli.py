@@ -5,10 +5,11 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
-from datetime import date, datetime, timezone
+from datetime import date
 from types import UnionType
 from typing import get_args, get_origin
 
+from holdfast.functions.dates import utc_today
 from holdfast.jobs import JOBS
 from holdfast.ml.features import MissingClassError
 from holdfast.ml.model import MissingModelError
@@ -25,6 +26,7 @@ _MEANINGS = {
     "warehouse": "the folder that earlier jobs published in",
     "as_of": "the date that tenure and recency are measured from, as YYYY-MM-DD or today",
     "every": "keep running and look for new files this often, such as '5 minutes'",
+    "candidates": "one JSON object each, with a name and any of features, settings and tune",
 }
 
 # Errors that are explained by their message, so that a traceback would only hide it.
@@ -32,8 +34,7 @@ _MISSING_INPUTS = (SourceError, MissingTableError, MissingModelError, MissingCla
 
 
 def _date(text: str) -> date:
-    """The clock is read here once, in UTC, so that a job sees one date from start to end."""
-    return datetime.now(timezone.utc).date() if text == "today" else date.fromisoformat(text)
+    return utc_today() if text == "today" else date.fromisoformat(text)
 
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:
@@ -53,7 +54,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
             meaning += " (default: %(default)s)"
         parser.add_argument(
             f"--{parameter.name.replace('_', '-')}",
-            type=_date if item is date else item,
+            type=_date if item is date else getattr(item, "parse", item),
             nargs=None if get_origin(kind) in (None, UnionType) else "+",
             required=parameter.default is parameter.empty,
             default=parameter.default,
@@ -87,7 +88,7 @@ def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) ->
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
     if "as_of" in options:
-        log.info("Running as of %s", options.as_of)
+        log.info("Running as of %s", options.as_of or "today")
     spark = build_session(f"holdfast {options.job.__name__}")
     with tidy_scratch(spark):
         try:

@@ -14,7 +14,7 @@ from holdfast.functions.text import look_up
 from holdfast.ml.features import MODEL_FEATURES, training_frame
 from holdfast.ml.metrics import probability_scores
 from holdfast.ml.model import DEFAULT_BOOSTING, Boosting, fit_model, load_model, save_model
-from holdfast.ml.splits import Examples, fold_splits, hold_out
+from holdfast.ml.splits import Examples, Split, fold_splits, hold_out
 from holdfast.ml.training import train_on_published_mart
 from holdfast.operators.concurrency import map_concurrently, run_concurrently
 from holdfast.operators.reshape import as_rows, constants, stack
@@ -34,6 +34,10 @@ UNUSED_FEATURES = (
 )
 FEATURE_SETS = {"base": MODEL_FEATURES, "extended": MODEL_FEATURES + UNUSED_FEATURES}
 
+# What tuning tries, unless it is told otherwise.
+LEARNING_RATES = (0.04, 0.1)
+DEPTHS = (3, 5)
+
 
 def _examples(
     spark: SparkSession, source: str, as_of: date, features: Sequence[str] = MODEL_FEATURES
@@ -89,13 +93,38 @@ def extended_feature_model(
     )
 
 
+def validate_grid(
+    split: Split,
+    settings: Boosting,
+    learning_rates: Sequence[float] = LEARNING_RATES,
+    depths: Sequence[int] = DEPTHS,
+    features: Sequence[str] = MODEL_FEATURES,
+) -> dict[Boosting, float]:
+    """Each rate and depth at its best tree count, with its loss on the part that is held out."""
+
+    def validate(candidate: Boosting) -> tuple[Boosting, float]:
+        losses = fit_model(split.train, candidate, features).loss_by_tree_count(split.test)
+        return replace(candidate, trees=losses.index(min(losses)) + 1), min(losses)
+
+    grid = [
+        replace(settings, learning_rate=float(rate), max_depth=depth)
+        for rate, depth in product(learning_rates, depths)
+    ]
+    return dict(map_concurrently(split.train.rows.sparkSession, validate, grid))
+
+
+def best_settings(losses: dict[Boosting, float]) -> Boosting:
+    """The lowest loss wins; of equals the shallower trees, then the lower rate."""
+    return min(losses, key=lambda tried: (losses[tried], tried.max_depth, tried.learning_rate))
+
+
 def churn_model_tuning(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     as_of: date = DEFAULT_AS_OF,
-    learning_rates: Sequence[float] = (0.04, 0.1),
-    depths: Sequence[int] = (3, 5),
+    learning_rates: Sequence[float] = LEARNING_RATES,
+    depths: Sequence[int] = DEPTHS,
     settings: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Choose learning rate, depth and tree count on validation data; test and save the winner.
@@ -105,17 +134,8 @@ def churn_model_tuning(
     """
     outer = hold_out(_examples(spark, source, as_of))
     inner = hold_out(outer.train)
-
-    def validate(candidate: Boosting) -> tuple[Boosting, float]:
-        losses = fit_model(inner.train, candidate).loss_by_tree_count(inner.test)
-        return replace(candidate, trees=losses.index(min(losses)) + 1), min(losses)
-
-    grid = [
-        replace(settings, learning_rate=float(rate), max_depth=depth)
-        for rate, depth in product(learning_rates, depths)
-    ]
-    losses = dict(map_concurrently(spark, validate, grid))
-    best = min(losses, key=lambda tried: (losses[tried], tried.max_depth, tried.learning_rate))
+    losses = validate_grid(inner, settings, learning_rates, depths)
+    best = best_settings(losses)
     model = fit_model(outer.train, best)
     tested, _ = run_concurrently(
         spark,

@@ -34,6 +34,8 @@ DECISION_THRESHOLD = 0.5
 # run than to schedule, and the rows still stay in memory between passes.
 TASK_ROWS = 100_000
 
+_ROW_KEY = ("customer_id",)
+
 
 class MissingModelError(LookupError):
     """There is no readable model at a location that a job needs to score with."""
@@ -55,12 +57,17 @@ DEFAULT_BOOSTING = Boosting()
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """A fitted Spark ML pipeline, its inputs in order, its settings and its mart's vintage."""
+    """A fitted Spark ML pipeline, its inputs in order, its settings and its mart's vintage.
+
+    Once saved, it has a ``name`` such as ``churn_model@2``, which its copies keep.
+    """
 
     pipeline: PipelineModel
     features: tuple[str, ...]
     settings: Boosting
     vintage: tuple = ()
+    validation_auc: float | None = None
+    name: str = ""
 
     @property
     def trees(self) -> GBTClassificationModel:
@@ -96,19 +103,20 @@ def predicted(probability: Column) -> Column:
     return (probability > DECISION_THRESHOLD).cast("int")
 
 
-def arrange_for_learning(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Spread ``rows`` over tasks of a good size, in an order that depends on their ids alone.
+def arrange_for_learning(rows: DataFrame, n_rows: int, key: Sequence[str] = _ROW_KEY) -> DataFrame:
+    """Spread ``rows`` over tasks of a good size, in an order that their unique ``key`` decides.
 
     Seeded learners then give the same model on any cluster, however the input files were laid out.
     """
     tasks = max(1, ceil(n_rows / TASK_ROWS))
-    return rows.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+    return rows.repartition(tasks, *key).sortWithinPartitions(*key)
 
 
 def fit_model(
     examples: Examples,
     settings: Boosting = DEFAULT_BOOSTING,
     features: Sequence[str] = MODEL_FEATURES,
+    key: Sequence[str] = _ROW_KEY,
 ) -> ChurnModel:
     """Boost trees on the log loss with balanced classes. Text features are unordered categories."""
     require_both_classes(examples.sizes, "Training")
@@ -131,7 +139,7 @@ def fit_model(
         minInstancesPerNode=settings.min_leaf_rows,
         seed=settings.seed,
     )
-    rows = arrange_for_learning(examples.rows, examples.n_rows)
+    rows = arrange_for_learning(examples.rows, examples.n_rows, key)
     weighted = rows.withColumn("weight", balanced_weight(examples.sizes))
     pipeline = Pipeline(stages=[*encoders, assembler, learner]).fit(weighted)
     return ChurnModel(pipeline, tuple(features), settings)
@@ -139,14 +147,22 @@ def fit_model(
 
 def write_model(
     spark: SparkSession, model: ChurnModel, folder: str, name: str = MODEL
-) -> Callable[[], None]:
-    """Write the model's files, and return the step that puts it in place of the earlier model."""
+) -> Callable[..., None]:
+    """Write the model's files, and return the step that puts it in place of the earlier model.
+
+    That step takes further notes to record with the model.
+    """
     versions = Versions(spark, folder, name)
     previous, saved = versions.current(), versions.new_folder()
     model.pipeline.save(str(versions.location / saved))
-    notes = {"features": model.features, "settings": asdict(model.settings)}
-    notes["vintage"] = model.vintage
-    return lambda: versions.advance(previous, folders=[saved], notes=notes)
+    notes = {
+        "features": model.features,
+        "settings": asdict(model.settings),
+        "vintage": model.vintage,
+        "validation_auc": model.validation_auc,
+        "copy_of": model.name,
+    }
+    return lambda **further: versions.advance(previous, folders=[saved], notes=notes | further)
 
 
 def save_model(spark: SparkSession, model: ChurnModel, folder: str, name: str = MODEL) -> None:
@@ -167,19 +183,32 @@ def model_version(spark: SparkSession, folder: str, name: str = MODEL) -> int:
     return versions.current()["number"]
 
 
+def saved_name(name: str, saved: dict) -> str:
+    """What a saved version of a model is called; a copy goes by the name of its original."""
+    return saved["notes"].get("copy_of") or f"{name}@{saved['number']}"
+
+
 def load_model(
     spark: SparkSession, folder: str, name: str = MODEL, version: int | None = None
 ) -> ChurnModel:
     """The model in use at ``folder/name``, or an earlier ``version`` of it."""
-    versions = Versions(spark, folder, name)
-    saved = versions.version(version or model_version(spark, folder, name))
+    versions, latest = Versions(spark, folder, name), model_version(spark, folder, name)
+    if version is not None and not 1 <= version <= latest:
+        raise MissingModelError(f"The model at {versions.location} has no version {version}")
+    saved = versions.version(version or latest)
     try:
         pipeline = PipelineModel.load(str(versions.location / saved["folders"][0]))
     except (PySparkException, Py4JJavaError) as error:
         raise MissingModelError(f"The model at {versions.location} cannot be read") from error
     notes = saved["notes"]
-    settings = Boosting(**notes["settings"])
-    return ChurnModel(pipeline, tuple(notes["features"]), settings, tuple(notes.get("vintage", ())))
+    return ChurnModel(
+        pipeline,
+        tuple(notes["features"]),
+        Boosting(**notes["settings"]),
+        tuple(notes.get("vintage", ())),
+        notes.get("validation_auc"),
+        saved_name(name, saved),
+    )
 
 
 def saved_nodes(spark: SparkSession, folder: str, name: str = MODEL) -> DataFrame:

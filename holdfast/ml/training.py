@@ -1,8 +1,9 @@
 """The training job, and the reports that are drawn from its predictions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,19 +57,34 @@ def train_model(
     The model, its predictions for all labelled customers and the evaluation, which is also
     returned, replace those under ``warehouse``. The model comes last, so none is used untested.
     """
+    frame = labelled_frame(mart, features)
+    split = hold_out(Examples.of(frame))
+    model = replace(fit_model(split.train, settings, features), vintage=vintage)
+    evaluation, put_in_use = prepare_for_use(model, frame, split, warehouse)
+    put_in_use()
+    return evaluation
+
+
+def labelled_frame(mart: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The labelled customers with their plan and ``features``, which cannot be ids or labels."""
     usable = {name for name, kind in mart.dtypes if kind in ("bigint", "double")} | {"plan"}
     if unusable := [name for name in features if name not in usable]:
         raise ValueError(f"Neither the plan nor a measure of the mart: {', '.join(unusable)}")
-    spark, frame = mart.sparkSession, training_frame(mart, [*dict.fromkeys(["plan", *features])])
-    split = hold_out(Examples.of(frame))
-    model = replace(fit_model(split.train, settings, features), vintage=vintage)
+    return training_frame(mart, [*dict.fromkeys(["plan", *features])])
+
+
+def prepare_for_use(
+    model: ChurnModel, frame: DataFrame, split: Split, warehouse: str
+) -> tuple[DataFrame, Callable[[], None]]:
+    """Write the model and its evaluation; return the latter and the step that puts it in use."""
+    spark = frame.sparkSession
     evaluation, put_in_use = run_concurrently(
         spark,
         lambda: _publish_evaluation(model, frame, split, warehouse),
         lambda: write_model(spark, model, warehouse),
     )
-    put_in_use()
-    return evaluation
+    predictions = Table(spark, warehouse, PREDICTIONS).current()["number"]
+    return evaluation, partial(put_in_use, predictions=predictions)
 
 
 def _publish_evaluation(
@@ -135,9 +151,21 @@ def model_of_the_time(spark: SparkSession, warehouse: str, mart: DatedMart) -> C
     return load_model(spark, folder)
 
 
+def predictions_in_use(spark: SparkSession, warehouse: str) -> tuple[DataFrame, dict]:
+    """The predictions of the model in use, and their class sizes.
+
+    They are not always the latest: a run may have failed between evaluating a model and the switch.
+    """
+    table = Table(spark, warehouse, PREDICTIONS)
+    number = Versions(spark, warehouse, MODEL).notes.get("predictions")
+    version = table.version(number) if number else table.current()
+    return table.read(version), version["notes"]
+
+
 def held_out_predictions(spark: SparkSession, warehouse: str) -> DataFrame:
     """The customers that the saved model never saw, with the inputs they had at training time."""
-    return Table(spark, warehouse, PREDICTIONS).read().where(F.col("split") == TEST)
+    predictions, _ = predictions_in_use(spark, warehouse)
+    return predictions.where(F.col("split") == TEST)
 
 
 def unbalanced(probability: Column, n_churned: int, n_retained: int) -> Column:
@@ -162,7 +190,7 @@ def churn_model_train(
 
 def holdout_predictions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The model's probability and prediction for every labelled customer, for error analysis."""
-    predictions = Table(spark, evaluated_warehouse(spark, source, target), PREDICTIONS).read()
+    predictions, _ = predictions_in_use(spark, evaluated_warehouse(spark, source, target))
     return predictions.select("customer_id", LABEL, "split", PROBABILITY, "predicted")
 
 
@@ -175,7 +203,7 @@ def model_quality_by_plan(spark: SparkSession, source: str, target: str | None =
 def score_calibration(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Predicted against observed churn on the hold-out, before and after undoing class weights."""
     warehouse = evaluated_warehouse(spark, source, target)
-    sizes = Table(spark, warehouse, PREDICTIONS).notes
+    _, sizes = predictions_in_use(spark, warehouse)
     probability = F.col(PROBABILITY)
     corrected = unbalanced(probability, sizes["train_churned"], sizes["train_retained"])
     number = F.least(F.floor(CALIBRATION_BINS * probability) + 1, F.lit(CALIBRATION_BINS))

@@ -25,9 +25,10 @@ def assess(model: ChurnModel, rows: DataFrame) -> DataFrame:
 
 
 def publish_scores(model: ChurnModel, mart: DatedMart, warehouse: str) -> DataFrame:
-    """Replace the scores of the mart's date, noting which mart and how old a model gave them."""
+    """Replace the scores of the mart's date, naming the model and noting the mart behind them."""
     scores = assess(model, mart.rows).select(
         F.lit(mart.as_of).alias("as_of"),
+        F.lit(model.name).alias("model"),
         "customer_id",
         "plan",
         "mrr",
@@ -39,7 +40,7 @@ def publish_scores(model: ChurnModel, mart: DatedMart, warehouse: str) -> DataFr
     table = Table(scores.sparkSession, warehouse, SCORES)
     origin = {mart.as_of.isoformat(): {"mart": mart.version, "vintage": model.vintage}}
     table.replace_partitions(scores, "as_of", [mart.as_of], **origin)
-    return table.read_partitions([mart.as_of]).drop("as_of")
+    return table.read_partitions([mart.as_of]).drop("as_of", "model")
 
 
 def score_portfolio(spark: SparkSession, warehouse: str) -> DataFrame:
