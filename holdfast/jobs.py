@@ -12,19 +12,20 @@ from holdfast.analysis import (
     support,
 )
 from holdfast.audit import defects, lost_rows, repairs, review
-from holdfast.ingest import loading, merges, monitoring, records
+from holdfast.ingest import history, loading, merges, monitoring, records
 from holdfast.ml import (
     baseline,
     experiments,
     features,
     importance,
+    inactivity,
     metrics,
     segments,
     splits,
     training,
 )
-from holdfast.plans import mart, refresh, snapshots, staging, warehouse
-from holdfast.scoring import explanations, follow_up, portfolio, scenarios
+from holdfast.plans import catalog, mart, refresh, snapshots, staging, warehouse
+from holdfast.scoring import explanations, follow_up, portfolio, promotion, scenarios
 from holdfast.streaming import alerts, answers, deliveries, kpis, tickets, usage
 
 JOBS = (
@@ -32,6 +33,8 @@ JOBS = (
     loading.late_usage_append,
     merges.customer_upsert,
     merges.ticket_merge,
+    history.customer_history,
+    history.customers_after_batch,
     monitoring.landing_schema_report,
     monitoring.arrival_lag_profile,
     records.landing_validation,
@@ -49,6 +52,8 @@ JOBS = (
     warehouse.add_to_catalog,
     warehouse.superseded_folders,
     warehouse.compact_table,
+    catalog.warehouse_catalog_publish,
+    catalog.describe_warehouse,
     defects.quality_report,
     defects.key_integrity_report,
     defects.category_spellings,
@@ -100,6 +105,7 @@ JOBS = (
     features.model_frame,
     features.class_weights,
     importance.feature_importance,
+    inactivity.inactivity_forecast,
     metrics.classification_report,
     metrics.score_threshold_curve,
     segments.customer_segments,
@@ -116,6 +122,9 @@ JOBS = (
     portfolio.score_portfolio,
     portfolio.revenue_at_risk,
     portfolio.retention_worklist,
+    promotion.model_promotion,
+    promotion.saved_models,
+    promotion.use_model,
     scenarios.scenario_validation,
     scenarios.scenario_scoring,
     scenarios.score_scenarios,
@@ -129,4 +138,6 @@ JOBS = (
     usage.stream_daily_usage,
     usage.stream_quality_monitor,
     flow.raw_to_risk_run,
+    flow.nightly_run,
+    flow.deliveries_to_mart_run,
 )
