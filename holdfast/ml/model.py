@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.labels import CHURNED, LABEL
+from holdfast.functions.text import look_up
 from holdfast.ml.features import (
     MODEL_FEATURES,
     balanced_weight,
@@ -73,6 +74,14 @@ class ChurnModel:
     def trees(self) -> GBTClassificationModel:
         return self.pipeline.stages[-1]
 
+    def encoded_inputs(self) -> dict[str, Column]:
+        """Each feature as the trees read it: a number, or the code of a category."""
+        inputs = {name: F.col(name) for name in self.features}
+        for encoder in self.pipeline.stages[:-2]:
+            name, codes = encoder.getInputCol(), {text: n for n, text in enumerate(encoder.labels)}
+            inputs[name] = look_up(F.col(name), codes, default=len(codes))
+        return inputs
+
     def score(
         self, rows: DataFrame, into: str = PROBABILITY, inputs: Mapping[str, Column] | None = None
     ) -> DataFrame:

@@ -24,10 +24,11 @@ from holdfast.plans.mart import mart_of
 
 
 class Condition(NamedTuple):
-    """``low < value <= high``, and the share of training rows that its splits let through."""
+    """``low < value <= high`` and not ``barred``, and the share of training rows let through."""
 
     low: float = -inf
     high: float = inf
+    barred: frozenset = frozenset()
     share: float = 1.0
 
 
@@ -56,6 +57,17 @@ class Leaf(NamedTuple):
         return self.log_odds * surprise * np.tensordot(weights / 2, others, axes=1)
 
 
+def _sides(condition: Condition, split: Row) -> tuple[Condition, Condition]:
+    """What ``condition`` narrows to on the left and on the right of a split of its feature."""
+    low, high, barred, _ = condition
+    if split.numCategories < 0:
+        (cut,) = split.leftCategoriesOrThreshold
+        return condition._replace(high=min(high, cut)), condition._replace(low=max(low, cut))
+    left = frozenset(split.leftCategoriesOrThreshold)
+    right = frozenset(range(split.numCategories)) - left
+    return condition._replace(barred=barred | right), condition._replace(barred=barred | left)
+
+
 def tree_leaves(nodes: Sequence[Row], tree_weights: Sequence[float]) -> Iterator[Leaf]:
     """The leaves of all trees. A Spark ML tree predicts half the log-odds."""
     by_id = {(node.treeID, node.id): node for node in nodes}
@@ -65,22 +77,22 @@ def tree_leaves(nodes: Sequence[Row], tree_weights: Sequence[float]) -> Iterator
         if node.leftChild < 0:
             yield Leaf(2 * tree_weights[node.treeID] * node.prediction, conditions)
             continue
-        if node.split.numCategories >= 0:
-            raise ValueError("Only models with numeric features can be explained")
-        feature, (cut,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
-        low, high, share = conditions.get(feature, Condition())
-        sides = {node.leftChild: (low, min(high, cut)), node.rightChild: (max(low, cut), high)}
-        for child_id, bounds in sides.items():
+        feature = node.split.featureIndex
+        sides = _sides(conditions.get(feature, Condition()), node.split)
+        for child_id, side in zip((node.leftChild, node.rightChild), sides, strict=True):
             child = by_id[node.treeID, child_id]
-            narrowed = Condition(*bounds, share * child.rawCount / node.rawCount)
+            narrowed = side._replace(share=side.share * child.rawCount / node.rawCount)
             pending.append((child, conditions | {feature: narrowed}))
 
 
-def contributions(leaves: Sequence[Leaf], features: Sequence[str]) -> Column:
+def contributions(leaves: Sequence[Leaf], features: Mapping[str, Column]) -> Column:
     """A struct with each feature's Shapley value for the row, in log-odds."""
     # Plain lists and arrays, so that executors need nothing but NumPy to unpickle them.
     tables = [
-        ([(index, c.low, c.high) for index, c in leaf.conditions.items()], leaf.credits().T.copy())
+        (
+            [(index, c.low, c.high, [*c.barred]) for index, c in leaf.conditions.items()],
+            leaf.credits().T.copy(),
+        )
         for leaf in leaves
         if leaf.conditions
     ]
@@ -89,31 +101,35 @@ def contributions(leaves: Sequence[Leaf], features: Sequence[str]) -> Column:
     def look_up_credits(inputs: pd.DataFrame) -> pd.DataFrame:
         values = np.ascontiguousarray(inputs.to_numpy(dtype=float).T)
         totals = np.zeros_like(values)
+
+        def meets(index: int, low: float, high: float, barred: list) -> np.ndarray:
+            inside = (low < values[index]) & (values[index] <= high)
+            return inside & ~np.isin(values[index], barred) if barred else inside
+
         for conditions, credits in tables:
-            pattern = sum(
-                ((low < values[index]) & (values[index] <= high)) * (1 << bit)
-                for bit, (index, low, high) in enumerate(conditions)
-            )
-            for (index, _, _), credit in zip(conditions, credits, strict=True):
+            pattern = sum(meets(*each) * (1 << bit) for bit, each in enumerate(conditions))
+            for (index, *_), credit in zip(conditions, credits, strict=True):
                 totals[index] += credit[pattern]
         return pd.DataFrame(totals.T, columns=inputs.columns)
 
-    return look_up_credits(F.struct(*features))
+    return look_up_credits(F.struct(*(value.alias(name) for name, value in features.items())))
 
 
 def explain(model: ChurnModel, nodes: Sequence[Row], customers: DataFrame) -> DataFrame:
     """One row per customer and feature; ``position`` 1 is what raises its risk the most.
 
     A customer's contributions and ``base_log_odds`` add up to the log-odds of its probability.
+    A category, such as the plan, has a null ``value``.
     """
     leaves = list(tree_leaves(nodes, model.trees.treeWeights))
     inputs = fill_features(customers.select("customer_id", *model.features), model.features)
-    credited = model.score(inputs).withColumn("credits", contributions(leaves, model.features))
+    credits = contributions(leaves, model.encoded_inputs())
+    credited = model.score(inputs).withColumn("credits", credits)
     reasons = (
         F.struct(
             F.col("credits")[name].alias("contribution"),
             F.lit(name).alias("feature"),
-            F.col(name).cast("double").alias("value"),
+            F.col(name).try_cast("double").alias("value"),
         )
         for name in model.features
     )

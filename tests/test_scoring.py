@@ -302,6 +302,18 @@ def test_reasons_add_up_to_each_customer_s_score(spark, source, warehouse, custo
         assert rows.contribution.is_monotonic_decreasing
 
 
+def test_reasons_add_up_with_a_category_among_the_features(spark, warehouse, target):
+    mart, features = read_mart(spark, warehouse), ["total_logins", "plan"]
+    examples = Examples.of(training_frame(mart.where("plan <> 'undefined'"), features))
+    model = fit_model(examples, Boosting(trees=3, learning_rate=0.5, max_depth=4), features)
+    save_model(spark, model, target)
+    reasons = explanations.explain(model, saved_nodes(spark, target).collect(), mart).toPandas()
+    total = reasons.groupby("customer_id").contribution.transform("sum") + reasons.base_log_odds
+    assert np.allclose(1 / (1 + np.exp(-total)), reasons.churn_probability)
+    of_plan = reasons[reasons.feature == "plan"]
+    assert of_plan.value.isna().all() and of_plan.contribution.abs().max() > 0.1
+
+
 def test_reasons_are_shapley_values_by_their_definition(spark, warehouse, target, deep_model):
     nodes, some = saved_nodes(spark, target).collect(), read_mart(spark, warehouse).orderBy("mrr")
     forest, n = Forest(nodes, 0.5), len(MODEL_FEATURES)
