@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import DEFAULT_AS_OF
+from holdfast.analysis.profile import profile_columns
 from holdfast.functions.dates import utc_today
 from holdfast.ingest.merges import after_deliveries
 from holdfast.ingest.records import checked_once
 from holdfast.operators.concurrency import map_concurrently
-from holdfast.operators.reshape import as_rows, stack
+from holdfast.operators.reshape import stack
 from holdfast.plans.mart import MART, mart_table
 from holdfast.plans.warehouse import publish_warehouse
 from holdfast.sources.inputs import read_raw, read_source
@@ -24,28 +25,13 @@ from holdfast.sources.tables import export_notes
 RELATIONS = ("stg_customers", "stg_tickets", "stg_usage", "stg_churn", MART)
 
 
-def describe_columns(rows: DataFrame, relation: str) -> DataFrame:
-    """Position, type and nulls of every column, from one pass. An empty table counts zeros."""
-    lines = (
-        {
-            "relation": relation,
-            "column_name": name,
-            "position": position,
-            "data_type": kind,
-            "n_rows": F.count("*"),
-            "n_null": F.count_if(F.isnull(name)),
-        }
-        for position, (name, kind) in enumerate(rows.dtypes, start=1)
-    )
-    return rows.agg(as_rows(lines))
-
-
 def describe_warehouse(spark: SparkSession, warehouse: str) -> DataFrame:
     """The columns, sizes and date of the published relations, as a Parquet reader finds them."""
     as_of = date.fromisoformat(export_notes(spark, warehouse, MART)["as_of"])
 
     def describe(name: str) -> DataFrame:
-        return describe_columns(spark.read.parquet(f"{warehouse}/{name}"), name)
+        columns = profile_columns(spark.read.parquet(f"{warehouse}/{name}"))
+        return columns.select(F.lit(name).alias("relation"), "*").drop("pct_null")
 
     return stack(map_concurrently(spark, describe, RELATIONS)).withColumn("as_of", F.lit(as_of))
 
