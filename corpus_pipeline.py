@@ -17,7 +17,8 @@ from holdfast.llm.mixing import mix_sources
 from holdfast.llm.quality import drop_low_quality, train_quality_model
 from holdfast.llm.shingles import Similarity
 from holdfast.sources.inputs import open_table
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import job_folder, tidy_scratch
+from holdfast.sources.tables import Table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,9 +70,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, with each result as Parquet in the checkpoint folder."""
-    docs = open_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, target: str | None = None, run_id: str = "") -> DataFrame:
+    """Apply all stages to ``documents``, writing each result as Parquet and reading it back.
+
+    The results lie under ``target``, or else in the checkpoint folder. A stage's working files are
+    removed once its result is written. Running again on a target continues after the last finished
+    stage; another ``sf_dir`` or ``run_id``, as for changed documents, starts from the beginning.
+    """
+    folder = job_folder(spark, target)
+    docs, origin = open_table(spark, sf_dir, "documents"), [str(sf_dir), run_id]
+    for name, stage in STAGES:
+        result = Table(spark, folder, name)
+        if result.notes.get("made_from") != origin:
+            with tidy_scratch(spark):
+                result.replace(stage(spark, docs, sf_dir), made_from=origin)
+        docs, origin = result.read(), result.current()["folders"]
     return docs
