@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from holdfast.sources.files import Location
 from holdfast.sources.inputs import open_table
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import checkpoint_folder, job_folder, materialize
+from holdfast.sources.tables import Table
 from tests.comparing import assert_rows
 from tests.llm.corpus import frame, prose
 
@@ -55,3 +57,25 @@ def test_each_stage_removes_its_own_cases_and_the_run_is_their_sequence(spark, f
     assert_rows(mixed, mix(spark, docs, folder).collect())
     counts = dict(mixed.groupBy("source").count().collect())
     assert counts["s0"] > 2 * counts["s1"] > 2 * counts["s2"] > 0
+
+
+def test_a_stopped_run_continues_and_leaves_no_working_files(
+    spark, folder, target, stop_before_publishing, monkeypatch
+):
+    def times_written() -> list[int]:
+        return [Table(spark, target, n).current()["number"] for n, _ in corpus_pipeline.STAGES]
+
+    job_folder(spark, target)
+    scratch = Location(spark, checkpoint_folder(spark))
+    before = scratch.children()
+    with stop_before_publishing("decontamination"):
+        corpus_pipeline.run(spark, folder, target)
+    assert times_written() == [1, 1, 1, 0, 0]
+    mixed = corpus_pipeline.run(spark, folder, target)
+    assert times_written() == [1] * 5 and scratch.children() == before
+    assert_rows(mixed, corpus_pipeline.run(spark, folder).collect())
+
+    unchanged = [(name, lambda spark, docs, _: docs) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", unchanged)
+    corpus_pipeline.run(spark, folder, target, run_id="again")
+    assert times_written() == [2] * 5
