@@ -11,15 +11,17 @@ from xxhash import xxh3_64_intdigest
 # Every branch also ends at the end of the page, so broken markup cannot make the scan quadratic.
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    r"|(script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)"
+    r"|(script|style|title|textarea|noscript|noembed|noframes|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)"
     r"""|(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)"""
     r"|[!?/][^>]*(?:>|\Z))",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADINGS | {"p"}
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE_TAGS = frozenset(
     """a abbr acronym b bdi bdo big button cite code data del dfn em font i img input ins kbd label
@@ -38,7 +40,8 @@ IMPLIED_ENDS = {
 
 # Tags, and words in classes, ids and roles, that mark the furniture around an article.
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header menu nav select svg template video".split()
+    """aside audio button canvas dialog footer form header menu nav object select svg template
+    video""".split()
 )
 FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb
@@ -47,6 +50,13 @@ FURNITURE_WORDS = frozenset(
     pager pagination popup promo recommended related replies reply respond search share sharing
     side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# A header that is also called one of these belongs to the article, not to the site.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+# Furniture words that are also common in the headings of an article, and so in their anchors.
+EVERYDAY_WORDS = frozenset(
+    """advertising alert complementary copyright dialog header menu modal navigation search side
+    social""".split()
+)
 # Classes such as has-sidebar or tag-social describe an element instead of naming it.
 _DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -66,6 +76,8 @@ class Node:
     furniture: bool = False
     article: "Node | None" = None
     in_main: bool = False
+    in_code: bool = False
+    anchor: list[str] | None = None
     text: str = ""
     chars: int = 0
     link_chars: int = 0
@@ -76,17 +88,34 @@ class Node:
     children: list[int] = field(default_factory=list)
 
 
+def _words(names: str) -> list[str]:
+    return [word.lower() for word in _WORDS.findall(_DESCRIPTIVE.sub("", names))] if names else []
+
+
+def _classify(node: Node, given: dict[str, str]) -> None:
+    """Tell from its attributes whether an element is furniture.
+
+    Classes inside code only colour it. An id such as side-effects is noted as the ``anchor``, as
+    it is innocent if the element's heading turns out to have the same words.
+    """
+    parent, own_id = node.parent, _words(given.get("id", ""))
+    classes = {*_words(given.get("class", "")), *_words(given.get("role", ""))}
+    marks = set() if parent.in_code else FURNITURE_WORDS & classes.union(own_id)
+    hidden = "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
+    if not hidden and (parent.article or parent.in_main or classes & ARTICLE_WORDS):
+        if node.tag == "header" or marks == {"header"}:
+            node.furniture, marks = False, set()
+        elif marks and marks <= EVERYDAY_WORDS - classes and not node.furniture:
+            node.anchor = own_id if len(own_id) > len(marks) else None
+    node.furniture |= bool(marks) or hidden
+
+
 def _element(tag: str, attributes: str, parent: Node) -> Node:
     node = Node(tag, parent, tag in FURNITURE_TAGS, parent.article, parent.in_main)
-    given, words = {}, set()
-    if attributes and tag not in ("html", "body"):
+    node.in_code, given = parent.in_code or tag in ("pre", "code"), {}
+    if (attributes and tag not in ("html", "body")) or tag == "header":
         given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-        names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-        words = {w.lower() for w in _WORDS.findall(_DESCRIPTIVE.sub("", names))} & FURNITURE_WORDS
-        hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
-        node.furniture |= bool(words) or hidden
-    if (parent.article or parent.in_main) and (tag == "header" or words == {"header"}):
-        node.furniture = False
+        _classify(node, given)
     if tag == "article" and not parent.article:
         node.article = node
     node.has_title, node.has_main = tag == "h1", "main" in (tag, given.get("role"))
@@ -105,9 +134,19 @@ def _parse(html: str) -> list[Node]:
             block = _element("", "", blocks[-1])
             block.text, block.chars, block.link_chars = text, len(text), sum(linked)
             nodes.append(block)
+            if block.parent.tag in HEADINGS:
+                for named in (block.parent, block.parent.parent):
+                    if named.anchor and named.anchor == _words(text) and named in blocks[-2:]:
+                        named.furniture = False
         pieces.clear()
         linked.clear()
 
+    def runs_on(tag: str) -> bool:
+        """Custom elements, drawings and formulas do not interrupt the paragraph they stand in."""
+        if tag in PROSE_TAGS or blocks[-1].tag not in PROSE_TAGS:
+            return False
+        return "-" in tag or any(tag == root or open_tags[root] for root in ("svg", "math"))
+
     def close(tag: str) -> None:
         while open_tags[tag]:
             node = path.pop()
@@ -119,7 +158,7 @@ def _parse(html: str) -> list[Node]:
             if node.tag == tag:
                 return
 
-    parts = _MARKUP.split(html) + [None] * 4
+    parts = _MARKUP.split(html.removeprefix("\ufeff")) + [None] * 4
     for text, _, closing, tag, attributes in zip(*[iter(parts)] * 5, strict=True):
         # None counts the open inline elements that are furniture, such as a share button.
         if text and not open_tags[None]:
@@ -129,7 +168,7 @@ def _parse(html: str) -> list[Node]:
         if not tag:
             continue
         tag = tag.lower()
-        inline = tag in INLINE_TAGS
+        inline = tag in INLINE_TAGS or runs_on(tag)
         if pieces and not inline:
             end_block()
         if closing or tag == "a":
@@ -215,5 +254,5 @@ class Page:
 
 
 def _is_link_list(block: Node) -> bool:
-    prose = block.parent.tag == "h1" or (block.article and block.parent.tag in (*HEADINGS, "p"))
+    prose = block.parent.tag == "h1" or (block.article and block.parent.tag in PROSE_TAGS)
     return not prose and block.link_chars > MAX_LINK_SHARE * block.chars

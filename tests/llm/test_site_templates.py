@@ -39,6 +39,19 @@ TOLD = "Title\nThe first and by far the longest paragraph.\nThe second."
         (f"<div><div>{STORY}</div><div>A reader wrote this</div></div>", TOLD),
         (f"<div>{STORY}</div><div>{'A reader wrote more. ' * 4}</div>", TOLD),
         ("<main><header><h1>Title</h1></header><a name=top>text", "Title\ntext"),
+        ("<div class=post-header><h1>Title</h1></div><div>text</div>", "Title\ntext"),
+        ("<pre><code>x = 1 <span class='token comment'># why</span></code></pre>", "x = 1 # why"),
+        (f"<article>{STORY}<h2 id=side-effects>Side effects</h2>", f"{TOLD}\nSide effects"),
+        ("<main><section id=social_life><h2>Social life</h2><p>text", "Social life\ntext"),
+        (f"<article>{STORY}<div id=social-links><h2>Follow us</h2><p>text", TOLD),
+        (f"<article>{STORY}<div id=reader-comments><h2>Reader comments</h2><p>text", TOLD),
+        (f"<article>{STORY}<div id=side-note class=ad><h2>Side note</h2><p>text", TOLD),
+        ("<p>a <x-term>b</x-term> <math><mi>c</mi></math> <svg><text>x</text></svg>d", "a b c d"),
+        ("<x-card>a</x-card><x-card><p>b</x-card>c", "a\nb\nc"),
+        ("<p>a<svg><path><p>b", "a\nb"),
+        ("<p style='DISPLAY : None'>a<p style='visibility:hidden'>b<p>kept", "kept"),
+        ("<object>a</object><noembed>b</noembed><noframes>c</noframes>kept", "kept"),
+        (f"\ufeff<!DOCTYPE html>{STORY}", TOLD),
     ],
 )
 def test_main_text_of_one_page(markup, text):
