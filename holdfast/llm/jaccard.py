@@ -42,6 +42,8 @@ CROWDED = 64
 
 _SHARD_BITS = 14
 _TOKENS_PER_FLUSH = 2**22
+_ALL_PARTS = 2**62
+_CONTENT = "struct<low: long, high: long>"
 
 
 def _frequency_levels(docs: DataFrame, rule: Similarity) -> np.ndarray:
@@ -112,7 +114,7 @@ def _index(docs: DataFrame, rule: Similarity) -> DataFrame:
         return pa.record_batch(described).to_struct_array()
 
     prefix = "array<struct<signature: long, reach: long>>"
-    returns = f"size long, content struct<low: long, high: long>, prefix {prefix}"
+    returns = f"size long, content {_CONTENT}, prefix {prefix}"
     described = docs.select("doc_id", "text", text_function(describe, returns).alias("set"))
     weight = F.greatest("set.size", F.floor(F.octet_length("text") / 8), F.lit(MIN_WEIGHT))
     return materialize(described.select(row_key().alias("key"), "set.*", weight.alias("weight")))
@@ -249,26 +251,8 @@ def _seats(meetings: DataFrame, leading_parts: int, rule: Similarity) -> DataFra
     )
 
 
-def _verified_edges(docs: DataFrame, seats: DataFrame, rule: Similarity) -> DataFrame:
-    """Send the seated texts to their tiles, and return a spanning forest of each tile's links."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in packed.balanced(batch["bytes"].to_numpy(), packed.BATCH_BYTES):
-                tiles = batch["sets"][run]
-                bounds = packed.bounds_of(pc.list_value_length(tiles).to_numpy())
-                right, ids, texts = tiles.flatten().flatten()
-                sets = shingles.shingle_sets(texts, rule.shingle_words)
-                n_left = packed.totals(~right.to_numpy(zero_copy_only=False), bounds)
-                root = np.arange(len(ids))
-                for tile in np.flatnonzero((n_left > 0) & (np.diff(bounds) > 1)):
-                    start, end = bounds[tile : tile + 2]
-                    root[start:end] = start + shingles.linked_groups(
-                        sets.part(start, end), n_left[tile], rule.min_percent
-                    )
-                linked = np.flatnonzero(root != np.arange(len(ids)))
-                yield pa.record_batch({"a": ids.take(linked), "b": ids.take(root[linked])})
-
+def _tiles(docs: DataFrame, seats: DataFrame, tag: Column) -> DataFrame:
+    """One row per tile, with the side, the ``tag`` and the text of each of its seated ``sets``."""
     member = F.col("member")
     texts = docs.select(F.xxhash64(row_key()).alias("member"), "doc_id", valid_text().alias("text"))
     return (
@@ -277,17 +261,78 @@ def _verified_edges(docs: DataFrame, seats: DataFrame, rule: Similarity) -> Data
         .join(seats.hint("shuffle_hash"), "member")
         .groupBy("tile")
         .agg(
-            F.sort_array(F.collect_set(F.struct("right", "doc_id", "text"))).alias("sets"),
+            F.sort_array(F.collect_set(F.struct("right", tag.alias("tag"), "text"))).alias("sets"),
             F.sum(F.octet_length("text")).alias("bytes"),
         )
         .drop("tile")
-        .mapInArrow(compare, "a long, b long")
     )
 
 
+def _unpacked(
+    batches: Iterator[pa.RecordBatch], rule: Similarity
+) -> Iterator[tuple[pa.Array, list[tuple[slice, shingles.Sets, int]]]]:
+    """A few tiles at a time: all their tags, and each one's place, sets and size of left side."""
+    for batch in batches:
+        for run in packed.balanced(batch["bytes"].to_numpy(), packed.BATCH_BYTES):
+            tiles = batch["sets"][run]
+            bounds = packed.bounds_of(pc.list_value_length(tiles).to_numpy())
+            right, tags, texts = tiles.flatten().flatten()
+            sets = shingles.shingle_sets(texts, rule.shingle_words)
+            n_left = packed.totals(~right.to_numpy(zero_copy_only=False), bounds)
+            sides = zip(bounds[:-1], bounds[1:], n_left, strict=True)
+            yield tags, [(slice(a, b), sets.part(a, b), n) for a, b, n in sides if n and b - a > 1]
+
+
+def _verified_edges(docs: DataFrame, seats: DataFrame, rule: Similarity) -> DataFrame:
+    """Send the seated texts to their tiles, and return a spanning forest of each tile's links."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, tiles in _unpacked(batches, rule):
+            root = np.arange(len(ids))
+            for place, sets, n_left in tiles:
+                root[place] = place.start + shingles.linked_groups(sets, n_left, rule.min_percent)
+            linked = np.flatnonzero(root != np.arange(len(ids)))
+            yield pa.record_batch({"a": ids.take(linked), "b": ids.take(root[linked])})
+
+    return _tiles(docs, seats, F.col("doc_id").cast("long")).mapInArrow(compare, "a long, b long")
+
+
+def _linkable(index: DataFrame) -> DataFrame:
+    return index.where((F.col("size") > 0) & F.col("key.doc_id").isNotNull())
+
+
+def _link_counts(docs: DataFrame, index: DataFrame, rule: Similarity) -> DataFrame:
+    """The ``n_links`` of each ``key`` that can link. Equal sets are compared once for all.
+
+    Two sets meet in one tile only, so the counts of the tiles add up.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tags, tiles in _unpacked(batches, rule):
+            content, copies = tags.flatten()
+            copies, n = copies.to_numpy(), np.zeros(len(tags), np.int64)
+            for place, sets, n_left in tiles:
+                n[place] = shingles.linked_copies(sets, n_left, rule.min_percent, copies[place])
+            yield pa.record_batch({"content": content, "n": n})
+
+    index = _linkable(index)
+    rows = index.select("content", "key", F.lit(1).alias("n")).distinct()
+    distinct_sets = rows.groupBy("content").agg(
+        F.min(F.xxhash64("key")).alias("member"), F.count("*").alias("copies")
+    )
+    entries = _shared_signatures(index, rule)
+    blocks = materialize(_blocks(materialize(_homes(entries)), BLOCK_WEIGHTS[1]))
+    seats = _seats(_meetings(entries, blocks), _ALL_PARTS, rule).join(distinct_sets, "member")
+    tiles = _tiles(docs, materialize(seats), F.struct("content", "copies"))
+    partners = tiles.mapInArrow(compare, f"content {_CONTENT}, n long")
+    counted = materialize(rows.unionByName(partners, allowMissingColumns=True))
+    totals = with_group_totals(counted, ["content"], ["key"], n_links=F.sum("n") - 1)
+    return totals.where(F.col("key").isNotNull()).select("key", "n_links")
+
+
 def _components(docs: DataFrame, index: DataFrame, rule: Similarity) -> DataFrame:
     """Each id (``node``) that reaches a smaller one by links, and the least as ``parent``."""
-    index = index.where((F.col("size") > 0) & F.col("key.doc_id").isNotNull())
+    index = _linkable(index)
     edges, entries = _copy_edges(index), _shared_signatures(index, rule)
     members = materialize(_homes(entries))
     (weight,) = members.agg(F.sum("weight")).first()
@@ -305,7 +350,9 @@ def _components(docs: DataFrame, index: DataFrame, rule: Similarity) -> DataFram
         members = materialize(_regroup(unsettled, components, block_weight))
 
 
-def link_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+def link_near_duplicates(
+    docs: DataFrame, rule: Similarity = Similarity(), count_links: bool = False
+) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the least ``doc_id`` reachable by links.
 
     Words are split at ASCII white space, with A-Z in lower case. A text with too few words for a
@@ -314,16 +361,24 @@ def link_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     null id links with nothing and has a null component. Every row comes back, repeated or not, and
     an empty table stays empty. Other columns pass through, null or not, unless an added one has
     their name.
+
+    ``count_links`` also adds ``n_links``, the exact number of other documents that each links with;
+    rows that agree in id and text are one document. No pairs are listed, but all blocks of a group
+    must then meet, so the work grows with the square of the different texts in it.
     """
     index = _index(docs, rule)
     components = _components(docs, index, rule)
     rows = index.select("key", "size").distinct()
     named, unnamed = rows.where("key.doc_id IS NOT NULL"), rows.where("key.doc_id IS NULL")
     facts = named.join(components, F.col("key.doc_id") == F.col("node"), "left")
+    if count_links:
+        facts = facts.join(_link_counts(docs, index, rule), "key", "left")
 
     def findings(fact: Column) -> Column:
-        component = F.coalesce(fact["parent"], "doc_id")
-        return F.struct(fact["size"].alias("n_shingles"), component.alias("component_id"))
+        found = {"n_shingles": fact["size"], "component_id": F.coalesce(fact["parent"], "doc_id")}
+        if count_links:
+            found["n_links"] = F.coalesce(fact["n_links"], F.lit(0))
+        return F.struct(*(value.alias(name) for name, value in found.items()))
 
     return attach(docs, row_key(), facts.unionByName(unnamed, allowMissingColumns=True), findings)
 

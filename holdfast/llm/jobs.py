@@ -99,6 +99,15 @@ def near_duplicates(
     return linked.select("doc_id", "n_shingles", "component_id")
 
 
+def link_counts(
+    spark: SparkSession, source: str, shingle_words: int = 3, min_percent: int = 90
+) -> DataFrame:
+    """Each document's group of near copies, and how many documents it is directly similar to."""
+    rule = Similarity(shingle_words, min_percent)
+    linked = link_near_duplicates(_read(spark, source, "documents"), rule, count_links=True)
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def token_counts(
     spark: SparkSession, source: str, tokenizer: str | None = None, limit: int = 512
 ) -> DataFrame:
@@ -134,6 +143,7 @@ JOBS = (
     toxicity_scores,
     source_mix,
     near_duplicates,
+    link_counts,
     token_counts,
     quality_verdicts,
     language_id,

@@ -194,14 +194,18 @@ def signatures(sets: Sets, frequencies: Frequencies, rule: Similarity) -> tuple[
     return Sets(hashes[order], np.searchsorted(owner[order], np.arange(len(sizes) + 1))), reaches
 
 
-def linked_groups(sets: Sets, n_left: int, min_percent: int) -> np.ndarray:
-    """For each set, the first one that it reaches by links between the two sides of a tile.
+def _sides(n: int, n_left: int) -> tuple[slice, slice]:
+    """The first ``n_left`` sets of a tile meet the others, or each other if that is all."""
+    return slice(n_left), slice(n_left % n, n)
+
+
+def _links(sets: Sets, n_left: int, min_percent: int) -> np.ndarray:
+    """Which sets on the left of a tile (rows) link with which others on its right (columns).
 
-    The first ``n_left`` sets are compared with the others, or with each other if that is all.
     Intersections are a product of incidence matrices over the tokens that occur twice.
     """
     sizes, n = sets.sizes, len(sets.sizes)
-    left, right = slice(n_left), slice(n_left % n, n)
+    left, right = _sides(n, n_left)
     order = sets.tokens.argsort()
     first = packed.run_starts(sets.tokens[order])
     shared = ~(first & np.roll(first, -1))
@@ -215,7 +219,23 @@ def linked_groups(sets: Sets, n_left: int, min_percent: int) -> np.ndarray:
         overlap += (incidence[left] @ incidence[right].T).astype(np.int32)
     overlap *= 100 + min_percent
     linked = overlap >= np.add.outer(min_percent * sizes[left], min_percent * sizes[right])
+    if n_left == n:
+        np.fill_diagonal(linked, False)
+    return linked
+
 
+def linked_copies(sets: Sets, n_left: int, min_percent: int, copies: np.ndarray) -> np.ndarray:
+    """For each set, the ``copies`` of all sets that it links with across the sides of a tile."""
+    linked, (left, right) = _links(sets, n_left, min_percent), _sides(len(copies), n_left)
+    partners = np.zeros_like(copies)
+    partners[left], partners[right] = linked @ copies[right], copies[left] @ linked
+    return partners
+
+
+def linked_groups(sets: Sets, n_left: int, min_percent: int) -> np.ndarray:
+    """For each set, the first one that it reaches by links between the two sides of a tile."""
+    n = len(sets.sizes)
+    linked, (left, right) = _links(sets, n_left, min_percent), _sides(n, n_left)
     root, before = np.arange(n, dtype=np.int32), None
     while not np.array_equal(root, before):
         before = root.copy()
