@@ -100,12 +100,18 @@ def write_report(spark: SparkSession, warehouse: str) -> DataFrame:
         log.warning("No mart is published at %s; reporting on an empty one", table.location)
     mart = table.read_or_empty(MART_SCHEMA).drop("company_name")
     shape = {"mart_rows": bigint(mart.count()), "mart_columns": F.lit(len(mart.columns))}
+    measures = mart_measures(mart)
+    counts = profile.sorted_counts(mart, measures, "churn_status")
+    tables = REPORT_TABLES | {
+        "numeric_profile": lambda rows: profile.profile_numbers(rows, measures, counts),
+        "feature_box_stats": lambda rows: profile.box_stats(rows, measures, "churn_status", counts),
+    }
 
     def write(name: str) -> DataFrame:
-        written = publish(REPORT_TABLES[name](mart), f"{warehouse}/reports", name)
+        written = publish(tables[name](mart), f"{warehouse}/reports", name)
         return written.agg(F.lit(name).alias("report_table"), F.count("*").alias("n_rows"))
 
-    return stack(map_concurrently(spark, write, REPORT_TABLES)).withColumns(shape)
+    return stack(map_concurrently(spark, write, tables)).withColumns(shape)
 
 
 def churn_eda_report(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from holdfast.functions.numbers import or_zero, percent, ratio, varies
-from holdfast.operators.ranking import interpolated_quantile, ranked_values
+from holdfast.operators.ranking import in_ranges, interpolated_quantile, totals_over_ranges
 from holdfast.operators.reshape import as_rows, constants, each_of, melt, stack
 from holdfast.operators.skew import lookup_join
 from holdfast.sources.scratch import materialize
@@ -46,14 +46,33 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return filled.select(as_rows(lines)).withColumn("pct_null", percent("n_null", "n_rows"))
 
 
-def profile_numbers(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Range, centre, spread, skew and share of zeros of each feature, nulls left out."""
+def sorted_counts(rows: DataFrame, features: Sequence[str], *by: str) -> DataFrame:
+    """How often (``n``) each feature has each value in each class of ``by``, in ranges of values.
+
+    Quantiles within the classes and across them both follow from this one sort.
+    """
+    key = ["feature", "value", *by]
+    counts = melt(rows, features, keep=by).groupBy(key).agg(F.count("*").alias("n"))
+    return in_ranges(counts, *key)
+
+
+def _ranked(counts: DataFrame, *by: str) -> DataFrame:
+    """Running totals of :func:`sorted_counts` for each feature and non-null class of ``by``."""
+    other_classes = counts.drop("feature", "value", "n", "_range", *by).columns
+    classed = counts.dropna(subset=by) if by else counts
+    return totals_over_ranges(classed, ["feature", *by], ["value", *other_classes], ["n"])
+
+
+def profile_numbers(
+    rows: DataFrame, features: Sequence[str], counts: DataFrame | None = None
+) -> DataFrame:
+    """Range, centre, spread, skew and share of zeros of each feature, nulls left out.
+
+    ``counts`` are the rows' :func:`sorted_counts` by any classes, if the caller has them.
+    """
+    counts = sorted_counts(rows, features) if counts is None else counts
     values, value = melt(rows, features), F.col("value")
-    medians = (
-        ranked_values(values, ["feature"])
-        .groupBy("feature")
-        .agg(interpolated_quantile(0.5).alias("median"))
-    )
+    medians = _ranked(counts).groupBy("feature").agg(interpolated_quantile(0.5).alias("median"))
     moments = (
         stack([values, constants(rows.sparkSession, "feature", features)])
         .groupBy("feature")
@@ -139,13 +158,15 @@ def _against_the_box(values: DataFrame, ranked: DataFrame, group: Sequence[str])
     return lookup_join(values, boxes, group, "inner").withColumn("side", side)
 
 
-def box_stats(rows: DataFrame, features: Sequence[str], by: str) -> DataFrame:
+def box_stats(
+    rows: DataFrame, features: Sequence[str], by: str, counts: DataFrame | None = None
+) -> DataFrame:
     """Quartiles, whiskers and number of outliers of each feature, per non-null value of ``by``.
 
-    ``rows`` are read once; everything follows from the counts of their distinct values.
+    Everything follows from the rows' :func:`sorted_counts`, which may be given as ``counts``.
     """
     group, inside = ["feature", by], F.isnull("side")
-    ranked = ranked_values(_grouped_values(rows, features, by), group)
+    ranked = _ranked(sorted_counts(rows, features, by) if counts is None else counts, by)
     within_reach = F.when(inside, F.col("value"))
     return (
         _against_the_box(ranked, ranked, group)
@@ -163,7 +184,7 @@ def box_stats(rows: DataFrame, features: Sequence[str], by: str) -> DataFrame:
 def outliers(rows: DataFrame, features: Sequence[str], by: str, key: str) -> DataFrame:
     """The values beyond the whiskers of :func:`box_stats`, each with its row's ``key``."""
     values, group = _grouped_values(rows, features, by, key), ["feature", by]
-    placed = _against_the_box(values, ranked_values(values, group), group)
+    placed = _against_the_box(values, _ranked(sorted_counts(rows, features, by), by), group)
     return placed.dropna(subset="side").select(key, "feature", by, "value", "side")
 
 

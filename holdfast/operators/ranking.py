@@ -14,6 +14,12 @@ from holdfast.functions.numbers import ratio
 from holdfast.sources.scratch import materialize
 
 
+def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """``rows`` cut into ranges of similar size by ``order``, each row with its ``_range``."""
+    # Range bounds are sampled anew on every execution, so they are fixed by writing the ranges.
+    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+
 def running_totals(
     rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], counts: Sequence[str]
 ) -> DataFrame:
@@ -22,9 +28,16 @@ def running_totals(
     ``_before`` sums the rows of the same ``within`` group that come earlier by ``order``, and
     ``_total`` the whole group. ``order`` must be unique in a group, and ``within`` never null.
     """
-    # Range bounds are sampled anew on every execution, so they are fixed by writing the ranges.
-    ranged = rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged)
+    return totals_over_ranges(in_ranges(rows, *within, *order), within, order, counts)
+
+
+def totals_over_ranges(
+    ranged: DataFrame, within: Sequence[str], order: Sequence[Column | str], counts: Sequence[str]
+) -> DataFrame:
+    """:func:`running_totals` of rows that are already :func:`in_ranges`.
+
+    The same ranges serve every grouping in whose groups they follow ``order``.
+    """
     range_key = [*within, "_range"]
 
     def earlier(name: str, window: WindowSpec) -> Column:
@@ -42,7 +55,7 @@ def running_totals(
     )
     local = ranged.withColumns({f"{name}_local": earlier(name, in_range) for name in counts})
     return local.join(offsets, range_key).select(
-        *rows.columns,
+        *ranged.drop("_range").columns,
         *((F.col(f"{n}_offset") + F.col(f"{n}_local")).alias(f"{n}_before") for n in counts),
         *(f"{name}_total" for name in counts),
     )
