@@ -1,17 +1,18 @@
 """Each corpus operator applied to its whole table, reported in one row per document or page."""
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.decontamination import flag_contamination
+from holdfast.llm.decontamination import Overlap, flag_contamination
 from holdfast.llm.documents import use_small_arrow_batches
 from holdfast.llm.jaccard import link_near_duplicates
 from holdfast.llm.language import identify_language, train_language_model
 from holdfast.llm.line_dedup import drop_repeated_lines
-from holdfast.llm.mixing import plan_mix
+from holdfast.llm.mixing import Recipe, plan_mix
 from holdfast.llm.quality import COUNTS, judge_quality, train_quality_model
 from holdfast.llm.secret_samples import default_samples
 from holdfast.llm.secret_scan import RANDOM, RULES, find_secrets, train_randomness_model
@@ -38,9 +39,11 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def line_dedup(spark: SparkSession, source: str) -> DataFrame:
+def line_dedup(
+    spark: SparkSession, source: str, min_documents: int = 3, min_chars: int = 20
+) -> DataFrame:
     """How many widely repeated lines each document loses, and a digest of what it keeps."""
-    kept = drop_repeated_lines(_read(spark, source, "documents"))
+    kept = drop_repeated_lines(_read(spark, source, "documents"), min_documents, min_chars)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
@@ -68,10 +71,10 @@ def secret_scan(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
+def benchmark_overlap(spark: SparkSession, source: str, overlap: Overlap = Overlap()) -> DataFrame:
     """Which documents quote a benchmark item, and where."""
     docs, benchmark = (_read(spark, source, name) for name in ("documents", "benchmark"))
-    return flag_contamination(docs, benchmark).select(
+    return flag_contamination(docs, benchmark, overlap).select(
         "doc_id", "contaminated", "overlap_words", "item_id", "first_word", "last_word"
     )
 
@@ -84,9 +87,19 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", held_out, "score", predicted)
 
 
-def source_mix(spark: SparkSession, source: str) -> DataFrame:
-    """How many words a mix of the sources in weights 5, 2 and 1 takes from each document."""
-    plan = plan_mix(_read(spark, source, "documents"))
+def source_mix(
+    spark: SparkSession,
+    source: str,
+    weights: Sequence[float] = Recipe.weights,
+    share: float = Recipe.share,
+    max_epochs: int = Recipe.max_epochs,
+    seed: int = Recipe.seed,
+) -> DataFrame:
+    """How many words a mix of the sources takes from each document.
+
+    The `weights` are dealt out in turn to the sources, in the order of their names.
+    """
+    plan = plan_mix(_read(spark, source, "documents"), Recipe(weights, share, max_epochs, seed))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 

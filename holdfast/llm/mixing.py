@@ -6,6 +6,7 @@ exponential key divided by its quality, and documents are taken in key order unt
 used up. All of this is built-in Spark functions, and no text is shuffled.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -37,6 +38,13 @@ class Recipe:
     max_epochs: int = 3
     seed: int = 0
 
+    def __post_init__(self):
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        if not all(0 <= number < math.inf for number in (*weights, self.share, self.max_epochs)):
+            raise ValueError("Weights, share and max_epochs must be finite and not negative")
+        if not any(weights):
+            raise ValueError("At least one weight must be above zero")
+
 
 def prose_quality() -> Column:
     """A cheap weight up to 1, which falls with the share of repeated lines and of markup signs."""
