@@ -44,6 +44,17 @@ def byte_grams(texts: packed.Texts, order: int) -> np.ndarray:
     return grams.view("<i8").ravel()
 
 
+def _gram_stretches(strings: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The :func:`byte_grams` a stretch at a time, and which of them only close a text."""
+    data, bounds = packed.pack(strings)
+    closings = bounds[1:] - 1
+    for start, end in packed.stretches(bounds):
+        context = max(start - order, 0)
+        stretch = packed.Texts(data[context:end], bounds.clip(context, end) - context)
+        inside = closings[(closings >= start) & (closings < end)]
+        yield byte_grams(stretch, order)[start - context :], inside - start
+
+
 def _last_bytes(grams: np.ndarray, n: int) -> np.ndarray:
     return grams & (256**n - 1)
 
@@ -112,14 +123,18 @@ def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
         sums = pa.concat_tables(parts).group_by(["lang", "gram"], use_threads=False)
         return sums.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()
 
-    def longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in packed.small_batches(batches, _BATCH_BYTES):
             for lang in batch["lang"].unique():
-                texts = packed.pack(batch["text"].filter(pc.equal(batch["lang"], lang)))
-                grams = np.delete(byte_grams(texts, order), texts.bounds[1:] - 1)
-                grams, n = np.unique(grams, return_counts=True)
-                parts.append(pa.table({"lang": pa.repeat(lang, len(n)), "gram": grams, "n": n}))
+                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+                for grams, closings in _gram_stretches(texts, order):
+                    grams, n = np.unique(np.delete(grams, closings), return_counts=True)
+                    yield pa.table({"lang": pa.repeat(lang, len(n)), "gram": grams, "n": n})
+
+    def longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for part in counted(batches):
+            parts.append(part)
             if sum(map(len, parts)) > _GRAMS_PER_FLUSH:
                 yield from summed(parts)
                 parts = []
@@ -179,16 +194,19 @@ def train_language_model(
 
 def code_lengths(strings: pa.Array, model: dict[str, ContextTree]) -> np.ndarray:
     """The bits of each text (columns) under each language (rows)."""
-    texts = packed.pack(strings)
     order = max(len(tree.levels) for tree in model.values()) - 1
-    coded = pa.array(byte_grams(texts, order)).dictionary_encode()
-    grams, which = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-    which[texts.bounds[1:] - 1] = len(grams)
-    ascending, bits, lengths = grams.argsort(), np.zeros(len(grams) + 1), []
-    for tree in model.values():
-        bits[ascending] = tree.bits(grams[ascending])
-        lengths.append(np.add.reduceat(bits[which], texts.bounds[:-1]))
-    return np.array(lengths)
+    lengths, n_closed = np.zeros((len(model), len(strings))), 0
+    for stretch, closings in _gram_stretches(strings, order):
+        coded = pa.array(stretch).dictionary_encode()
+        grams, which = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+        which[closings] = len(grams)
+        starts = np.append(0, closings[closings < len(which) - 1] + 1)
+        ascending, bits = grams.argsort(), np.zeros(len(grams) + 1)
+        for row, tree in zip(lengths, model.values(), strict=True):
+            bits[ascending] = tree.bits(grams[ascending])
+            row[n_closed : n_closed + len(starts)] += np.add.reduceat(bits[which], starts)
+        n_closed += len(closings)
+    return lengths
 
 
 def identify_language(docs: DataFrame, model: dict[str, ContextTree]) -> DataFrame:

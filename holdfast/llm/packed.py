@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 # Working arrays are some tens of times as large as the texts they describe.
 BATCH_BYTES = 2**20
 _ROW_BYTES = 32
+# Work that only adds up over a text takes a longer one in stretches of this many items.
+STRETCH = 2**20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([256**n - 1 for n in range(9)], dtype=np.uint64)
@@ -78,6 +80,12 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owner, np.arange(bounds[-1]) - bounds[owner]
 
 
+def stretches(bounds: np.ndarray) -> list[tuple[int, int]]:
+    """Ranges that cover all items, cut only inside long segments and alike in any batch."""
+    segment, step = expand(np.maximum(np.diff(bounds) - 1, 0) // STRETCH)
+    return list(pairwise([0, *(bounds[segment] + STRETCH * (step + 1)).tolist(), int(bounds[-1])]))
+
+
 def totals(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of the integers or truth values in each segment."""
     if values.dtype == bool:

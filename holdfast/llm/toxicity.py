@@ -25,24 +25,31 @@ DEFAULT_SAMPLE = Sample(max_rows=10_000, max_bytes=16 * 2**20)
 _ODD = np.uint32(0x9E3779B1)
 
 
+def _grams(characters: np.ndarray, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the buckets and starts of the n-grams that start in the first ``n``."""
+    hashes, unbroken = characters * _ODD, np.ones(len(characters), bool)
+    for length in range(2, GRAM_LENGTHS.stop):
+        hashes = ((hashes[:-1] ^ hashes[:-1] >> 15) + characters[length - 1 :]) * _ODD
+        unbroken = unbroken[:-1] & ((characters[length - 2 : -1] != ord(" ")) | (length == 2))
+        if length in GRAM_LENGTHS:
+            starts = np.flatnonzero(unbroken[:n])
+            yield (hashes[starts] >> (32 - BUCKET_BITS)).astype(np.intp), starts
+
+
 def subwords(strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n-gram length, the bucket of every n-gram and the text that it is in.
 
     Words are lower-cased and have a space at either end, so n-grams also mark word boundaries.
+    A long text comes in several stretches, which together have each of its n-grams once.
     """
     texts = packed.pack(pc.utf8_lower(strings))
     spaced = np.where(packed.is_word_byte(texts.data), texts.data, np.uint8(ord(" ")))
     characters = np.frombuffer((" " + spaced.tobytes().decode()).encode("utf-32-le"), "<u4")
     continuing = np.flatnonzero(packed.between(spaced, "\x80", "\xbf"))
     bounds = texts.bounds - np.searchsorted(continuing, texts.bounds)
-    hashes, unbroken = characters * _ODD, np.ones(len(characters), bool)
-    for length in range(2, GRAM_LENGTHS.stop):
-        hashes = ((hashes[:-1] ^ hashes[:-1] >> 15) + characters[length - 1 :]) * _ODD
-        unbroken = unbroken[:-1] & ((characters[length - 2 : -1] != ord(" ")) | (length == 2))
-        if length in GRAM_LENGTHS:
-            starts = np.flatnonzero(unbroken)
-            buckets = (hashes[starts] >> (32 - BUCKET_BITS)).astype(np.intp)
-            yield buckets, packed.owners(np.searchsorted(starts, bounds))
+    for start, end in packed.stretches(bounds):
+        for buckets, starts in _grams(characters[start : end + max(GRAM_LENGTHS)], end - start):
+            yield buckets, packed.owners(np.searchsorted(starts, bounds - start))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
