@@ -9,6 +9,8 @@ no documents out.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.cli import main
+from holdfast.functions.numbers import total
 from holdfast.llm.decontamination import drop_contaminated
 from holdfast.llm.documents import use_small_arrow_batches
 from holdfast.llm.jaccard import drop_near_duplicates
@@ -16,6 +18,7 @@ from holdfast.llm.line_dedup import drop_repeated_lines
 from holdfast.llm.mixing import mix_sources
 from holdfast.llm.quality import drop_low_quality, train_quality_model
 from holdfast.llm.shingles import Similarity
+from holdfast.operators.reshape import stack
 from holdfast.sources.inputs import open_table
 from holdfast.sources.scratch import job_folder, tidy_scratch
 from holdfast.sources.tables import Table
@@ -86,3 +89,21 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None, run_id: str
                 result.replace(stage(spark, docs, sf_dir), made_from=origin)
         docs, origin = result.read(), result.current()["folders"]
     return docs
+
+
+def stage_sizes(spark: SparkSession, target: str) -> DataFrame:
+    """The rows and bytes of text that each finished stage of the latest run on `target` kept."""
+    sizes, origin = [], None
+    for position, (name, _) in enumerate(STAGES, start=1):
+        result = Table(spark, target, name)
+        if origin and result.notes.get("made_from") != origin:
+            break
+        stage = F.lit(position).alias("position"), F.lit(name).alias("stage")
+        size = F.count("*").alias("n_rows"), total(F.octet_length("text")).alias("n_bytes")
+        sizes.append(result.read().agg(*stage, *size))
+        origin = result.current()["folders"]
+    return stack(sizes)
+
+
+if __name__ == "__main__":
+    main(jobs=(run, stage_sizes))
