@@ -71,6 +71,8 @@ def test_a_stopped_run_continues_and_leaves_no_working_files(
     with stop_before_publishing("decontamination"):
         corpus_pipeline.run(spark, folder, target)
     assert times_written() == [1, 1, 1, 0, 0]
+    sizes = corpus_pipeline.stage_sizes(spark, target).select("stage", "n_rows")
+    assert_rows(sizes, [("quality_rules", 69), ("line_dedup", 67), ("jaccard_join", 66)])
     mixed = corpus_pipeline.run(spark, folder, target)
     assert times_written() == [1] * 5 and scratch.children() == before
     assert_rows(mixed, corpus_pipeline.run(spark, folder).collect())
