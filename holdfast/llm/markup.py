@@ -66,6 +66,10 @@ MIN_ARTICLE_SHARE = 0.3
 MAX_TEMPLATE_SHARE = 0.75
 MAX_LINK_SHARE = 0.7
 
+# Text this short is a bare phrase, unless it is set apart in a box of its own.
+MAX_PHRASE_CHARS = 19
+BOX_TAGS = FURNITURE_TAGS | {"address", "center", "div", "section"}
+
 
 @dataclass(slots=True, eq=False)
 class Node:
@@ -206,9 +210,22 @@ class Page:
                 if node.article:
                     node.digest = ~node.digest
 
-    def subtrees(self) -> set[int]:
-        """The hashes of all subtrees with text; those inside an ``<article>`` are negative."""
-        return {node.digest for node in self.nodes if node.chars}
+    def outline(self) -> set[tuple[int, bool, bool]]:
+        """Each subtree with text: its hash, whether it is a bare phrase, and whether furniture.
+
+        Hashes inside an ``<article>`` are negative. Only furniture outside one is marked as such,
+        since the text is the same whether or not that is in a template.
+        """
+        self._drop(())
+        return {
+            (
+                node.digest,
+                node.chars <= MAX_PHRASE_CHARS and node.tag not in BOX_TAGS,
+                node.dropped and not node.article,
+            )
+            for node in self.nodes
+            if node.chars
+        }
 
     def main_text(self, template: Container[int] = ()) -> str:
         """The article's blocks, one per line, after deleting ``template`` subtrees and furniture.
@@ -216,14 +233,17 @@ class Page:
         An element that looks like furniture but holds ``<main>``, or the title and most of the
         text, is only a wrapper, as a form around a whole page is.
         """
+        self._drop(template)
+        blocks = [n for n in self.nodes if n.text and not n.dropped and not _is_link_list(n)]
+        return "\n".join(block.text for block in self._article_among(blocks))
+
+    def _drop(self, template: Container[int]) -> None:
         reprints = self._reprints(template)
         for node in self.nodes:
             large = node.tag == "article" or 2 * node.chars > self.root.chars
             wrapper = node.has_main or (node.has_title and large and node.tag != "header")
             recurs = node.digest in template and node.article not in reprints
             node.dropped = node.parent.dropped or recurs or (node.furniture and not wrapper)
-        blocks = [n for n in self.nodes if n.text and not n.dropped and not _is_link_list(n)]
-        return "\n".join(block.text for block in self._article_among(blocks))
 
     def _reprints(self, template: Container[int]) -> set[Node]:
         """Articles whose title or nearly all text recurs: near copies, and not a template."""

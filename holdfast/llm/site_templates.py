@@ -2,22 +2,37 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from holdfast.functions.numbers import total
 from holdfast.llm import packed
 from holdfast.llm.documents import unused_name
 from holdfast.llm.markup import Page
-from holdfast.operators.skew import lookup_join
+from holdfast.operators.skew import lookup_join, salted_join
 from holdfast.sources.scratch import materialize
 
+MIN_SHARE = 0.5
+MIN_PAGES = 3
+MIN_PAGES_IN_ARTICLE = 8
+MIN_ORIGINALS = 8
+
+# A line in the articles of this many hosts is the template only of those that use it this many
+# times as often as the rest do. Elsewhere it is the authors' own, as a quotation or a licence is.
+WIDESPREAD_HOSTS = 4
+WIDESPREAD_RATIO = 10.0
+
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
 # A subtree that every page is given, so that its count is the number of pages of the host.
 _EVERY_PAGE = 0
 
+_SKETCH_SIZE = 32
+_SUBTREE = pa.struct({"subtree": pa.int64(), "phrase": pa.bool_(), "furniture": pa.bool_()})
+
 
 def _host() -> Column:
     return F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
@@ -27,48 +42,124 @@ def _html() -> Column:
     return F.make_valid_utf8(F.coalesce("html", F.lit("")))
 
 
-def learn_templates(
-    pages: DataFrame, min_share: float = 0.5, min_pages: int = 3, min_pages_in_article: int = 8
-) -> DataFrame:
-    """The ``subtrees`` that make up the template of each ``host``, from ``url`` and ``html``.
+def _page() -> Column:
+    return F.xxhash64(_host(), _html())
 
-    A subtree belongs to it if it is on ``min_share`` of the host's pages and on ``min_pages`` of
-    them; inside an ``<article>``, where authors repeat things too, on ``min_pages_in_article``.
-    Pages with the same article count once, so copies do not turn it into a template. A host has at
-    most ``1 / min_share`` times as many such subtrees as its average page, however large it is.
-    """
+
+def _sketch(text: bytes) -> np.ndarray:
+    """The least hashes of all runs of 24 bytes in a text. Its near copies share most of them."""
+    padded = text.ljust(24)
+    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    runs = packed.chain(packed.chain(eights[:-16], eights[8:-8]), eights[16:])
+    return np.unique(packed.mix(runs))[:_SKETCH_SIZE].astype(np.int64)
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    """For each ``page`` with a ``host``, its ``subtrees`` and a hash and sketch of its article."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in packed.small_batches(batches):
             articles, subtrees = [], []
             for page in map(Page, batch["text"].to_pylist()):
-                articles.append(xxh3_64_intdigest(page.main_text().encode()) >> 1)
-                subtrees.append([_EVERY_PAGE, *page.subtrees()])
-            yield pa.record_batch(dict(host=batch["host"], article=articles, subtrees=subtrees))
-
-    n = F.col("n")
-    recurring = materialize(
-        pages.select(_host().alias("host"), _html().alias("text"))
+                articles.append(page.main_text().encode())
+                subtrees.append([(_EVERY_PAGE, False, False), *page.outline()])
+            yield pa.record_batch(
+                {
+                    "host": batch["host"],
+                    "page": batch["page"],
+                    "article": [xxh3_64_intdigest(article) >> 1 for article in articles],
+                    "sketch": pa.array(map(_sketch, articles), pa.list_(pa.int64())),
+                    "subtrees": pa.array(subtrees, pa.list_(_SUBTREE)),
+                }
+            )
+
+    columns = (
+        "host string, page long, article long, sketch array<long>, "
+        "subtrees array<struct<subtree: long, phrase: boolean, furniture: boolean>>"
+    )
+    return materialize(
+        pages.select(_host().alias("host"), _page().alias("page"), _html().alias("text"))
         .where(F.col("host").isNotNull())
-        .mapInArrow(hashed, "host string, article long, subtrees array<long>")
-        .select("host", "article", F.explode("subtrees").alias("subtree"))
+        .mapInArrow(hashed, columns)
+    )
+
+
+def _originals(outlines: DataFrame) -> DataFrame:
+    """The articles that share less than half of their sketch with the others of their host."""
+    return (
+        outlines.select("host", "article", F.size("sketch").alias("size"), F.explode("sketch"))
+        .groupBy("host", "col")
+        .agg(*(F.min(c).alias(c) for c in ("article", "size")), F.max("article").alias("last"))
+        .where(F.col("article") == F.col("last"))
+        .groupBy("host", "article", "size")
+        .count()
+        .where(2 * F.col("count") > F.col("size"))
+        .select("host", "article", F.lit(True).alias("original"))
+    )
+
+
+def _templates(
+    outlines: DataFrame,
+    min_share: float = MIN_SHARE,
+    min_pages: int = MIN_PAGES,
+    min_pages_in_article: int = MIN_PAGES_IN_ARTICLE,
+    min_originals: int = MIN_ORIGINALS,
+) -> DataFrame:
+    n, n_pages, subtree = F.col("n"), F.col("n_pages"), F.col("subtree")
+    counts = materialize(
+        salted_join(outlines, _originals(outlines), ["host", "article"], "left")
+        .select("host", "article", "original", F.inline("subtrees"))
+        .groupBy("host", "subtree", "article")
+        .agg(F.bool_or(F.col("original") & ~F.col("phrase")).alias("telling"))
         .groupBy("host", "subtree")
-        .agg(F.count_distinct("article").alias("n"))
-        .where(n >= F.when(F.col("subtree") < 0, min_pages_in_article).otherwise(min_pages))
+        .agg(F.count("*").alias("n"), F.count_if("telling").alias("n_originals"))
+    )
+    hosts = counts.where(subtree == _EVERY_PAGE).select("host", n.alias("n_pages"))
+    (all_pages,) = hosts.agg(total(n_pages)).first()
+    widespread = materialize(
+        counts.where(subtree < 0)
+        .groupBy("subtree")
+        .agg(F.count("*").alias("n_hosts"), F.sum(n).alias("n_anywhere"), F.max(n).alias("most"))
+        .where((F.col("n_hosts") >= WIDESPREAD_HOSTS) & (F.col("most") >= min_originals))
+        .select("subtree", "n_anywhere")
+    )
+    n_elsewhere = F.coalesce("n_anywhere", n) - n
+    peculiar = n / n_pages * (all_pages - n_pages) >= WIDESPREAD_RATIO * n_elsewhere
+    recurring = counts.where(
+        (n >= F.when(subtree < 0, min_pages_in_article).otherwise(min_pages))
+        & (subtree != _EVERY_PAGE)
     )
-    hosts = recurring.where(F.col("subtree") == _EVERY_PAGE).select("host", n.alias("n_pages"))
+    recurring = lookup_join(recurring, hosts, ["host"], "inner")
     return (
-        lookup_join(recurring, hosts, ["host"], "inner")
-        .where((n >= min_share * F.col("n_pages")) & (F.col("subtree") != _EVERY_PAGE))
-        .groupBy("host")
-        .agg(F.collect_list("subtree").alias("subtrees"))
+        lookup_join(recurring, widespread, ["subtree"], "left")
+        .where((n >= min_share * n_pages) | ((F.col("n_originals") >= min_originals) & peculiar))
+        .select("host", "subtree")
     )
 
 
+def learn_templates(
+    pages: DataFrame,
+    min_share: float = MIN_SHARE,
+    min_pages: int = MIN_PAGES,
+    min_pages_in_article: int = MIN_PAGES_IN_ARTICLE,
+    min_originals: int = MIN_ORIGINALS,
+) -> DataFrame:
+    """One row per ``subtree`` in the templates of each ``host``, from ``url`` and ``html``.
+
+    Such a subtree is on ``min_pages`` of the host's pages; inside an ``<article>``, where authors
+    repeat things too, on ``min_pages_in_article``. Pages with the same article count once. It is
+    also on ``min_share`` of the pages or, however large the host, on ``min_originals`` whose text
+    is mostly their own. Near copies are no originals, so their paragraphs do not add up that way.
+    Nor do bare phrases, such as the heading "Summary", which unrelated articles share by chance,
+    or lines of an ``<article>`` that are about as common in the articles of other hosts.
+    """
+    return _templates(_outlines(pages), min_share, min_pages, min_pages_in_article, min_originals)
+
+
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """Add ``text``: the blocks of the page's article in order, one per line.
 
-    The subtrees of the host's template are deleted first, by default as :func:`learn_templates`
+    The subtrees of the host's templates are deleted first, by default as :func:`learn_templates`
     finds them in ``pages``. What changes from page to page cannot recur, so adverts, comments and
     the like are then recognised by their markup. Character references are decoded, and white
     space inside a block becomes one space.
@@ -86,10 +177,16 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
         return pa.concat_arrays([extracted(run) for run in packed.by_bytes(html)])
 
-    templates = materialize(learn_templates(pages) if templates is None else templates)
-    rows = pages.withColumn(host := unused_name(pages), _host())
+    outlines = _outlines(pages)
+    templates = materialize(_templates(outlines) if templates is None else templates)
+    held = outlines.select("host", "page", F.inline("subtrees")).where(~F.col("furniture"))
+    rows = pages.withColumn(key := unused_name(pages), _page())
     subtrees = unused_name(rows)
-    lookup = templates.select(F.col("host").alias(host), F.col("subtrees").alias(subtrees))
-    joined = lookup_join(rows, lookup, [host], "left")
+    lookup = materialize(
+        lookup_join(held, templates, ["host", "subtree"], "left_semi")
+        .groupBy(F.col("page").alias(key))
+        .agg(F.collect_set("subtree").alias(subtrees))
+    )
+    joined = lookup_join(rows, lookup, [key], "left")
     text = main_text.asNondeterministic()(_html(), subtrees)
-    return joined.withColumn("text", text).drop(host, subtrees)
+    return joined.withColumn("text", text).drop(key, subtrees)

@@ -7,6 +7,7 @@ import pytest
 from holdfast.llm.jobs import page_texts
 from holdfast.llm.markup import Page
 from holdfast.llm.site_templates import extract_main_text
+from holdfast.operators import skew
 from holdfast.sources.inputs import open_table
 from tests.comparing import assert_rows
 from tests.llm.corpus import frame, prose
@@ -78,6 +79,40 @@ def test_what_a_host_repeats_goes_only_from_that_host(spark):
     assert_rows(pages.select("url", "text"), [(url, text) for url, _, text in cases])
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1_000_000])
+def test_all_templates_of_a_host_go_and_its_articles_stay(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    # The slogans and the notice are made up for the test.
+    rng, notice, cases = random.Random(2), "<p>This story may not be republished.</p>", []
+    for slogan in ("All about sport", "The best recipes in town", "Money matters every day"):
+        for story in (prose(rng, 40) for _ in range(10)):
+            cases.append((f"<div><p>{slogan}</p></div><p>{story}</p>", story))
+    for title, story in ((prose(rng, 4), prose(rng, 60)) for _ in range(10)):
+        markup = f"<article><h1>{title}</h1>{notice}<h2>Summary</h2><p>{story}</p></article>"
+        cases.append((markup, f"{title}\nSummary\n{story}"))
+    lead, body = prose(rng, 15), prose(rng, 100)
+    for n in range(20):
+        edited, tag = f"<h1>Take {n}</h1><p>{lead}</p><p>{body} {n}</p>", ("div", "article")[n % 2]
+        cases.append((f"<{tag}>{edited}</{tag}>", f"Take {n}\n{lead}\n{body} {n}"))
+    rows = [(f"//a.example/{n}", *case) for n, case in enumerate(cases)]
+    rows += [rows[0], ("//b.example", cases[0][0], f"All about sport\n{cases[0][1]}")]
+    pages = extract_main_text(frame(spark, rows, "url html expected"))
+    assert_rows(pages.select("url", "text"), [(url, text) for url, _, text in rows])
+
+
+def test_a_line_that_all_hosts_quote_alike_is_no_template(spark):
+    # The quotation and the notice are made up for the test.
+    quote, notice = "A saying that all authors like.", "Ask us for a reprint."
+    rng, rows = random.Random(3), []
+    for host in range(4):
+        for line in [quote] * 10 + [notice] * (1 if host else 20) + [""] * 20:
+            story = prose(rng, 60)
+            kept = f"{story}\n{line}".strip() if host or line != notice else story
+            rows.append((f"//{host}.example", f"<article><p>{story}<p>{line}</article>", kept))
+    pages = extract_main_text(frame(spark, rows, "url html expected"))
+    assert_rows(pages.select("url", "text"), [(url, text) for url, _, text in rows])
+
+
 def test_the_job_returns_the_article_of_every_page(spark, source):
     def article(markup):
         inside = re.search("<article>(.*)</article>", markup, re.S)[1]
