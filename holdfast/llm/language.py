@@ -80,9 +80,18 @@ class ContextTree:
 
     Every gram's shorter forms must be there too. The bytes that a context has seen are excluded
     from the next shorter one after an escape; what that saves is booked on the escape.
+
+    If grams were left out, ``masses`` has for each gram the total count of its context plus the
+    number of different bytes that followed it. The share of those left out goes to the escape.
     """
 
-    def __init__(self, orders: np.ndarray, grams: np.ndarray, counts: np.ndarray):
+    def __init__(
+        self,
+        orders: np.ndarray,
+        grams: np.ndarray,
+        counts: np.ndarray,
+        masses: np.ndarray | None = None,
+    ):
         self.levels: list[Level] = []
         self.unseen_bits = np.log2(256 - np.count_nonzero(orders == 0))
         shorter_counts = shorter_mass = None
@@ -91,8 +100,9 @@ class ContextTree:
             own = own[grams[own].argsort()]
             keys, n = grams[own], counts[own]
             contexts, context, kinds = np.unique(keys >> 8, return_inverse=True, return_counts=True)
-            mass = np.bincount(context, n) + kinds
-            escape = kinds / mass
+            seen = np.bincount(context, n)
+            mass = seen + kinds if masses is None else masses[own][packed.run_starts(context)]
+            escape = (mass - seen) / mass
             if order:
                 shorter = self.levels[-1]
                 same_bytes = np.searchsorted(shorter.grams, _last_bytes(keys, order))
@@ -153,41 +163,54 @@ def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
     )
 
 
-def train_language_model(
-    docs: DataFrame, order: int = 4, max_nodes: int = 1_000_000
-) -> dict[str, ContextTree]:
-    """Count contexts of up to ``order`` bytes in all documents whose ``lang`` is not null.
-
-    The languages share ``max_nodes`` equally. One with more grams keeps its most frequent ones
-    and all single bytes, so its contexts are deep only where they are common.
-    """
-    if not 0 <= order <= MAX_ORDER:
-        raise ValueError(f"The order must be from 0 to {MAX_ORDER}")
-    labelled = docs.where(F.col("lang").isNotNull())
-    n_languages = labelled.select("lang").distinct().count()
-    if n_languages > MAX_LANGUAGES:
-        raise ValueError(f"lang has {n_languages} values; at most {MAX_LANGUAGES} can be learned")
-    counts = materialize(_gram_counts(labelled, order))
-    counts = counts.withColumn("grade", F.floor(4 * F.log2("n")))
+def _most_frequent(counts: DataFrame, n_nodes: int) -> DataFrame:
+    """Each language's single bytes and top grams, with the ``mass`` of their unpruned contexts."""
+    counts = materialize(counts).withColumns(
+        {"grade": F.floor(4 * F.log2("n")), "context": F.shiftright("gram", 8)}
+    )
+    context = ["lang", "order", "context"]
+    masses = counts.groupBy(*context).agg((F.sum("n") + F.count("*")).alias("mass"))
     from_the_top = Window.partitionBy("lang").orderBy(F.desc("grade"))
     cut_offs = (
         counts.groupBy("lang", "grade")
         .count()
         .withColumn("nodes", F.sum("count").over(from_the_top))
-        .where(F.col("nodes") * n_languages <= max_nodes)
+        .where(F.col("nodes") <= n_nodes)
         .groupBy("lang")
         .agg(F.min("grade").alias("lowest"))
     )
-    nodes = (
+    return (
         counts.join(F.broadcast(cut_offs), "lang", "left")
         .where((F.col("grade") >= F.col("lowest")) | (F.col("order") == 0))
-        .select("lang", "order", "gram", "n")
-        .toArrow()
+        .join(masses.hint("merge"), context)
+        .select("lang", "order", "gram", "n", "mass")
     )
 
+
+def train_language_model(
+    docs: DataFrame, order: int = 4, max_nodes: int | None = None
+) -> dict[str, ContextTree]:
+    """Count contexts of up to ``order`` bytes in all documents whose ``lang`` is not null.
+
+    Every gram is kept, so code lengths are exact, and the model, which each task holds in memory,
+    grows with the number of different grams. If ``max_nodes`` is given, the languages share it
+    equally. One with more grams keeps its most frequent ones and all single bytes, at their
+    unpruned probabilities; the others are coded approximately, through an escape.
+    """
+    if not 0 <= order <= MAX_ORDER:
+        raise ValueError(f"The order must be from 0 to {MAX_ORDER}")
+    labelled = docs.where(F.col("lang").isNotNull())
+    n_languages = labelled.select("lang").distinct().count()
+    if n_languages > MAX_LANGUAGES:
+        raise ValueError(f"lang has {n_languages} values; at most {MAX_LANGUAGES} can be learned")
+    counts = _gram_counts(labelled, order)
+    if max_nodes is not None:
+        counts = _most_frequent(counts, max_nodes // max(n_languages, 1))
+    nodes = counts.toArrow()
+
     def tree(lang: str) -> ContextTree:
-        own = nodes.filter(pc.equal(nodes["lang"], lang))
-        return ContextTree(*(own[name].to_numpy() for name in ("order", "gram", "n")))
+        own = nodes.drop_columns("lang").filter(pc.equal(nodes["lang"], lang))
+        return ContextTree(*(column.to_numpy() for column in own.columns))
 
     return {lang: tree(lang) for lang in sorted(nodes["lang"].unique().to_pylist())}
 

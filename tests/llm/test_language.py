@@ -70,6 +70,21 @@ def test_a_pruned_tree_keeps_its_bound_and_is_still_a_distribution(spark, rows):
             assert np.exp2(-tree.bits(every_byte)).sum() == pytest.approx(1)
 
 
+def test_a_language_among_many_keeps_its_rare_grams(spark):
+    text = prose(random.Random(4), 1000)
+    rows = [(0, text, "north"), *((n, "ba", f"other{n}") for n in range(499))]
+    model = train_language_model(frame(spark, rows, COLUMNS))
+    ((bits,),) = code_lengths(pa.array([text]), {"north": model["north"]})
+    assert bits == pytest.approx(textbook_bits([text], text, 4))
+
+
+def test_pruning_does_not_change_the_bits_of_the_grams_that_stay(spark, rows, model):
+    for lang, tree in train_language_model(frame(spark, rows, COLUMNS), max_nodes=1000).items():
+        for kept, whole in zip(tree.levels, model[lang].levels, strict=False):
+            same = np.searchsorted(whole.grams, kept.grams)
+            assert kept.gram_bits == pytest.approx(whole.gram_bits[same])
+
+
 def test_the_whole_text_decides_and_no_letter_means_undetermined(spark, model):
     rng = random.Random(3)
     mostly_south = f"{prose(rng, 50_000)} {prose(rng, 400_000, LANGUAGES['south'])}"
