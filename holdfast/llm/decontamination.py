@@ -4,7 +4,9 @@ A spaced seed hashes the words under the ones of a mask and ignores those under
 the benchmark and of the corpus are joined, and the words around each hit are then compared.
 """
 
-from collections.abc import Callable, Iterator
+import re
+import unicodedata
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -22,19 +24,29 @@ from holdfast.sources.scratch import materialize
 
 _SEEDS_PER_BATCH = 2**16
 
+# Scripts written without spaces, with their punctuation, and the wide forms of Latin characters.
+_UNSPACED = re.compile(
+    "[\u0e00-\u109f\u1780-\u17ff"  # Thai, Lao, Tibetan, Burmese and Khmer
+    "\u3000-\u312f\u31a0-\u31ff\uff61-\uff9f\U0001b000-\U0001b16f"  # kana and bopomofo
+    "\u3400-\ua4cf\uf900-\ufaff\U00020000-\U0003ffff]"  # Han and Yi
+)
+_WIDE = re.compile("[\ufe10-\ufe1f\ufe30-\ufe6f\uff00-\uff60\uffe0-\uffef]")
+
 
 @dataclass(frozen=True)
 class Overlap:
     """What counts as a quotation: ``window`` words in a row with at most ``substitutions`` changed.
 
-    An item too short for that must be quoted exactly and whole, and one of fewer than
-    ``min_item_words`` words is no evidence. ``masks`` must be able to hit every such quotation.
+    An item too short for that must be quoted exactly and whole. It is no evidence only if it has
+    both fewer than ``min_item_words`` words and fewer than ``min_item_chars`` characters in them.
+    ``masks`` must be able to hit every quotation of ``min_item_words`` words or more.
     """
 
     window: int = 13
     substitutions: int = 2
     min_item_words: int = 8
     masks: tuple[str, ...] = ("1111111", "1110010111", "10101110011")
+    min_item_chars: int = 30
 
     def __post_init__(self):
         if min(map(len, self.masks)) > self.min_item_words:
@@ -58,23 +70,62 @@ class Overlap:
         return self.window - 1 - min(offsets[-1] for offsets in self.offsets)
 
 
+def _find_words(texts: packed.Texts) -> packed.Spans:
+    """Runs of letters and digits. In an unspaced script, each letter with its marks is a word."""
+    data = texts.data
+    inside, cut = packed.is_word_byte(data), np.zeros(len(data), bool)
+    for width, first, last in ((3, "\xe0", "\xef"), (4, "\xf0", "\xf4")):
+        places = np.flatnonzero(packed.between(data, first, last))[:, None] + np.arange(width)
+        codes, which = np.unique(data[places] @ 256 ** np.arange(width), return_inverse=True)
+        chars = [code.to_bytes(width, "little").decode() for code in codes.tolist()]
+        kind = np.array([unicodedata.category(char)[0] for char in chars], "U1")[which]
+        unspaced, wide = (
+            np.array([bool(script.match(char)) for char in chars], bool)[which]
+            for script in (_UNSPACED, _WIDE)
+        )
+        inside[places[(unspaced | wide) & np.isin(kind, list("PSZ"))]] = False
+        cut[places[unspaced, 0]] = cut[places[unspaced, -1] + 1] = True
+        cut[places[kind == "M", 0]] = False
+    after_word = np.append(False, inside[:-1])
+    starts = np.flatnonzero(inside & (cut | ~after_word))
+    ends = np.flatnonzero(after_word & (cut | ~inside))
+    return packed.Spans(starts, ends, np.searchsorted(starts, texts.bounds))
+
+
 def _seeds(
-    rows: DataFrame, key: Column, overlap: Overlap, wanted: Callable | None = None
+    rows: DataFrame,
+    key: Column,
+    overlap: Overlap,
+    short_lengths: Sequence[int],
+    wanted: Callable | None = None,
 ) -> DataFrame:
     """One row per ``seed`` that is ``wanted``, with the hashed words ``around`` its ``position``.
 
-    Words are runs of letters and digits, in lower case. Beyond the ends of a text they are null.
+    Words are compared in lower case. Beyond the ends of a text they are null. Besides the masks,
+    each run of one of the ``short_lengths`` is a seed. Without ``wanted`` the rows are items: a
+    short one has only the seed of all its words, and none if it is no evidence.
     """
-    masks, reach = overlap.offsets, np.arange(-overlap.lead, overlap.window)
+    reach = np.arange(-overlap.lead, overlap.window)
+    masks = {length: range(length) for length in short_lengths}
+    masks |= dict(enumerate(overlap.offsets, start=overlap.min_item_words))
+
+    def of_items(texts: packed.Texts, spans: packed.Spans, number: int) -> np.ndarray:
+        n_words = np.diff(spans.bounds)
+        if number >= overlap.min_item_words:
+            return np.repeat(n_words >= overlap.min_item_words, n_words)
+        chars_before = packed.bounds_of((texts.data & 0xC0) != 0x80)
+        n_chars = packed.totals(chars_before[spans.ends] - chars_before[spans.starts], spans.bounds)
+        return np.repeat((n_words == number) & (n_chars >= overlap.min_item_chars), n_words)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in packed.small_batches(batches):
             texts = packed.pack(pc.utf8_lower(batch["text"]))
-            spans = packed.find_runs(texts, packed.is_word_byte(texts.data))
+            spans = _find_words(texts)
             words, left = packed.hash_spans(texts.data, spans), packed.remaining(spans.bounds)
-            for number, offsets in enumerate(masks):
+            for number, offsets in masks.items():
                 seeds = packed.window_hashes(words, offsets) + np.uint64(number)
-                found = np.flatnonzero((left > offsets[-1]) & (wanted(seeds) if wanted else True))
+                passing = wanted(seeds) if wanted else of_items(texts, spans, number)
+                found = np.flatnonzero((left > offsets[-1]) & passing)
                 for start in range(0, len(found), _SEEDS_PER_BATCH):
                     at = found[start : start + _SEEDS_PER_BATCH]
                     row = np.searchsorted(spans.bounds, at, side="right") - 1
@@ -128,13 +179,15 @@ def quotations(
     Items with the same words around a seed are joined as one, so shared preambles do not multiply.
     """
     item_seeds = materialize(
-        _seeds(benchmark, F.col("item_id"), overlap)
-        .where(F.col("n_words") >= overlap.min_item_words)
+        _seeds(benchmark, F.col("item_id"), overlap, range(1, overlap.min_item_words))
         .groupBy("seed", F.col("around").alias("in_item"))
         .agg(F.min("key").alias("item_id"), F.min("n_words").alias("item_words"))
     )
     wanted = HashFilter(item_seeds, F.col("seed"), filter_bits).for_arrays()
-    hits = lookup_join(_seeds(docs, row_key(), overlap, wanted), item_seeds, ["seed"], "inner")
+    short = item_seeds.select("item_words").where(F.col("item_words") < overlap.min_item_words)
+    short_lengths = [length for (length,) in short.distinct().collect()]
+    doc_seeds = _seeds(docs, row_key(), overlap, short_lengths, wanted)
+    hits = lookup_join(doc_seeds, item_seeds, ["seed"], "inner")
     return (
         hits.select("key", "item_id", F.explode(_verified_positions(overlap)).alias("word"))
         .groupBy("key")
@@ -158,6 +211,8 @@ def flag_contamination(
     are quoted, and rows with null or repeated ids are each judged by their own text. Every row
     comes back, repeated or not, and an empty table stays empty. Other columns pass through, null or
     not, unless an added one has their name.
+
+    In scripts without spaces, such as Chinese, Japanese and Thai, each character counts as a word.
     """
 
     def findings(fact: Column) -> Column:

@@ -19,11 +19,12 @@ def plain_words(text):
 
 def quoted_positions(words, item):
     """Try every alignment of the item and every window in it."""
+    evidence = len(item) >= 8 or len("".join(item)) >= 30
     for shift in range(-len(item), len(words)):
         same = [i for i, word in enumerate(item, shift) if 0 <= i < len(words) and words[i] == word]
         for start in same:
             window = [i for i in same if start <= i < start + 13]
-            if len(item) >= 8 and len(window) >= min(11, len(item)):
+            if evidence and len(window) >= min(11, len(item)):
                 yield from window
 
 
@@ -68,6 +69,32 @@ def test_a_quotation_at_the_end_of_a_long_text_drops_it(spark):
         assert_rows(clean.select("doc_id"), [[n] for n in kept])
 
 
+def test_unspaced_scripts_are_compared_by_character(spark):
+    # The items and documents are made up for the test.
+    items = ["小明有三个苹果，他又买了五个，现在有几个？", "たろうはリンゴを三つ買いました。", "แมวสีดำนอนอยู่บนโต๊ะ"]
+    cases = [
+        (f"请问：{items[0]}答案是八", 18, 0, 2, 19),
+        ("quiz小红有三个苹果 他又买了六个。现在有几个ok", 16, 0, 1, 18),
+        (f"𠮷田「{items[1]}」と", 15, 1, 2, 16),
+        (f"มี{items[2]}นะ", 16, 2, 1, 16),
+        ("小明有三个苹果，今天的天气很好，我们去公园", 0, None, None, None),
+    ]
+    docs = frame(spark, enumerate(case[0] for case in cases))
+    flagged = flag_contamination(docs, frame(spark, enumerate(items), "item_id text"))
+    assert_rows(flagged.drop("doc_id", "contaminated"), cases)
+
+
+def test_a_short_item_is_matched_whole_if_it_has_enough_characters(spark):
+    # The items and documents are made up for the test.
+    items = ["Which enzyme phosphorylates glucose?", "é" * 30, "ü" * 29, "What is it?"]
+    quoting = ["So: WHICH enzyme, phosphorylates\nglucose then", f"an {items[1]}"]
+    clean = ["Which enzyme phosphorylates", "glucose", "Which enzyme phosphorylates glucoses"]
+    clean += items[2:]
+    docs = frame(spark, enumerate(quoting + clean))
+    kept = drop_contaminated(docs, frame(spark, enumerate(items), "item_id text"))
+    assert_rows(kept.select("text"), [[text] for text in clean])
+
+
 def test_masks_that_could_miss_a_quotation_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         Overlap(substitutions=3)
