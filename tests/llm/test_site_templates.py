@@ -1,12 +1,15 @@
 import html
 import random
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from holdfast.llm import site_templates
 from holdfast.llm.jobs import page_texts
 from holdfast.llm.markup import Page
-from holdfast.llm.site_templates import extract_main_text
+from holdfast.llm.site_templates import extract_main_text, learn_templates
 from holdfast.operators import skew
 from holdfast.sources.inputs import open_table
 from tests.comparing import assert_rows
@@ -113,6 +116,36 @@ def test_a_line_that_all_hosts_quote_alike_is_no_template(spark):
     assert_rows(pages.select("url", "text"), [(url, text) for url, _, text in rows])
 
 
+def test_learning_templates_shuffles_few_bytes_for_each_subtree(spark):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    def markup(page: int) -> str:
+        return "<div>The best news in town</div>" + "".join(f"<p>{page} {n}" for n in range(100))
+
+    rows = [(f"//a.example/{page}", markup(page)) for page in range(3000)]
+    earlier = shuffle_files()
+    templates = learn_templates(frame(spark, rows, "url html"))
+    first, second = (Page(page).outline() for _, page in rows[:2])
+    assert_rows(templates, [("a.example", subtree) for subtree, *_ in first & second])
+    written = sum(path.stat().st_size for path in shuffle_files() - earlier)
+    assert written / (len(rows) * len(first)) < 40
+
+
+@pytest.mark.parametrize("dominant", ["false", "article % 2 = 0", "true"])
+def test_pages_of_one_article_count_once_whether_or_not_it_dominates(spark, monkeypatch, dominant):
+    monkeypatch.setattr(site_templates, "frequent_keys", lambda *_: F.expr(dominant))
+    rng, slogan = random.Random(4), "<div><p>The best news in town</p></div>"
+    stories = [prose(rng, 60) for _ in range(30)]
+    cases = [(f"{slogan}<h2>Summary</h2><p>{s}</p>", f"Summary\n{s}") for s in stories[:8]]
+    cases += [(f"<p>{s}</p>", s) for s in stories[8:]]
+    cases += [(f"<p class=ad>{n}</p>{STORY}", TOLD) for n in range(40)]
+    rows = [("//a.example", *case) for case in cases]
+    pages = extract_main_text(frame(spark, rows, "url html expected"))
+    assert_rows(pages.select("text"), [(text,) for _, text in cases])
+
+
 def test_the_job_returns_the_article_of_every_page(spark, source):
     def article(markup):
         inside = re.search("<article>(.*)</article>", markup, re.S)[1]
