@@ -22,7 +22,7 @@ from holdfast.ml.features import (
     require_both_classes,
 )
 from holdfast.ml.splits import Examples
-from holdfast.sources.scratch import checkpoint_folder
+from holdfast.sources.scratch import scratch_checkpoint
 from holdfast.sources.versions import Versions
 
 MODEL = "churn_model"
@@ -129,7 +129,6 @@ def fit_model(
 ) -> ChurnModel:
     """Boost trees on the log loss with balanced classes. Text features are unordered categories."""
     require_both_classes(examples.sizes, "Training")
-    checkpoint_folder(examples.rows.sparkSession)
     types = dict(examples.rows.dtypes)
     codes = {name: f"{name}_code" for name in features if types[name] == "string"}
     encoders = [
@@ -150,8 +149,13 @@ def fit_model(
     )
     rows = arrange_for_learning(examples.rows, examples.n_rows, key)
     weighted = rows.withColumn("weight", balanced_weight(examples.sizes))
-    pipeline = Pipeline(stages=[*encoders, assembler, learner]).fit(weighted)
-    return ChurnModel(pipeline, tuple(features), settings)
+    encoding = Pipeline(stages=[*encoders, assembler]).fit(weighted)
+    vectors = encoding.transform(weighted).select("features", LABEL, "weight")
+    # Otherwise the learner would sort and encode the rows several times before its first tree, and
+    # every task of its hundreds of passes would have to unpack the whole plan behind them.
+    with scratch_checkpoint(vectors) as stored:
+        trees = learner.fit(stored)
+    return ChurnModel(PipelineModel([*encoding.stages, trees]), tuple(features), settings)
 
 
 def write_model(

@@ -92,6 +92,18 @@ def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
         Location(rows.sparkSession, path).delete()
 
 
+@contextmanager
+def scratch_checkpoint(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`scratch_copy` that also keeps every row in its partition and in its order."""
+    checkpoint_folder(rows.sparkSession)
+    stored = rows.checkpoint()
+    written = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    try:
+        yield stored
+    finally:
+        Location(rows.sparkSession, written).delete()
+
+
 @contextmanager
 def tidy_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders that a block made when it ends, but not those of other threads."""

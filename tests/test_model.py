@@ -2,12 +2,14 @@
 
 import math
 from collections import Counter
+from contextlib import nullcontext
 from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from holdfast.functions.labels import LABEL
@@ -30,6 +32,8 @@ from holdfast.plain_sql import statement
 from holdfast.plans.mart import fct_customer_kpis, read_mart
 from holdfast.scoring.portfolio import portfolio_scoring
 from holdfast.scoring.scenarios import scenario_scoring, what_if_scoring
+from holdfast.sources.files import Location
+from holdfast.sources.scratch import checkpoint_folder
 from holdfast.sources.tables import Table
 from holdfast.sources.versions import Versions
 from tests.comparing import assert_rows, pairwise_auc, run_sql
@@ -148,6 +152,29 @@ def test_the_number_of_cores_does_not_affect_the_model(spark, monkeypatch):
     assert fits[0] == fits[1]
 
 
+def test_the_learner_reads_stored_rows_that_change_nothing_and_are_removed(spark, monkeypatch):
+    noise = {name: F.hash("id", F.lit(name)) / 2**31 for name in MODEL_FEATURES}
+    rows = spark.range(15_000).withColumns(noise | {"customer_id": F.col("id").cast("string")})
+    examples = Examples.of(rows.withColumn(LABEL, F.expr("int(mrr + total_logins > 0.5)")))
+    fit, lineages = GBTClassifier.fit, []
+
+    def noted(learner, vectors):
+        lineages.append(vectors.rdd.toDebugString().decode())
+        return fit(learner, vectors)
+
+    monkeypatch.setattr(GBTClassifier, "fit", noted)
+    monkeypatch.setattr("holdfast.ml.model.TASK_ROWS", 8_000)
+    scratch = Location(spark, checkpoint_folder(spark))
+    earlier = set(scratch.children())
+    stored = fit_model(examples, Boosting(trees=2))
+    assert "Shuffled" not in lineages[0] and set(scratch.children()) <= earlier
+
+    monkeypatch.setattr("holdfast.ml.model.scratch_checkpoint", nullcontext)
+    direct = fit_model(examples, Boosting(trees=2))
+    assert "Shuffled" in lineages[1]
+    assert probabilities(stored, rows) == probabilities(direct, rows)
+
+
 def test_chosen_features_go_into_use(spark, awkward, target):
     chosen = ("tickets_per_login", "plan", "mrr")
     training.churn_model_train(spark, awkward, target, settings=FEW_TREES, features=chosen)
