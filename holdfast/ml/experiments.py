@@ -13,7 +13,7 @@ from holdfast.functions.numbers import bigint
 from holdfast.functions.text import look_up
 from holdfast.ml.features import MODEL_FEATURES, training_frame
 from holdfast.ml.metrics import probability_scores
-from holdfast.ml.model import DEFAULT_BOOSTING, Boosting, fit_model, load_model, save_model
+from holdfast.ml.model import DEFAULT_BOOSTING, Boosting, Fit, fit_model, load_model, save_model
 from holdfast.ml.splits import Examples, Split, fold_splits, hold_out
 from holdfast.ml.training import train_on_published_mart
 from holdfast.operators.concurrency import map_concurrently, run_concurrently
@@ -99,11 +99,12 @@ def validate_grid(
     learning_rates: Sequence[float] = LEARNING_RATES,
     depths: Sequence[int] = DEPTHS,
     features: Sequence[str] = MODEL_FEATURES,
+    fit: Fit = fit_model,
 ) -> dict[Boosting, float]:
     """Each rate and depth at its best tree count, with its loss on the part that is held out."""
 
     def validate(candidate: Boosting) -> tuple[Boosting, float]:
-        losses = fit_model(split.train, candidate, features).loss_by_tree_count(split.test)
+        losses = fit(split.train, candidate, features).loss_by_tree_count(split.test)
         return replace(candidate, trees=losses.index(min(losses)) + 1), min(losses)
 
     grid = [

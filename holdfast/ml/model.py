@@ -1,8 +1,9 @@
 """The churn classifier: fitting, applying, saving and loading boosted trees."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from math import ceil
+from threading import Lock
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -106,6 +107,22 @@ class ChurnModel:
         # Spark reports the deviance, which is twice the log loss.
         return [deviance / 2 for deviance in self.trees.evaluateEachIteration(vectors)]
 
+    def first_trees(self, count: int) -> "ChurnModel":
+        """A copy that ends after ``count`` trees, as a fit of only that many would."""
+        *encoding, trees = self.pipeline.copy().stages
+        # Spark ML builds a model from given trees only on the JVM side.
+        whole, shorter = trees._java_obj, trees.copy({trees.maxIter: count})
+        kept, weights = whole.trees()[:count], whole.treeWeights()[:count]
+        shorter._java_obj = trees._new_java_obj(
+            whole.getClass().getName(), trees.uid, kept, weights, trees.numFeatures
+        )
+        shorter._transfer_params_to_java()
+        settings = replace(self.settings, trees=count)
+        return ChurnModel(PipelineModel([*encoding, shorter]), self.features, settings)
+
+
+Fit = Callable[[Examples, Boosting, Sequence[str]], ChurnModel]
+
 
 def predicted(probability: Column) -> Column:
     """The hard prediction, 0 or 1."""
@@ -158,6 +175,23 @@ def fit_model(
     return ChurnModel(PipelineModel([*encoding.stages, trees]), tuple(features), settings)
 
 
+def shared_fits() -> Fit:
+    """:func:`fit_model` for a job whose threads may ask for the same trees more than once.
+
+    A tree does not depend on those after it, so one fit also serves every lower tree count.
+    """
+    locks, longest = {}, {}
+
+    def fit(examples: Examples, settings: Boosting, features: Sequence[str]) -> ChurnModel:
+        key = examples.rows, replace(settings, trees=0), tuple(features)
+        with locks.setdefault(key, Lock()):
+            if key not in longest or not 0 < settings.trees <= longest[key].settings.trees:
+                longest[key] = fit_model(examples, settings, features)
+            return longest[key].first_trees(settings.trees)
+
+    return fit
+
+
 def write_model(
     spark: SparkSession, model: ChurnModel, folder: str, name: str = MODEL
 ) -> Callable[..., None]:

@@ -19,11 +19,12 @@ from holdfast.ml.model import (
     PROBABILITY,
     Boosting,
     ChurnModel,
+    Fit,
     MissingModelError,
-    fit_model,
     load_model,
     save_model,
     saved_name,
+    shared_fits,
 )
 from holdfast.ml.splits import TEST, Examples, Split, hold_out
 from holdfast.ml.training import labelled_frame, prepare_for_use
@@ -67,12 +68,14 @@ DEFAULT_CANDIDATES = (
 )
 
 
-def _try_out(candidate: Candidate, split: Split, mart: DatedMart, warehouse: str) -> ChurnModel:
+def _try_out(
+    candidate: Candidate, fit: Fit, split: Split, mart: DatedMart, warehouse: str
+) -> ChurnModel:
     """Fit on one part of ``split`` and validate on the other; save the model and load it again."""
     spark, features, settings = mart.rows.sparkSession, candidate.features, candidate.settings
     if candidate.tune:
-        settings = best_settings(validate_grid(split, settings, features=features))
-    model = fit_model(split.train, settings, features)
+        settings = best_settings(validate_grid(split, settings, features=features, fit=fit))
+    model = fit(split.train, settings, features)
     auc = probability_scores(model.score(split.test.rows), []).first().auc
     name = CANDIDATE_PREFIX + candidate.name
     save_model(spark, replace(model, vintage=mart.vintage, validation_auc=auc), warehouse, name)
@@ -114,7 +117,8 @@ def model_promotion(
     require_both_classes(inner.train.sizes, "Fitting")
     require_both_classes(inner.test.sizes, "Validation")
 
-    fitted = map_concurrently(spark, lambda c: _try_out(c, inner, mart, warehouse), candidates)
+    fit = shared_fits()
+    fitted = map_concurrently(spark, lambda c: _try_out(c, fit, inner, mart, warehouse), candidates)
     models = dict(zip(names, fitted, strict=True))
     winner = min(models, key=lambda name: (-models[name].validation_auc, name))
     promote(models[winner], mart, warehouse)

@@ -26,6 +26,7 @@ from holdfast.ml.model import (
     fit_model,
     load_model,
     save_model,
+    shared_fits,
 )
 from holdfast.ml.splits import Examples, fold_splits, hold_out, stratified_split
 from holdfast.plain_sql import statement
@@ -224,6 +225,19 @@ def test_the_loss_after_each_tree_is_the_balanced_log_loss_of_a_model_that_ends_
     assert losses[2] == pytest.approx(loss.groupby(rows[LABEL]).mean().mean())
 
 
+def test_a_shared_fit_equals_a_fit_of_its_own_at_any_tree_count(spark, examples, target):
+    fit, features = shared_fits(), ("plan", "mrr", "days_since_last_login")
+    for count in (3, 1, 4):
+        settings = replace(FEW_TREES, trees=count)
+        losses = fit(examples, settings, features).loss_by_tree_count(examples)
+        save_model(spark, fit(examples, settings, features), target)
+        shared, own = load_model(spark, target), fit_model(examples, settings, features)
+        assert probabilities(shared, examples.rows) == probabilities(own, examples.rows)
+        assert losses == own.loss_by_tree_count(examples)
+        assert (shared.settings, shared.trees.numFeatures) == (settings, len(features))
+        assert (shared.trees.getMaxIter(), shared.trees.getSeed()) == (count, settings.seed)
+
+
 def test_calibration_undoes_the_class_weights(spark, source, warehouse, predictions):
     train, test = (predictions[predictions.split == part] for part in ("train", "test"))
     p, truth, share = test[PROBABILITY], test[LABEL], train[LABEL].mean()

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
 from holdfast import cli
 from holdfast.functions.labels import LABEL
@@ -78,6 +79,21 @@ def test_test_rows_affect_neither_models_nor_choice(spark, awkward, tmp_path):
     assert_rows(after.where(others), before.where(others).collect())
 
 
+def test_candidates_and_tuning_grow_no_tree_twice(spark, awkward, monkeypatch):
+    fit, fitted = GBTClassifier.fit, []
+
+    def noted(learner, rows):
+        width = rows.schema["features"].metadata["ml_attr"]["num_attrs"]
+        fitted.append((width, learner.getStepSize(), learner.getMaxDepth()))
+        return fit(learner, rows)
+
+    monkeypatch.setattr(GBTClassifier, "fit", noted)
+    short = [replace(candidate, settings=Boosting(trees=2)) for candidate in DEFAULT_CANDIDATES]
+    model_promotion(spark, awkward, candidates=short)
+    grid = [(10, rate, depth) for rate in (0.04, 0.1) for depth in (3, 5)]
+    assert sorted(fitted) == [*grid, (16, 0.04, 3)]
+
+
 def test_a_tie_goes_by_name_and_a_failed_run_leaves_the_model_in_use(
     spark, awkward, target, stop_before_publishing
 ):
